@@ -1,0 +1,167 @@
+"""A Parquet table that can be appended to and upserted, one whole change at a time.
+
+Plain Parquet has no transactions, and overwriting a partition loses it if the job stops halfway.
+Here data files never change. A change writes new files, then publishes a short list of the files
+that now make up the table; readers follow the newest list. An upsert rewrites only the files that
+hold one of its keys. A table has one writer at a time.
+"""
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from feltmill.sources import files
+from feltmill.sources.scratch import materialize, materialize_with
+from feltmill.sources.sinks import write_table
+
+
+class Keys:
+    """The distinct values that some rows have in ``columns``, computed when first needed."""
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
+        self._values = rows.select(*columns).distinct()
+
+    def select_from(self, table: DataFrame) -> DataFrame:
+        """The table's rows that have one of the keys."""
+        values, in_range = self._stored
+        return table.where(in_range).join(values, values.columns, "left_semi").select(table.columns)
+
+    def drop_from(self, table: DataFrame) -> DataFrame:
+        """The table's other rows."""
+        values, _ = self._stored
+        return table.join(values, values.columns, "left_anti").select(table.columns)
+
+    @cached_property
+    def _stored(self) -> tuple[DataFrame, str]:
+        """The values, and their range of ids: ids rise with time, so Parquet can skip by it."""
+        ids = [name for name, data_type in self._values.dtypes if data_type == "bigint"]
+        if not ids:
+            return materialize(self._values), "true"
+        bounds = {f"{end}_{name}": f"{end}({name})" for name in ids for end in ("min", "max")}
+        values, found = materialize_with(self._values, **bounds)
+        return values, " AND ".join(
+            f"{name} BETWEEN {found[f'min_{name}'] or 0} AND {found[f'max_{name}'] or 0}"
+            for name in ids
+        )
+
+
+@dataclass(frozen=True)
+class _Version:
+    number: int = 0
+    last_batch: int | None = None
+    schema: dict | None = None
+    files: list[str] = field(default_factory=list)
+
+
+class StoredTable:
+    """The table at ``path``; the first change creates it. Each file is sorted by ``order``.
+
+    A change may name the ``batch_id`` of the stream it belongs to. It is skipped if the table has
+    seen that batch, so replaying a batch after a restart doubles nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, order: Sequence[str] = ()) -> None:
+        self._spark, self.path, self._order = spark, path, order
+
+    @property
+    def version(self) -> int:
+        """How many changes the table has seen; 0 while it does not exist."""
+        return files.count_matches(self._spark, f"{self.path}/_versions", "*.json")
+
+    def has_batch(self, batch_id: int | None) -> bool:
+        """Whether the batch has been applied."""
+        last = None if batch_id is None else self._current().last_batch
+        return last is not None and batch_id <= last
+
+    def read(self) -> DataFrame:
+        """The table as it is now; later changes do not affect the result."""
+        current = self._current()
+        if not current.number:
+            raise FileNotFoundError(f"no table is stored at {self.path!r}")
+        return self._scan(current, current.files)
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows."""
+        if not self.has_batch(batch_id):
+            self._commit(self._current(), rows, (), batch_id)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add the rows whose ``key`` is not stored yet, and return them. Doing it twice adds none."""
+        if self.version:
+            rows = materialize(rows)
+            rows = Keys(Keys(rows, key).select_from(self.read()), key).drop_from(rows)
+        return self._commit(self._current(), rows, (), None)
+
+    def replace(self, keys: Keys, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Take out all stored rows that have one of the keys, and add ``rows``."""
+        if not self.version:
+            self.append(rows, batch_id)
+        elif not self.has_batch(batch_id):
+            self._rewrite(keys, lambda old: rows, batch_id)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+        batch_id: int | None = None,
+    ) -> None:
+        """Upsert rows that are unique by ``key``; ``combine`` reduces each key's rows to one."""
+        if not self.version:
+            self.append(rows, batch_id)
+        elif not self.has_batch(batch_id):
+            new = materialize(rows)
+            self._rewrite(Keys(new, key), lambda old: combine(old.unionByName(new)), batch_id)
+
+    def compact(self, key: Sequence[str]) -> None:
+        """Rewrite the table in order of ``key``, so that later upserts touch few, full files."""
+        current = self._current()
+        clustered = self.read().repartitionByRange(*key).sortWithinPartitions(*key)
+        self._commit(current, clustered, current.files, None)
+
+    def _rewrite(
+        self, keys: Keys, renew: Callable[[DataFrame], DataFrame], batch_id: int | None
+    ) -> None:
+        current = self._current()
+        located = self._scan(current, current.files).selectExpr("*", "_metadata.file_name AS _file")
+        hit = {row._file for row in keys.select_from(located).select("_file").distinct().collect()}
+        touched = [name for name in current.files if name.rpartition("/")[2] in hit]
+        old = self._scan(current, touched)
+        rows = keys.drop_from(old).unionByName(renew(keys.select_from(old)))
+        self._commit(current, rows, touched, batch_id)
+
+    def _commit(
+        self, current: _Version, rows: DataFrame, superseded: Sequence[str], batch_id: int | None
+    ) -> DataFrame:
+        folder = f"data/{uuid.uuid4().hex}"
+        in_order = rows.sortWithinPartitions(*self._order) if self._order else rows
+        written = write_table(in_order, f"{self.path}/{folder}")
+        parts = files.child_names(self._spark, f"{self.path}/{folder}", "part-*")
+        version = _Version(
+            number=current.number + 1,
+            last_batch=current.last_batch if batch_id is None else batch_id,
+            schema=current.schema or rows.schema.jsonValue(),
+            files=sorted({*current.files} - {*superseded}) + [f"{folder}/{name}" for name in parts],
+        )
+        staged = f"{self.path}/{folder}/_version"
+        files.write_text(self._spark, staged, json.dumps(asdict(version)))
+        files.publish(self._spark, staged, self._version_path(version.number))
+        return written
+
+    def _current(self) -> _Version:
+        number = self.version
+        if not number:
+            return _Version()
+        return _Version(**json.loads(files.read_text(self._spark, self._version_path(number))))
+
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _scan(self, version: _Version, names: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(version.schema))
+        return reader.parquet(*(f"{self.path}/{name}" for name in names))
