@@ -48,7 +48,7 @@ def _companions(rows: DataFrame) -> DataFrame:
         "options": count_verbs(POSTFLOP_ACTIONS, ["checks", "calls", *AGGRESSIVE]),
     }
     together = "a.options > 0 AND b.options > 0"
-    pairs = (
+    pairs = materialize(
         meetings(player_results(rows), **counts)
         .groupBy(*PAIR)
         .agg(

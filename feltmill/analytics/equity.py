@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from feltmill.functions.cards import DECK, FULL_BOARD, index_mask, with_masks, with_strengths
+from feltmill.functions.cards import FULL_BOARD, HOLE_SIZE, with_masks
 from feltmill.functions.play import reached_showdown
-from feltmill.functions.sql import derive, named, struct
+from feltmill.functions.showdown import equity
+from feltmill.functions.sql import named, struct
 from feltmill.model.events import ONCE_PER_PLAYER
 from feltmill.model.hands import HAND
 from feltmill.model.net import settled_events
@@ -12,84 +13,55 @@ from feltmill.operators.joins import lookup
 from feltmill.schema import ALL_IN_COLUMNS, HAND_KEY
 from feltmill.sources.scratch import materialize
 
-# Random draws of five cards for a preflop all-in. Over half are possible boards, which puts the
-# standard error of an equity below 0.007.
-PREFLOP_DRAWS = 10_000
-
 _MATCHUP = ("first_mask", "second_mask", "board_mask")
-_CARDS_AT_SHOWDOWN = 9
 
 
 def all_in_equity(rows: DataFrame) -> DataFrame:
-    """For two-player all-ins before the river: each player's equity and the share they got."""
+    """For two-player all-ins before the river: each player's equity and the share they got.
+
+    Each distinct matchup is worked out once. The costly ones, before the flop, number under two
+    million however large the archive grows.
+    """
     showdowns = materialize(_all_in_showdowns(rows))
-    equities = matchup_equities(showdowns.select(*_MATCHUP))
+    # Matchups take few bytes but much work, so they are spread by count rather than by size.
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    matchups = showdowns.select(*_MATCHUP).distinct().repartition(tasks)
+    equities = matchups.withColumn("equity", equity(*_MATCHUP))
+
     takings = "rivals[0].takings + rivals[1].takings"
     sides = ", ".join(
         struct(
             f"rivals[{side}].player AS player",
             "street",
-            equity=equity,
+            equity=share,
             won_share=f"try_divide(rivals[{side}].takings, {takings})",
         )
-        for side, equity in enumerate(["equity", "1 - equity"])
+        for side, share in enumerate(["equity", "1 - equity"])
     )
     return lookup(showdowns, equities, _MATCHUP).selectExpr(*HAND_KEY, f"inline(array({sides}))")
 
 
-def matchup_equities(matchups: DataFrame) -> DataFrame:
-    """The first holding's ``equity`` for each distinct (first_mask, second_mask, board_mask).
-
-    The digits of a number in base 52 name the missing board cards; numbers that repeat a card are
-    skipped. After the flop all numbers are tried, which is exact. Before it, they are hashes of the
-    matchup and a counter, so the estimate is the same in every run.
-    """
-    deck = len(DECK)
-    # The work per row is large, so it is spread however few bytes the matchups take.
-    tasks = int(matchups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = derive(
-        matchups.distinct().repartition(tasks, *_MATCHUP),
-        missing=f"{FULL_BOARD} - bit_count(board_mask)",
-    )
-    preflop = f"missing = {FULL_BOARD}"
-    draws = f"if({preflop}, {PREFLOP_DRAWS}L, CAST(pow({deck}, missing) AS bigint))"
-    numbers = derive(
-        derive(distinct, draw=f"explode(sequence(0L, {draws} - 1))"),
-        number=f"if({preflop}, shiftrightunsigned(xxhash64(first_mask, second_mask, draw), 1), draw)",
-    )
-    digits = {f"card_{n}": f"CAST(number div {deck**n} % {deck} AS int)" for n in range(FULL_BOARD)}
-    dealt = " | ".join(f"if(missing > {n}, {index_mask(card)}, 0L)" for n, card in enumerate(digits))
-    boards = derive(derive(numbers, **digits), river_mask=f"board_mask | {dealt}").where(
-        f"bit_count(first_mask | second_mask | river_mask) = {_CARDS_AT_SHOWDOWN}"
-    )
-    compared = with_strengths(
-        boards, first_hand="first_mask | river_mask", second_hand="second_mask | river_mask"
-    )
-    return compared.groupBy(*_MATCHUP).agg(*named(equity="avg(sign(first_hand - second_hand) + 1) / 2"))
-
-
 def _all_in_showdowns(rows: DataFrame) -> DataFrame:
-    """Settled hands that two players showed down, with the board at the last chips' street."""
-    rival = struct(
-        "player", "revealed_cards", all_in=" OR ".join(ALL_IN_COLUMNS), takings="coalesce(balance, 0D)"
-    )
+    """Settled hands that two players showed down, with the board when the last chips went in."""
+    all_in = " OR ".join(ALL_IN_COLUMNS)
+    rival = struct("player", "revealed_cards", all_in=all_in, takings="coalesce(balance, 0D)")
+    is_rival = f"{ONCE_PER_PLAYER} AND {reached_showdown()}"
     hands = (
         settled_events(rows, f"size(hand_river) = {FULL_BOARD}")
         .groupBy(*HAND, "hand_river")
         .agg(
             *named(
-                rivals=f"""sort_array(collect_list(
-                    if({ONCE_PER_PLAYER} AND {reached_showdown()}, {rival}, NULL)))""",
+                rivals=f"sort_array(collect_list(if({is_rival}, {rival}, NULL)))",
                 street="max_by(street, if(added_value > 0, action_order, NULL))",
             )
         )
         .where("size(rivals) = 2 AND array_contains(rivals.all_in, true) AND street <> 'river'")
     )
-    visible = "slice(hand_river, 1, CASE street WHEN 'preflop' THEN 0 WHEN 'flop' THEN 3 ELSE 4 END)"
+    visible = "CASE street WHEN 'preflop' THEN 0 WHEN 'flop' THEN 3 ELSE 4 END"
     masked = with_masks(
         hands,
-        holes={"first_mask": "get(rivals, 0).revealed_cards", "second_mask": "get(rivals, 1).revealed_cards"},
-        boards={"board_mask": visible, "river_mask": "hand_river"},
+        holes={name: f"get(rivals, {side}).revealed_cards" for side, name in enumerate(_MATCHUP[:2])},
+        boards={"board_mask": f"slice(hand_river, 1, {visible})", "river_mask": "hand_river"},
     )
-    sound = f"bit_count(first_mask | second_mask | river_mask) = {_CARDS_AT_SHOWDOWN}"
+    sound = f"bit_count(first_mask | second_mask | river_mask) = {2 * HOLE_SIZE + FULL_BOARD}"
     return masked.where(sound).select(*HAND_KEY, "street", "rivals", *_MATCHUP)

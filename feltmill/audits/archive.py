@@ -9,6 +9,7 @@ from feltmill.functions.sql import aliased, derive, literals, named, struct
 from feltmill.model.fact import with_card_masks
 from feltmill.model.rows import HAS_USABLE_IDS, kept_rows, usable_rows
 from feltmill.operators.firsts import first_per_key
+from feltmill.operators.joins import lookup
 from feltmill.schema import (
     ACTION_COLUMNS,
     BOARD_SIZES,
@@ -84,16 +85,20 @@ def copy_conflicts(rows: DataFrame) -> DataFrame:
         )
         .where("files > 1")
     )
-    players = copies.groupBy(*PLAYER_HAND_KEY).agg(
-        *named(
-            player_files="count(DISTINCT source_file)",
-            actions_differ="min(actions) <> max(actions)",
-            outcomes_differ="min(outcome) <> max(outcome)",
+    # Few hands have copies, so only their rows go on to the comparison of the long action lists.
+    players = (
+        lookup(copies, hands, HAND_KEY, "inner")
+        .groupBy(*hands.columns, "player")
+        .agg(
+            *named(
+                player_files="count(DISTINCT source_file)",
+                actions_differ="min(actions) <> max(actions)",
+                outcomes_differ="min(outcome) <> max(outcome)",
+            )
         )
     )
     return (
-        hands.join(players, list(HAND_KEY))
-        .groupBy(*hands.columns)
+        players.groupBy(*hands.columns)
         .agg(
             *named(
                 players="count(*)",

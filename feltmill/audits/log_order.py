@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame
 
 from feltmill.functions.sql import derive, named, over, struct
 from feltmill.functions.text import first_number, matches
-from feltmill.model.events import explode_events, with_action_order
+from feltmill.model.events import explode_events, with_play_order
 from feltmill.model.hands import HAND, gather_hands
 from feltmill.model.replay import with_amounts
 from feltmill.parsing import grammar
-from feltmill.parsing.players import parse_players
 from feltmill.schema import HAND_KEY, STREETS
 
 _LOGGED_HAND = (*HAND, "file_id")
 
 
-def compare_with_log(hands: DataFrame) -> DataFrame:
-    """Per parsed hand: where the rebuilt order first leaves the written one, if it does, and how
-    many ``raises <by> to <total>`` lines state another total than the replay reaches."""
+def compare_with_log(players: DataFrame) -> DataFrame:
+    """Per hand of parsed players: where the rebuilt order first leaves the written one, if it does.
+
+    Also counts the ``raises <by> to <total>`` lines that state another total than the replay reaches.
+    """
     line = struct("line_no", raise_total=first_number("line", grammar.RAISE_TOTAL))
     action_lines = ", ".join(
         rf"""array_compact(transform(
@@ -25,12 +26,12 @@ def compare_with_log(hands: DataFrame) -> DataFrame:
         for street in STREETS
     )
     # Each file is modelled alone and holds a hand once, so no hand can be crowded with copies.
-    rows = derive(parse_players(hands), source_file="''", action_lines=f"array({action_lines})")
+    rows = derive(players, source_file="''", action_lines=f"array({action_lines})")
     events = derive(
         explode_events(gather_hands(rows, _LOGGED_HAND, few_copies=True)),
         line="get(get(action_lines, street_no), action_index - 1)",
     )
-    replayed = with_amounts(with_action_order(events, _LOGGED_HAND), _LOGGED_HAND)
+    replayed = with_amounts(with_play_order(events), _LOGGED_HAND)
     actions = [*_LOGGED_HAND, "line IS NULL"]
     positions = derive(
         replayed,

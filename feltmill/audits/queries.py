@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.audits import archive, chips
 from feltmill.audits.log_order import compare_with_log
 from feltmill.audits.star import integrity_violations
-from feltmill.parsing.convert import accepted_hands
-from feltmill.parsing.status import session_status
+from feltmill.parsing.convert import sound_players, without_collisions
 from feltmill.plans.model import model_source
 from feltmill.schema import FILE_ORDER, STAR_KEYS
 from feltmill.sources.scratch import materialize, output_folder
@@ -56,5 +55,4 @@ def star_integrity_checks(spark: SparkSession, data_dir: str, output: str | None
 
 def rebuilt_order_versus_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt order and raise totals against the raw lines, for the files that convert."""
-    logs = hand_logs(spark, data_dir)
-    return compare_with_log(accepted_hands(logs, materialize(session_status(logs))))
+    return compare_with_log(sound_players(without_collisions(hand_logs(spark, data_dir))))

@@ -1,11 +1,11 @@
-"""Sets of cards as 64-bit masks, and poker hand ranking as bit arithmetic on them.
+"""Sets of cards as 64-bit masks, and poker categories as bit arithmetic on them.
 
 Each suit has a lane of 16 bits in which bit 1 is the deuce and bit 13 the ace; bit 0 is left free
-for the ace when it plays low. Ranking needs no loop and no lookup table, so it runs inside
+for the ace when it plays low. Rating needs no loop and no lookup table, so it runs inside
 whole-stage code generation.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -31,10 +31,14 @@ COMBINATIONS = (
     "Royal Flush",
 )
 
-_LANE = 16
-_EVERY_LANE = sum(1 << (_LANE * suit) for suit in range(len(SUITS)))
+LANE = 16
+_EVERY_LANE = sum(1 << (LANE * suit) for suit in range(len(SUITS)))
 _TENS = _EVERY_LANE << (RANKS.index("T") + 1)
 
+# Every card at the place of its bit, counted from 1. Each suit's ace also fills the rest of its
+# lane, where a search for the first occurrence never gets to.
+_CARDS_BY_BIT = ",".join(rank + suit for suit in SUITS for rank in RANKS.ljust(LANE, RANKS[-1]))
+
 
 def is_card(card: str) -> str:
     """Whether the text is a rank followed by a suit."""
@@ -46,26 +50,20 @@ def rank_value(card: str) -> str:
     return f"instr('{RANKS}', substring({card}, 1, 1))"
 
 
-def index_mask(index: str) -> str:
-    """The mask of the card at a place in :data:`DECK`, given as an ``int`` from 0."""
-    return f"shiftleft(2L, shiftright({index}, 2) + {_LANE} * ({index} & 3))"
-
-
-def with_masks(
-    rows: DataFrame, holes: Mapping[str, str] | None = None, boards: Mapping[str, str] | None = None
-) -> DataFrame:
+def with_masks(rows: DataFrame, holes: Mapping[str, str], boards: Mapping[str, str]) -> DataFrame:
     """Add the masks of named card arrays: ``holes`` of two cards and ``boards`` of up to five.
 
     A mask is null if a card is missing, malformed or there twice.
     """
-    holes, boards = holes or {}, boards or {}
-    lengths = {**dict.fromkeys(holes, HOLE_SIZE), **dict.fromkeys(boards, FULL_BOARD)}
-    bits = {
-        name: " | ".join(_card_mask(f"get({cards}, {place})") for place in range(lengths[name]))
-        for name, cards in {**holes, **boards}.items()
-    }
-    expected = {**lengths, **{name: f"size({cards})" for name, cards in boards.items()}}
-    checked = {name: f"if(bit_count({name}) = {size}, {name}, NULL)" for name, size in expected.items()}
+
+    def union(cards: str, length: int) -> str:
+        places = (f"coalesce(find_in_set(get({cards}, {n}), '{_CARDS_BY_BIT}'), 0)" for n in range(length))
+        return f"~1L & ({' | '.join(f'shiftleft(1L, {place})' for place in places)})"
+
+    bits = {name: union(cards, HOLE_SIZE) for name, cards in holes.items()}
+    bits |= {name: union(cards, FULL_BOARD) for name, cards in boards.items()}
+    sizes = dict.fromkeys(holes, HOLE_SIZE) | {name: f"size({cards})" for name, cards in boards.items()}
+    checked = {name: f"if(bit_count({name}) = {size}, {name}, NULL)" for name, size in sizes.items()}
     return derive(rows, **bits).selectExpr(*rows.columns, *aliased(**checked))
 
 
@@ -74,14 +72,9 @@ def together(first: str, second: str) -> str:
     return f"if(({first} & {second}) = 0, {first} | {second}, NULL)"
 
 
-def suit_lanes(mask: str) -> list[str]:
-    """For each suit, the ranks that a mask holds in it."""
-    return [f"(shiftright({mask}, {_LANE * suit}) & 65535)" for suit in range(len(SUITS))]
-
-
 def longest_suit(mask: str) -> str:
     """The number of cards in the mask's most frequent suit."""
-    return f"greatest({', '.join(f'bit_count({lane})' for lane in suit_lanes(mask))})"
+    return f"greatest({', '.join(f'bit_count({lane})' for lane in _suit_lanes(mask))})"
 
 
 def combination_name(score: str) -> str:
@@ -91,106 +84,51 @@ def combination_name(score: str) -> str:
 
 def with_scores(rows: DataFrame, **masks: str) -> DataFrame:
     """Add, for each named mask, the score (1 to 10) of the best category its cards make."""
-    return _with_ranking(rows, masks, lambda part: f"{part}_score")
-
-
-def with_strengths(rows: DataFrame, **masks: str) -> DataFrame:
-    """Add, for each named mask of seven cards, a number that orders hands as a showdown does."""
-    return _with_ranking(rows, masks, _strength)
-
+    working = derive(rows, **{f"_{name}": mask for name, mask in masks.items()})
+    for step in (_lanes, _rank_sets):
+        columns = {f"_{name}_{key}": value for name in masks for key, value in step(f"_{name}").items()}
+        working = derive(working, **columns)
+    return working.selectExpr(*rows.columns, *aliased(**{name: _score(f"_{name}") for name in masks}))
 
-def _card_mask(card: str) -> str:
-    """One card's bit, and none for a missing or malformed card."""
-    suits = " ".join(f"WHEN '{suit}' THEN {1 << _LANE * n}L" for n, suit in enumerate(SUITS))
-    lane = f"CASE substring({card}, 2) {suits} END"
-    return f"coalesce(shiftleft({lane}, {rank_value(card)}) & {~_EVERY_LANE}L, 0L)"
 
+def _suit_lanes(mask: str) -> list[str]:
+    return [f"(shiftright({mask}, {LANE * suit}) & {2**LANE - 1})" for suit in range(len(SUITS))]
 
-def _with_ranking(
-    rows: DataFrame, masks: Mapping[str, str], result: Callable[[str], str]
-) -> DataFrame:
-    """Derive the working columns of every mask step by step, and keep only ``result`` of them."""
-    parts = {f"_{name}": name for name in masks}
-    working = derive(rows, **{part: masks[name] for part, name in parts.items()})
-    for step in (_lanes, _rank_sets, _runs, _score):
-        columns = {f"{part}_{key}": value for part in parts for key, value in step(part).items()}
-        working = derive(working, **columns)
-    results = {name: result(part) for part, name in parts.items()}
-    return working.selectExpr(*rows.columns, *aliased(**results))
 
-
-def _lanes(part: str) -> dict[str, str]:
+def _lanes(mask: str) -> dict[str, str]:
     """Nothing derived from here on can be null, which spares the generated code all null checks."""
-    held = f"coalesce({part}, 0L)"
+    held = f"coalesce({mask}, 0L)"
     return {
-        **dict(zip(SUITS, suit_lanes(held), strict=True)),
+        **dict(zip(SUITS, _suit_lanes(held), strict=True)),
         "with_low_aces": f"{held} | (shiftright({held}, {len(RANKS)}) & {_EVERY_LANE})",
     }
 
 
-def _rank_sets(part: str) -> dict[str, str]:
-    """The ranks held at least once, twice, three and four times, and those of a flush suit."""
-    s, h, d, c = lanes = [f"{part}_{suit}" for suit in SUITS]
+def _rank_sets(mask: str) -> dict[str, str]:
+    """The ranks held at least once (with the low ace), twice, three times and four times."""
+    s, h, d, c = (f"{mask}_{suit}" for suit in SUITS)
     return {
-        "ranks": " | ".join(lanes),
-        "ladder": " | ".join(suit_lanes(f"{part}_with_low_aces")),
+        "ranks": " | ".join(_suit_lanes(f"{mask}_with_low_aces")),
         "pairs": f"({s} & {h}) | ({d} & {c}) | (({s} | {h}) & ({d} | {c}))",
         "trips": f"({s} & {h} & ({d} | {c})) | ({d} & {c} & ({s} | {h}))",
-        "quads": " & ".join(lanes),
-        "flush": " | ".join(f"if(bit_count({lane}) >= 5, {lane}, 0L)" for lane in lanes),
-    }
-
-
-def _runs(part: str) -> dict[str, str]:
-    """The lowest card of every run of five: in any suits, and within one suit."""
-
-    def starts(bits: str) -> str:
-        return " & ".join([bits, *(f"shiftright({bits}, {step})" for step in range(1, 5))])
-
-    return {"runs": starts(f"{part}_ladder"), "suited_runs": starts(f"{part}_with_low_aces")}
-
-
-def _score(part: str) -> dict[str, str]:
-    return {
-        "score": f"""CASE
-            WHEN {part} IS NULL THEN NULL
-            WHEN ({part}_suited_runs & {_TENS}) <> 0 THEN 10
-            WHEN {part}_suited_runs <> 0 THEN 9
-            WHEN {part}_quads <> 0 THEN 8
-            WHEN {part}_trips <> 0 AND bit_count({part}_pairs) > 1 THEN 7
-            WHEN {part}_flush <> 0 THEN 6
-            WHEN {part}_runs <> 0 THEN 5
-            WHEN {part}_trips <> 0 THEN 4
-            ELSE 1 + least(bit_count({part}_pairs), 2)
-        END"""
+        "quads": f"{s} & {h} & {d} & {c}",
     }
 
 
-def _highest(bits: str, count: int) -> str:
-    """The ``count`` highest bits. Seven cards never leave more than two too many."""
-    less_one = f"(({bits}) & (({bits}) - 1))"
-    return f"""CASE bit_count({bits})
-        WHEN {count + 2} THEN {less_one} & ({less_one} - 1)
-        WHEN {count + 1} THEN {less_one}
-        ELSE {bits}
-    END"""
-
-
-def _strength(part: str) -> str:
-    """The score, then the ranks that make the category, then the kickers, in one number."""
-    ranks, pairs, trips, quads = (f"{part}_{name}" for name in ("ranks", "pairs", "trips", "quads"))
+def _runs(bits: str) -> str:
+    """The lowest bit of every run of five."""
+    return f"({' & '.join([bits, *(f'shiftright({bits}, {step})' for step in range(1, 5))])})"
 
-    def made(main: str, spare: str, kickers: int) -> str:
-        return f"shiftleft({main}, {_LANE}) | {_highest(f'{spare} ^ {main}', kickers)}"
 
-    return f"""shiftleft(CAST({part}_score AS bigint), {2 * _LANE}) | CASE {part}_score
-        WHEN 1 THEN {_highest(ranks, 5)}
-        WHEN 2 THEN {made(pairs, ranks, 3)}
-        WHEN 3 THEN {made(_highest(pairs, 2), ranks, 1)}
-        WHEN 4 THEN {made(trips, ranks, 2)}
-        WHEN 5 THEN {_highest(f"{part}_runs", 1)}
-        WHEN 6 THEN {_highest(f"{part}_flush", 5)}
-        WHEN 7 THEN {made(_highest(trips, 1), pairs, 1)}
-        WHEN 8 THEN {made(quads, ranks, 1)}
-        ELSE {_highest(f"{part}_suited_runs", 1)}
+def _score(mask: str) -> str:
+    suited_runs = _runs(f"{mask}_with_low_aces")
+    return f"""CASE
+        WHEN {mask} IS NULL THEN NULL
+        WHEN {suited_runs} <> 0 THEN if(({suited_runs} & {_TENS}) <> 0, 10, 9)
+        WHEN {mask}_quads <> 0 THEN 8
+        WHEN {mask}_trips <> 0 AND bit_count({mask}_pairs) > 1 THEN 7
+        WHEN {" OR ".join(f"bit_count({mask}_{suit}) >= 5" for suit in SUITS)} THEN 6
+        WHEN {_runs(f"{mask}_ranks")} <> 0 THEN 5
+        WHEN {mask}_trips <> 0 THEN 4
+        ELSE 1 + least(bit_count({mask}_pairs), 2)
     END"""

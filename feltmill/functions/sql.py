@@ -27,6 +27,15 @@ def struct(*columns: str, **expressions: str) -> str:
     return f"struct({', '.join([*columns, *aliased(**expressions)])})"
 
 
+def rows_from(structs: str) -> str:
+    """A generator with one row per item of an array of structs that is costly to compute.
+
+    Catalyst copies a column's definition into every filter on it, and itself adds such a filter below
+    a plain ``inline(column)``. It does neither here, so the array is computed once.
+    """
+    return f"inline(slice({structs}, 1, {2**31 - 2}))"
+
+
 def over(keys: Sequence[str], order: Sequence[str] = (), frame: str = "") -> str:
     """The ``OVER`` clause of a window function."""
     ordering = f"ORDER BY {', '.join(order)} {frame}" if order else ""

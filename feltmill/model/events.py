@@ -80,19 +80,23 @@ def explode_events(rows: DataFrame) -> DataFrame:
     return derive(events.drop("_pair", *starts), street=street)
 
 
-def with_action_order(events: DataFrame, hand: Sequence[str] = HAND) -> DataFrame:
-    """Number the exploded events of gathered hands from 1, in ``action_order``.
+def with_play_order(events: DataFrame) -> DataFrame:
+    """Complete the :data:`PLAY_ORDER` columns on the exploded events of gathered hands.
 
     Posts come first, by kind and seat. Then each street goes round the table as often as players
     act on it. Rows that are not events sort last.
     """
     last_to_act = "if(street_no = 0, big_blind_seat, button_seat)"
-    sortable = derive(
+    return derive(
         events,
         post_no=f"if(action_index = 0, array_position(array({literals(POSTS)}), verb), 0)",
         turn=f"if(action_index = 0, seat, pmod(seat - {last_to_act} - 1, {SEAT_NUMBERS}))",
     )
-    return derive(sortable, action_order=f"row_number() {over(hand, PLAY_ORDER)}")
+
+
+def action_order(hand: Sequence[str] = HAND) -> str:
+    """The place of an event in its hand, from 1."""
+    return f"row_number() {over(hand, PLAY_ORDER)}"
 
 
 def ordered_events(rows: DataFrame, hands: str = "true") -> DataFrame:
@@ -100,4 +104,5 @@ def ordered_events(rows: DataFrame, hands: str = "true") -> DataFrame:
 
     ``hands`` selects whole hands by the columns of :func:`~feltmill.model.hands.gather_hands`.
     """
-    return with_action_order(explode_events(gather_hands(rows).where(hands)))
+    events = with_play_order(explode_events(gather_hands(rows).where(hands)))
+    return derive(events, action_order=action_order())

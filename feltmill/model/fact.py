@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from feltmill.functions.cards import FULL_BOARD, combination_name, together, with_masks, with_scores
 from feltmill.functions.sql import derive, struct
-from feltmill.model.events import IS_EVENT, explode_events, with_action_order
+from feltmill.model.events import IS_EVENT, explode_events, with_play_order
 from feltmill.model.hands import HAND, gather_hands
 from feltmill.model.replay import with_amounts
 from feltmill.model.rows import kept_rows
@@ -39,7 +39,7 @@ def events_with_cards(rows: DataFrame, hand: Sequence[str] = HAND) -> DataFrame:
         board=f"CASE street_no {on_street('board_{}')} END",
         board_mask=f"CASE street_no {on_street('{}_mask')} ELSE 0L END",
     )
-    return with_amounts(with_action_order(events, hand), hand)
+    return with_amounts(with_play_order(events), hand)
 
 
 def fact_player_action(rows: DataFrame, per_owner: bool = False) -> DataFrame:

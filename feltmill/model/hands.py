@@ -16,8 +16,8 @@ from feltmill.schema import FILE_ORDER
 # The hand's key for windows. The id that differs more often leads, which makes sorting cheaper.
 HAND = ("hand_id", "tourn_id")
 
-# A hand with up to this many rows, all copies counted, is shuffled without thinning it first.
-MAX_ROWS_PER_HAND = 1000
+# A hand with up to this many rows, all copies counted, does not hold up the task that gets it.
+MAX_ROWS_PER_HAND = 200_000
 
 
 def gather_hands(rows: DataFrame, hand: Sequence[str] = HAND, few_copies: bool = False) -> DataFrame:
@@ -33,10 +33,10 @@ def gather_hands(rows: DataFrame, hand: Sequence[str] = HAND, few_copies: bool =
     extra step that combines before its own shuffle removes them beforehand. A caller who knows
     that there are ``few_copies`` skips the count.
     """
-    rows = usable_rows(rows)
-    if not few_copies and _largest_group(rows, hand) > MAX_ROWS_PER_HAND:
-        rows = first_per_key(rows, [*hand, "player"], FILE_ORDER)
-    kept = first_per_key(rows.repartition(*hand), [*hand, "player"], FILE_ORDER)
+    usable = usable_rows(rows)
+    if not few_copies and _has_crowded_hand(rows, hand):
+        usable = first_per_key(usable, [*hand, "player"], FILE_ORDER)
+    kept = first_per_key(usable.repartition(*hand), [*hand, "player"], FILE_ORDER)
 
     whole_hand = over(hand, ["player"], ALL_ROWS)
 
@@ -62,5 +62,8 @@ def gather_hands(rows: DataFrame, hand: Sequence[str] = HAND, few_copies: bool =
     )
 
 
-def _largest_group(rows: DataFrame, keys: Sequence[str]) -> int:
-    return rows.groupBy(*keys).count().agg({"count": "max"}).first()[0] or 0
+def _has_crowded_hand(rows: DataFrame, hand: Sequence[str]) -> bool:
+    """The first count settles it for small inputs, and Parquet answers it from its footers."""
+    if rows.count() <= MAX_ROWS_PER_HAND:
+        return False
+    return usable_rows(rows).groupBy(*hand).count().where(f"count > {MAX_ROWS_PER_HAND}").count() > 0

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 
 from feltmill.functions.play import AGGRESSIVE, WAGERS, is_any
 from feltmill.functions.sql import ALL_ROWS, BEFORE_ROW, THROUGH_ROW, derive, over, struct
-from feltmill.model.events import PLAY_ORDER, POSTS, POSTS_ANTE, ordered_events
-from feltmill.model.hands import HAND
+from feltmill.model.events import PLAY_ORDER, POSTS, POSTS_ANTE, action_order, explode_events, with_play_order
+from feltmill.model.hands import HAND, gather_hands
+from feltmill.schema import STREETS
 
 _MOVES_CHIPS = is_any("verb", [*POSTS, *WAGERS])
 _COMMITS_CHIPS = f"{_MOVES_CHIPS} AND verb <> '{POSTS_ANTE}' AND amount IS NOT NULL"
@@ -35,7 +36,7 @@ def _cost_of_step(earlier_wagers: str) -> str:
 
 
 def with_amounts(events: DataFrame, hand: Sequence[str] = HAND) -> DataFrame:
-    """Add the replayed amounts to ordered events.
+    """Add ``action_order`` and the replayed amounts to events that have their order of play.
 
     ``added_value`` is what the event moved, ``total_value`` the player's total on the street (with
     the ante, preflop), ``paid`` their total in the hand, ``stack_after`` what they have left and
@@ -58,20 +59,28 @@ def with_amounts(events: DataFrame, hand: Sequence[str] = HAND) -> DataFrame:
         END""",
     ).drop("_wagers", "_earlier")
 
-    def so_far(keys: Sequence[str], order: Sequence[str]) -> str:
-        running = f"sum(added_value) {over([*hand, *keys], order, THROUGH_ROW)}"
-        return f"if(added_value IS NULL, NULL, {running})"
+    def known(amount: str) -> str:
+        return f"if(added_value IS NULL, NULL, {amount})"
 
-    # One step per window fixes their sequence, so that the three of them need only one more sort.
-    totalled = derive(priced, total_pot=so_far([], PLAY_ORDER))
-    totalled = derive(totalled, paid=so_far(["player_no"], ["street_no", "action_order"]))
-    return derive(
-        totalled,
-        total_value=so_far(["player_no", "street_no"], ["action_order"]),
-        stack_after="start_stack - paid",
+    # Each window copies every row, so all running sums share two: the hand's and the player's.
+    ordered = derive(
+        priced,
+        action_order=action_order(hand),
+        total_pot=known(f"sum(added_value) {over(hand, PLAY_ORDER, THROUGH_ROW)}"),
     )
+    own = over([*hand, "player_no"], ["action_order"], THROUGH_ROW)
+    on_street = " ".join(
+        f"WHEN {number} THEN sum(if(street_no = {number}, added_value, NULL)) {own}"
+        for number in range(len(STREETS))
+    )
+    totalled = derive(
+        ordered,
+        paid=known(f"sum(added_value) {own}"),
+        total_value=known(f"CASE street_no {on_street} END"),
+    )
+    return derive(totalled, stack_after="start_stack - paid")
 
 
 def replayed_events(rows: DataFrame, hands: str = "true") -> DataFrame:
     """:func:`~feltmill.model.events.ordered_events` with their replayed amounts."""
-    return with_amounts(ordered_events(rows, hands))
+    return with_amounts(with_play_order(explode_events(gather_hands(rows).where(hands))))

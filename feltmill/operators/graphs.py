@@ -71,7 +71,7 @@ def page_rank(
     # An empty edge from each node to itself keeps nodes that receive nothing in the iteration.
     loops = nodes.selectExpr("node", "node AS target", "0D AS share")
 
-    with repeated_lookup(*materialize_counted(shares.union(loops)), ["node"], size) as links_with:
+    with repeated_lookup(materialize(shares.union(loops)), ["node"], size) as links_with:
 
         def pass_on(scores: DataFrame) -> DataFrame:
             for _ in range(_HOPS_PER_ITERATION):

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feltmill.functions.sql import derive
-from feltmill.sources.scratch import materialize_counted
+from feltmill.sources.scratch import materialize_counted, materialize_with
 
 # Lookup tables hold a key and a few numbers, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 300_000
 
-# A key is hot, and cut into shards, above both this many rows and one in MAX_HOT_KEYS of all rows.
+# A set of integers packs far more tightly.
+MAX_BROADCAST_IDS = 5_000_000
+
+# A key is hot, and cut into shards, above this many rows; the bar rises until few enough pass it.
 MIN_SHARD_ROWS = 200_000
 MAX_HOT_KEYS = 20_000
 
@@ -24,18 +27,31 @@ def lookup(
 
     The table is stored and counted first, unless the caller knows a bound on its ``size``. A
     small one is broadcast, so the rows are not shuffled at all; with a large one, hot keys are salted.
+    Finding them takes a pass over the rows' keys, so rows that are costly to compute should be stored.
     """
     if size is None:
         table, size = materialize_counted(table)
     if size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(keys), how)
-    rows, row_count = materialize_counted(rows)
-    return HotKeys(rows, row_count, keys).join(rows, table, how)
+    return HotKeys(rows, keys).join(rows, table, how)
+
+
+def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str, size: int | None = None) -> DataFrame:
+    """The rows whose unique integer id is not among the unwanted ones.
+
+    The ids are counted, unless the caller knows their number, and broadcast if they are few enough.
+    """
+    ids = unwanted.select(id_column)
+    if size is None:
+        ids, size = materialize_counted(ids)
+    if not size:
+        return rows
+    return rows.join(F.broadcast(ids) if size <= MAX_BROADCAST_IDS else ids, id_column, "left_anti")
 
 
 @contextmanager
 def repeated_lookup(
-    rows: DataFrame, row_count: int, keys: Sequence[str], table_size: int
+    rows: DataFrame, keys: Sequence[str], table_size: int
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins stored ``rows`` with any table of ``table_size`` rows.
 
@@ -45,7 +61,7 @@ def repeated_lookup(
     if table_size <= MAX_BROADCAST_ROWS:
         yield lambda table: rows.join(F.broadcast(table), list(keys))
         return
-    hot = HotKeys(rows, row_count, keys)
+    hot = HotKeys(rows, keys)
     cached = hot.salted(rows).repartition(*hot.on).sortWithinPartitions(*hot.on).persist()
     try:
         yield lambda table: cached.join(hot.repeated(table), hot.on).drop("_shard")
@@ -54,27 +70,25 @@ def repeated_lookup(
 
 
 class HotKeys:
-    """The keys that hold too many of some stored rows for one task, and how to join despite them.
+    """The keys that hold too many of some rows for one task, and how to join despite them.
 
     Their rows are dealt out to shards by a hash, and only their table rows are repeated, once per
     shard. Fewer than :data:`MAX_HOT_KEYS` keys can be hot, which bounds the list that is broadcast.
     """
 
-    def __init__(self, rows: DataFrame, row_count: int, keys: Sequence[str]) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        large, found = materialize_with(
+            rows.groupBy(*keys).count().where(f"count > {MIN_SHARD_ROWS}"), total="sum(count)"
+        )
         self._keys = self.on = list(keys)
         self._shards = None
-        shard_rows = max(MIN_SHARD_ROWS, row_count // MAX_HOT_KEYS + 1)
-        if row_count <= shard_rows:
-            return
-        counts = rows.groupBy(*keys).count().where(f"count > {shard_rows}")
-        shards, hot_keys = materialize_counted(
-            counts.selectExpr(*keys, f"ceil(count / {shard_rows}) AS _shards")
-        )
-        if hot_keys:
+        if found["total"]:
+            shard_rows = max(MIN_SHARD_ROWS, found["total"] // MAX_HOT_KEYS + 1)
+            shards = large.selectExpr(*keys, f"ceil(count / {shard_rows}) AS _shards").where("_shards > 1")
             self._shards, self.on = F.broadcast(shards), [*keys, "_shard"]
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows whose keys are distributed like the stored ones' with a table."""
+        """Join rows whose keys are distributed like those that were counted with a table."""
         return self.salted(rows).join(self.repeated(table), self.on, how).drop("_shard")
 
     def salted(self, rows: DataFrame) -> DataFrame:

@@ -44,10 +44,10 @@ def bradley_terry(results: DataFrame, prior_games: int, tolerance: float = 1e-9)
             {struct(tie="0L", sign="1D", itself="if(tied = 1, 0.5D, 0D)")},
             {struct(tie="place", sign="-1D", itself="0D")}), 1, if(tied = 1, 1, 2)))""",
     )
-    stored = materialize_counted(memberships)
-    hot_fields = HotKeys(*stored, ["field", "tie"])
+    stored = materialize(memberships)
+    hot_fields = HotKeys(stored, ["field", "tie"])
 
-    with repeated_lookup(*stored, ["node"], nodes) as members_with:
+    with repeated_lookup(stored, ["node"], nodes) as members_with:
 
         def improve(log_strengths: DataFrame) -> DataFrame:
             members = members_with(log_strengths)

@@ -1,43 +1,65 @@
-"""The converted table: one typed row per seated player per hand of every accepted file.
-
-Conversion reads the logs twice. The first pass (:mod:`feltmill.parsing.status`) looks only at what
-can disqualify a file; this one extracts everything from the files that passed.
-"""
+"""The converted table: one typed row per seated player per hand of every sound file."""
 
 from pyspark.sql import DataFrame
 
-from feltmill.functions.sql import derive
-from feltmill.parsing.hands import parse_hands
+from feltmill.functions.sql import derive, struct
+from feltmill.operators.joins import without_ids
 from feltmill.parsing.players import parse_players
-from feltmill.parsing.status import FILE_VALUES, HAS_FAILED, IS_DONE, inspect_files
+from feltmill.parsing.status import (
+    DELIVERY,
+    IS_COLLISION,
+    IS_DONE,
+    inspect_files,
+    with_collisions,
+    with_verdict,
+)
 from feltmill.schema import CONVERTED
-from feltmill.sources.scratch import materialize
 
 CONVERTED_FILE_COLUMNS = ("file_id", "source_row", *CONVERTED)
 
-_FROM_STATUS = ("folder", "file_name", "arrived_at", "output_name", "first_hand_date")
+# Values that the first hand of a file sets for all of its hands.
+FILE_VALUES = ("modality", "table_size", "buy_in", "tourn_id", "owner_name")
+
+_ABOUT_THE_FILE = (*DELIVERY[1:], "output_name", "first_hand_date")
 
 
 def convert_logs(logs: DataFrame, lenient: bool = False) -> DataFrame:
-    """The converted rows of all sound files, each file judged on its own."""
-    return converted_rows(logs, materialize(inspect_files(logs)), lenient)
+    """:data:`CONVERTED_FILE_COLUMNS` of all sound files, followed by what is known of each file.
 
+    Every file is converted where it is read, with no shuffle and no state, so ``logs`` may as well
+    be a streaming DataFrame.
+    """
+    return sound_players(logs, lenient).selectExpr(*CONVERTED_FILE_COLUMNS, *_ABOUT_THE_FILE)
 
-def accepted_hands(logs: DataFrame, status: DataFrame) -> DataFrame:
-    """The parsed hands of the files that ``status`` marks done, with their first hand's values.
 
-    ``status`` should be a stored table: Spark then knows its size and, if it is small, broadcasts
-    it instead of shuffling the logs.
-    """
-    accepted = status.where(IS_DONE).select("file_id", "first_hand", *_FROM_STATUS)
-    hands = parse_hands(logs.select("file_id", "raw_bytes").join(accepted, "file_id"))
-    return derive(hands.drop(*FILE_VALUES), **{name: f"first_hand.{name}" for name in FILE_VALUES})
+def sound_players(logs: DataFrame, lenient: bool = False) -> DataFrame:
+    """The parsed players of :func:`sound_hands`; ``source_row`` counts each file's from 0."""
+    return derive(parse_players(sound_hands(logs), lenient), source_row="first_row + seat_line - 1")
 
 
-def converted_rows(logs: DataFrame, status: DataFrame, lenient: bool = False) -> DataFrame:
-    """:data:`CONVERTED_FILE_COLUMNS` of the done files, followed by what is known of each file."""
-    players = parse_players(accepted_hands(logs, status), lenient)
-    return players.selectExpr(*CONVERTED_FILE_COLUMNS, *_FROM_STATUS)
+def sound_hands(logs: DataFrame) -> DataFrame:
+    """The parsed hands of the files without a fault, with the :data:`FILE_VALUES` of the first.
+
+    ``first_row`` counts the seat lines of the file's earlier hands.
+    """
+    first_rows = """aggregate(
+        hands, array(0L),
+        (starts, h) -> array_append(starts, element_at(starts, -1) + h.playing),
+        starts -> slice(starts, 1, size(starts) - 1))"""
+    # Taken before the file is exploded, or every hand's row would have to carry the whole file.
+    first_hand = struct(**{name: f"get(hands, 0).{name}" for name in FILE_VALUES})
+    hands = derive(with_verdict(logs), first_hand=first_hand).selectExpr(
+        "file_id",
+        *_ABOUT_THE_FILE,
+        "first_hand",
+        f"inline(if({IS_DONE}, arrays_zip(hands, {first_rows}), NULL)) AS (hand, first_row)",
+    )
+    return hands.select("*", "hand.*").drop(*FILE_VALUES).select("*", "first_hand.*").drop("hand", "first_hand")
+
+
+def without_collisions(logs: DataFrame) -> DataFrame:
+    """The logs less those that lose their output name to another file of their folder."""
+    return without_ids(logs, with_collisions(inspect_files(logs)).where(IS_COLLISION), "file_id")
 
 
 def with_lineage(rows: DataFrame, session: str, converted_at: str) -> DataFrame:
@@ -49,9 +71,3 @@ def with_lineage(rows: DataFrame, session: str, converted_at: str) -> DataFrame:
     sortable_id = "lpad(hex(file_id ^ shiftleft(1L, 63)), 16, '0')"
     source_file = f"concat({session}, '-', {sortable_id}, '/', output_name)"
     return derive(rows, source_file=source_file, converted_at=converted_at)
-
-
-def failed_files(logs: DataFrame, status: DataFrame) -> DataFrame:
-    """The files that failed, with the reason, every fault, and their bytes for repair."""
-    failures = status.where(HAS_FAILED).select("file_id", "status", "detail", "faults")
-    return logs.join(failures, "file_id")

@@ -10,6 +10,7 @@ LOG_SUFFIX = ".txt"
 
 HAND_MARK = "PokerStars "
 SECTION_MARK = "\n*** "
+SECTION_BREAK = rf"\Q{SECTION_MARK}\E"
 STREET_SECTIONS = {"preflop": "HOLE CARDS", "flop": "FLOP", "turn": "TURN", "river": "RIVER"}
 SUMMARY_SECTION = "SUMMARY"
 
@@ -28,12 +29,14 @@ BLINDS = r" Level \S+ \((\d+/\d+)\)"
 _MOMENT = r"\d{4}/\d\d/\d\d \d\d?:\d\d?:\d\d?"
 MOMENTS = rf" - (?:({_MOMENT}) ([A-Z]+) \[)?({_MOMENT}) ET"
 
-# The rest of the header. Groups of a seat line: seat, nickname, chips, the rest of the line.
+# The rest of the header. The value of a seat line is the nickname; stack and bounty follow it.
 TABLE_SIZE = r"(\d)-max"
 TABLE_ID = r"Table '\d+ (\d+)'"
 ANTE = r"posts the ante (\d+)"
-SEAT_LINE = r"\nSeat (\d): (.*) \((\S+) in chips(.*)"
-SEAT_BOUNTY = rf" {_MONEY} bounty"
+SEAT_LINE = r"\nSeat \d: (.*) \(\S+ in chips.*"
+SEAT_LABEL = "\nSeat 0: "
+STACK = r"^ \((\d+) in chips"
+SEAT_BOUNTY = rf"^ \(\d+ in chips.*? {_MONEY} bounty"
 
 # The line that deals the owner's cards, and the two values in what follows "Dealt to".
 DEALT_LINE = r"\nDealt to (.* \[.*)"
@@ -84,7 +87,7 @@ TICKET_VALUE = rf"^.*\$({NUMBER})"
 
 # A bet that is handed back: the whole line, the words before the nickname, and the amount once
 # those words and the nickname have been replaced by PLAYER.
-UNCALLED_LINE = r"(\nUncalled bet \(.*)"
+UNCALLED_LINE = r"\nUncalled bet \(.*"
 RETURNED_TO = ") returned to "
 UNCALLED_AMOUNT = rf"(?m)\nUncalled bet \(({NUMBER}){PLAYER}\h*$"
 

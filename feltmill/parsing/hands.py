@@ -1,100 +1,103 @@
-"""The values that a logged hand states once: tournament, table, times, boards and pots."""
+"""The values that a logged hand states once: tournament, table, times, boards and pots.
+
+Hands are read while they are still an array on their file's row. A file can then be judged, and its
+first hand's values passed on to the others, without a shuffle. In the expressions here, ``h`` is the
+hand with the fields of all earlier steps.
+"""
 
 from pyspark.sql import DataFrame
 
 from feltmill.functions.clock import eastern_to_cet, parse_moment
-from feltmill.functions.sql import derive, literal
+from feltmill.functions.sql import derive, literal, rows_from, struct
 from feltmill.functions.text import all_matches, all_numbers, first_match, first_number
 from feltmill.parsing import grammar
-from feltmill.parsing.split import header_of, split_hands
-from feltmill.schema import BOARD_SIZES, STREETS, UNKNOWN
-
-# What makes a hand, and with it the whole file, unfit for conversion. Unknown ids, a missing summary
-# and wrong amounts do not: such hands are converted, and the audits find them.
-FAULTS = {
-    "table_size": "hand_no = 1 AND table_size IS NULL",
-    "level": "level_label IS NULL",
-    "blinds": "blinds IS NULL",
-    "table_id": "table_id IS NULL",
-    "time": "hand_time_cet IS NULL OR (hand_timezone IS NOT NULL AND hand_time_local IS NULL)",
-    "owner_cards": "owner_cards IS NULL",
-    "board": " OR ".join(f"size({name}) NOT IN (0, {size})" for name, size in BOARD_SIZES.items()),
-}
-
-
-def parse_hands(logs: DataFrame, keep_handless: bool = False) -> DataFrame:
-    """The non-repeated hands of :func:`~feltmill.parsing.split.split_hands` with their own values.
-
-    Besides the hand-level converted columns there are the texts ``header``, ``summary`` and
-    ``<street>_text``, empty for a missing section. Only what a query selects is ever computed.
+from feltmill.parsing.split import PIECE_FIELDS, with_pieces
+from feltmill.schema import STREETS, UNKNOWN
+
+
+def with_hands(logs: DataFrame) -> DataFrame:
+    """Add ``hands``: the file's non-repeated hands, each a struct of its own values.
+
+    Besides the hand-level converted columns, a hand has its ``seat_lines`` and the texts ``header``,
+    ``summary`` and ``<street>_text``, which are empty for a missing section.
     """
-    hands = split_hands(logs, keep_handless).where("is_repeat IS NOT TRUE")
-    sections = derive(
-        hands,
-        first_line=r"substring_index(hand_text, '\n', 1)",
-        header=header_of("hand_text"),
-        summary=_section(grammar.SUMMARY_SECTION),
-        **{f"{street}_text": _section(name) for street, name in grammar.STREET_SECTIONS.items()},
-    )
-    pieces = derive(
-        sections,
-        eastern_time=parse_moment(first_match("first_line", grammar.MOMENTS, 3)),
-        zone=first_match("first_line", grammar.MOMENTS, 2),
-        dealt=first_match("preflop_text", grammar.DEALT_LINE),
-        total_pot_log=first_number("summary", grammar.TOTAL_POT),
-        main_pot=first_number("summary", grammar.MAIN_POT),
-    )
-    return derive(pieces, **_header_values(), **_times(), **_boards_and_pots())
-
-
-def _section(name: str) -> str:
-    """The text of the first section of that name, from the end of its opening mark."""
-    rest = rf"(?s)\Q{grammar.SECTION_MARK}{name} ***\E(.*)"
-    return header_of(f"regexp_extract(hand_text, {literal(rest)}, 1)")
+    hands, fields = "coalesce(filter(pieces, h -> NOT h.is_repeat), array())", list(PIECE_FIELDS)
+    sections = {"sections": f"split(h.hand_text, {literal(grammar.SECTION_BREAK)})"}
+    for step in (sections, _texts(), _shared_matches(), _header_values() | _times() | _boards_and_pots()):
+        hands = f"transform({hands}, h -> {struct(*(f'h.{name}' for name in fields), **step)})"
+        fields += [name for name in step if name not in sections]
+    return derive(with_pieces(logs), hands=hands).drop("pieces")
+
+
+def parse_hands(logs: DataFrame) -> DataFrame:
+    """One row per hand of :func:`with_hands`, with its ``file_id``."""
+    return with_hands(logs).selectExpr("file_id", rows_from("hands"))
+
+
+def _texts() -> dict[str, str]:
+    def section(name: str) -> str:
+        named = f"filter(h.sections, (text, i) -> i > 0 AND startswith(text, '{name} ***'))"
+        return f"coalesce(get({named}, 0), '')"
+
+    return {
+        "first_line": r"substring_index(h.hand_text, '\n', 1)",
+        "header": "h.sections[0]",
+        "summary": section(grammar.SUMMARY_SECTION),
+        **{f"{street}_text": section(name) for street, name in grammar.STREET_SECTIONS.items()},
+    }
+
+
+def _shared_matches() -> dict[str, str]:
+    return {
+        "seat_lines": all_matches("h.header", grammar.SEAT_LINE, 0),
+        "eastern_time": parse_moment(first_match("h.first_line", grammar.MOMENTS, 3)),
+        "zone": first_match("h.first_line", grammar.MOMENTS, 2),
+        "dealt": first_match("h.preflop_text", grammar.DEALT_LINE),
+        "total_pot_log": first_number("h.summary", grammar.TOTAL_POT),
+        "main_pot": first_number("h.summary", grammar.MAIN_POT),
+    }
 
 
 def _header_values() -> dict[str, str]:
     def or_unknown(pattern: str) -> str:
-        return f"coalesce({first_match('first_line', pattern)}, '{UNKNOWN}')"
+        return f"coalesce({first_match('h.first_line', pattern)}, '{UNKNOWN}')"
 
     return {
         "tourn_id": or_unknown(grammar.TOURN_ID),
         "buy_in": or_unknown(grammar.BUY_IN),
         "modality": or_unknown(grammar.MODALITY),
-        "level_label": first_match("first_line", grammar.LEVEL),
-        "blinds": f"CAST(split({first_match('first_line', grammar.BLINDS)}, '/') AS array<double>)",
-        "table_size": f"CAST({first_match('header', grammar.TABLE_SIZE)} AS bigint)",
-        "table_id": first_match("header", grammar.TABLE_ID),
-        "ante": f"array_max({all_numbers('header', grammar.ANTE)})",
-        "playing": "CAST(size(seat_lines) AS bigint)",
-        "owner_name": first_match("dealt", grammar.DEALT_OWNER),
-        "owner_cards": all_matches(first_match("dealt", grammar.DEALT_CARDS), r"(\S+)"),
+        "level_label": first_match("h.first_line", grammar.LEVEL),
+        "blinds": all_numbers(first_match("h.first_line", grammar.BLINDS), r"(\d+)"),
+        "table_size": f"CAST({first_match('h.header', grammar.TABLE_SIZE)} AS bigint)",
+        "table_id": first_match("h.header", grammar.TABLE_ID),
+        "ante": f"array_max({all_numbers('h.header', grammar.ANTE)})",
+        "playing": "CAST(size(h.seat_lines) AS bigint)",
+        "owner_name": first_match("h.dealt", grammar.DEALT_OWNER),
+        "owner_cards": all_matches(first_match("h.dealt", grammar.DEALT_CARDS), r"(\S+)"),
     }
 
 
 def _times() -> dict[str, str]:
-    local = parse_moment(first_match("first_line", grammar.MOMENTS, 1))
+    local = parse_moment(first_match("h.first_line", grammar.MOMENTS, 1))
     return {
-        "hand_time_cet": eastern_to_cet("eastern_time"),
-        "hand_time_local": f"if(zone <> '', {local}, NULL)",
-        "hand_timezone": "nullif(zone, '')",
+        "hand_time_cet": eastern_to_cet("h.eastern_time"),
+        "hand_time_local": f"if(h.zone <> '', {local}, NULL)",
+        "hand_timezone": "if(h.zone <> '', h.zone, NULL)",
     }
 
 
 def _boards_and_pots() -> dict[str, str]:
     boards = {
-        f"board_{street}": all_matches(
-            rf"substring_index({street}_text, '\n', 1)", grammar.BOARD_CARD
-        )
+        f"board_{street}": all_matches(rf"substring_index(h.{street}_text, '\n', 1)", grammar.BOARD_CARD)
         for street in STREETS[1:]
     }
-    side_pots = all_numbers("summary", grammar.SIDE_POT)
+    side_pots = all_numbers("h.summary", grammar.SIDE_POT)
     return {
         **boards,
-        "rake": first_number("summary", grammar.RAKE),
+        "rake": first_number("h.summary", grammar.RAKE),
         "pot_breakdown": f"""CASE
-            WHEN main_pot IS NOT NULL THEN concat(array(main_pot), {side_pots})
-            WHEN total_pot_log IS NOT NULL THEN array(total_pot_log)
+            WHEN h.main_pot IS NOT NULL THEN concat(array(h.main_pot), {side_pots})
+            WHEN h.total_pot_log IS NOT NULL THEN array(h.total_pot_log)
             ELSE array()
         END""",
     }

@@ -23,7 +23,7 @@ def knockout_ledger(hands: DataFrame) -> DataFrame:
     ).selectExpr(
         *HAND_KEY, "file_id", "hand_no", "lines", "if(lines IS NULL, NULL, seat_lines) AS seat_lines"
     )
-    nicknames = f"transform(seat_lines, seat -> {first_match('seat', grammar.SEAT_LINE, 2)})"
+    nicknames = f"transform(seat_lines, seat -> {first_match('seat', grammar.SEAT_LINE)})"
     claims = (
         first_per_key(candidates, HAND_KEY, ["file_id", "hand_no"])
         .selectExpr(*HAND_KEY, "seat_lines", "posexplode(lines) AS (line_no, line)")

@@ -6,7 +6,7 @@ literally and whole, and every pattern is a constant that is compiled once per t
 
 from pyspark.sql import DataFrame
 
-from feltmill.functions.numbers import array_sum, is_digits
+from feltmill.functions.numbers import array_sum
 from feltmill.functions.sql import derive, literal
 from feltmill.functions.text import all_matches, all_numbers, first_match, first_number, matches
 from feltmill.parsing import grammar
@@ -15,68 +15,70 @@ from feltmill.schema import STREETS, WON_UNCONTESTED
 _MARKED_LINE = literal("\n" + grammar.PLAYER)
 
 
-def marked(text: str) -> str:
-    """The text with the marker in place of the row's ``player`` wherever that starts a line."""
-    return rf"replace({text}, concat('\n', player), {_MARKED_LINE})"
+def _marked(text: str, opening: str = "player") -> str:
+    """The text with the marker in place of ``opening`` wherever that starts a line."""
+    return rf"replace({text}, concat('\n', {opening}), {_MARKED_LINE})"
 
 
 def parse_players(hands: DataFrame, lenient: bool = False) -> DataFrame:
     """One row per seat line of :func:`~feltmill.parsing.hands.parse_hands`, with all its values.
 
-    ``seat_line`` counts a hand's lines from 1 and ``source_row`` a file's from 0. Clients end
-    ``folds`` and ``checks`` with a space, and without it they are not read as actions; ``lenient``
-    accepts them anyway, for logs that an editor has trimmed.
+    ``seat_line`` counts a hand's lines from 1. Clients end ``folds`` and ``checks`` with a space, and
+    without it they are not read as actions; ``lenient`` accepts them anyway, for trimmed logs.
     """
-    # Few hands end a tournament or show cards, so most players have no text to search for either.
+    # Most hands have no award, show or all-in, and then no player's lines are searched for one.
     sources = derive(
         hands,
         award_text="""CASE WHEN contains(hand_text, ' wins ')
-            OR contains(hand_text, ' finished the tournament') THEN hand_text END""",
+            OR contains(hand_text, 'finished the tournament') THEN hand_text END""",
         shows_text="CASE WHEN contains(hand_text, ': shows [') THEN hand_text END",
-        uncalled_text=f"array_join({all_matches('hand_text', grammar.UNCALLED_LINE)}, '')",
+        has_all_in="contains(hand_text, 'all-in')",
+        uncalled_text=f"array_join({all_matches('hand_text', grammar.UNCALLED_LINE, 0)}, '')",
     )
     lines = sources.selectExpr("*", "posexplode(seat_lines) AS (seat_index, seat_text)")
     seats = derive(
         lines,
         seat_line="seat_index + 1",
-        source_row="first_row + seat_index",
-        seat=f"CAST({first_match('seat_text', grammar.SEAT_LINE, 1)} AS bigint)",
-        player=first_match("seat_text", grammar.SEAT_LINE, 2),
-        chips=first_match("seat_text", grammar.SEAT_LINE, 3),
+        seat=f"CAST(substring(seat_text, {grammar.SEAT_LABEL.index('0') + 1}, 1) AS bigint)",
+        player=first_match("seat_text", grammar.SEAT_LINE),
     )
-    own_summary = rf"replace(summary, concat('\nSeat ', seat, ': ', player, ' '), {_MARKED_LINE})"
+    own_summary = _marked("summary", "concat('Seat ', seat, ': ', player, ' ')")
     own = derive(
         seats,
-        start_stack=f"if({is_digits('chips')}, CAST(chips AS double), NULL)",
+        after_nickname=f"substring(seat_text, {len(grammar.SEAT_LABEL)} + length(player) + 1)",
         tail=f"coalesce({first_match(own_summary, grammar.PLAYER + '(.*)')}, '')",
-        own_header=marked("header"),
-        own_awards=marked("award_text"),
-        **{f"own_{street}": marked(f"{street}_text") for street in STREETS},
+        own_header=_marked("header"),
+        own_awards=_marked("award_text"),
+        **{f"own_{street}": _marked(f"{street}_text") for street in STREETS},
     )
     return derive(own, **_posts(), **_actions(lenient), **_outcome(), **_awards())
 
 
 def _posts() -> dict[str, str]:
-    bounty = first_number(first_match("seat_text", grammar.SEAT_LINE, 4), grammar.SEAT_BOUNTY)
     return {
-        "bounty": f"if(start_stack IS NOT NULL AND contains(seat_text, ' bounty'), {bounty}, NULL)",
-        "posted_ante": first_number("own_header", grammar.POSTED_ANTE),
+        "start_stack": first_number("after_nickname", grammar.STACK),
+        "bounty": first_number("after_nickname", grammar.SEAT_BOUNTY),
+        "posted_ante": f"if(ante IS NULL, NULL, {first_number('own_header', grammar.POSTED_ANTE)})",
         "posted_blind": first_number("own_header", grammar.POSTED_BLIND),
         "seat_position": first_match("tail", grammar.POSITION),
     }
 
 
 def _actions(lenient: bool) -> dict[str, str]:
+    def all_in(text: str) -> str:
+        return f"has_all_in AND {matches(text, grammar.ALL_IN)}"
+
     pattern = grammar.LENIENT_ACTION if lenient else grammar.ACTION
-    pair = "slice(split(concat(action, ' '), ' '), 1, 2)"
-    values = {"ante_all_in": f"ante IS NOT NULL AND {matches('own_header', grammar.ALL_IN)}"}
+    amount = "if(contains(action, ' '), substring_index(action, ' ', -1), '')"
+    pair = f"array(substring_index(action, ' ', 1), {amount})"
+    values = {"ante_all_in": f"ante IS NOT NULL AND {all_in('own_header')}"}
     for street in STREETS:
         text = f"own_{street}"
         values[f"{street}_actions"] = f"""if(
-            {matches(text, pattern)},
+            {text} <> '' AND {matches(text, pattern)},
             transform({all_matches(text, pattern)}, action -> {pair}),
             array(array('', '')))"""
-        values[f"{street}_all_in"] = matches(text, grammar.ALL_IN)
+        values[f"{street}_all_in"] = all_in(text)
     return values
 
 
@@ -84,7 +86,7 @@ def _outcome() -> dict[str, str]:
     results = ", ".join(f"'{word}', '{result}'" for word, result in grammar.RESULT_WORDS.items())
     last_word = f"try_element_at({all_matches('tail', grammar.RESULT_WORD)}, -1)"
     at_showdown = first_match("tail", grammar.SHOWDOWN_CARDS)
-    shown = first_match(first_match(marked("shows_text"), grammar.SHOWS_LINE), grammar.SHOWN_CARDS)
+    shown = first_match(first_match(_marked("shows_text"), grammar.SHOWS_LINE), grammar.SHOWN_CARDS)
     cards = f"coalesce(split(coalesce({at_showdown}, {shown}), ' '), array())"
     own_returns = f"""replace(
         uncalled_text, concat('{grammar.RETURNED_TO}', player), {literal(grammar.PLAYER)})"""

@@ -4,16 +4,14 @@ unless a query says otherwise, which makes these the views for finding out why o
 from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.clock import OFFSET_MINUTES
-from feltmill.functions.sql import literal
+from feltmill.functions.sql import literal, rows_from
 from feltmill.parsing import grammar, knockouts
-from feltmill.parsing.convert import accepted_hands
+from feltmill.parsing.convert import sound_hands, without_collisions
 from feltmill.parsing.hands import parse_hands
 from feltmill.parsing.journal import file_standings
 from feltmill.parsing.players import parse_players
-from feltmill.parsing.split import split_hands
-from feltmill.parsing.status import session_status
+from feltmill.parsing.split import with_pieces
 from feltmill.schema import ACTION_COLUMNS, ALL_IN_COLUMNS, BOARD_SIZES
-from feltmill.sources.scratch import materialize
 from feltmill.sources.tables import convert_journal, hand_logs
 
 _LOGGED_HAND = ("file_id", "hand_no")
@@ -22,12 +20,12 @@ _LOGGED_PLAYER = (*_LOGGED_HAND, "seat_line", "player")
 
 def split_log_hands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hand of every log with its size, and whether a reconnection logged it again."""
-    section_mark = literal(rf"\Q{grammar.SECTION_MARK}\E")
-    return split_hands(hand_logs(spark, data_dir)).selectExpr(
+    pieces = with_pieces(hand_logs(spark, data_dir)).selectExpr("file_id", rows_from("pieces"))
+    return pieces.selectExpr(
         *_LOGGED_HAND,
         "hand_id",
         "is_repeat",
-        f"regexp_count(hand_text, {section_mark}) AS sections",
+        f"regexp_count(hand_text, {literal(grammar.SECTION_BREAK)}) AS sections",
         "length(hand_text) AS chars",
     )
 
@@ -87,8 +85,7 @@ def parse_finishes_and_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knockout_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who knocked out whom, and for what bounty, in the files that convert."""
-    logs = hand_logs(spark, data_dir)
-    return knockouts.knockout_ledger(accepted_hands(logs, materialize(session_status(logs))))
+    return knockouts.knockout_ledger(sound_hands(without_collisions(hand_logs(spark, data_dir))))
 
 
 def journal_file_status(spark: SparkSession, data_dir: str) -> DataFrame:

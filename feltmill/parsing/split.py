@@ -1,63 +1,35 @@
-"""Decoding log files and cutting them into hands.
-
-Everything that relates the hands of one file to each other is done on the file's own row, before it
-is exploded, so no text is ever shuffled.
-"""
+"""Decoding log files and cutting them into hands."""
 
 from pyspark.sql import DataFrame
 
 from feltmill.functions.sql import derive, literal, struct
-from feltmill.functions.text import all_matches, first_match
+from feltmill.functions.text import first_match
 from feltmill.parsing import grammar
 from feltmill.schema import UNKNOWN
 
-IS_LOG = (
-    f"startswith(file_name, '{grammar.LOG_PREFIX}') AND endswith(file_name, '{grammar.LOG_SUFFIX}')"
-)
+IS_LOG = f"startswith(file_name, '{grammar.LOG_PREFIX}') AND endswith(file_name, '{grammar.LOG_SUFFIX}')"
+
+PIECE_FIELDS = ("hand_no", "hand_id", "hand_text")
 
 _WITHOUT_BOM = "if(substring(raw_bytes, 1, 3) = X'EFBBBF', substring(raw_bytes, 4), raw_bytes)"
-_TEXT = rf"regexp_replace(make_valid_utf8(CAST({_WITHOUT_BOM} AS string)), '\r\n?', '\n')"
+_DECODED = f"make_valid_utf8(CAST({_WITHOUT_BOM} AS string))"
+_TEXT = rf"replace(replace({_DECODED}, '\r\n', '\n'), '\r', '\n')"
 _HAND_TEXTS = f"if({IS_LOG}, array_remove(split({_TEXT}, '{grammar.HAND_MARK}'), ''), NULL)"
 
 
-def header_of(hand_text: str) -> str:
-    """The part of a hand before its first section."""
-    return f"substring_index({hand_text}, {literal(grammar.SECTION_MARK)}, 1)"
-
+def with_pieces(logs: DataFrame) -> DataFrame:
+    """Add ``pieces``, the file's hands in written order; null if it is no log or is unreadable.
 
-def split_hands(logs: DataFrame, keep_handless: bool = False) -> DataFrame:
-    """One row per hand of each log file, with the file's columns except its bytes.
-
-    Adds ``hand_no`` (from 1), ``hand_text``, ``hand_id`` and ``is_repeat``, which marks a hand that
-    the client logged again after a reconnection. ``seat_lines`` are the header's seat lines, none
-    for a repeat, and ``first_row`` counts those of all earlier hands. With ``keep_handless`` a file
-    without hands keeps one row of nulls.
+    Each has its ``hand_no`` (from 1), ``hand_id``, ``hand_text`` and ``is_repeat``, which marks a hand
+    that the client logged again after a reconnection.
     """
-    columns = [name for name in logs.columns if name != "raw_bytes"]
-    hand_id = f"coalesce({first_match(header_of('text'), grammar.HAND_ID)}, '{UNKNOWN}')"
+    header = f"substring_index(text, {literal(grammar.SECTION_MARK)}, 1)"
+    hand_id = f"coalesce({first_match(header, grammar.HAND_ID)}, '{UNKNOWN}')"
     numbered = struct(hand_id=hand_id, hand_no="i + 1", hand_text="text")
-    by_id = derive(logs, by_id=f"sort_array(transform({_HAND_TEXTS}, (text, i) -> {numbered}))")
-
-    # Sorted by id, a hand is a repeat if its predecessor has the same id.
-    repeats = "(h.hand_id <=> previous_id)"
-    seat_lines = all_matches(header_of("h.hand_text"), grammar.SEAT_LINE, 0)
-    marked = struct(
-        "h.hand_no",
-        "h.hand_id",
-        "h.hand_text",
-        is_repeat=repeats,
-        seat_lines=f"if({repeats}, array(), {seat_lines})",
-    )
+    files = derive(logs, by_id=f"sort_array(transform({_HAND_TEXTS}, (text, i) -> {numbered}))")
+
+    # Sorted by id, a hand is a repeat if the one before it has the same id.
     previous_ids = "slice(array_prepend(by_id.hand_id, ''), 1, size(by_id))"
-    files = derive(
-        by_id, hands=f"sort_array(zip_with(by_id, {previous_ids}, (h, previous_id) -> {marked}))"
-    )
-
-    first_rows = """aggregate(
-        hands, array(0L),
-        (starts, h) -> array_append(starts, element_at(starts, -1) + size(h.seat_lines)),
-        starts -> slice(starts, 1, size(starts) - 1))"""
-    explode = "inline_outer" if keep_handless else "inline"
-    return files.selectExpr(
-        *columns, f"{explode}(arrays_zip(hands, {first_rows})) AS (hand, first_row)"
-    ).selectExpr(*columns, "hand.*", "first_row")
+    marked = struct(*(f"h.{name}" for name in PIECE_FIELDS), is_repeat="h.hand_id = previous_id")
+    pieces = f"sort_array(zip_with(by_id, {previous_ids}, (h, previous_id) -> {marked}))"
+    return derive(files, pieces=pieces).drop("by_id")

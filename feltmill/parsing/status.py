@@ -3,88 +3,99 @@
 from pyspark.sql import DataFrame
 
 from feltmill.functions.clock import format_day
-from feltmill.functions.sql import aliased, derive, literals, named, struct
+from feltmill.functions.sql import aliased, derive, rows_from, struct
 from feltmill.operators.firsts import mark_first
-from feltmill.parsing.hands import FAULTS, parse_hands
+from feltmill.parsing.hands import with_hands
 from feltmill.parsing.split import IS_LOG
+from feltmill.schema import BOARD_SIZES
 
-# Values that the first hand of a file sets for all of its hands.
-FILE_VALUES = ("modality", "table_size", "buy_in", "tourn_id", "owner_name")
+# What makes a hand ``h``, and with it the whole file, unfit for conversion. Unknown ids, a missing
+# summary and wrong amounts do not: such hands are converted, and the audits find them.
+FAULTS = {
+    "table_size": "h.hand_no = 1 AND h.table_size IS NULL",
+    "level": "h.level_label IS NULL",
+    "blinds": "h.blinds IS NULL",
+    "table_id": "h.table_id IS NULL",
+    "time": "h.hand_time_cet IS NULL OR (h.hand_timezone IS NOT NULL AND h.hand_time_local IS NULL)",
+    "owner_cards": "h.owner_cards IS NULL",
+    "board": " OR ".join(f"size(h.{name}) NOT IN (0, {size})" for name, size in BOARD_SIZES.items()),
+}
 
-IS_DONE = "status = 'done'"
-HAS_FAILED = f"status IN ({literals(['unreadable', 'invalid', 'empty', 'collision'])})"
+DELIVERY = ("file_id", "folder", "file_name", "arrived_at")
 
-_DELIVERY = ("file_id", "folder", "file_name", "arrived_at")
+IS_DONE = "status = 'done'"
+IS_COLLISION = "status = 'collision'"
+IS_FAULTY = "status IN ('unreadable', 'invalid', 'empty')"
+HAS_FAILED = f"({IS_FAULTY} OR {IS_COLLISION})"
 
 
-def inspect_files(logs: DataFrame) -> DataFrame:
-    """One row per delivered file, each judged on its own.
+def with_verdict(logs: DataFrame) -> DataFrame:
+    """Add the file's parsed ``hands`` and what follows from them, each file judged on its own.
 
-    ``status`` is ``ignored`` for a name that is no log's, ``unreadable``, ``invalid`` if any hand
-    has a fault, ``empty`` without seat lines, or ``done``. ``detail`` explains a failure as
-    ``<error type>: <message>`` and ``faults`` lists every (hand_no, hand_id, fault). A done file has
-    its ``output_name``, ``first_hand_date``, ``hands``, ``player_rows`` and, in ``first_hand``, the
-    :data:`FILE_VALUES`. Hands are reduced where they are parsed: only a row per file is shuffled.
+    ``status`` is ``ignored`` for a name that is no log's, ``unreadable``, ``invalid`` if there are
+    ``faults``, ``empty`` without seat lines, or else ``done``. ``first_hand_date`` and ``output_name``
+    mean something only for a done file.
     """
     found = ", ".join(f"if({rule}, '{name}', NULL)" for name, rule in FAULTS.items())
-    logs = derive(logs, unreadable="raw_bytes IS NULL")
-    hands = derive(parse_hands(logs, keep_handless=True), found=f"concat_ws(' ', {found})")
-    listed = f"transform(split(found, ' '), fault -> {struct('hand_no', 'hand_id', 'fault')})"
-    files = hands.groupBy(*_DELIVERY, "unreadable").agg(
-        *named(
-            hands="count(hand_no)",
-            player_rows="sum(if(hand_no IS NULL, 0, playing))",
-            first_hand=f"min_by({struct(*FILE_VALUES)}, hand_no)",
-            first_hand_date="CAST(min_by(hand_time_cet, if(playing > 0, hand_no, NULL)) AS date)",
-            faults=f"""sort_array(flatten(
-                collect_list(if(hand_no IS NULL OR found = '', NULL, {listed}))))""",
-        )
+    listed = f"transform(array_compact(array({found})), fault -> {struct('h.hand_no', 'h.hand_id', 'fault')})"
+    files = derive(
+        with_hands(logs),
+        faults=f"flatten(transform(hands, h -> {listed}))",
+        first_hand_date="CAST(get(filter(hands, h -> h.playing > 0), 0).hand_time_cet AS date)",
     )
-    return _with_verdict(
+    day = format_day("first_hand_date", "yyyyMMdd")
+    return derive(
         files,
-        f"""CASE
+        status=f"""CASE
             WHEN NOT ({IS_LOG}) THEN 'ignored'
-            WHEN unreadable THEN 'unreadable'
+            WHEN raw_bytes IS NULL THEN 'unreadable'
             WHEN size(faults) > 0 THEN 'invalid'
-            WHEN player_rows = 0 THEN 'empty'
+            WHEN first_hand_date IS NULL THEN 'empty'
             ELSE 'done'
         END""",
+        output_name=f"concat({day}, '-T', get(hands, 0).tourn_id, '.parquet')",
     )
 
 
-def session_status(logs: DataFrame) -> DataFrame:
-    """:func:`inspect_files` for files that are converted together.
+def inspect_files(logs: DataFrame) -> DataFrame:
+    """One row per delivered file, with its ``status`` and all ``faults`` as (hand_no, hand_id, fault).
 
-    Of a folder's files with one output name, the first by file name keeps it; the others get the
-    status ``collision``.
+    A done file has its ``output_name``, ``owner_name`` and numbers of ``hands`` and ``player_rows``. A
+    faulty one has a ``detail`` of the form ``<error type>: <message>``, and keeps its ``raw_bytes``.
     """
-    files = derive(inspect_files(logs), claim="coalesce(output_name, CAST(file_id AS string))")
-    ranked = mark_first(files, ["folder", "claim"], ["file_name", "file_id"], "keeps_name")
-    return _with_verdict(ranked, "if(keeps_name, status, 'collision')")
+    verdict = struct(
+        "status",
+        output_name=f"if({IS_DONE}, output_name, NULL)",
+        owner_name=f"if({IS_DONE}, hands[0].owner_name, NULL)",
+        hands=f"if({IS_DONE}, size(hands), 0L)",
+        player_rows=f"if({IS_DONE}, aggregate(hands, 0L, (total, h) -> total + h.playing), 0L)",
+        detail="""CASE status
+            WHEN 'unreadable' THEN 'UnreadableFile: its bytes could not be read'
+            WHEN 'empty' THEN 'NoHands: no hand with a seated player'
+            WHEN 'invalid' THEN format_string(
+                'InvalidHand: hand %d has no valid %s; faults in the file: %d',
+                faults[0].hand_no, faults[0].fault, size(faults))
+        END""",
+        faults="faults",
+        raw_bytes=f"if({IS_FAULTY}, raw_bytes, NULL)",
+    )
+    return with_verdict(logs).selectExpr(*DELIVERY, rows_from(f"array({verdict})"))
 
 
-def _with_verdict(files: DataFrame, status: str) -> DataFrame:
-    day = format_day("first_hand_date", "yyyyMMdd")
-    named_files = derive(
-        files, verdict=status, name=f"concat({day}, '-T', first_hand.tourn_id, '.parquet')"
-    )
-    return named_files.selectExpr(
-        *_DELIVERY,
-        *aliased(
-            status="verdict",
-            output_name="if(verdict IN ('done', 'collision'), name, NULL)",
-            hands="if(verdict = 'done', hands, 0)",
-            player_rows="if(verdict = 'done', player_rows, 0)",
-            detail="""CASE verdict
-                WHEN 'unreadable' THEN 'UnreadableFile: its bytes could not be read'
-                WHEN 'invalid' THEN concat(
-                    'InvalidHand: hand ', get(faults, 0).hand_no, ' has no valid ',
-                    get(faults, 0).fault, ', faults in the file: ', size(faults))
-                WHEN 'empty' THEN 'NoHands: no hand with a seated player'
-                WHEN 'collision' THEN concat('NameCollision: an earlier file converts to ', name)
-            END""",
-        ),
-        "faults",
-        "first_hand",
-        "first_hand_date",
-    )
+def with_collisions(inspected: DataFrame) -> DataFrame:
+    """The status of inspected files that are converted together, without their bytes.
+
+    Of a folder's files with one output name, the first by file name keeps it; the others get the
+    status ``collision``.
+    """
+    files = inspected.drop("raw_bytes")
+    claims = derive(files, claim="coalesce(output_name, CAST(file_id AS string))")
+    ranked = mark_first(claims, ["folder", "claim"], ["file_name", "file_id"], "keeps_name")
+    refused = {
+        "status": "'collision'",
+        "hands": "0",
+        "player_rows": "0",
+        "detail": "concat('NameCollision: an earlier file converts to ', output_name)",
+    }
+    changed = {name: f"if(keeps_name, {name}, {value})" for name, value in refused.items()}
+    return ranked.selectExpr(*aliased(**{name: changed.get(name, name) for name in files.columns}))

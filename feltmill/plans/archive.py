@@ -9,15 +9,10 @@ from feltmill.functions.clock import month_of
 from feltmill.functions.sql import derive, literal, named, struct
 from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.operators.firsts import first_per_key, first_with_copies
-from feltmill.operators.joins import lookup
-from feltmill.parsing.convert import (
-    CONVERTED_FILE_COLUMNS,
-    accepted_hands,
-    converted_rows,
-    with_lineage,
-)
+from feltmill.operators.joins import lookup, without_ids
+from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, convert_logs, sound_hands, with_lineage
 from feltmill.parsing.journal import PATH_KEY
-from feltmill.parsing.status import IS_DONE, inspect_files
+from feltmill.parsing.status import DELIVERY, IS_COLLISION, IS_DONE, inspect_files
 from feltmill.plans.convert import utc_now, write_verdicts
 from feltmill.schema import ARCHIVE, FILE_ORDER, HAND_KEY, OWNER_HAND_KEY, REJECTED_ROWS, UNKNOWN
 from feltmill.sources.converted import ROWS_TABLE
@@ -44,9 +39,9 @@ def append_to_archive(logs: DataFrame, archive: StoredTable, session: Session) -
         taken = archived.selectExpr(
             "owner_name", "substring_index(source_file, '/', -1) AS output_name", "true AS is_taken"
         ).distinct()
-        done = derive(status.where(IS_DONE), owner_name="first_hand.owner_name")
-        files = materialize(lookup(done, taken, ["owner_name", "output_name"]))
-        outcomes = files.join(_new_hands(accepted_hands(logs, status), archived), "file_id", "left")
+        named_files = status.where(f"{IS_DONE} OR {IS_COLLISION}")
+        files = materialize(lookup(named_files, taken, ["owner_name", "output_name"]))
+        outcomes = files.where(IS_DONE).join(_new_hands(sound_hands(logs), archived), "file_id", "left")
         outcomes = outcomes.selectExpr(
             "file_id",
             "owner_name",
@@ -56,7 +51,7 @@ def append_to_archive(logs: DataFrame, archive: StoredTable, session: Session) -
             "coalesce(new_hands, 0) AS new_hands",
             "if(is_taken, concat('the owner already has ', output_name), NULL) AS reason",
         )
-        rows = converted_rows(logs, files.where("is_taken IS NULL"))
+        rows = convert_logs(without_ids(logs, files.where(f"is_taken OR {IS_COLLISION}"), "file_id"))
         rows = with_lineage(rows, literal(session.session_id), utc_now()).selectExpr(*ARCHIVE)
         run_together(
             logs.sparkSession,
@@ -80,13 +75,13 @@ def apply_deliveries(logs: DataFrame, table: StoredTable) -> None:
     may come in any order, or twice.
     """
     delivery = struct("arrived_at", "file_id")
-    sound = inspect_files(logs).where(IS_DONE)
-    latest = materialize(first_per_key(sound, PATH_KEY, ["arrived_at DESC", "file_id DESC"]))
+    sound = materialize(inspect_files(logs).where(IS_DONE).select(*DELIVERY))
+    latest = first_per_key(sound, PATH_KEY, ["arrived_at DESC", "file_id DESC"])
     if table.version:
         stored = table.read().where("source_row = 0").selectExpr(*PATH_KEY, f"{delivery} AS stored")
-        newer = latest.join(stored, list(PATH_KEY), "left").where(f"({delivery} <= stored) IS NOT TRUE")
-        latest = materialize(newer)
-    rows = converted_rows(logs, latest).selectExpr(*PATH_KEY, "arrived_at", *CONVERTED_FILE_COLUMNS)
+        latest = latest.join(stored, list(PATH_KEY), "left").where(f"({delivery} <= stored) IS NOT TRUE")
+    current = without_ids(logs, sound.join(latest, "file_id", "left_anti"), "file_id")
+    rows = convert_logs(current).selectExpr(*PATH_KEY, "arrived_at", *CONVERTED_FILE_COLUMNS)
     table.replace(Keys(latest, PATH_KEY), rows)
 
 

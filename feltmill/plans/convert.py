@@ -4,7 +4,11 @@
         player_hands/first_hand_month=<yyyy-MM>/   the rows, sorted by first-hand date and tournament
         file_status/                               the verdict on every delivered file
         success.txt/                               a line per converted file
-        fail.txt/ and quarantine/                  a line and the bytes of each failed file, if any
+        fail.txt/                                  a line per failed file, if there is one
+        quarantine/                                the faulty files with their bytes, if there is one
+
+The logs are read twice, since only the verdicts on all files tell which lose their output name to
+another. Neither pass shuffles them, unless there are too many of those to broadcast their ids.
 """
 
 from collections.abc import Callable
@@ -15,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.clock import month_of
 from feltmill.functions.sql import literal
-from feltmill.parsing.convert import converted_rows, failed_files, with_lineage
+from feltmill.operators.joins import without_ids
+from feltmill.parsing.convert import convert_logs, with_lineage
 from feltmill.parsing.journal import FAILURE_LOG, SUCCESS_LOG, log_lines
-from feltmill.parsing.status import HAS_FAILED, session_status
+from feltmill.parsing.status import IS_COLLISION, IS_FAULTY, inspect_files, with_collisions
 from feltmill.schema import ARCHIVE
 from feltmill.sources.converted import ROWS_TABLE
 from feltmill.sources.logs import read_logs
+from feltmill.sources.scratch import materialize
 from feltmill.sources.sinks import Session, run_together, write_measured, write_table
 from feltmill.sources.tables import read_table
 
@@ -56,8 +62,8 @@ def session_rows(session: Session) -> DataFrame:
 def write_conversion(logs: DataFrame, folder: str, session_id: str, lenient: bool = False) -> DataFrame:
     """Write a session's content into a folder, and return its stored file status."""
 
-    def write_rows(status: DataFrame) -> None:
-        rows = with_lineage(converted_rows(logs, status, lenient), literal(session_id), utc_now())
+    def write_rows(accepted: DataFrame) -> None:
+        rows = with_lineage(convert_logs(accepted, lenient), literal(session_id), utc_now())
         dated = rows.selectExpr(
             *ARCHIVE, "file_id", "first_hand_date", f"{month_of('first_hand_date')} AS first_hand_month"
         )
@@ -70,20 +76,26 @@ def write_conversion(logs: DataFrame, folder: str, session_id: str, lenient: boo
 def write_verdicts(logs: DataFrame, folder: str, *followers: Callable[[DataFrame], None]) -> DataFrame:
     """Write the file status, the logs and the quarantine, and return the stored status.
 
-    Each of ``followers`` is called with the stored status while the logs are being written.
+    While the last three are written, each of ``followers`` is called with the logs that keep their name.
     """
-    status, measured = write_measured(
-        session_status(logs), f"{folder}/{STATUS_TABLE}", failures=f"count_if({HAS_FAILED})"
+    inspected = materialize(inspect_files(logs))
+    status, failed = write_measured(
+        with_collisions(inspected),
+        f"{folder}/{STATUS_TABLE}",
+        faulty=f"count_if({IS_FAULTY})",
+        collided=f"count_if({IS_COLLISION})",
     )
+    accepted = without_ids(logs, status.where(IS_COLLISION), "file_id", failed["collided"])
 
     def write_log(name: str) -> None:
-        lines = log_lines(status).where(f"log_name = '{name}'")
-        lines.sortWithinPartitions("folder", "file_name").select("line_text").write.text(f"{folder}/{name}")
+        lines = log_lines(status).where(f"log_name = '{name}'").sortWithinPartitions("folder", "file_name")
+        lines.select("line_text").write.text(f"{folder}/{name}")
 
-    writes = [*(partial(follower, status) for follower in followers), partial(write_log, SUCCESS_LOG)]
-    if measured["failures"]:
+    writes = [*(partial(follower, accepted) for follower in followers), partial(write_log, SUCCESS_LOG)]
+    if any(failed.values()):
         writes.append(partial(write_log, FAILURE_LOG))
-        writes.append(partial(write_table, failed_files(logs, status), f"{folder}/{QUARANTINE_TABLE}"))
+    if failed["faulty"]:
+        writes.append(partial(write_table, inspected.where(IS_FAULTY), f"{folder}/{QUARANTINE_TABLE}"))
     run_together(logs.sparkSession, *writes)
     return status
 

@@ -1,15 +1,16 @@
 """The modelling job: converted rows in, a session folder with the star schema out."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feltmill.functions.sql import literals, named
 from feltmill.model.rows import rejected_rows
 from feltmill.model.star import BUILDERS, in_stored_order
 from feltmill.plans.convert import convert_source
 from feltmill.privacy.anonymize import Sharing, shared_star
 from feltmill.privacy.report import REPORT_FILE, report_text
-from feltmill.schema import REJECTED_ROWS
+from feltmill.schema import REJECTED_ROWS, STAR_KEYS
 from feltmill.sources import files
 from feltmill.sources.converted import read_converted
 from feltmill.sources.sinks import Session, run_together, write_table
@@ -61,6 +62,23 @@ def logs_to_star(
     return modeled
 
 
+def table_sizes(session: Session) -> DataFrame:
+    """The rows, owners and tournaments in each table of a plain session, as read back."""
+    id_types = {**dict.fromkeys(STAR_KEYS, "bigint"), REJECTED_ROWS: "string"}
+    rows = [
+        session.table(name, f"owner_name string, tourn_id {id_type}").selectExpr(
+            f"'{name}' AS table_name", "owner_name", "CAST(tourn_id AS string)", "1L AS size"
+        )
+        for name, id_type in id_types.items()
+    ]
+    # A row of no size for each table keeps the empty ones in the result.
+    rows.append(session.spark.sql(f"SELECT explode(array({literals(id_types)})), NULL, NULL, 0L"))
+    sizes = named(
+        row_count="sum(size)", owners="count(DISTINCT owner_name)", tournaments="count(DISTINCT tourn_id)"
+    )
+    return reduce(DataFrame.union, rows).groupBy("table_name").agg(*sizes)
+
+
 def _write_plain(rows: DataFrame, folder: str) -> None:
     def write(name: str) -> None:
         write_table(in_stored_order(name, BUILDERS[name](rows)), f"{folder}/{name}")

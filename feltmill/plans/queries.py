@@ -3,16 +3,14 @@
 Everything is written under ``output``, by default a new folder in the shared scratch area.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from feltmill.functions.sql import derive, literals, named
+from feltmill.functions.sql import derive, named
 from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS
 from feltmill.parsing.journal import PATH_KEY
 from feltmill.plans.archive import append_to_archive, apply_deliveries, compact_archive
 from feltmill.plans.convert import STATUS_TABLE, convert_source, session_rows, write_verdicts
-from feltmill.plans.model import logs_to_star, model_source
+from feltmill.plans.model import logs_to_star, model_source, table_sizes
 from feltmill.plans.resume import resume_conversion
 from feltmill.plans.upserts import (
     insert_new_hands,
@@ -98,26 +96,7 @@ def compact_converted_archive(spark: SparkSession, data_dir: str, output: str |
 def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Model the archive into a new session; returns the size of each written table."""
     session = model_source(spark, table_path(data_dir, "player_hands"), output_folder(spark, output))
-    names = (*STAR_KEYS, REJECTED_ROWS)
-    keys = (
-        session.table(name).selectExpr(
-            f"'{name}' AS table_name", "owner_name", "CAST(tourn_id AS string) AS tourn_id", "1L AS size"
-        )
-        for name in names
-    )
-    # A row of no size per table keeps empty tables in the report.
-    listed = spark.sql(f"SELECT explode(array({literals(names)})), NULL, NULL, 0L")
-    return (
-        reduce(DataFrame.union, [*keys, listed])
-        .groupBy("table_name")
-        .agg(
-            *named(
-                row_count="sum(size)",
-                owners="count(DISTINCT owner_name)",
-                tournaments="count(DISTINCT tourn_id)",
-            )
-        )
-    )
+    return table_sizes(session)
 
 
 def logs_to_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from feltmill.functions.sql import derive, literal
+from feltmill.operators.joins import without_ids
 from feltmill.operators.running import with_running
 from feltmill.parsing.journal import log_lines, resume_decisions
 from feltmill.plans.convert import STATUS_TABLE, utc_now, write_conversion
@@ -27,7 +28,7 @@ def resume_conversion(logs: DataFrame, journal: StoredTable, destination: str) -
     spark = logs.sparkSession
     _catch_up(journal, Session.finished_in(spark, destination))
     decisions = materialize(resume_decisions(logs, journal.read()))
-    pending = logs.join(decisions.where("decision <> 'skip'"), "file_id", "left_semi")
+    pending = without_ids(logs, decisions.where("decision = 'skip'"), "file_id")
 
     session, started_at = Session.new(spark, destination), utc_now()
     with session.writing() as folder:

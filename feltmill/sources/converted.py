@@ -47,6 +47,8 @@ def read_converted(spark: SparkSession, source: str) -> DataFrame:
             return load_converted_folder(spark, source)
         if not files.count_matches(spark, source, "{*.parquet,*=*}"):
             raise FileNotFoundError(f"source {source!r} holds no *.parquet file")
+    elif not source.endswith(".parquet"):
+        raise NotADirectoryError(f"source {source!r} is neither a folder nor a Parquet file")
     return read_table(spark, source, ARCHIVE).selectExpr(*ARCHIVE)
 
 
@@ -58,7 +60,7 @@ def load_converted_folder(spark: SparkSession, folder: str) -> DataFrame:
     Arrow casts each to the declared schema in the task that read it. A file that does not say where
     its rows came from is its own ``source_file``, converted when it was last modified.
     """
-    files.require_folder_with(spark, folder, "*.parquet")
+    found = files.read_folder(spark, folder, "*.parquet")
     declared = arrow_schema(ARCHIVE)
     spellings = {
         spelling.replace("_", "").lower(): name
@@ -85,5 +87,4 @@ def load_converted_folder(spark: SparkSession, folder: str) -> DataFrame:
             for path, modified, content in zip(*batch.columns, strict=True):
                 yield from cast_file(path.as_py(), modified, content.as_buffer()).to_batches()
 
-    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(folder)
     return found.select("path", "modificationTime", "content").mapInArrow(cast_files, ddl(ARCHIVE))

@@ -4,7 +4,9 @@ These helpers touch metadata and small text files only; data always moves throug
 here, or anywhere else in the library, deletes or overwrites a file.
 """
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,7 +39,13 @@ def count_matches(spark: SparkSession, folder: str, glob: str) -> int:
 
 def child_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
     """The sorted names of the folder's direct children that match; none if it is missing."""
-    return sorted(child.getPath().getName() for child in _children(spark, folder, glob))
+    children, jvm = _children(spark, folder, glob), spark._jvm
+    if not len(children):
+        return []
+    # Joined in the JVM, the listing crosses into Python in one call however long it is.
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(children)
+    listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0"))
 
 
 def _children(spark: SparkSession, folder: str, glob: str):
@@ -47,14 +55,22 @@ def _children(spark: SparkSession, folder: str, glob: str):
     return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
 
 
-def require_folder_with(spark: SparkSession, folder: str, glob: str) -> None:
-    """Fail clearly unless the folder exists and holds a match for the glob."""
+def read_folder(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """The folder's own files that match, as rows of Spark's binary file source.
+
+    Fails at once, and clearly, unless there is such a file.
+    """
     if not exists(spark, folder):
         raise FileNotFoundError(f"source {folder!r} does not exist")
     if not is_folder(spark, folder):
         raise NotADirectoryError(f"source {folder!r} is not a folder")
     if not count_matches(spark, folder, glob):
         raise FileNotFoundError(f"source {folder!r} holds no {glob} file")
+    # Only a recursive lookup keeps Spark from taking subfolders for partitions. Their files are
+    # then left out by their depth, before anything is read.
+    found = spark.read.load(folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
+    depth = len(re.findall("[^/]+", qualified(spark, folder))) + 1
+    return found.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltmill.functions.sql import aliased, literal
+from feltmill.functions.sql import aliased, derive, literal
 from feltmill.parsing.grammar import LOG_PREFIX, LOG_SUFFIX
 from feltmill.schema import HAND_LOGS
 from feltmill.sources import files
-from feltmill.sources.tables import read_table, use_all_cores
+from feltmill.sources.scratch import materialize
+from feltmill.sources.tables import read_table, small_table, use_all_cores
 
 LOG_GLOB = f"{LOG_PREFIX}*{LOG_SUFFIX}"
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -44,6 +45,11 @@ def as_deliveries(binary_files: DataFrame, folder: str) -> DataFrame:
 
 
 def _read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    files.require_folder_with(spark, folder, LOG_GLOB)
-    found = spark.read.format("binaryFile").option("pathGlobFilter", LOG_GLOB).load(folder)
-    return use_all_cores(as_deliveries(found, folder))
+    """Spark skips files of no length, but they need a verdict too, so the listing supplies them."""
+    read = as_deliveries(files.read_folder(spark, folder, LOG_GLOB), folder)
+    paths = [{"path": f"{folder}/{name}"} for name in files.child_names(spark, folder, LOG_GLOB)]
+    listed = derive(
+        small_table(spark, paths, {"path": "string"}), modificationTime="current_timestamp()", content="X''"
+    )
+    empty = as_deliveries(listed, folder).join(read, "file_name", "left_anti")
+    return use_all_cores(read.unionByName(materialize(empty)))

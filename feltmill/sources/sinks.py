@@ -85,6 +85,6 @@ class Session:
         yield staging
         files.publish(self.spark, staging, self.path)
 
-    def table(self, name: str) -> DataFrame:
-        """One of the finished session's Parquet tables."""
-        return self.spark.read.parquet(f"{self.path}/{name}")
+    def table(self, name: str, schema: str | None = None) -> DataFrame:
+        """One of the finished session's Parquet tables, or the columns of it that ``schema`` declares."""
+        return self.spark.read.load(f"{self.path}/{name}", "parquet", schema)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.functions.sql import derive
 from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.operators.firsts import first_with_copies
-from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, converted_rows, failed_files
-from feltmill.parsing.status import inspect_files
+from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, convert_logs
+from feltmill.parsing.status import IS_FAULTY, inspect_files
 from feltmill.schema import PLAYER_HAND_KEY, REJECTED_ROWS
 from feltmill.sources.scratch import materialize
 from feltmill.sources.sinks import run_together
@@ -30,12 +30,11 @@ def converting(apply_rows: BatchHandler, state_folder: str) -> BatchHandler:
 
     def apply_logs(logs: DataFrame, batch_id: int) -> None:
         spark, logs = logs.sparkSession, use_all_cores(logs)
-        status = materialize(inspect_files(logs))
         failures = StoredTable(spark, f"{state_folder}/{FAILED_FILES}")
         run_together(
             spark,
-            partial(apply_rows, converted_rows(logs, status), batch_id),
-            partial(failures.append, failed_files(logs, status), batch_id),
+            partial(apply_rows, convert_logs(logs), batch_id),
+            partial(failures.append, inspect_files(logs).where(IS_FAULTY), batch_id),
         )
 
     return apply_logs

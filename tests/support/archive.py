@@ -34,8 +34,12 @@ _PLAIN_ROW = {
 }
 
 
+def given_folder(scale: str) -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 def given_table(scale: str, name: str) -> pa.Table:
-    return pq.read_table(Path(os.environ["TEST_DATA_DIR"], scale, f"{name}.parquet"))
+    return pq.read_table(Path(given_folder(scale), f"{name}.parquet"))
 
 
 def write_rows(rows: list[dict], like: str, path: Path) -> None:
