@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from feltmill.functions.cards import FULL_BOARD, HOLE_SIZE, with_masks
 from feltmill.functions.play import reached_showdown
 from feltmill.functions.showdown import equity
-from feltmill.functions.sql import named, struct
+from feltmill.functions.sql import derive, named, struct
 from feltmill.model.events import ONCE_PER_PLAYER
 from feltmill.model.hands import HAND
 from feltmill.model.net import settled_events
@@ -17,7 +17,7 @@ _MATCHUP = ("first_mask", "second_mask", "board_mask")
 
 
 def all_in_equity(rows: DataFrame) -> DataFrame:
-    """For two-player all-ins before the river: each player's equity and the share they got.
+    """For two-player all-ins before the river: each player's equity, the share they got, and the pot.
 
     Each distinct matchup is worked out once. The costly ones, before the flop, number under two
     million however large the archive grows.
@@ -35,12 +35,21 @@ def all_in_equity(rows: DataFrame) -> DataFrame:
             "street",
             equity=share,
             won_share=f"try_divide(rivals[{side}].takings, {takings})",
+            pot_bb=f"({takings}) / big_blind",
         )
         for side, share in enumerate(["equity", "1 - equity"])
     )
     return lookup(showdowns, equities, _MATCHUP).selectExpr(*HAND_KEY, f"inline(array({sides}))")
 
 
+def all_in_luck(equities: DataFrame) -> DataFrame:
+    """Per player of :func:`all_in_equity`: the big blinds they were due, those they got, and the gap."""
+    totals = equities.groupBy("player").agg(
+        *named(all_ins="count(*)", expected_bb="sum(equity * pot_bb)", won_bb="sum(coalesce(won_share, 0) * pot_bb)")
+    )
+    return derive(totals, luck_bb="won_bb - expected_bb")
+
+
 def _all_in_showdowns(rows: DataFrame) -> DataFrame:
     """Settled hands that two players showed down, with the board when the last chips went in."""
     all_in = " OR ".join(ALL_IN_COLUMNS)
@@ -48,7 +57,7 @@ def _all_in_showdowns(rows: DataFrame) -> DataFrame:
     is_rival = f"{ONCE_PER_PLAYER} AND {reached_showdown()}"
     hands = (
         settled_events(rows, f"size(hand_river) = {FULL_BOARD}")
-        .groupBy(*HAND, "hand_river")
+        .groupBy(*HAND, "hand_river", "big_blind")
         .agg(
             *named(
                 rivals=f"sort_array(collect_list(if({is_rival}, {rival}, NULL)))",
@@ -64,4 +73,4 @@ def _all_in_showdowns(rows: DataFrame) -> DataFrame:
         boards={"board_mask": f"slice(hand_river, 1, {visible})", "river_mask": "hand_river"},
     )
     sound = f"bit_count(first_mask | second_mask | river_mask) = {2 * HOLE_SIZE + FULL_BOARD}"
-    return masked.where(sound).select(*HAND_KEY, "street", "rivals", *_MATCHUP)
+    return masked.where(sound).select(*HAND_KEY, "street", "rivals", "big_blind", *_MATCHUP)

@@ -29,9 +29,8 @@ def play_sessions(hands: DataFrame) -> DataFrame:
     owner plays, the calendar bounds their slots, and with them the window that finds the pauses.
     """
     slotted = hands.selectExpr(*OWNER_TOURNAMENT_KEY, "hand_time_cet", f"{slot_of('hand_time_cet')} AS slot")
-    spans = materialize(
-        slotted.groupBy(*SLOT_KEY, "tourn_id").agg(*named(first="min(hand_time_cet)", last="max(hand_time_cet)", hands="count(*)"))
-    )
+    summary = named(first="min(hand_time_cet)", last="max(hand_time_cet)", hands="count(*)")
+    spans = materialize(slotted.groupBy(*SLOT_KEY, "tourn_id").agg(*summary))
     return (
         lookup(spans, _slot_sessions(spans, "first", "last"), SLOT_KEY)
         .groupBy(*SESSION_KEY)

@@ -48,6 +48,11 @@ def six_max_style_winrates(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequencies.six_max_winrates(player_hands(spark, data_dir))
 
 
+def position_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's looseness and win rate in every position, from early seats to the big blind."""
+    return situations.position_results(player_hands(spark, data_dir))
+
+
 def three_bet_profit(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which positions and with which stacks a three-bet pays."""
     return situations.three_bet_profit(player_hands(spark, data_dir))
@@ -96,7 +101,12 @@ def result_strength_position_cube(spark: SparkSession, data_dir: str) -> DataFra
 
 def all_in_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's chance of winning an all-in, beside the share they got."""
-    return equity.all_in_equity(player_hands(spark, data_dir))
+    return equity.all_in_equity(player_hands(spark, data_dir)).drop("pot_bb")
+
+
+def all_in_luck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many big blinds each player ran above or below their equity in all-ins."""
+    return equity.all_in_luck(equity.all_in_equity(player_hands(spark, data_dir)))
 
 
 def tournament_profit(spark: SparkSession, data_dir: str) -> DataFrame:

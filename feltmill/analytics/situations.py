@@ -1,16 +1,16 @@
-"""What particular plays earn: three-bets, steals, continuation bets and bluffs."""
+"""What particular plays earn: positions, three-bets, steals, continuation bets and bluffs."""
 
 from pyspark.sql import DataFrame
 
 from feltmill.analytics.frequencies import IS_PREFLOP_RAISE, with_roles
 from feltmill.functions.cards import RANKS, is_card, rank_value, together, with_scores
-from feltmill.functions.play import RESPONSES, WAGERS, is_any, position_name, stack_band
+from feltmill.functions.play import PFR, RESPONSES, VPIP, WAGERS, is_any, position_name, stack_band
 from feltmill.functions.sql import derive, named, over
 from feltmill.model.dimensions import dim_hand
-from feltmill.model.events import EARLIER_EVENTS, WHOLE_HAND, ordered_events
+from feltmill.model.events import EARLIER_EVENTS, SEAT_NUMBERS, WHOLE_HAND, ordered_events
 from feltmill.model.fact import events_with_cards
 from feltmill.model.hands import HAND
-from feltmill.model.net import settled_events, with_net
+from feltmill.model.net import BB_PER_100, player_results, settled_events, with_net
 from feltmill.schema import OWNER_HAND_KEY, WON_UNCONTESTED
 
 _WON_UNCONTESTED = f"hand_result = '{WON_UNCONTESTED}'"
@@ -26,6 +26,32 @@ def with_players_left(events: DataFrame) -> DataFrame:
     ).drop("folded_at")
 
 
+def position_results(rows: DataFrame) -> DataFrame:
+    """Each owner's looseness and win rate by position.
+
+    Logs name only the button and the blinds. The other seats are named by counting back from the
+    button over the occupied ones: ``cutoff``, ``hijack``, and ``early`` for all the rest.
+    """
+    before_button = [f"pmod(button_seat - seat, {SEAT_NUMBERS})"]
+    seats = derive(
+        player_results(rows).where("settled"),
+        has_button=f"max(seat_position = 'button') {over(HAND)}",
+        steps=f"dense_rank() {over(HAND, before_button)} - 1",
+    )
+    unnamed = "CASE steps WHEN 1 THEN 'cutoff' WHEN 2 THEN 'hijack' ELSE 'early' END"
+    own = derive(
+        seats.where("player = owner_name"), position=f"coalesce(seat_position, if(has_button, {unnamed}, 'unknown'))"
+    )
+    return own.groupBy("owner_name", "position").agg(
+        *named(
+            hands="count(*)",
+            vpip_rate=f"count_if({VPIP}) / count(*)",
+            pfr_rate=f"count_if({PFR}) / count(*)",
+            bb_per_100=BB_PER_100,
+        )
+    )
+
+
 def three_bet_profit(rows: DataFrame) -> DataFrame:
     """What a three-bet earned, by both players' positions and the three-bettor's stack."""
     in_order = over(HAND, ["action_order"])

@@ -1,3 +1,4 @@
+-- How tournament winners and others act, by buy-in and table size.
 -- uses: fact_player_action, dim_tournament, dim_hand, dim_final_rank
 WITH decisions AS (
     SELECT buy_in, table_size, street, verb, added_value, big_blind,

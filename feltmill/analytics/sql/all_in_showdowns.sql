@@ -14,6 +14,7 @@ WITH rivals AS (
     GROUP BY tourn_id, hand_id
 )
 SELECT tourn_id, hand_id, a.player, street, a.takings / nullif(a.takings + b.takings, 0) AS won_share,
+    (a.takings + b.takings) / blinds[2] AS pot_bb,
     a.revealed_cards AS own_cards, b.revealed_cards AS other_cards,
     CASE street WHEN 'flop' THEN board_flop WHEN 'turn' THEN board_turn ELSE [] END AS board
 FROM rivals a

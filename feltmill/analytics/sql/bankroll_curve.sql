@@ -1,3 +1,4 @@
+-- Each owner's running profit, drawdown and streak without a prize.
 -- uses: tournament_profit, dim_tournament
 WITH curve AS (
     SELECT owner_name, currency, tourn_id, prize, profit, row_number() OVER history AS tourn_no,

@@ -1,3 +1,4 @@
+-- Each owner's ten biggest wins and ten biggest losses.
 -- uses: owner_results
 SELECT owner_name, if(net_bb > 0, 'win', 'loss') AS direction,
     (row_number() OVER (

@@ -1,3 +1,4 @@
+-- How often the button raises an unopened pot, and what that earns.
 -- uses: first_rows, fact_player_action, dim_hand, player_hand_net, last_wagers
 SELECT coalesce(h.level_number, -1) AS level_number, h.ante IS NOT NULL AS has_ante,
     count(*) AS chances, count(*) FILTER (verb = 'raises') AS attempts,

@@ -1,3 +1,4 @@
+-- When the owners' bluffs work, and when they are a mistake.
 -- uses: first_rows, fact_player_action, rated_streets, player_hand_net
 WITH bluffs AS (
     SELECT street, f.hand_result, net_bb, added_value, total_pot - added_value AS pot,

@@ -1,3 +1,4 @@
+-- How often each player makes a continuation bet, and folds to one.
 -- uses: order_hand_events, cbet_chances
 WITH later AS (
     SELECT e.*,

@@ -1,3 +1,4 @@
+-- How the owners' play changes with the hour on their clock and the time already played.
 -- uses: session_hands, kept_rows
 SELECT coalesce(hour(h.hand_time_local), -1)::int AS local_hour,
     (date_sub('minute', session_start, h.hand_time_cet) // 30)::int AS half_hours_played,

@@ -1,3 +1,4 @@
+-- How continuation bets and their success vary with the kind of flop.
 -- uses: kept_rows, first_rows, card_scores, cbet_chances, last_wagers
 WITH flops AS (
     SELECT tourn_id, hand_id,

@@ -1,3 +1,4 @@
+-- The twenty most common sequences of actions on each street.
 -- uses: fact_player_action
 WITH lines AS (
     SELECT tourn_id, hand_id, street, string_agg(verb, ' ' ORDER BY action_order) AS betting_line

@@ -1,3 +1,4 @@
+-- For every two players who met: how often, and what each took from the other.
 -- uses: kept_rows, player_hand_net
 WITH seats AS (
     SELECT tourn_id, hand_id, player, hand_result LIKE '%at showdown' AS shown, net_bb,

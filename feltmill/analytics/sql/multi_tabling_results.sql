@@ -1,3 +1,4 @@
+-- Each owner's win rate by the number of tournaments running at once.
 -- uses: owner_results
 WITH spans AS (
     SELECT owner_name, min(hand_time_cet) AS opened, max(hand_time_cet) AS closed

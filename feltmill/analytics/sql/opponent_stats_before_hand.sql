@@ -1,3 +1,4 @@
+-- What the owner could have known about each opponent at each hand.
 -- uses: usable_rows
 WITH seen AS (
     SELECT owner_name, tourn_id, hand_id, player, hand_time_cet,

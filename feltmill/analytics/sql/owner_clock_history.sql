@@ -1,3 +1,4 @@
+-- The periods in which each owner's clock kept one offset.
 -- uses: dim_hand
 WITH clocks AS (
     SELECT owner_name, hand_time_cet, hand_timezone,

@@ -1,3 +1,4 @@
+-- Each owner's return on investment per currency, by month and in total.
 -- uses: tournament_profit, dim_tournament
 WITH dated AS (
     SELECT p.*, strftime(first_hand_time_cet, '%Y-%m') AS began

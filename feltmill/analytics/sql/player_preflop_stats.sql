@@ -1,3 +1,4 @@
+-- Each player's preflop frequencies: voluntarily in the pot, raise and three-bet.
 -- uses: kept_rows, order_hand_events
 WITH chances AS (
     SELECT e.tourn_id, e.hand_id, e.player, e.verb

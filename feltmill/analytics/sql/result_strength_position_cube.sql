@@ -1,3 +1,4 @@
+-- The owners' hands by result, strength of holding and position, with all subtotals.
 -- uses: fact_player_action
 WITH last_events AS (
     SELECT hand_result AS result, coalesce(owner_combination, 'unknown') AS holding,

@@ -1,3 +1,4 @@
+-- How often each player reaches and wins showdowns, and their aggression after the flop.
 -- uses: kept_rows
 WITH flops AS (
     SELECT player, hand_result, flop_actions || turn_actions || river_actions AS pairs

@@ -1,3 +1,4 @@
+-- Which frequencies go with the best win rates at six-seat no-limit tables.
 -- uses: kept_rows, first_rows, player_hand_net, cbet_chances
 WITH six_max AS (
     SELECT tourn_id, hand_id

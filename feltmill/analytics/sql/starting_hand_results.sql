@@ -1,3 +1,4 @@
+-- Each owner's play and win rates for the 169 classes of starting hands.
 -- uses: kept_rows, card_scores, player_hand_net
 WITH dealt AS (
     SELECT owner_name, hand_result, preflop_verbs, net_bb, owner_cards[1] AS a, owner_cards[2] AS b

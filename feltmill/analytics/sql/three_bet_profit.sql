@@ -1,3 +1,4 @@
+-- In which positions and with which stacks a three-bet pays.
 -- uses: first_rows, fact_player_action, player_hand_net
 WITH raised AS (
     SELECT tourn_id, hand_id,

@@ -1,3 +1,4 @@
+-- What each tournament cost its owner and paid in prizes and bounties.
 -- uses: usable_rows, dim_tournament, dim_final_rank
 WITH priced AS (
     SELECT owner_name, tourn_id, string_split(buy_in, '+') AS terms,

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.audits import archive, chips
 from feltmill.audits.log_order import compare_with_log
 from feltmill.audits.star import integrity_violations
+from feltmill.audits.trimmed_logs import trimmed_actions
 from feltmill.parsing.convert import sound_players, without_collisions
 from feltmill.plans.model import model_source
 from feltmill.schema import FILE_ORDER, STAR_KEYS
@@ -56,3 +57,8 @@ def star_integrity_checks(spark: SparkSession, data_dir: str, output: str | None
 def rebuilt_order_versus_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rebuilt order and raise totals against the raw lines, for the files that convert."""
     return compare_with_log(sound_players(without_collisions(hand_logs(spark, data_dir))))
+
+
+def trimmed_log_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound files that lose folds and checks unless they are converted leniently."""
+    return trimmed_actions(sound_players(hand_logs(spark, data_dir)))

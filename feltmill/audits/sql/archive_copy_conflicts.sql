@@ -1,3 +1,4 @@
+-- The hands that several converted files hold, and where the copies disagree.
 -- uses: usable_rows
 WITH hands AS (
     SELECT tourn_id, hand_id, count(DISTINCT source_file) AS files,

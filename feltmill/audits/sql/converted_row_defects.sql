@@ -1,3 +1,4 @@
+-- Every defect of the converted rows.
 -- uses: level_numbers
 SELECT DISTINCT source_file, source_row, defect
 FROM player_hands

@@ -1,3 +1,4 @@
+-- Whether each hand's side pots and takings add up to the reported pot.
 -- uses: kept_rows, first_rows
 WITH takings AS (
     SELECT tourn_id, hand_id, (count(*) FILTER (hand_result LIKE 'won%'))::int AS winners,

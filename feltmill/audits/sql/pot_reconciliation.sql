@@ -1,3 +1,4 @@
+-- Each hand's replayed pot against the reported one.
 -- uses: kept_rows, first_rows, replay_bet_amounts
 WITH replayed AS (
     SELECT tourn_id, hand_id, sum(added_value) AS pot, count(*) > count(added_value) AS has_gap

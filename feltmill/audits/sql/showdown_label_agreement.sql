@@ -1,3 +1,4 @@
+-- The combination computed from the cards against the one the site named.
 -- uses: kept_rows, street_combinations
 WITH rated AS (
     SELECT coalesce(revealed_score, 0) AS computed_score,

@@ -1,3 +1,4 @@
+-- Missing hands and re-entries, found by stacks that do not follow from the hand before.
 -- uses: kept_rows, player_hand_net
 SELECT tourn_id, hand_id, player,
     lag(hand_id) OVER history AS previous_hand_id,

@@ -1,3 +1,4 @@
+-- Violations of the star schema's invariants and keys.
 -- uses: fact_player_action, dim_tournament, dim_hand, dim_final_rank
 WITH verdicts AS (
     SELECT

@@ -1,3 +1,4 @@
+-- The tournament dimension.
 -- uses: usable_rows
 SELECT owner_name, tourn_id,
     min(hand_time_cet) AS first_hand_time_cet,

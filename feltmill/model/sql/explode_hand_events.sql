@@ -1,3 +1,4 @@
+-- Every post and action as a row of its own, with the amount as logged.
 -- uses: kept_rows
 SELECT tourn_id, hand_id, player, 'preflop' AS street, 0 AS action_index,
     'posts ante' AS verb, posted_ante AS amount

@@ -1,3 +1,4 @@
+-- The event fact table.
 -- uses: kept_rows, order_hand_events, replay_bet_amounts, rated_streets
 SELECT owner_name, tourn_id, hand_id, street, player, seat, seat_position, stack_after,
     posted_ante, posted_blind, verb, action_index, action_order, added_value, total_value, total_pot,

@@ -1,3 +1,4 @@
+-- Each hand's events in order of play, with the two seats that the order hangs on.
 -- uses: kept_rows, explode_hand_events
 WITH anchors AS (
     SELECT tourn_id, hand_id,

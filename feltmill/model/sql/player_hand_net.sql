@@ -1,3 +1,4 @@
+-- What each player won or lost in each settled hand, in chips and in big blinds.
 -- uses: kept_rows, first_rows, replay_bet_amounts, pot_reconciliation
 WITH settled AS (
     SELECT tourn_id, hand_id, blinds[2] AS big_blind

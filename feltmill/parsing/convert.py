@@ -42,10 +42,10 @@ def sound_hands(logs: DataFrame) -> DataFrame:
 
     ``first_row`` counts the seat lines of the file's earlier hands.
     """
-    first_rows = """aggregate(
-        hands, array(0L),
-        (starts, h) -> array_append(starts, element_at(starts, -1) + h.playing),
-        starts -> slice(starts, 1, size(starts) - 1))"""
+    # A running sum in linear time: list a zero for each hand and its seats after it, then find the zeros.
+    listed = "flatten(transform(hands, h -> sequence(0L, h.playing)))"
+    zeros = f"array_compact(transform({listed}, (seat, place) -> if(seat = 0, place, NULL)))"
+    first_rows = f"transform({zeros}, (place, earlier_hands) -> CAST(place - earlier_hands AS bigint))"
     # Taken before the file is exploded, or every hand's row would have to carry the whole file.
     first_hand = struct(**{name: f"get(hands, 0).{name}" for name in FILE_VALUES})
     hands = derive(with_verdict(logs), first_hand=first_hand).selectExpr(
@@ -54,7 +54,8 @@ def sound_hands(logs: DataFrame) -> DataFrame:
         "first_hand",
         f"inline(if({IS_DONE}, arrays_zip(hands, {first_rows}), NULL)) AS (hand, first_row)",
     )
-    return hands.select("*", "hand.*").drop(*FILE_VALUES).select("*", "first_hand.*").drop("hand", "first_hand")
+    own_values = hands.select("*", "hand.*").drop("hand", *FILE_VALUES)
+    return own_values.select("*", "first_hand.*").drop("first_hand")
 
 
 def without_collisions(logs: DataFrame) -> DataFrame:

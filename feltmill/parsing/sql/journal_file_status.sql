@@ -1,3 +1,4 @@
+-- Where each file stands according to the logs of all conversion sessions.
 WITH lines AS (
     SELECT *, line_text[10:] AS file_name, NULL AS error
     FROM convert_journal

@@ -15,6 +15,8 @@ from feltmill.sources.stored_table import StoredTable
 
 SESSION_JOURNAL = "journal"
 
+_LINE_KEY = ("session_id", "folder", "log_name", "line_no")
+
 
 def resume_conversion(logs: DataFrame, journal: StoredTable, destination: str) -> DataFrame:
     """Convert, as one new session, the log files that the journal does not show as done.
@@ -51,5 +53,5 @@ def _catch_up(journal: StoredTable, sessions: list[Session]) -> None:
     """Every run catches up before it starts, so only the newest session can be missing."""
     for session in reversed(sessions):
         if files.exists(session.spark, f"{session.path}/{SESSION_JOURNAL}"):
-            journal.append_new(session.table(SESSION_JOURNAL), ["session_id", "folder", "log_name", "line_no"])
+            journal.append_new(session.table(SESSION_JOURNAL), _LINE_KEY)
             return

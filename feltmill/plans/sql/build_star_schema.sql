@@ -1,3 +1,4 @@
+-- The rows, owners and tournaments of each table that the modelling job writes.
 -- uses: fact_player_action, dim_tournament, dim_hand, dim_final_rank
 SELECT 'fact_player_action' AS table_name, count(*) AS row_count,
     count(DISTINCT owner_name) AS owners, count(DISTINCT tourn_id) AS tournaments

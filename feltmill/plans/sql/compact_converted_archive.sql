@@ -1,3 +1,4 @@
+-- The size of each month of the compacted archive.
 -- uses: both_loads
 WITH written AS (
     SELECT *, count(*) OVER (PARTITION BY owner_name, tourn_id, hand_id, player) AS copies

@@ -1,3 +1,4 @@
+-- The final-rank dimension over both loads, and how each row differs from the stored one.
 -- uses: both_loads, dim_final_rank
 WITH rebuilt AS (
     SELECT owner_name, tourn_id, player, max(final_rank) AS final_rank, max(prize) AS prize

@@ -1,3 +1,4 @@
+-- The tournament dimension over both loads, and how each row differs from the stored one.
 -- uses: both_loads, dim_tournament
 WITH rebuilt AS (
     SELECT owner_name, tourn_id,

@@ -1,5 +1,6 @@
 """What a shared copy of the star schema keeps, replaces and removes."""
 
+import hashlib
 import secrets
 from dataclasses import dataclass, field
 
@@ -10,6 +11,7 @@ from feltmill.model.star import star_schema
 from feltmill.operators.joins import lookup
 from feltmill.privacy.pseudonyms import Pseudonymizer, pseudonymizer
 from feltmill.schema import DIM_HAND, DIM_TOURNAMENT, FACT, HAND_KEY
+from feltmill.sources import files
 
 # Everyone gets a pseudonym, or everyone but the owners of the logs.
 MODES = FULL, KEEP_OWNER = ("full", "keep-owner")
@@ -87,6 +89,22 @@ def study_salt(spark: SparkSession) -> str:
     return configured_salt(spark) or STUDY_SALT
 
 
+def require_same_salt(spark: SparkSession, salt: str, private_folder: str) -> None:
+    """Refuse a salt other than that of the first run, which would give everyone a second pseudonym.
+
+    The first run leaves a slow, randomised digest of its salt in a folder that is not shared.
+    """
+
+    def digest(nonce: str) -> str:
+        return f"{nonce}:{hashlib.scrypt(salt.encode(), salt=nonce.encode(), n=2**14, r=8, p=1).hex()}"
+
+    path = f"{private_folder}/_salt_check"
+    if not files.exists(spark, path):
+        files.write_text(spark, path, digest(secrets.token_hex(RANDOM_SALT_BYTES)))
+    elif (stored := files.read_text(spark, path)) != digest(stored.partition(":")[0]):
+        raise ValueError("these shared tables were started with another salt")
+
+
 def anonymize(
     table: DataFrame, pseudonym: Pseudonymizer, spare_owner: str = "false", spare_player: str = "false"
 ) -> DataFrame:

@@ -1,3 +1,4 @@
+-- How many shared hands someone with another copy could single out by board and bets.
 -- uses: fact_player_action
 WITH sequences AS (
     SELECT last(street ORDER BY action_order) AS last_street,

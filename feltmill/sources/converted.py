@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.schema import ARCHIVE, ddl
 from feltmill.sources import files
-from feltmill.sources.tables import arrow_schema, read_table
+from feltmill.sources.tables import arrow_schema, read_source_table, read_table
 
 # The table of converted rows inside a conversion session's folder.
 ROWS_TABLE = "player_hands"
@@ -49,7 +49,7 @@ def read_converted(spark: SparkSession, source: str) -> DataFrame:
             raise FileNotFoundError(f"source {source!r} holds no *.parquet file")
     elif not source.endswith(".parquet"):
         raise NotADirectoryError(f"source {source!r} is neither a folder nor a Parquet file")
-    return read_table(spark, source, ARCHIVE).selectExpr(*ARCHIVE)
+    return read_source_table(spark, source, ARCHIVE)
 
 
 def load_converted_folder(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ here, or anywhere else in the library, deletes or overwrites a file.
 """
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,13 +85,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file; fails if it exists."""
-    file_system, location = _locate(spark, path)
+    """Create a small UTF-8 file, whole or not at all; fails if it exists."""
+    staged = f"{path.rpartition('/')[0]}/_staging-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, staged)
     stream = file_system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+    publish(spark, staged, path)
 
 
 def publish(spark: SparkSession, staged: str, final: str) -> None:

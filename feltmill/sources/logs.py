@@ -7,7 +7,7 @@ from feltmill.parsing.grammar import LOG_PREFIX, LOG_SUFFIX
 from feltmill.schema import HAND_LOGS
 from feltmill.sources import files
 from feltmill.sources.scratch import materialize
-from feltmill.sources.tables import read_table, small_table, use_all_cores
+from feltmill.sources.tables import read_source_table, small_table, use_all_cores
 
 LOG_GLOB = f"{LOG_PREFIX}*{LOG_SUFFIX}"
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
@@ -25,9 +25,7 @@ def read_logs(spark: SparkSession, source: str) -> DataFrame:
     """
     if not is_log_table(source):
         return _read_log_folder(spark, source)
-    if not files.exists(spark, source):
-        raise FileNotFoundError(f"source {source!r} does not exist")
-    return use_all_cores(read_table(spark, source, HAND_LOGS))
+    return use_all_cores(read_source_table(spark, source, HAND_LOGS))
 
 
 def as_deliveries(binary_files: DataFrame, folder: str) -> DataFrame:

@@ -124,6 +124,18 @@ class StoredTable:
         clustered = self.read().repartitionByRange(*key).sortWithinPartitions(*key)
         self._commit(current, clustered, current.files, None)
 
+    def superseded_files(self) -> list[str]:
+        """The data files that the table no longer uses, for a retention job to remove.
+
+        Call it while no change is being written: the files of an unpublished one are listed too.
+        """
+        written = {
+            f"data/{folder}/{name}"
+            for folder in files.child_names(self._spark, f"{self.path}/data", "*")
+            for name in files.child_names(self._spark, f"{self.path}/data/{folder}", "part-*")
+        }
+        return [f"{self.path}/{name}" for name in sorted(written - {*self._current().files})]
+
     def _rewrite(
         self, keys: Keys, renew: Callable[[DataFrame], DataFrame], batch_id: int | None
     ) -> None:
@@ -148,9 +160,7 @@ class StoredTable:
             schema=current.schema or rows.schema.jsonValue(),
             files=sorted({*current.files} - {*superseded}) + [f"{folder}/{name}" for name in parts],
         )
-        staged = f"{self.path}/{folder}/_version"
-        files.write_text(self._spark, staged, json.dumps(asdict(version)))
-        files.publish(self._spark, staged, self._version_path(version.number))
+        files.write_text(self._spark, self._version_path(version.number), json.dumps(asdict(version)))
         return written
 
     def _current(self) -> _Version:

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feltmill import schema
+from feltmill.sources import files
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,6 +21,18 @@ def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
     return spark.read.schema(schema.ddl(columns)).parquet(path)
 
 
+def read_source_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """:func:`read_table` for a job's source, which fails at once if it is missing or another table.
+
+    Spark would fill declared columns that the files lack with nulls, and every row would be set aside.
+    """
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"source {path!r} does not exist")
+    if missing := sorted(columns.keys() - spark.read.parquet(path).columns):
+        raise ValueError(f"source {path!r} lacks the columns {', '.join(missing)}")
+    return read_table(spark, path, columns).selectExpr(*columns)
+
+
 def arrow_schema(columns: Mapping[str, str]) -> pa.Schema:
     """Declared columns as Arrow types."""
     return to_arrow_schema(StructType.fromDDL(schema.ddl(columns)))

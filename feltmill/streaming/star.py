@@ -9,7 +9,7 @@ from feltmill.model.fact import fact_player_action
 from feltmill.model.rows import kept_rows, rejected_rows, usable_rows
 from feltmill.parsing.convert import with_lineage
 from feltmill.plans.upserts import Transform, refresh, unchanged, upsert_final_ranks, upsert_tournaments
-from feltmill.privacy.anonymize import SHARED_TABLES, Sharing, anonymize, configured_salt
+from feltmill.privacy.anonymize import SHARED_TABLES, Sharing, anonymize, configured_salt, require_same_salt
 from feltmill.privacy.pseudonyms import pseudonymizer
 from feltmill.privacy.report import REPORT_FILE, report_text
 from feltmill.schema import (
@@ -93,8 +93,8 @@ class LiveStar:
 class LiveSharedStar:
     """The three shared ``tables`` in mode ``full``; of a hand's deliveries the earliest counts.
 
-    Nicknames, ids and times stay in ``state_folder``, which must not be shared. Without a ``salt``,
-    given or configured, pseudonyms would change at every restart, so it refuses to start.
+    Nicknames, ids and times stay in ``state_folder``, which must not be shared. It refuses to start
+    without a ``salt``, given or configured, and to restart with another one.
     """
 
     def __init__(
@@ -104,6 +104,7 @@ class LiveSharedStar:
         shared, state = (f"{files.qualified(spark, path)}/" for path in (shared_folder, state_folder))
         if state.startswith(shared):
             raise ValueError("the state holds personal data and must lie outside the shared folder")
+        require_same_salt(spark, self._sharing.salt, state_folder)
         publish = partial(anonymize, pseudonym=pseudonymizer(self._sharing.salt))
         self._by_hand = _HandTables(spark, shared_folder, state_folder, publish)
         self._report = f"{shared_folder}/{REPORT_FILE}"

@@ -29,6 +29,7 @@ OTHERS = [
     "player_skill_ratings",
     "player_pool_components",
     "all_in_equity",
+    "all_in_luck",
     "similar_players",
     "player_style_clusters",
     "approx_distinct_opponents",
@@ -95,16 +96,30 @@ def test_equities_match_dealing_the_boards_out(results, data_dir):
             assert equities[row["tourn_id"], row["hand_id"], row["player"]] == pytest.approx(dealt, abs=tolerance)
 
 
+def test_luck_is_what_was_won_beyond_the_equity(results, data_dir):
+    def key(row: dict) -> tuple:
+        return row["tourn_id"], row["hand_id"], row["player"]
+
+    pots = {key(row): row["pot_bb"] for row in defined("all_in_showdowns", data_dir)}
+    expected = Counter()
+    for row in results["all_in_equity"].result():
+        expected[row["player"]] += ((row["won_share"] or 0) - row["equity"]) * pots[key(row)]
+    actual = {row["player"]: row["luck_bb"] for row in results["all_in_luck"].result()}
+    assert actual == pytest.approx(dict(expected), abs=1e-6)
+    assert sum(actual.values()) == pytest.approx(0, abs=1e-6)
+
+
 def test_pools(results, data_dir):
     tables = defaultdict(list)
     for row in defined("dedup_player_hands", data_dir):
         tables[row["tourn_id"], row["hand_id"]].append(row["player"])
     pools = plain_components(tables.values())
     sizes, hands = Counter(pools.values()), Counter(pools[players[0]] for players in tables.values())
-    assert_same_rows(
-        results["player_pool_components"].result(),
-        [{"player": p, "pool": pool, "pool_players": sizes[pool], "pool_hands": hands[pool]} for p, pool in pools.items()],
-    )
+    expected = [
+        {"player": player, "pool": pool, "pool_players": sizes[pool], "pool_hands": hands[pool]}
+        for player, pool in pools.items()
+    ]
+    assert_same_rows(results["player_pool_components"].result(), expected)
 
 
 def test_chip_flow_rank(results, data_dir):
@@ -157,8 +172,8 @@ def test_styles_are_a_converged_grouping(results, data_dir):
 
 @pytest.mark.parametrize(("name", "label"), MODELS.items())
 def test_models_score_every_held_out_example_however_odd(name, label, results, data_dir):
-    actual = results[name].result()
-    examples = [{**row, label: row["label"]} for row in defined("held_out_examples", data_dir) if row["label_name"] == label]
+    actual, held_out = results[name].result(), defined("held_out_examples", data_dir)
+    examples = [{**row, label: row["label"]} for row in held_out if row["label_name"] == label]
     columns = ["tourn_id", "hand_id", "player", label]
     assert_same_rows(picked(actual, columns), picked(examples, columns))
     assert all(0 <= list(row.values())[-1] <= 1 for row in actual)

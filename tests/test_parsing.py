@@ -1,12 +1,13 @@
 """Reading logs: known hands value by value, and all logs against a line-by-line reader."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from functools import partial
 
 import pytest
 
-from feltmill.audits.queries import rebuilt_order_versus_log
+from feltmill.audits.queries import rebuilt_order_versus_log, trimmed_log_actions
 from feltmill.parsing import queries
 from feltmill.parsing.convert import convert_logs
 from feltmill.parsing.hands import parse_hands
@@ -32,7 +33,7 @@ PER_PLAYER = [
 @pytest.fixture(scope="module")
 def results(spark, data_dir):
     names = ["split_log_hands", "knockout_ledger", *PER_HAND, *PER_PLAYER]
-    functions = [rebuilt_order_versus_log, *(getattr(queries, name) for name in names)]
+    functions = [rebuilt_order_versus_log, trimmed_log_actions, *(getattr(queries, name) for name in names)]
     return computed_together({query.__name__: partial(query, spark, data_dir) for query in functions})
 
 
@@ -140,6 +141,20 @@ def test_trimmed_verbs_count_only_when_lenient(spark, players):
     assert row == {"flop_actions": [["checks", ""], ["calls", "100"]], "turn_actions": [["checks", ""]]}
 
 
+def test_lost_actions_are_those_that_trailing_spaces_bring_back(results, data_dir):
+    def actions(file: dict) -> int:
+        own = (hand for hand in read_hands(file) if not hand["is_repeat"])
+        return sum(len(player["action_lines"]) for hand in own for player in hand["players"])
+
+    expected = []
+    for file in (file for file in judge_files(stored_rows(data_dir, "hand_logs")) if file["rows"]):
+        repaired = actions({**file, "raw_bytes": re.sub(rb"(: \w+)(?=[\r\n]|$)", rb"\1 ", file["raw_bytes"])})
+        if repaired > actions(file):
+            expected.append({**file, "actions": repaired, "lost_actions": repaired - actions(file)})
+    actual = results["trimmed_log_actions"].result()
+    assert_same_rows(actual, picked(expected, actual[0]))
+
+
 def test_split_matches_plain_reader(results, hands):
     actual = results["split_log_hands"].result()
     assert_same_rows(actual, picked(hands, actual[0]))

@@ -39,6 +39,9 @@ def test_a_bad_source_fails_at_once(spark, tmp_path, read):
         read(spark, str(tmp_path))
     with pytest.raises(NotADirectoryError):
         read(spark, str(tmp_path / "notes.md"))
+    pq.write_table(pa.table({"other": [1]}), tmp_path / "other.parquet")
+    with pytest.raises(ValueError, match="lacks the columns"):
+        read(spark, str(tmp_path / "other.parquet"))
 
 
 def test_files_written_with_pandas_read_as_the_archive(spark, tmp_path):
@@ -106,6 +109,11 @@ def test_an_upsert_rewrites_only_the_files_it_touches(spark, tmp_path):
     assert dict(table.read().collect()) == {2: 1, 4: 2, 5: 1, 6: 1}
     assert before.count() == 2
 
+    for path in table.superseded_files():
+        Path(path).unlink()
+    assert len(list(tmp_path.glob("data/*/part-*"))) == len(table.read().inputFiles())
+    assert table.read().count() == 4
+
 
 def test_a_batch_counts_once_and_a_failed_change_not_at_all(spark, tmp_path, monkeypatch):
     table = StoredTable(spark, str(tmp_path))

@@ -160,11 +160,16 @@ def test_the_shared_star_equals_a_full_export(spark, results, converted, output)
     assert_same_rows(events, picked(expected[FACT], events[0]))
 
 
-def test_sharing_needs_a_salt_and_a_private_state(spark):
+def test_sharing_needs_one_kept_salt_and_a_private_state(spark, tmp_path):
+    public, private = str(tmp_path / "shared"), str(tmp_path / "private")
     with pytest.raises(ValueError, match="needs the salt"):
-        LiveSharedStar(spark, "shared", "private")
+        LiveSharedStar(spark, public, private)
     with pytest.raises(ValueError, match="outside the shared folder"):
-        LiveSharedStar(spark, "shared/", "shared/state", STUDY_SALT)
+        LiveSharedStar(spark, f"{public}/", f"{public}/state", STUDY_SALT)
+    for _ in range(2):
+        LiveSharedStar(spark, public, private, STUDY_SALT)
+    with pytest.raises(ValueError, match="another salt"):
+        LiveSharedStar(spark, public, private, STUDY_SALT.upper())
 
 
 def test_player_totals_follow_the_first_copy(results, archived):
