@@ -85,7 +85,7 @@ def stats_before_hand(rows: DataFrame) -> DataFrame:
         *aliased(instant=spans_since_epoch("hand_time_cet"), vpip=VPIP, pfr=PFR),
     )
     known = with_running(
-        first_per_key(sightings, key[::-1], FILE_ORDER).drop(*FILE_ORDER),
+        first_per_key(sightings, key, FILE_ORDER).drop(*FILE_ORDER),
         ["owner_name", "player"],
         ["instant"],
         sums={"seen": "1", "entered": "if(vpip, 1, 0)", "raised": "if(pfr, 1, 0)"},

@@ -7,7 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from feltmill.analytics.frequencies import player_frequencies
-from feltmill.functions.sql import derive, named
+from feltmill.functions.sql import derive, named, struct
 from feltmill.model.events import ordered_events
 from feltmill.operators.joins import lookup
 from feltmill.operators.neighbours import nearest_neighbours
@@ -38,14 +38,15 @@ def style_clusters(points: DataFrame, styles: int = 4) -> tuple[DataFrame, DataF
     means = grouped.groupBy("cluster").agg(
         *named(players="count(*)", **{axis: f"avg({axis})" for axis in AXES})
     )
-    profiles = materialize(derive(means, style=f"row_number() OVER (ORDER BY {', '.join(AXES)}) - 1"))
+    in_order = means.agg(*named(means=f"sort_array(collect_list({struct(*AXES, 'cluster', 'players')}))"))
+    profiles = materialize(in_order.selectExpr("posexplode(means) AS (style, mean)").select("style", "mean.*"))
     players = lookup(grouped, profiles.select("cluster", "style"), ["cluster"], size=styles)
     return players.select(*points.columns, "style"), profiles.select("style", "players", *AXES)
 
 
 def _with_cluster(points: DataFrame, clusters: int) -> DataFrame:
     if points.select(*AXES).distinct().count() <= clusters:
-        return derive(points, cluster=f"struct({', '.join(AXES)})")
+        return derive(points, cluster=struct(*AXES))
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
     # On very few points a start can leave a cluster empty; another seed then fills it.
     for seed in itertools.count():

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame
 from feltmill.functions.cards import is_card, together, with_scores
 from feltmill.functions.numbers import is_digits, level_number
 from feltmill.functions.play import WAGERS, is_any
-from feltmill.functions.sql import aliased, derive, literals, named, struct
+from feltmill.functions.sql import derive, literals, named, struct
 from feltmill.model.fact import with_card_masks
 from feltmill.model.rows import HAS_USABLE_IDS, kept_rows, usable_rows
 from feltmill.operators.firsts import first_per_key
-from feltmill.operators.joins import lookup
 from feltmill.schema import (
     ACTION_COLUMNS,
     BOARD_SIZES,
@@ -65,48 +64,24 @@ def defective_rows(rows: DataFrame) -> DataFrame:
 
 
 def copy_conflicts(rows: DataFrame) -> DataFrame:
-    """The hands that several files hold, and for how many players the copies disagree."""
-    copies = usable_rows(rows).selectExpr(
-        *PLAYER_HAND_KEY,
-        "source_file",
-        "owner_name",
-        *aliased(
-            actions=struct(*ACTION_COLUMNS), outcome=struct("hand_result", "balance", "total_pot_log")
-        ),
-    )
-    hands = (
-        copies.groupBy(*HAND_KEY)
-        .agg(
-            *named(
-                files="count(DISTINCT source_file)",
-                owners="count(DISTINCT owner_name)",
-                first_file="min(source_file)",
-            )
-        )
-        .where("files > 1")
-    )
-    # Few hands have copies, so only their rows go on to the comparison of the long action lists.
-    players = (
-        lookup(copies, hands, HAND_KEY, "inner")
-        .groupBy(*hands.columns, "player")
-        .agg(
-            *named(
-                player_files="count(DISTINCT source_file)",
-                actions_differ="min(actions) <> max(actions)",
-                outcomes_differ="min(outcome) <> max(outcome)",
-            )
-        )
+    """The hands that several files hold, and for how many players the copies disagree.
+
+    A player's copies are compared by 64-bit digests, which keeps the action lists out of the shuffle.
+    """
+    compared = {"action": ACTION_COLUMNS, "outcome": ("hand_result", "balance", "total_pot_log")}
+    digests = {name: f"xxhash64(to_json({struct(*columns)}))" for name, columns in compared.items()}
+    copies = derive(usable_rows(rows), **digests)
+    hands = copies.groupBy(*HAND_KEY).agg(
+        *named(files="count(DISTINCT source_file)", owners="count(DISTINCT owner_name)", first_file="min(source_file)")
     )
+    differences = {f"{name}_differs": f"min({name}) <> max({name})" for name in compared}
+    players = copies.groupBy(*PLAYER_HAND_KEY).agg(*named(player_files="count(DISTINCT source_file)", **differences))
+    conflicts = {f"{name}_conflicts": f"count_if({name}_differs)" for name in compared}
     return (
-        players.groupBy(*hands.columns)
-        .agg(
-            *named(
-                players="count(*)",
-                players_missing="count_if(player_files < files)",
-                action_conflicts="count_if(actions_differ)",
-                outcome_conflicts="count_if(outcomes_differ)",
-            )
-        )
+        hands.where("files > 1")
+        .join(players, list(HAND_KEY))
+        .groupBy(*hands.columns)
+        .agg(*named(players="count(*)", players_missing="count_if(player_files < files)", **conflicts))
     )
 
 

@@ -11,7 +11,8 @@ from feltmill.plans.model import logs_to_star, model_source
 from feltmill.privacy.anonymize import MODES, SALT_SETTING, configured_salt
 from feltmill.sources.sinks import write_table
 from feltmill.streaming.conversion import ConvertedRows, converting
-from feltmill.streaming.feeds import follow, log_stream
+from feltmill.streaming.feeds import follow, log_stream, row_stream
+from feltmill.streaming.star import LiveStar
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -50,6 +51,13 @@ def _follow(spark: SparkSession, given: argparse.Namespace) -> str:
     return converted.table.path
 
 
+def _refresh(spark: SparkSession, given: argparse.Namespace) -> str:
+    """Keep a star schema current as converted rows arrive."""
+    star = LiveStar(spark, given.destination)
+    follow(row_stream(spark, given.source, star.COLUMNS), star.apply, given.destination, given.every).awaitTermination()
+    return given.destination
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> str:
     """Run a named query on a data folder and write its result as Parquet."""
     write_table(all_queries()[given.name](spark, given.source), given.destination)
@@ -59,7 +67,7 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feltmill")
     subparsers = parser.add_subparsers(dest="command", required=True)
-    runners = {"convert": _convert, "model": _model, "build": _build, "follow": _follow, "query": _query}
+    runners = {run.__name__.lstrip("_"): run for run in (_convert, _model, _build, _follow, _refresh, _query)}
     commands = {name: subparsers.add_parser(name, help=run.__doc__) for name, run in runners.items()}
 
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="name")
@@ -76,5 +84,6 @@ def _parser() -> argparse.ArgumentParser:
     commands["convert"].add_argument(
         "--lenient", action="store_true", help="accept folds and checks without their trailing space"
     )
-    commands["follow"].add_argument("--every", help="keep looking for files, for example '5 minutes'")
+    for name in ("follow", "refresh"):
+        commands[name].add_argument("--every", help="keep looking for files, for example '5 minutes'")
     return parser

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from feltmill.functions.numbers import level_number
 from feltmill.functions.sql import aliased, named, struct
+from feltmill.model.hands import HAND
 from feltmill.model.rows import usable_rows
 from feltmill.operators.firsts import first_per_key
 from feltmill.schema import (
@@ -78,7 +79,7 @@ def traced_hands(rows: DataFrame) -> DataFrame:
 
 def first_hand_rows(rows: DataFrame) -> DataFrame:
     """The first row in file order of each owner's copy of each hand."""
-    return first_per_key(rows, OWNER_HAND_KEY[::-1], FILE_ORDER)
+    return first_per_key(rows, [*HAND, "owner_name"], FILE_ORDER)
 
 
 def dim_final_rank(rows: DataFrame) -> DataFrame:

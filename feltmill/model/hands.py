@@ -25,8 +25,9 @@ def gather_hands(rows: DataFrame, hand: Sequence[str] = HAND, few_copies: bool =
 
     ``player_no`` numbers the hand's players by nickname and ``seated`` counts them. Play starts
     after ``big_blind_seat`` before the flop and after ``button_seat`` from then on. ``returned``
-    sums the uncalled bets. ``big_blind``, ``reported_pot`` and every ``hand_*`` column come from
-    the hand's first row in file order. Catalyst drops whichever of these a query does not use.
+    sums the uncalled bets. ``big_blind``, ``reported_pot``, ``hand_table_size``, ``hand_modality``,
+    ``hand_flop`` and ``hand_river`` come from the hand's first row in file order. Catalyst drops
+    whichever of these a query does not use.
 
     Copies are normally dropped after the shuffle. That only balances while no hand has very many,
     so the rows per hand are counted first, from the key columns alone; if a hand has too many, an

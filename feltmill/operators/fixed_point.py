@@ -15,7 +15,7 @@ from feltmill.sources.scratch import materialize_with
 HISTORY = 10
 MAX_ITERATIONS = 1000
 
-# A mix that leaves the changes this many times larger than before is given up.
+# A mix that leaves the changes this many times larger than before, or undefined, is given up.
 _SETBACK = 2.0
 
 
@@ -37,6 +37,7 @@ def solve_fixed_point(
         if largest_change <= tolerance:
             return extended.selectExpr("node", "results[0] AS value")
         if len(weights) > 1 and not newest[0] <= _SETBACK**2 * products[0, 0]:
+            # Keep only the last good result, from which the next iteration takes a plain step.
             products = products[:1, :1]
         else:
             older = products[: len(newest) - 1, : len(newest) - 1]
@@ -59,10 +60,11 @@ def _iterate(
             0D, (total, term) -> total + term) AS trial""",
     )
     kept = min(known + 1, HISTORY)
-    extended = step(trial.selectExpr("node", "trial AS value")).join(trial, "node").selectExpr(
+    stepped = step(trial.selectExpr("node", "trial AS value"))
+    extended = stepped.join(trial, "node").selectExpr(
         "node",
         f"slice(array_prepend(results, value), 1, {kept}) AS results",
-        f"slice(array_prepend(changes, value - trial), 1, {kept}) AS changes",
+        f"slice(array_prepend(changes, coalesce(value - trial, double('NaN'))), 1, {kept}) AS changes",
     )
     extended, measured = materialize_with(
         extended,

@@ -25,9 +25,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` with a narrow ``table`` that has at most one row per key.
 
-    The table is stored and counted first, unless the caller knows a bound on its ``size``. A
-    small one is broadcast, so the rows are not shuffled at all; with a large one, hot keys are salted.
-    Finding them takes a pass over the rows' keys, so rows that are costly to compute should be stored.
+    The table is stored and counted first, unless the caller knows a bound on its ``size``. A small one
+    is broadcast, so the rows are not shuffled at all; with a large one, hot keys are salted. Finding
+    them takes a pass over the rows' keys, so rows that are costly to compute should be stored.
     """
     if size is None:
         table, size = materialize_counted(table)
@@ -88,7 +88,7 @@ class HotKeys:
             self._shards, self.on = F.broadcast(shards), [*keys, "_shard"]
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows whose keys are distributed like those that were counted with a table."""
+        """Join the counted rows, or rows with the same keys, with a table."""
         return self.salted(rows).join(self.repeated(table), self.on, how).drop("_shard")
 
     def salted(self, rows: DataFrame) -> DataFrame:

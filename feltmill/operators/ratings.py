@@ -1,4 +1,4 @@
-"""Bradley-Terry strengths from finishing orders, in time linear in the number of entrants.
+"""Bradley-Terry strengths from finishing orders, however large a field is.
 
 Every two entrants of a field with different places make a contest, but the pairs are never formed.
 The fit only needs each entrant's expected wins, the sum of ``s / (s + t)`` over the field's
@@ -7,9 +7,11 @@ strengths ``t``. For strengths close to a centre ``c`` that is a geometric serie
     s / (s + t) = (1 - q) * sum((q * (1 - t / c)) ** k for k = 0, 1, ...),    q = c / (s + c),
 
 so a field is summed up by a few power sums of ``1 - t / c`` per band of strengths, and those
-aggregate like any other sum.
+aggregate like any other sum. Each entrant then meets the field's bands instead of its members.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from feltmill.functions.sql import derive, named, struct
@@ -22,6 +24,9 @@ from feltmill.sources.scratch import materialize, materialize_counted
 _BAND_WIDTH = 0.25
 _TERMS = 11
 
+# Far from the solution, a Newton step is softly limited to this length.
+_LONGEST_STEP = 3
+
 
 def bradley_terry(results: DataFrame, prior_games: int, tolerance: float = 1e-9) -> DataFrame:
     """Each ``node``'s ``contests``, ``wins`` and ``strength``, from (field, node, place) results.
@@ -31,30 +36,23 @@ def bradley_terry(results: DataFrame, prior_games: int, tolerance: float = 1e-9)
     """
     entries = materialize(_with_contests(materialize(results)))
     records, nodes = materialize_counted(
-        entries.groupBy("node").agg(*named(contests="sum(contests)", wins="sum(wins)"))
-    )
-    # An entrant meets the whole field (place 0) less those who share the place, themselves included.
-    entries = lookup(entries.drop("contests", "wins"), records, ["node"], size=nodes)
-    memberships = entries.selectExpr(
-        "node",
-        "field",
-        "contests",
-        "wins",
-        f"""inline(slice(array(
-            {struct(tie="0L", sign="1D", itself="if(tied = 1, 0.5D, 0D)")},
-            {struct(tie="place", sign="-1D", itself="0D")}), 1, if(tied = 1, 1, 2)))""",
+        entries.groupBy("node").agg(*named(contests="sum(contests)", wins="sum(wins)", untied="count_if(tied = 1)"))
     )
-    stored = materialize(memberships)
-    hot_fields = HotKeys(stored, ["field", "tie"])
+    # An entrant meets the whole field (tie 0) less those who share the place. Without a tie that is
+    # only the entrant, against whom exactly half a win is expected.
+    groups = f"array({struct(tie='0L', sign='1D')}, {struct(tie='place', sign='-1D')})"
+    memberships = entries.selectExpr("node", "field", f"inline(slice({groups}, 1, if(tied = 1, 1, 2)))")
+    memberships = materialize(lookup(memberships, records, ["node"], size=nodes))
+    hot_fields = HotKeys(memberships, ["field", "tie"])
 
-    with repeated_lookup(stored, ["node"], nodes) as members_with:
+    with repeated_lookup(memberships, ["node"], nodes) as members_with:
 
         def improve(log_strengths: DataFrame) -> DataFrame:
             members = members_with(log_strengths)
-            return _moved_to_results(hot_fields.join(members, _bands(members)), prior_games)
+            return _newton_step(hot_fields.join(members, _bands(members)), prior_games)
 
         fitted = solve_fixed_point(records.selectExpr("node", "0D AS value"), improve, tolerance)
-    return records.join(fitted.selectExpr("node", "exp(value) AS strength"), "node")
+    return records.join(fitted, "node").selectExpr("node", "contests", "wins", "exp(value) AS strength")
 
 
 def _with_contests(results: DataFrame) -> DataFrame:
@@ -69,24 +67,29 @@ def _with_contests(results: DataFrame) -> DataFrame:
 
 
 def _bands(members: DataFrame) -> DataFrame:
-    """Per field and tie, the centre and power sums (highest power first) of each occupied band."""
-    banded = derive(members, centre=f"round(value / {_BAND_WIDTH}D) * {_BAND_WIDTH}D")
-    sums = ", ".join(f"sum(pow(-expm1(value - centre), {k}))" for k in reversed(range(_TERMS)))
-    bands = banded.groupBy("field", "tie", "centre").agg(*named(sums=f"array({sums})"))
-    return bands.groupBy("field", "tie").agg(*named(bands="collect_list(struct(centre, sums))"))
-
-
-def _moved_to_results(members: DataFrame, prior_games: int) -> DataFrame:
-    """Move each log-strength by the gap between the log-odds of its real and its expected wins."""
-    q = "1 / (1 + exp(value - band.centre))"
-    against_bands = f"""aggregate(
-        transform(bands, band -> {struct("band.sums", q=q)}),
-        0D,
-        (total, b) -> total + (1 - b.q) * aggregate(b.sums, 0D, (series, s) -> series * b.q + s))"""
-    totals = members.groupBy("node", "value", "contests", "wins").agg(
-        *named(in_contests=f"sum(sign * {against_bands} - itself)")
+    """The occupied bands of each field and tie, with their centres and power sums."""
+    banded = derive(members, centre=f"rint(value / {_BAND_WIDTH}D) * {_BAND_WIDTH}D")
+    sums = {f"sum_{k}": f"sum(pow(-expm1(value - centre), {k}))" for k in range(_TERMS)}
+    return banded.groupBy("field", "tie", "centre").agg(*named(**sums))
+
+
+def _newton_step(meetings: DataFrame, prior_games: int) -> DataFrame:
+    """Move each log-strength so that the log-odds of its expected wins meet those of its real ones."""
+    series = reduce(lambda rest, k: f"sum_{k} + q * ({rest})", reversed(range(_TERMS)), "0D")
+    prior_share = "(1 / (1 + exp(-value)))"
+    prior_wins = f"{2 * prior_games} * {prior_share}"
+    # The slope only sizes the step, so there each band's centre may stand in for its members.
+    totals = (
+        derive(meetings, q="1 / (1 + exp(value - centre))")
+        .groupBy("node", "value", "contests", "wins", "untied")
+        .agg(
+            *named(
+                expected=f"sum(sign * (1 - q) * ({series})) - untied / 2 + {prior_wins}",
+                slope=f"sum(sign * (1 - q) * q * sum_0) + {prior_wins} * (1 - {prior_share})",
+            )
+        )
     )
-    expected = f"(in_contests + {2 * prior_games} / (1 + exp(-value)))"
-    real_odds = f"(wins + {prior_games}) / (contests - wins + {prior_games})"
-    expected_odds = f"{expected} / (contests + {2 * prior_games} - {expected})"
-    return totals.selectExpr("node", f"value + ln({real_odds}) - ln({expected_odds}) AS value")
+    games, real = f"(contests + {2 * prior_games})", f"(wins + {prior_games})"
+    gap = f"ln({real} / ({games} - {real})) - ln(try_divide(expected, {games} - expected))"
+    step = f"({gap}) * try_divide(expected * ({games} - expected), {games} * slope)"
+    return totals.selectExpr("node", f"value + {_LONGEST_STEP} * tanh({step} / {_LONGEST_STEP}) AS value")

@@ -21,7 +21,7 @@ _ANY_MONEY = rf"{CURRENCY_SIGN}{NUMBER}"
 HAND_ID = r"Hand #(\d+):"
 TOURN_ID = r"Tournament #(\d+),"
 BUY_IN = r"\d, (\S+)"
-MODALITY = r"\d, \S++\s*?(\S.*?|)\s* - (?:Level|Match)"
+MODALITY = r"^(?>.*?\d, \S+)\s*?(\S.*?|)\s* - (?:Level|Match)"
 LEVEL = r" Level (\S+)"
 BLINDS = r" Level \S+ \((\d+/\d+)\)"
 
@@ -29,12 +29,14 @@ BLINDS = r" Level \S+ \((\d+/\d+)\)"
 _MOMENT = r"\d{4}/\d\d/\d\d \d\d?:\d\d?:\d\d?"
 MOMENTS = rf" - (?:({_MOMENT}) ([A-Z]+) \[)?({_MOMENT}) ET"
 
-# The rest of the header. The value of a seat line is the nickname; stack and bounty follow it.
+# The rest of the header.
 TABLE_SIZE = r"(\d)-max"
 TABLE_ID = r"Table '\d+ (\d+)'"
 ANTE = r"posts the ante (\d+)"
-SEAT_LINE = r"\nSeat \d: (.*) \(\S+ in chips.*"
+
+# A seat line: a label of fixed length, here for seat 0, then the nickname, then stack and bounty.
 SEAT_LABEL = "\nSeat 0: "
+SEAT_LINE = r"\nSeat \d: (.*) \(\S+ in chips.*"
 STACK = r"^ \((\d+) in chips"
 SEAT_BOUNTY = rf"^ \(\d+ in chips.*? {_MONEY} bounty"
 

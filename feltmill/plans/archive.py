@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from feltmill.functions.clock import month_of
 from feltmill.functions.sql import derive, literal, named, struct
+from feltmill.model.hands import HAND
 from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.operators.firsts import first_per_key, first_with_copies
 from feltmill.operators.joins import lookup, without_ids
@@ -95,7 +96,7 @@ def compact_archive(loads: Sequence[DataFrame], session: Session) -> DataFrame:
         DataFrame.unionByName, (derive(rows, load_no=str(n)) for n, rows in enumerate(loads))
     )
     key = [*OWNER_HAND_KEY, "player"]
-    firsts = first_with_copies(usable_rows(numbered), key[::-1], ["load_no", *FILE_ORDER])
+    firsts = first_with_copies(usable_rows(numbered), [*HAND, "owner_name", "player"], ["load_no", *FILE_ORDER])
     monthly = derive(firsts, play_month=month_of("hand_time_cet")).selectExpr(
         *(f"CAST({name} AS {data_type})" for name, data_type in COMPACTED_ROWS.items())
     )

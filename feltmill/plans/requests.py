@@ -33,6 +33,9 @@ from feltmill.sources.tables import small_table
 
 OUTCOMES_TABLE = "outcomes"
 
+# The list of requests is held in memory and broadcast, so a longer one is refused.
+MAX_REQUESTS = 10_000
+
 _ROW_COUNTS = {
     "fact_rows": FACT,
     "hand_rows": DIM_HAND,
@@ -63,16 +66,7 @@ def run_requests(requests: DataFrame, rows: DataFrame, session: Session) -> Data
     type; they are checked here, one by one, before any hand is read.
     """
     spark = session.spark
-    valid, outcomes = [], []
-    for request_id, owner_name, mode, salt in requests.select(
-        "request_id", "owner_name", "gdpr_mode", "salt"
-    ).collect():
-        try:
-            valid.append(_Request(request_id, owner_name, Sharing.of(mode, salt)))
-        except tuple(_REFUSALS) as refusal:
-            status = _REFUSALS[type(refusal)]
-            outcomes.append({"request_id": request_id, "status": status, "error": str(refusal)})
-
+    valid, outcomes = _checked(requests)
     rows = rows.where(F.col("owner_name").isin([request.owner_name for request in valid]))
     tables = _model_per_owner(rows)
     sizes = _sizes_per_owner(tables)
@@ -95,6 +89,20 @@ def run_requests(requests: DataFrame, rows: DataFrame, session: Session) -> Data
     return session.table(OUTCOMES_TABLE)
 
 
+def _checked(requests: DataFrame) -> tuple[list[_Request], list[dict]]:
+    """The requests with a sound mode and salt, and the outcomes of the others."""
+    listed = requests.select("request_id", "owner_name", "gdpr_mode", "salt").take(MAX_REQUESTS + 1)
+    if len(listed) > MAX_REQUESTS:
+        raise ValueError(f"more than {MAX_REQUESTS} requests; run them in several sessions")
+    valid, refused = [], []
+    for request_id, owner_name, mode, salt in listed:
+        try:
+            valid.append(_Request(request_id, owner_name, Sharing.of(mode, salt)))
+        except tuple(_REFUSALS) as error:
+            refused.append({"request_id": request_id, "status": _REFUSALS[type(error)], "error": str(error)})
+    return valid, refused
+
+
 def _model_per_owner(rows: DataFrame) -> dict[str, DataFrame]:
     builders = {**BUILDERS, FACT: partial(fact_player_action, per_owner=True)}
 

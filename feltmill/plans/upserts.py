@@ -15,7 +15,6 @@ from feltmill.model.dimensions import (
 from feltmill.model.fact import fact_player_action
 from feltmill.model.rows import rejected_rows
 from feltmill.schema import DIM_FINAL_RANK, FILE_ORDER, HAND_KEY, OWNER_TOURNAMENT_KEY, STAR_KEYS
-from feltmill.sources.scratch import materialize
 from feltmill.sources.sinks import run_together
 from feltmill.sources.stored_table import Keys, StoredTable
 
@@ -59,9 +58,9 @@ def upsert_tournaments(
     each came from. Between hands of one moment an earlier load wins; the batches of a stream are
     all one load, in which file order decides.
     """
-    incoming = materialize(tournament_evidence(rows, evidence.version if batch_id is None else 0))
-    evidence.merge(incoming, OWNER_TOURNAMENT_KEY, merge_evidence, batch_id)
-    refresh(dimension, evidence, incoming.select(*OWNER_TOURNAMENT_KEY), tournaments_from, batch_id, publish)
+    incoming = tournament_evidence(rows, evidence.version if batch_id is None else 0)
+    touched = evidence.merge(incoming, OWNER_TOURNAMENT_KEY, merge_evidence, batch_id).select(*OWNER_TOURNAMENT_KEY)
+    refresh(dimension, evidence, touched, tournaments_from, batch_id, publish)
 
 
 def refresh(

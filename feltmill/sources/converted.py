@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.schema import ARCHIVE, ddl
 from feltmill.sources import files
-from feltmill.sources.tables import arrow_schema, read_source_table, read_table
+from feltmill.sources.tables import arrow_schema, read_source_table
 
 # The table of converted rows inside a conversion session's folder.
 ROWS_TABLE = "player_hands"
 
+# The same in every finished session of a destination; unfinished ones start with an underscore.
+ALL_SESSIONS_ROWS = f"[^_]*/{ROWS_TABLE}"
+
 # Folders written with pandas name most columns in CamelCase (``TournID``, ``PostedAnte``).
 # These are the ones whose name differs by more than case and underscores.
 PANDAS_NAMES = {
@@ -34,21 +37,21 @@ PANDAS_NAMES = {
 def read_converted(spark: SparkSession, source: str) -> DataFrame:
     """The converted rows of a source, with the columns of :data:`~feltmill.schema.ARCHIVE`.
 
-    The source is a conversion session's folder, a Parquet table in the archive's schema, or a folder
-    for :func:`load_converted_folder`, known by its ``<yyyymmdd>-T<id>.parquet`` files or its
-    ``success.txt``. Fails at once if it is missing or holds no Parquet file.
+    The source is a conversion session, a destination with many of them, a Parquet table in the
+    archive's schema, or a folder for :func:`load_converted_folder`, known by its
+    ``<yyyymmdd>-T<id>.parquet`` files or its ``success.txt``. Fails at once if it is none of these.
     """
-    if not files.exists(spark, source):
-        raise FileNotFoundError(f"source {source!r} does not exist")
-    if files.is_folder(spark, f"{source}/{ROWS_TABLE}"):
-        return read_table(spark, f"{source}/{ROWS_TABLE}", ARCHIVE).selectExpr(*ARCHIVE)
-    if files.is_folder(spark, source):
-        if files.count_matches(spark, source, "{[0-9]*-T*.parquet,success.txt}"):
-            return load_converted_folder(spark, source)
-        if not files.count_matches(spark, source, "{*.parquet,*=*}"):
-            raise FileNotFoundError(f"source {source!r} holds no *.parquet file")
-    elif not source.endswith(".parquet"):
-        raise NotADirectoryError(f"source {source!r} is neither a folder nor a Parquet file")
+    if not files.is_folder(spark, source):
+        if files.exists(spark, source) and not source.endswith(".parquet"):
+            raise NotADirectoryError(f"source {source!r} is neither a folder nor a Parquet file")
+        return read_source_table(spark, source, ARCHIVE)
+    for rows in (f"{source}/{ROWS_TABLE}", f"{source}/{ALL_SESSIONS_ROWS}"):
+        if files.has_match(spark, rows):
+            return spark.read.schema(ddl(ARCHIVE)).parquet(rows, recursiveFileLookup=True)
+    if files.count_matches(spark, source, "{[0-9]*-T*.parquet,success.txt}"):
+        return load_converted_folder(spark, source)
+    if not files.count_matches(spark, source, "{*.parquet,*=*}"):
+        raise FileNotFoundError(f"source {source!r} holds no *.parquet file")
     return read_source_table(spark, source, ARCHIVE)
 
 

@@ -33,6 +33,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
+def has_match(spark: SparkSession, glob: str) -> bool:
+    """Whether any path matches the glob."""
+    file_system, pattern = _locate(spark, glob)
+    return bool(file_system.globStatus(pattern))
+
+
 def count_matches(spark: SparkSession, folder: str, glob: str) -> int:
     """How many direct children of the folder match the glob; 0 if it is missing."""
     return len(_children(spark, folder, glob))

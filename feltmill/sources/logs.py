@@ -7,23 +7,18 @@ from feltmill.parsing.grammar import LOG_PREFIX, LOG_SUFFIX
 from feltmill.schema import HAND_LOGS
 from feltmill.sources import files
 from feltmill.sources.scratch import materialize
-from feltmill.sources.tables import read_source_table, small_table, use_all_cores
+from feltmill.sources.tables import is_table, read_source_table, small_table, use_all_cores
 
 LOG_GLOB = f"{LOG_PREFIX}*{LOG_SUFFIX}"
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def is_log_table(source: str) -> bool:
-    """Whether a source names a Parquet table of delivered files rather than a folder of logs."""
-    return source.rstrip("/").endswith(".parquet")
-
-
 def read_logs(spark: SparkSession, source: str) -> DataFrame:
     """The delivered files of a source, with the columns of :data:`~feltmill.schema.HAND_LOGS`.
 
     Fails at once if the source is missing, is neither a table nor a folder, or holds no log.
     """
-    if not is_log_table(source):
+    if not is_table(source):
         return _read_log_folder(spark, source)
     return use_all_cores(read_source_table(spark, source, HAND_LOGS))
 

@@ -110,13 +110,18 @@ class StoredTable:
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
-    ) -> None:
-        """Upsert rows that are unique by ``key``; ``combine`` reduces each key's rows to one."""
+    ) -> DataFrame:
+        """Upsert rows that are unique by ``key``; ``combine`` reduces each key's rows to one.
+
+        Returns the same rows, from storage if they had to be computed.
+        """
         if not self.version:
-            self.append(rows, batch_id)
-        elif not self.has_batch(batch_id):
-            new = materialize(rows)
-            self._rewrite(Keys(new, key), lambda old: combine(old.unionByName(new)), batch_id)
+            return self._commit(_Version(), rows, (), batch_id)
+        if self.has_batch(batch_id):
+            return rows
+        new = materialize(rows)
+        self._rewrite(Keys(new, key), lambda old: combine(old.unionByName(new)), batch_id)
+        return new
 
     def compact(self, key: Sequence[str]) -> None:
         """Rewrite the table in order of ``key``, so that later upserts touch few, full files."""

@@ -16,6 +16,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def is_table(source: str) -> bool:
+    """Whether a job's source is named like a Parquet table, as opposed to a folder of logs or sessions."""
+    return source.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A Parquet file or folder, read with declared columns instead of inferred ones."""
     return spark.read.schema(schema.ddl(columns)).parquet(path)

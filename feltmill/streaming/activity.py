@@ -30,12 +30,14 @@ class HourlyActivity:
     The state lists who and what each hour has seen; the hours that a batch touches are recounted.
     """
 
+    COLUMNS = (*OWNER_HAND_KEY, "player", "hand_time_cet", "converted_at")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/hourly_activity")
         self._seen = StoredTable(spark, f"{folder}/_state/hour_members")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in one batch of rows in the archive's schema."""
+        """Take in one batch of rows with the archive's ``COLUMNS``."""
         converted = f"convert_timezone('UTC', '{ARCHIVE_ZONE}', converted_at)"
         members = ", ".join(f"'{kind}', {member}" for kind, member in _MEMBERS.items())
         sightings = usable_rows(rows).selectExpr(
@@ -43,8 +45,7 @@ class HourlyActivity:
             f"{converted} > hand_time_cet + INTERVAL {LATE_AFTER} AS only_late",
             f"stack({len(_MEMBERS)}, {members}) AS (kind, member)",
         )
-        incoming = materialize(_distinct_members(sightings))
-        self._seen.merge(incoming, _MEMBER_KEY, _distinct_members, batch_id)
+        incoming = self._seen.merge(_distinct_members(sightings), _MEMBER_KEY, _distinct_members, batch_id)
         refresh(self.table, self._seen, incoming.select("hour_start"), _hour_counts, batch_id)
 
 

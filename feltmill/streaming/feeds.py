@@ -1,13 +1,15 @@
 """Streams of arriving files, and starting a query that applies their batches."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from feltmill.schema import ARCHIVE, HAND_LOGS, ddl
 from feltmill.sources import files
-from feltmill.sources.logs import BINARY_FILES, LOG_GLOB, as_deliveries, is_log_table
+from feltmill.sources.converted import ALL_SESSIONS_ROWS
+from feltmill.sources.logs import BINARY_FILES, LOG_GLOB, as_deliveries
+from feltmill.sources.tables import is_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -20,15 +22,23 @@ _MAX_FILE_AGE = "36500d"
 
 def log_stream(spark: SparkSession, source: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Delivered files as they arrive in a folder of ``HH*.txt`` files or in a Parquet table."""
-    if is_log_table(source):
+    if is_table(source):
         return _table_stream(spark, source, HAND_LOGS, batch_bytes)
     reader = _reader(spark, BINARY_FILES, batch_bytes).format("binaryFile")
     return as_deliveries(reader.option("pathGlobFilter", LOG_GLOB).load(source), source)
 
 
-def row_stream(spark: SparkSession, source: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Converted rows as their files arrive in a Parquet table with the archive's schema."""
-    return _table_stream(spark, source, ARCHIVE, batch_bytes)
+def row_stream(
+    spark: SparkSession, source: str, columns: Sequence[str], batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """Some columns of converted rows, as they arrive in a Parquet table or in the sessions of a destination.
+
+    Spark does not prune a stream by what its batch handler uses, so the columns are chosen here.
+    """
+    declared = {name: ARCHIVE[name] for name in columns}
+    if is_table(source):
+        return _table_stream(spark, source, declared, batch_bytes)
+    return _reader(spark, ddl(declared), batch_bytes).parquet(f"{source}/{ALL_SESSIONS_ROWS}", recursiveFileLookup=True)
 
 
 def follow(

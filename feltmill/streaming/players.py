@@ -29,12 +29,14 @@ class PlayerTotals:
     hand that was already counted is counted again from the state.
     """
 
+    COLUMNS = (*PLAYER_HAND_KEY, *FILE_ORDER, "preflop_actions", "hand_result", "hand_time_cet")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/player_totals")
         self._counted = StoredTable(spark, f"{folder}/_state/counted_hands")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in one batch of rows in the archive's schema."""
+        """Take in one batch of rows with the archive's ``COLUMNS``."""
         flags = {name: f"if({condition}, 1L, 0L)" for name, condition in _COUNTED.items()}
         narrow = rows.selectExpr(
             *PLAYER_HAND_KEY, *FILE_ORDER, *aliased(**flags, last_seen_at="hand_time_cet")
@@ -79,12 +81,13 @@ class Standings:
     """Each player's latest known stack and status per tournament; a late old hand changes nothing."""
 
     KEY = ("tourn_id", "player")
+    COLUMNS = (*KEY, "hand_id", "hand_time_cet", "start_stack", "bounty", "final_rank", *FILE_ORDER)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/standings")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in one batch of rows in the archive's schema."""
+        """Take in one batch of rows with the archive's ``COLUMNS``."""
         sightings = derive(
             usable_rows(rows),
             last_hand_id="hand_id",

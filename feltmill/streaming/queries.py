@@ -70,7 +70,7 @@ def stream_star_refresh(spark: SparkSession, data_dir: str, output: str | None =
     """Keep the star schema current; returns each hand's last event joined with all dimensions."""
     folder = output_folder(spark, output)
     star = LiveStar(spark, folder)
-    _drain_rows(spark, table_path(data_dir, "player_hands"), star.apply, folder)
+    _drain_rows(spark, table_path(data_dir, "player_hands"), star, folder)
 
     last_event = f"max_by({struct('owner_name', 'player', 'street', 'total_pot')}, action_order)"
     hands = (
@@ -105,7 +105,7 @@ def stream_player_stats(spark: SparkSession, data_dir: str, output: str | None =
     """Keep each player's totals and frequencies current."""
     folder = output_folder(spark, output)
     totals = PlayerTotals(spark, folder)
-    _drain_rows(spark, table_path(data_dir, "player_hands"), totals.apply, folder)
+    _drain_rows(spark, table_path(data_dir, "player_hands"), totals, folder)
     return totals.table.read()
 
 
@@ -113,7 +113,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str, output: str | Non
     """Count hands, tournaments, owners and players per hour of play, and the hands that came late."""
     folder = output_folder(spark, output)
     activity = HourlyActivity(spark, folder)
-    _drain_rows(spark, table_path(data_dir, "player_hands"), activity.apply, folder)
+    _drain_rows(spark, table_path(data_dir, "player_hands"), activity, folder)
     return activity.table.read()
 
 
@@ -121,7 +121,7 @@ def stream_tournament_standings(spark: SparkSession, data_dir: str, output: str
     """Keep each player's latest stack and status in each tournament of the new sessions."""
     folder = output_folder(spark, output)
     standings = Standings(spark, folder)
-    _drain_rows(spark, table_path(data_dir, "new_player_hands"), standings.apply, folder)
+    _drain_rows(spark, table_path(data_dir, "new_player_hands"), standings, folder)
     return standings.table.read().drop(*FILE_ORDER)
 
 
@@ -130,5 +130,7 @@ def _drain_logs(spark: SparkSession, data_dir: str, apply_rows: BatchHandler, fo
     follow(logs, converting(apply_rows, folder), folder).awaitTermination()
 
 
-def _drain_rows(spark: SparkSession, source: str, apply: BatchHandler, folder: str) -> None:
-    follow(row_stream(spark, source), apply, folder).awaitTermination()
+def _drain_rows(
+    spark: SparkSession, source: str, job: LiveStar | PlayerTotals | HourlyActivity | Standings, folder: str
+) -> None:
+    follow(row_stream(spark, source, job.COLUMNS), job.apply, folder).awaitTermination()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.model.dimensions import first_hand_rows, traced_hands
 from feltmill.model.fact import fact_player_action
-from feltmill.model.rows import kept_rows, rejected_rows, usable_rows
+from feltmill.model.rows import kept_rows, rejected_rows
 from feltmill.parsing.convert import with_lineage
 from feltmill.plans.upserts import Transform, refresh, unchanged, upsert_final_ranks, upsert_tournaments
 from feltmill.privacy.anonymize import SHARED_TABLES, Sharing, anonymize, configured_salt, require_same_salt
@@ -58,22 +58,23 @@ class _HandTables:
         )
 
     def _update_fact(self, rows: DataFrame, batch_id: int) -> None:
-        self._players.merge(kept_rows(rows), PLAYER_HAND_KEY, kept_rows, batch_id)
-        touched = usable_rows(rows).select(*HAND_KEY)
+        touched = self._players.merge(kept_rows(rows), PLAYER_HAND_KEY, kept_rows, batch_id).select(*HAND_KEY)
         refresh(self.tables[FACT], self._players, touched, fact_player_action, batch_id, self._publish)
 
     def _update_hands(self, rows: DataFrame, batch_id: int) -> None:
         def untraced(hands: DataFrame) -> DataFrame:
             return hands.drop(*FILE_ORDER)
 
-        self._hands.merge(traced_hands(rows), OWNER_HAND_KEY, first_hand_rows, batch_id)
-        touched = usable_rows(rows).select(*OWNER_HAND_KEY)
+        incoming = self._hands.merge(traced_hands(rows), OWNER_HAND_KEY, first_hand_rows, batch_id)
+        touched = incoming.select(*OWNER_HAND_KEY)
         refresh(self.tables[DIM_HAND], self._hands, touched, untraced, batch_id, self._publish)
 
 
 class LiveStar:
     """The four star tables in ``tables``, and the rows with unusable ids in ``quarantine``."""
 
+    COLUMNS = tuple(ARCHIVE)
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._by_hand = _HandTables(spark, folder, folder, unchanged)
         ranks = StoredTable(spark, f"{folder}/{DIM_FINAL_RANK}", STAR_KEYS[DIM_FINAL_RANK])
@@ -81,7 +82,7 @@ class LiveStar:
         self.quarantine = StoredTable(spark, f"{folder}/{REJECTED_ROWS}")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Take in one batch of rows in the archive's schema."""
+        """Take in one batch of rows with the archive's ``COLUMNS``."""
         run_together(
             rows.sparkSession,
             partial(self._by_hand.apply, rows, batch_id),

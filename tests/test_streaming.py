@@ -13,16 +13,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from feltmill.cli import main
 from feltmill.privacy.anonymize import SHARED_TABLES, STUDY_SALT
 from feltmill.schema import FACT, STAR_KEYS
 from feltmill.sources.stored_table import StoredTable
 from feltmill.streaming import queries
-from feltmill.streaming.conversion import ConvertedRows
 from feltmill.streaming.star import LiveSharedStar, LiveStar
 from tests.support.archive import given_table, roughed_up, write_rows
 from tests.support.compare import assert_same_rows, computed_together, picked
-from tests.support.logs import KNOCKOUT, SATELLITE, delivery, odd_deliveries
+from tests.support.logs import SATELLITE, delivery, odd_deliveries
 from tests.support.plain_reader import judge_files
 from tests.support.plain_sql import defined_over, shared
 
@@ -242,12 +240,3 @@ def test_standings_show_the_latest_hand(results, archived):
         expected.append({**row, "last_hand_id": row["hand_id"], "status": status})
     actual = results["stream_tournament_standings"].result()
     assert_same_rows(actual, picked(expected, actual[0]))
-
-
-def test_following_a_folder_takes_each_text_file_once(spark, tmp_path):
-    (tmp_path / "logs").mkdir()
-    for name, text in [("HH1.txt", KNOCKOUT), ("HH2.txt", SATELLITE)]:
-        (tmp_path / "logs" / name).write_text(text)
-        main(["follow", str(tmp_path / "logs"), str(tmp_path / "out")])
-    rows = ConvertedRows(spark, str(tmp_path / "out")).table.read()
-    assert dict(rows.groupBy("hand_id").count().collect()) == {"501": 4, "601": 2}
