@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.schema import ARCHIVE, ddl
 from feltmill.sources import files
+from feltmill.sources.scratch import materialize
 from feltmill.sources.tables import arrow_schema, read_source_table
 
 # The table of converted rows inside a conversion session's folder.
@@ -49,7 +50,8 @@ def read_converted(spark: SparkSession, source: str) -> DataFrame:
         if files.has_match(spark, rows):
             return spark.read.schema(ddl(ARCHIVE)).parquet(rows, recursiveFileLookup=True)
     if files.count_matches(spark, source, "{[0-9]*-T*.parquet,success.txt}"):
-        return load_converted_folder(spark, source)
+        # Stored once in the declared types, the rows can be read column by column from then on.
+        return materialize(load_converted_folder(spark, source))
     if not files.count_matches(spark, source, "{*.parquet,*=*}"):
         raise FileNotFoundError(f"source {source!r} holds no *.parquet file")
     return read_source_table(spark, source, ARCHIVE)

@@ -4,11 +4,19 @@ These helpers touch metadata and small text files only; data always moves throug
 here, or anywhere else in the library, deletes or overwrites a file.
 """
 
+import fnmatch
+import os
 import re
 import uuid
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark counts every file as 4 MB more than it is, which leaves a task 32 logs and as little to write.
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+SMALL_FILE_OPEN_COST = "8k"
+MANY_FILES = 500
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -62,17 +70,26 @@ def _children(spark: SparkSession, folder: str, glob: str):
     return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
 
 
-def read_folder(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """The folder's own files that match, as rows of Spark's binary file source.
-
-    Fails at once, and clearly, unless there is such a file.
-    """
+def count_readable(spark: SparkSession, folder: str, glob: str) -> int:
+    """How many of a source folder's files match; fails clearly if Spark could not read them all."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"source {folder!r} does not exist")
     if not is_folder(spark, folder):
         raise NotADirectoryError(f"source {folder!r} is not a folder")
-    if not count_matches(spark, folder, glob):
+    # The JVM skips local files without a word if its locale cannot spell their names.
+    visible, address = count_matches(spark, folder, glob), urlparse(qualified(spark, folder))
+    if address.scheme == "file" and len(fnmatch.filter(os.listdir(unquote(address.path)), glob)) > visible:
+        raise OSError(f"Spark cannot see some files in {folder!r}; names and locale (LC_ALL) must be UTF-8")
+    return visible
+
+
+def read_folder(spark: SparkSession, folder: str, glob: str) -> DataFrame:
+    """The folder's own files that match, as rows of Spark's binary file source; there must be one."""
+    matches = count_readable(spark, folder, glob)
+    if not matches:
         raise FileNotFoundError(f"source {folder!r} holds no {glob} file")
+    if matches > MANY_FILES:
+        expect_small_files(spark)
     # Only a recursive lookup keeps Spark from taking subfolders for partitions. Their files are
     # then left out by their depth, before anything is read.
     found = spark.read.load(folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
@@ -80,6 +97,12 @@ def read_folder(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     return found.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth}")
 
 
+def expect_small_files(spark: SparkSession) -> None:
+    """Have the session pack files into tasks by their real size, unless the user has set this."""
+    if spark.conf.get(OPEN_COST_SETTING, None) is None:
+        spark.conf.set(OPEN_COST_SETTING, SMALL_FILE_OPEN_COST)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

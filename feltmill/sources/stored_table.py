@@ -21,7 +21,7 @@ from feltmill.sources.sinks import write_table
 
 
 class Keys:
-    """The distinct values that some rows have in ``columns``, computed when first needed."""
+    """The distinct, non-null values that some rows have in ``columns``, computed when first needed."""
 
     def __init__(self, rows: DataFrame, columns: Sequence[str]) -> None:
         self._values = rows.select(*columns).distinct()
@@ -38,16 +38,18 @@ class Keys:
 
     @cached_property
     def _stored(self) -> tuple[DataFrame, str]:
-        """The values, and their range of ids: ids rise with time, so Parquet can skip by it."""
-        ids = [name for name, data_type in self._values.dtypes if data_type == "bigint"]
-        if not ids:
-            return materialize(self._values), "true"
-        bounds = {f"{end}_{name}": f"{end}({name})" for name in ids for end in ("min", "max")}
-        values, found = materialize_with(self._values, **bounds)
-        return values, " AND ".join(
-            f"{name} BETWEEN {found[f'min_{name}'] or 0} AND {found[f'max_{name}'] or 0}"
-            for name in ids
+        """The values, and their range of ids and times. Ids rise with time, so Parquet can skip by both."""
+        ranged = {name: kind for name, kind in self._values.dtypes if kind in ("bigint", "timestamp_ntz")}
+        bounds = {f"{end}_{name}": f"string({end}({name}))" for name in ranged for end in ("min", "max")}
+        values, found = materialize_with(self._values, size="count(*)", **bounds)
+        if not found["size"]:
+            return values, "false"
+        in_range = (
+            f"{name} {side} CAST('{found[f'{end}_{name}']}' AS {kind})"
+            for name, kind in ranged.items()
+            for end, side in [("min", ">="), ("max", "<=")]
         )
+        return values, " AND ".join(["true", *in_range])
 
 
 @dataclass(frozen=True)

@@ -86,7 +86,8 @@ class Sittings:
             span = f"{slot_of('session_start')} - {margin}, {slot_of('session_end')} + {margin}"
             return derive(sittings, slot=f"explode(sequence({span}))")
 
-        reached = slots(self.table.read(), margin=1).join(new_slots, list(SLOT_KEY), "left_semi")
+        their_sittings = Keys(new_slots, ["owner_name"]).select_from(self.table.read())
+        reached = slots(their_sittings, margin=1).join(new_slots, list(SLOT_KEY), "left_semi")
         superseded = materialize(reached.drop("slot").distinct())
         affected = Keys(slots(superseded, margin=0).select(*SLOT_KEY).union(new_slots), SLOT_KEY)
         renewed = play_sessions(affected.select_from(self._hands.read()))

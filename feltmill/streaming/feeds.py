@@ -24,8 +24,10 @@ def log_stream(spark: SparkSession, source: str, batch_bytes: int = MAX_BATCH_BY
     """Delivered files as they arrive in a folder of ``HH*.txt`` files or in a Parquet table."""
     if is_table(source):
         return _table_stream(spark, source, HAND_LOGS, batch_bytes)
-    reader = _reader(spark, BINARY_FILES, batch_bytes).format("binaryFile")
-    return as_deliveries(reader.option("pathGlobFilter", LOG_GLOB).load(source), source)
+    files.count_readable(spark, source, LOG_GLOB)
+    files.expect_small_files(spark)
+    found = _reader(spark, BINARY_FILES, batch_bytes).load(source, "binaryFile", pathGlobFilter=LOG_GLOB)
+    return as_deliveries(found, source)
 
 
 def row_stream(

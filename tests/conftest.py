@@ -1,5 +1,7 @@
 """One Spark session, and one data folder of the given tables with odd rows added."""
 
+import os
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -13,6 +15,7 @@ _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseP
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The session's zone has daylight saving on purpose: no result may depend on it."""
+    os.environ["LC_ALL"] = "C.UTF-8"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")

@@ -1,4 +1,4 @@
-"""Order and replay on hands worked out on paper, and the shape of the model's plan."""
+"""Order and replay on hands worked out on paper, and the shape of the two main plans."""
 
 import re
 
@@ -8,9 +8,11 @@ from feltmill.audits.star import integrity_violations
 from feltmill.model import hands, queries
 from feltmill.model.fact import fact_player_action
 from feltmill.model.star import register_views, star_schema
-from feltmill.parsing.queries import parse_player_actions
-from feltmill.schema import DIM_HAND, DIM_TOURNAMENT, FACT
+from feltmill.parsing.convert import convert_logs
+from feltmill.parsing.status import IS_FAULTY, inspect_files
+from feltmill.schema import DIM_HAND, DIM_TOURNAMENT, FACT, HAND_LOGS
 from feltmill.sources.scratch import materialize
+from feltmill.sources.tables import read_table, table_path
 from tests.support.archive import archive, hand, seat
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -155,7 +157,12 @@ def test_the_fact_table_takes_one_shuffle_and_no_python(spark, data_dir, capsys)
     assert len(re.findall(r"\bSort \[", plan)) == 3
 
 
-def test_ordering_reads_no_cards_and_parsing_shuffles_no_hands(spark, data_dir, capsys):
+def test_ordering_reads_no_cards(spark, data_dir, capsys):
     assert "owner_cards" not in plan_of(queries.order_hand_events(spark, data_dir), capsys)
-    after_the_scan = plan_of(parse_player_actions(spark, data_dir), capsys).rpartition("Generate")[0]
-    assert "Exchange" not in after_the_scan and "Python" not in after_the_scan
+
+
+def test_conversion_decodes_once_and_takes_no_shuffle_and_no_python(spark, data_dir, capsys):
+    logs = read_table(spark, table_path(data_dir, "hand_logs"), HAND_LOGS)
+    for table in (convert_logs(logs).where("seat = 1"), inspect_files(logs).where(IS_FAULTY)):
+        plan = plan_of(table, capsys)
+        assert (plan.count("makeValid"), plan.count("Exchange"), plan.count("Python")) == (1, 0, 0)

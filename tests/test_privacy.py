@@ -14,7 +14,8 @@ from feltmill.privacy import queries
 from feltmill.privacy.anonymize import SHARED_TABLES, STUDY_SALT, Sharing, anonymize
 from feltmill.privacy.pseudonyms import pseudonymizer
 from feltmill.schema import DIM_FINAL_RANK, DIM_HAND, DIM_TOURNAMENT, FACT, STAR_KEYS
-from feltmill.sources.tables import small_table
+from feltmill.sources.stored_table import StoredTable
+from feltmill.sources.tables import new_player_hands, small_table
 from tests.support.compare import assert_same_rows, computed_together, picked
 from tests.support.plain_sql import defined, defined_over, pseudonym, shared, stored_rows
 
@@ -115,6 +116,14 @@ def test_appended_sessions_keep_each_players_pseudonym(results, plain, data_dir,
     assert visible(output / "gdpr_append_session/shared") == {*SHARED_TABLES, "reports"}
 
 
+def test_appending_the_same_sessions_again_adds_nothing(spark, results, data_dir, output):
+    folder = output / "gdpr_append_session/shared"
+    tables = [StoredTable(spark, str(folder / name)) for name in SHARED_TABLES]
+    before = [table.read().count() for table in tables]
+    append_to_shared(new_player_hands(spark, data_dir), str(folder), STUDY_SALT)
+    assert [table.read().count() for table in tables] == before
+
+
 def test_manifest_describes_every_column(results, plain, owners):
     expected = []
     for mode, spared in [("full", frozenset()), ("keep-owner", owners)]:

@@ -1,5 +1,6 @@
 """Readers, session folders, scratch space and stored tables."""
 
+import os
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -30,6 +31,13 @@ def test_a_log_folder_gives_its_own_log_files_only(spark, tmp_path):
     assert {row["file_name"]: row["raw_bytes"] for row in rows_of(logs)} == wanted
 
 
+def test_a_file_that_spark_cannot_see_stops_the_job_instead_of_going_missing(spark, tmp_path):
+    for name in (b"HH1.txt", b"HH2 \xa3.txt"):
+        (tmp_path / os.fsdecode(name)).write_text("log")
+    with pytest.raises(OSError, match="must be UTF-8"):
+        read_logs(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("read", [read_logs, read_converted])
 def test_a_bad_source_fails_at_once(spark, tmp_path, read):
     (tmp_path / "notes.md").write_text("no data")

@@ -13,10 +13,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feltmill.parsing.convert import convert_logs
 from feltmill.privacy.anonymize import SHARED_TABLES, STUDY_SALT
 from feltmill.schema import FACT, STAR_KEYS
 from feltmill.sources.stored_table import StoredTable
 from feltmill.streaming import queries
+from feltmill.streaming.feeds import log_stream
 from feltmill.streaming.star import LiveSharedStar, LiveStar
 from tests.support.archive import given_table, roughed_up, write_rows
 from tests.support.compare import assert_same_rows, computed_together, picked
@@ -240,3 +242,14 @@ def test_standings_show_the_latest_hand(results, archived):
         expected.append({**row, "last_hand_id": row["hand_id"], "status": status})
     actual = results["stream_tournament_standings"].result()
     assert_same_rows(actual, picked(expected, actual[0]))
+
+
+def test_conversion_is_a_plain_streaming_transformation_and_a_backlog_comes_in_batches(spark, tmp_path):
+    for number in range(2):
+        write_rows([delivery(number, SATELLITE)], "hand_logs", tmp_path / f"logs.parquet/{number}.parquet")
+    rows = convert_logs(log_stream(spark, str(tmp_path / "logs.parquet"), batch_bytes=1))
+    writer = rows.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    query = writer.start(str(tmp_path / "rows"))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1]
+    assert spark.read.parquet(str(tmp_path / "rows")).count() == 4
