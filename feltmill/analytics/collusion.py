@@ -16,6 +16,7 @@ MIN_TOURNAMENTS = 3
 MIN_OVERLAP = 0.5
 
 # Companions are suspicious from this many standard deviations on, in one signal or both combined.
+# A few honest pairs in a hundred get there by chance.
 ALARM = 2.5
 
 # A player's aggression elsewhere is drawn toward this usual share, as by so many decisions.

@@ -1,12 +1,16 @@
 """The converted table: one typed row per seated player per hand of every sound file."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from feltmill.functions.sql import derive, struct
+from feltmill.functions.sql import derive
 from feltmill.operators.joins import without_ids
-from feltmill.parsing.players import parse_players
+from feltmill.parsing.hands import hand_columns
+from feltmill.parsing.players import PLAYER_SOURCES, parse_players
 from feltmill.parsing.status import (
     DELIVERY,
+    FILE_VALUES,
     IS_COLLISION,
     IS_DONE,
     inspect_files,
@@ -17,9 +21,6 @@ from feltmill.schema import CONVERTED
 
 CONVERTED_FILE_COLUMNS = ("file_id", "source_row", *CONVERTED)
 
-# Values that the first hand of a file sets for all of its hands.
-FILE_VALUES = ("modality", "table_size", "buy_in", "tourn_id", "owner_name")
-
 _ABOUT_THE_FILE = (*DELIVERY[1:], "output_name", "first_hand_date")
 
 
@@ -34,11 +35,13 @@ def convert_logs(logs: DataFrame, lenient: bool = False) -> DataFrame:
 
 def sound_players(logs: DataFrame, lenient: bool = False) -> DataFrame:
     """The parsed players of :func:`sound_hands`; ``source_row`` counts each file's from 0."""
-    return derive(parse_players(sound_hands(logs), lenient), source_row="first_row + seat_line - 1")
+    own_values = [name for name in hand_columns() if name not in FILE_VALUES]
+    hands = sound_hands(logs, [*own_values, *PLAYER_SOURCES])
+    return derive(parse_players(hands, lenient), source_row="first_row + seat_line - 1")
 
 
-def sound_hands(logs: DataFrame) -> DataFrame:
-    """The parsed hands of the files without a fault, with the :data:`FILE_VALUES` of the first.
+def sound_hands(logs: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """The parsed hands of the files without a fault, with the values that the first sets for all.
 
     ``first_row`` counts the seat lines of the file's earlier hands.
     """
@@ -46,16 +49,13 @@ def sound_hands(logs: DataFrame) -> DataFrame:
     listed = "flatten(transform(hands, h -> sequence(0L, h.playing)))"
     zeros = f"array_compact(transform({listed}, (seat, place) -> if(seat = 0, place, NULL)))"
     first_rows = f"transform({zeros}, (place, earlier_hands) -> CAST(place - earlier_hands AS bigint))"
-    # Taken before the file is exploded, or every hand's row would have to carry the whole file.
-    first_hand = struct(**{name: f"get(hands, 0).{name}" for name in FILE_VALUES})
-    hands = derive(with_verdict(logs), first_hand=first_hand).selectExpr(
+    hands = with_verdict(logs, fields).selectExpr(
         "file_id",
         *_ABOUT_THE_FILE,
         "first_hand",
         f"inline(if({IS_DONE}, arrays_zip(hands, {first_rows}), NULL)) AS (hand, first_row)",
     )
-    own_values = hands.select("*", "hand.*").drop("hand", *FILE_VALUES)
-    return own_values.select("*", "first_hand.*").drop("first_hand")
+    return hands.select("*", "hand.*", "first_hand.*").drop("hand", "first_hand")
 
 
 def without_collisions(logs: DataFrame) -> DataFrame:

@@ -5,33 +5,54 @@ first hand's values passed on to the others, without a shuffle. In the expressio
 hand with the fields of all earlier steps.
 """
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from feltmill.functions.clock import eastern_to_cet, parse_moment
-from feltmill.functions.sql import derive, literal, rows_from, struct
+from feltmill.functions.sql import literal, rows_from, struct
 from feltmill.functions.text import all_matches, all_numbers, first_match, first_number
 from feltmill.parsing import grammar
-from feltmill.parsing.split import PIECE_FIELDS, with_pieces
-from feltmill.schema import STREETS, UNKNOWN
+from feltmill.parsing.split import with_pieces
+from feltmill.schema import CONVERTED, STREETS, UNKNOWN
 
 
-def with_hands(logs: DataFrame) -> DataFrame:
-    """Add ``hands``: the file's non-repeated hands, each a struct of its own values.
+def parsed(pieces: str, fields: Iterable[str]) -> str:
+    """The non-repeated hands among some ``pieces``, each as a struct of the wanted ``fields``.
 
-    Besides the hand-level converted columns, a hand has its ``seat_lines`` and the texts ``header``,
-    ``summary`` and ``<street>_text``, which are empty for a missing section.
+    A field is one of :func:`hand_columns`, ``hand_no``, ``seat_lines``, or one of the texts
+    ``hand_text``, ``header``, ``summary`` and ``<street>_text``, which are empty for a missing section.
+    Catalyst does not prune inside a lambda function, so each step is cut to what the next one uses.
     """
-    hands, fields = "coalesce(filter(pieces, h -> NOT h.is_repeat), array())", list(PIECE_FIELDS)
-    sections = {"sections": f"split(h.hand_text, {literal(grammar.SECTION_BREAK)})"}
-    for step in (sections, _texts(), _shared_matches(), _header_values() | _times() | _boards_and_pots()):
-        hands = f"transform({hands}, h -> {struct(*(f'h.{name}' for name in fields), **step)})"
-        fields += [name for name in step if name not in sections]
-    return derive(with_pieces(logs), hands=hands).drop("pieces")
+
+    def after(done: list[dict[str, str]], wanted: Iterable[str]) -> str:
+        if not done:
+            return f"coalesce(filter({pieces}, h -> NOT h.is_repeat), array())"
+        values = {name: done[-1].get(name, f"h.{name}") for name in wanted}
+        return f"transform({after(done[:-1], fields_in(values.values()))}, h -> {struct(**values)})"
+
+    return after(_steps(), fields)
+
+
+def hand_columns() -> list[str]:
+    """The converted columns that a hand states once for all of its players."""
+    return [name for name in CONVERTED if name == "hand_id" or any(name in step for step in _steps())]
 
 
-def parse_hands(logs: DataFrame) -> DataFrame:
-    """One row per hand of :func:`with_hands`, with its ``file_id``."""
-    return with_hands(logs).selectExpr("file_id", rows_from("hands"))
+def fields_in(expressions: Iterable[str]) -> list[str]:
+    """The fields of the hand ``h`` that some expressions use."""
+    return sorted(set(re.findall(r"\bh\.(\w+)", " ".join(expressions))))
+
+
+def parse_hands(logs: DataFrame, fields: Iterable[str]) -> DataFrame:
+    """One row per non-repeated hand, with its ``file_id``, ``hand_no`` and own values of ``fields``."""
+    return with_pieces(logs).selectExpr("file_id", rows_from(parsed("pieces", ["hand_no", *fields])))
+
+
+def _steps() -> list[dict[str, str]]:
+    sections = {"sections": f"split(h.hand_text, {literal(grammar.SECTION_BREAK)})"}
+    return [sections, _texts(), _shared_matches(), _header_values() | _times() | _boards_and_pots()]
 
 
 def _texts() -> dict[str, str]:

@@ -9,6 +9,9 @@ from feltmill.operators.firsts import first_per_key
 from feltmill.parsing import grammar
 from feltmill.schema import HAND_KEY
 
+# The fields of a parsed hand that the ledger is read from, besides its ids.
+LEDGER_SOURCES = ("hand_text", "seat_lines")
+
 
 def knockout_ledger(hands: DataFrame) -> DataFrame:
     """One row per bounty that a seated player won in parsed hands.

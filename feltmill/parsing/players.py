@@ -12,6 +12,9 @@ from feltmill.functions.text import all_matches, all_numbers, first_match, first
 from feltmill.parsing import grammar
 from feltmill.schema import STREETS, WON_UNCONTESTED
 
+# The fields of a parsed hand that its players' values are read from.
+PLAYER_SOURCES = ("seat_lines", "ante", "hand_text", "header", "summary", *(f"{street}_text" for street in STREETS))
+
 _MARKED_LINE = literal("\n" + grammar.PLAYER)
 
 
@@ -21,7 +24,7 @@ def _marked(text: str, opening: str = "player") -> str:
 
 
 def parse_players(hands: DataFrame, lenient: bool = False) -> DataFrame:
-    """One row per seat line of :func:`~feltmill.parsing.hands.parse_hands`, with all its values.
+    """One row per seat line of hands that have the :data:`PLAYER_SOURCES`, with all its values.
 
     ``seat_line`` counts a hand's lines from 1. Clients end ``folds`` and ``checks`` with a space, and
     without it they are not read as actions; ``lenient`` accepts them anyway, for trimmed logs.
@@ -86,7 +89,8 @@ def _outcome() -> dict[str, str]:
     results = ", ".join(f"'{word}', '{result}'" for word, result in grammar.RESULT_WORDS.items())
     last_word = f"try_element_at({all_matches('tail', grammar.RESULT_WORD)}, -1)"
     at_showdown = first_match("tail", grammar.SHOWDOWN_CARDS)
-    shown = first_match(first_match(_marked("shows_text"), grammar.SHOWS_LINE), grammar.SHOWN_CARDS)
+    own_shows = f"if(contains(shows_text, concat(player, ': shows [')), {_marked('shows_text')}, NULL)"
+    shown = first_match(first_match(own_shows, grammar.SHOWS_LINE), grammar.SHOWN_CARDS)
     cards = f"coalesce(split(coalesce({at_showdown}, {shown}), ' '), array())"
     own_returns = f"""replace(
         uncalled_text, concat('{grammar.RETURNED_TO}', player), {literal(grammar.PLAYER)})"""

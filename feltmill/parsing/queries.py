@@ -4,12 +4,12 @@ unless a query says otherwise, which makes these the views for finding out why o
 from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.clock import OFFSET_MINUTES
-from feltmill.functions.sql import literal, rows_from
+from feltmill.functions.sql import derive, literal, rows_from
 from feltmill.parsing import grammar, knockouts
 from feltmill.parsing.convert import sound_hands, without_collisions
 from feltmill.parsing.hands import parse_hands
 from feltmill.parsing.journal import file_standings
-from feltmill.parsing.players import parse_players
+from feltmill.parsing.players import PLAYER_SOURCES, parse_players
 from feltmill.parsing.split import with_pieces
 from feltmill.schema import ACTION_COLUMNS, ALL_IN_COLUMNS, BOARD_SIZES
 from feltmill.sources.tables import convert_journal, hand_logs
@@ -32,29 +32,20 @@ def split_log_hands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_hand_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hand's own tournament, table, level, blinds, ante and owner's cards."""
-    return parse_hands(hand_logs(spark, data_dir)).select(
-        *_LOGGED_HAND,
-        *("hand_id", "tourn_id", "buy_in", "modality", "level_label", "blinds"),
-        *("table_size", "table_id", "ante", "playing", "owner_name", "owner_cards"),
-    )
+    game = ("hand_id", "tourn_id", "buy_in", "modality", "level_label", "blinds")
+    table = ("table_size", "table_id", "ante", "playing", "owner_name", "owner_cards")
+    return parse_hands(hand_logs(spark, data_dir), [*game, *table])
 
 
 def parse_hand_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hand's start at fixed UTC+1 and on the owner's clock, with the offset between them."""
-    return parse_hands(hand_logs(spark, data_dir)).selectExpr(
-        *_LOGGED_HAND,
-        "hand_time_cet",
-        "hand_time_local",
-        "hand_timezone",
-        f"{OFFSET_MINUTES} AS offset_minutes",
-    )
+    times = parse_hands(hand_logs(spark, data_dir), ["hand_time_cet", "hand_time_local", "hand_timezone"])
+    return derive(times, offset_minutes=OFFSET_MINUTES)
 
 
 def parse_boards_and_pots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hand's community cards, total pot, rake, and main and side pots."""
-    return parse_hands(hand_logs(spark, data_dir)).select(
-        *_LOGGED_HAND, *BOARD_SIZES, "total_pot_log", "rake", "pot_breakdown"
-    )
+    return parse_hands(hand_logs(spark, data_dir), [*BOARD_SIZES, "total_pot_log", "rake", "pot_breakdown"])
 
 
 def parse_seats_and_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +76,8 @@ def parse_finishes_and_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knockout_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who knocked out whom, and for what bounty, in the files that convert."""
-    return knockouts.knockout_ledger(sound_hands(without_collisions(hand_logs(spark, data_dir))))
+    logs = without_collisions(hand_logs(spark, data_dir))
+    return knockouts.knockout_ledger(sound_hands(logs, knockouts.LEDGER_SOURCES))
 
 
 def journal_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +86,4 @@ def journal_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _players(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_players(parse_hands(hand_logs(spark, data_dir)))
+    return parse_players(parse_hands(hand_logs(spark, data_dir), PLAYER_SOURCES))

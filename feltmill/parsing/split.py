@@ -9,8 +9,6 @@ from feltmill.schema import UNKNOWN
 
 IS_LOG = f"startswith(file_name, '{grammar.LOG_PREFIX}') AND endswith(file_name, '{grammar.LOG_SUFFIX}')"
 
-PIECE_FIELDS = ("hand_no", "hand_id", "hand_text")
-
 _WITHOUT_BOM = "if(substring(raw_bytes, 1, 3) = X'EFBBBF', substring(raw_bytes, 4), raw_bytes)"
 _DECODED = f"make_valid_utf8(CAST({_WITHOUT_BOM} AS string))"
 _TEXT = rf"replace(replace({_DECODED}, '\r\n', '\n'), '\r', '\n')"
@@ -30,6 +28,6 @@ def with_pieces(logs: DataFrame) -> DataFrame:
 
     # Sorted by id, a hand is a repeat if the one before it has the same id.
     previous_ids = "slice(array_prepend(by_id.hand_id, ''), 1, size(by_id))"
-    marked = struct(*(f"h.{name}" for name in PIECE_FIELDS), is_repeat="h.hand_id = previous_id")
+    marked = struct("h.hand_no", "h.hand_id", "h.hand_text", is_repeat="h.hand_id = previous_id")
     pieces = f"sort_array(zip_with(by_id, {previous_ids}, (h, previous_id) -> {marked}))"
     return derive(files, pieces=pieces).drop("by_id")

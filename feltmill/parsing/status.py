@@ -1,18 +1,20 @@
 """The verdict on each delivered file: whether it converts, under which name, or why not."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from feltmill.functions.clock import format_day
 from feltmill.functions.sql import aliased, derive, rows_from, struct
 from feltmill.operators.firsts import mark_first
-from feltmill.parsing.hands import with_hands
-from feltmill.parsing.split import IS_LOG
+from feltmill.parsing.hands import fields_in, parsed
+from feltmill.parsing.split import IS_LOG, with_pieces
 from feltmill.schema import BOARD_SIZES
 
 # What makes a hand ``h``, and with it the whole file, unfit for conversion. Unknown ids, a missing
 # summary and wrong amounts do not: such hands are converted, and the audits find them.
 FAULTS = {
-    "table_size": "h.hand_no = 1 AND h.table_size IS NULL",
+    "table_size": "h.hand_no = 1 AND first_hand.table_size IS NULL",
     "level": "h.level_label IS NULL",
     "blinds": "h.blinds IS NULL",
     "table_id": "h.table_id IS NULL",
@@ -21,6 +23,9 @@ FAULTS = {
     "board": " OR ".join(f"size(h.{name}) NOT IN (0, {size})" for name, size in BOARD_SIZES.items()),
 }
 
+# Values that the first hand of a file sets for all of its hands.
+FILE_VALUES = ("modality", "table_size", "buy_in", "tourn_id", "owner_name")
+
 DELIVERY = ("file_id", "folder", "file_name", "arrived_at")
 
 IS_DONE = "status = 'done'"
@@ -29,8 +34,8 @@ IS_FAULTY = "status IN ('unreadable', 'invalid', 'empty')"
 HAS_FAILED = f"({IS_FAULTY} OR {IS_COLLISION})"
 
 
-def with_verdict(logs: DataFrame) -> DataFrame:
-    """Add the file's parsed ``hands`` and what follows from them, each file judged on its own.
+def with_verdict(logs: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """Add the file's ``hands`` with at least ``fields``, its ``first_hand``, and what follows from them.
 
     ``status`` is ``ignored`` for a name that is no log's, ``unreadable``, ``invalid`` if there are
     ``faults``, ``empty`` without seat lines, or else ``done``. ``first_hand_date`` and ``output_name``
@@ -38,8 +43,14 @@ def with_verdict(logs: DataFrame) -> DataFrame:
     """
     found = ", ".join(f"if({rule}, '{name}', NULL)" for name, rule in FAULTS.items())
     listed = f"transform(array_compact(array({found})), fault -> {struct('h.hand_no', 'h.hand_id', 'fault')})"
+    judged_by = ["hand_id", "playing", *fields_in(FAULTS.values())]
+    read = derive(
+        with_pieces(logs),
+        hands=parsed("pieces", [*judged_by, *fields]),
+        first_hand=f"get({parsed('slice(pieces, 1, 1)', FILE_VALUES)}, 0)",
+    )
     files = derive(
-        with_hands(logs),
+        read,
         faults=f"flatten(transform(hands, h -> {listed}))",
         first_hand_date="CAST(get(filter(hands, h -> h.playing > 0), 0).hand_time_cet AS date)",
     )
@@ -53,7 +64,7 @@ def with_verdict(logs: DataFrame) -> DataFrame:
             WHEN first_hand_date IS NULL THEN 'empty'
             ELSE 'done'
         END""",
-        output_name=f"concat({day}, '-T', get(hands, 0).tourn_id, '.parquet')",
+        output_name=f"concat({day}, '-T', first_hand.tourn_id, '.parquet')",
     )
 
 
@@ -66,7 +77,7 @@ def inspect_files(logs: DataFrame) -> DataFrame:
     verdict = struct(
         "status",
         output_name=f"if({IS_DONE}, output_name, NULL)",
-        owner_name=f"if({IS_DONE}, hands[0].owner_name, NULL)",
+        owner_name=f"if({IS_DONE}, first_hand.owner_name, NULL)",
         hands=f"if({IS_DONE}, size(hands), 0L)",
         player_rows=f"if({IS_DONE}, aggregate(hands, 0L, (total, h) -> total + h.playing), 0L)",
         detail="""CASE status

@@ -12,8 +12,8 @@ from feltmill.parsing import queries
 from feltmill.parsing.convert import convert_logs
 from feltmill.parsing.hands import parse_hands
 from feltmill.parsing.journal import file_standings, resume_decisions
-from feltmill.parsing.knockouts import knockout_ledger
-from feltmill.parsing.players import parse_players
+from feltmill.parsing.knockouts import LEDGER_SOURCES, knockout_ledger
+from feltmill.parsing.players import PLAYER_SOURCES, parse_players
 from feltmill.schema import CONVERTED, JOURNAL
 from feltmill.sources.tables import small_table
 from tests.support.compare import assert_same_rows, computed_together, picked, rows_of
@@ -136,7 +136,7 @@ def test_end_of_a_satellite(players):
 
 def test_trimmed_verbs_count_only_when_lenient(spark, players):
     assert players["folded [x] won"]["turn_actions"] == [["", ""]]
-    lenient = parse_players(parse_hands(delivered(spark, delivery(1, KNOCKOUT))), lenient=True)
+    lenient = parse_players(parse_hands(delivered(spark, delivery(1, KNOCKOUT)), PLAYER_SOURCES), lenient=True)
     row = rows_of(lenient.where("seat = 5").select("flop_actions", "turn_actions"))[0]
     assert row == {"flop_actions": [["checks", ""], ["calls", "100"]], "turn_actions": [["checks", ""]]}
 
@@ -173,7 +173,8 @@ def test_knockouts_are_listed_once_in_written_order(spark):
     split = "ann wins £1 for splitting the elimination of to be and their own bounty increases by £1 to £3\n"
     first = KNOCKOUT.replace("Ann wins", split + "Ann wins") + SATELLITE
     logs = delivered(spark, delivery(1, first), delivery(2, KNOCKOUT.replace("$0.36 for", "$9 for")))
-    assert sorted(tuple(row) for row in knockout_ledger(parse_hands(logs)).collect()) == [
+    ledger = knockout_ledger(parse_hands(logs, ["tourn_id", "hand_id", *LEDGER_SOURCES]))
+    assert sorted(tuple(row) for row in ledger.collect()) == [
         (77, 501, 1, "ann", "to be", "split", 1, 3),
         (77, 501, 2, "Ann", "Ann (2)", "progressive", 0.36, 0.72),
         (88, 601, 1, "Зоя", "b.b*", "regular", 0.5, None),
