@@ -72,3 +72,8 @@ def with_lineage(rows: DataFrame, session: str, converted_at: str) -> DataFrame:
     sortable_id = "lpad(hex(file_id ^ shiftleft(1L, 63)), 16, '0')"
     source_file = f"concat({session}, '-', {sortable_id}, '/', output_name)"
     return derive(rows, source_file=source_file, converted_at=converted_at)
+
+
+def in_order_of_arrival(rows: DataFrame) -> DataFrame:
+    """:func:`with_lineage` for files converted one by one, so that file order is the order of arrival."""
+    return with_lineage(rows, "translate(CAST(arrived_at AS string), ' -:', '-')", "arrived_at")

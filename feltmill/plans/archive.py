@@ -11,7 +11,7 @@ from feltmill.model.hands import HAND
 from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.operators.firsts import first_per_key, first_with_copies
 from feltmill.operators.joins import lookup, without_ids
-from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, convert_logs, sound_hands, with_lineage
+from feltmill.parsing.convert import convert_logs, in_order_of_arrival, sound_hands, with_lineage
 from feltmill.parsing.journal import PATH_KEY
 from feltmill.parsing.status import DELIVERY, IS_COLLISION, IS_DONE, inspect_files
 from feltmill.plans.convert import utc_now, write_verdicts
@@ -82,7 +82,7 @@ def apply_deliveries(logs: DataFrame, table: StoredTable) -> None:
         stored = table.read().where("source_row = 0").selectExpr(*PATH_KEY, f"{delivery} AS stored")
         latest = latest.join(stored, list(PATH_KEY), "left").where(f"({delivery} <= stored) IS NOT TRUE")
     current = without_ids(logs, sound.join(latest, "file_id", "left_anti"), "file_id")
-    rows = convert_logs(current).selectExpr(*PATH_KEY, "arrived_at", *CONVERTED_FILE_COLUMNS)
+    rows = in_order_of_arrival(convert_logs(current)).selectExpr(*ARCHIVE, *DELIVERY)
     table.replace(Keys(latest, PATH_KEY), rows)
 
 

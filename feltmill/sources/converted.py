@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.schema import ARCHIVE, ddl
 from feltmill.sources import files
 from feltmill.sources.scratch import materialize
+from feltmill.sources.stored_table import StoredTable
 from feltmill.sources.tables import arrow_schema, read_source_table
 
 # The table of converted rows inside a conversion session's folder.
@@ -38,14 +39,16 @@ PANDAS_NAMES = {
 def read_converted(spark: SparkSession, source: str) -> DataFrame:
     """The converted rows of a source, with the columns of :data:`~feltmill.schema.ARCHIVE`.
 
-    The source is a conversion session, a destination with many of them, a Parquet table in the
-    archive's schema, or a folder for :func:`load_converted_folder`, known by its
+    The source is a conversion session, a destination with many of them, a Parquet or stored table
+    with the archive's columns, or a folder for :func:`load_converted_folder`, known by its
     ``<yyyymmdd>-T<id>.parquet`` files or its ``success.txt``. Fails at once if it is none of these.
     """
     if not files.is_folder(spark, source):
         if files.exists(spark, source) and not source.endswith(".parquet"):
             raise NotADirectoryError(f"source {source!r} is neither a folder nor a Parquet file")
         return read_source_table(spark, source, ARCHIVE)
+    if (stored := StoredTable(spark, source)).version:
+        return stored.read().selectExpr(*ARCHIVE)
     for rows in (f"{source}/{ROWS_TABLE}", f"{source}/{ALL_SESSIONS_ROWS}"):
         if files.has_match(spark, rows):
             return spark.read.schema(ddl(ARCHIVE)).parquet(rows, recursiveFileLookup=True)

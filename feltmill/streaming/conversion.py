@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.functions.sql import derive
 from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.operators.firsts import first_with_copies
-from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, convert_logs
+from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, convert_logs, in_order_of_arrival
 from feltmill.parsing.status import IS_FAULTY, inspect_files
-from feltmill.schema import PLAYER_HAND_KEY, REJECTED_ROWS
+from feltmill.schema import ARCHIVE, PLAYER_HAND_KEY, REJECTED_ROWS
 from feltmill.sources.scratch import materialize
 from feltmill.sources.sinks import run_together
 from feltmill.sources.stored_table import StoredTable
@@ -41,14 +41,14 @@ def converting(apply_rows: BatchHandler, state_folder: str) -> BatchHandler:
 
 
 class ConvertedRows:
-    """Every converted row of every sound file; a file delivered again gives its rows again."""
+    """An archive of the rows of every sound file; a file delivered again gives its rows again."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = StoredTable(spark, f"{folder}/converted_rows")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows."""
-        self.table.append(rows.selectExpr(*CONVERTED_FILE_COLUMNS), batch_id)
+        self.table.append(in_order_of_arrival(rows).selectExpr(*ARCHIVE, "file_id"), batch_id)
 
 
 class DistinctHands:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.sql import named, struct
 from feltmill.operators.joins import lookup
+from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS
 from feltmill.privacy.anonymize import study_salt
 from feltmill.schema import (
     DIM_FINAL_RANK,
@@ -32,7 +33,7 @@ def stream_convert_logs(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output)
     converted = ConvertedRows(spark, folder)
     _drain_logs(spark, data_dir, converted.apply, folder)
-    return converted.table.read()
+    return converted.table.read().selectExpr(*CONVERTED_FILE_COLUMNS)
 
 
 def stream_dedup_hands(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.model.dimensions import first_hand_rows, traced_hands
 from feltmill.model.fact import fact_player_action
 from feltmill.model.rows import kept_rows, rejected_rows
-from feltmill.parsing.convert import with_lineage
+from feltmill.parsing.convert import in_order_of_arrival
 from feltmill.plans.upserts import Transform, refresh, unchanged, upsert_final_ranks, upsert_tournaments
 from feltmill.privacy.anonymize import SHARED_TABLES, Sharing, anonymize, configured_salt, require_same_salt
 from feltmill.privacy.pseudonyms import pseudonymizer
@@ -113,9 +113,7 @@ class LiveSharedStar:
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows."""
-        # Each delivery is its own session, named so that file order is the order of arrival.
-        arrival = "translate(CAST(arrived_at AS string), ' -:', '-')"
-        rows = materialize(with_lineage(rows, arrival, "arrived_at").selectExpr(*ARCHIVE))
+        rows = materialize(in_order_of_arrival(rows).selectExpr(*ARCHIVE))
         self._by_hand.apply(rows, batch_id)
         if not files.exists(rows.sparkSession, self._report):
             files.write_text(rows.sparkSession, self._report, report_text(self._sharing))

@@ -11,7 +11,6 @@ from feltmill.model.fact import fact_player_action
 from feltmill.privacy.anonymize import SALT_SETTING, STUDY_SALT
 from feltmill.schema import FACT, STAR_KEYS
 from feltmill.sources.converted import read_converted
-from feltmill.streaming.conversion import ConvertedRows
 from feltmill.streaming.star import LiveStar
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.logs import KNOCKOUT, SATELLITE
@@ -48,7 +47,7 @@ def test_sessions_add_up_whether_followed_or_modelled_at_once(spark, tmp_path):
         main(["follow", str(logs), str(live)])
         main(["convert", str(logs), str(sessions)])
         main(["refresh", str(sessions), str(star)])
-    followed = ConvertedRows(spark, str(live)).table.read()
+    followed = read_converted(spark, str(live / "converted_rows"))
     assert dict(followed.groupBy("hand_id").count().collect()) == {"501": 4, "601": 2}
 
     spark.conf.set(SALT_SETTING, STUDY_SALT.upper())
@@ -58,6 +57,7 @@ def test_sessions_add_up_whether_followed_or_modelled_at_once(spark, tmp_path):
         spark.conf.unset(SALT_SETTING)
     events = rows_of(LiveStar(spark, str(star)).tables[FACT].read())
     assert len(events) == 18
+    assert_same_rows(fact_player_action(followed), events)
     assert_same_rows(spark.read.parquet(str(export / "all" / FACT)), shared(events, STUDY_SALT.upper()))
 
 
