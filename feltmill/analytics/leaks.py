@@ -29,11 +29,13 @@ _SUMS = ("decisions", "gained_bb", *PLAYS)
 def owner_leaks(rows: DataFrame, top: int = 10) -> DataFrame:
     """Each owner's costliest spots.
 
-    A spot is a street, a position, what the player faces (``no bet``, ``bet``, ``raise``) and a
-    stack depth. A decision gains what the player ends the hand with, less what they had before it,
-    so chips already in the pot do not count. ``cost_bb`` is the owner's shortfall against the other
-    winning players over all their decisions there, shrunk toward 0 where either side has few.
-    ``overplays`` is the kind of play that the owner chooses most in excess of the winners.
+    A spot is a street, a position, a stack depth and what the player faces: ``no bet``, a ``bet``
+    (before the flop, the first raise) or a ``raise``. A decision gains what the player ends the hand
+    with, less what they had before it, so chips already in the pot do not count.
+
+    ``cost_bb`` is the owner's shortfall against the other winning players over all their decisions
+    there, shrunk toward 0 where either side has few. ``overplays`` is the kind of play that the owner
+    chooses most in excess of the winners.
     """
     spots = materialize(_player_spots(rows))
     winners = (

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from feltmill.functions.sql import derive, named, over, struct
 from feltmill.operators.firsts import top_per_key
-from feltmill.operators.joins import lookup
+from feltmill.operators.joins import HotKeys, lookup
 from feltmill.operators.running import with_blocks
 from feltmill.sources.scratch import materialize, materialize_with
 
@@ -47,8 +47,10 @@ def nearest_neighbours(points: DataFrame, key: str, axes: Sequence[str], count:
     )
     gridded = derive(gridded, **{f"{axis}_cell": f"floor(other.{axis} * pow(2, level))" for axis in axes})
 
-    found = derive(searches.join(gridded, ["level", *cells]), distance=_distance("other", axes))
-    nearest = top_per_key(found.where("distance <= radius"), axes, ["distance", "neighbour"], needed, "_")
+    # On a coarse grid one cell can hold most of the points.
+    in_reach = HotKeys(gridded, ["level", *cells]).join(gridded, searches)
+    found = derive(in_reach, distance=_distance("other", axes))
+    nearest = top_per_key(found.where("distance <= radius"), axes, ["distance", "neighbour"], needed, "place")
     lists = nearest.groupBy(*axes).agg(
         *named(nearest="sort_array(collect_list(struct(distance, neighbour)))")
     )

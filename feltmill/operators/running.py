@@ -16,20 +16,25 @@ from feltmill.sources.scratch import materialize_counted
 
 # Small inputs get fewer blocks than the session has shuffle partitions, not tiny ones.
 MIN_BLOCK_ROWS = 500
+MAX_BLOCKS = 20_000
+
+# The cuts only balance the blocks, so this many positions per block are enough to place them.
+_POSITIONS_PER_BLOCK = 1000
 
 
 def with_blocks(rows: DataFrame, position: str) -> DataFrame:
     """Store the rows and add ``block``, which never falls as the column ``position`` rises."""
     rows, size = materialize_counted(rows)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = min(partitions, size // MIN_BLOCK_ROWS)
+    blocks = min(partitions, size // MIN_BLOCK_ROWS, MAX_BLOCKS)
     if blocks < 2:
         return derive(rows, block="0D")
     if dict(rows.dtypes)[position] == "timestamp_ntz":
         position = spans_since_epoch(position)
     placed = derive(rows, _position=f"CAST({position} AS double)")
     shares = [number / blocks for number in range(1, blocks)]
-    cuts = sorted(set(placed.approxQuantile("_position", shares, 0.1 / blocks)))
+    positions = placed.select("_position").sample(min(1.0, _POSITIONS_PER_BLOCK * blocks / size), seed=0)
+    cuts = sorted(set(positions.approxQuantile("_position", shares, 0.1 / blocks)))
     cutter = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_position", outputCol="block")
     return cutter.transform(placed).drop("_position")
 

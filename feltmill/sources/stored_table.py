@@ -73,12 +73,15 @@ class StoredTable:
     @property
     def version(self) -> int:
         """How many changes the table has seen; 0 while it does not exist."""
-        return files.count_matches(self._spark, f"{self.path}/_versions", "*.json")
+        published = files.child_names(self._spark, f"{self.path}/_versions", "*.json")
+        return int(published[-1].removesuffix(".json")) if published else 0
 
     def has_batch(self, batch_id: int | None) -> bool:
-        """Whether the batch has been applied."""
+        """Whether the batch has been applied. Spark replays only the last, so an older one is an error."""
         last = None if batch_id is None else self._current().last_batch
-        return last is not None and batch_id <= last
+        if last is not None and batch_id < last:
+            raise ValueError(f"{self.path!r} is ahead of this stream; was the stream's progress lost?")
+        return last is not None and batch_id == last
 
     def read(self) -> DataFrame:
         """The table as it is now; later changes do not affect the result."""

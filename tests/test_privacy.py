@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from functools import partial
+from functools import cache, partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -156,21 +156,24 @@ def test_each_request_is_refused_or_gets_its_own_folder(results, data_dir, outpu
     (session,) = (output / "run_export_requests").iterdir()
     archived = stored_rows(data_dir, "player_hands")
 
+    @cache
+    def own_table(name: str, owner: str) -> list[dict]:
+        return defined_over(name, [row for row in archived if row["owner_name"] == owner])
+
     for request in stored_rows(data_dir, "export_requests"):
         mode, salt, outcome = request["gdpr_mode"], request["salt"], outcomes[request["request_id"]]
         folder = session / f"request-{request['request_id']}"
-        own = [row for row in archived if row["owner_name"] == request["owner_name"]]
         refusals = {
             "bad_mode": mode not in (None, "full", "keep-owner"),
             "salt_without_mode": salt and not mode,
-            "no_data": not defined_over(DIM_HAND, own),
+            "no_data": not own_table(DIM_HAND, request["owner_name"]),
         }
         assert outcome["status"] == next((status for status, applies in refusals.items() if applies), "done")
         if outcome["status"] != "done":
             assert not folder.exists() and outcome["salt_kind"] is outcome["fact_rows"] is None
             continue
 
-        tables = {name: defined_over(name, own) for name in (SHARED_TABLES if mode else STAR_KEYS)}
+        tables = {name: own_table(name, request["owner_name"]) for name in (SHARED_TABLES if mode else STAR_KEYS)}
         assert visible(folder) - {"rejected_rows"} == {*tables, *["anonymization.txt"] * bool(mode)}
         assert outcome["salt_kind"] == ("none" if not mode else "given" if salt else "random")
         sizes = [outcome[f"{kind}_rows"] for kind in ("fact", "tournament", "hand", "rank")]

@@ -139,3 +139,5 @@ def test_a_batch_counts_once_and_a_failed_change_not_at_all(spark, tmp_path, mon
     assert len(list(Path(table.path, "data").iterdir())) == 3
     assert dict(table.read().collect()) == {1: 2}
     assert not table.has_batch(2)
+    with pytest.raises(ValueError, match="progress lost"):
+        table.append(counts(spark, 7, 7), batch_id=0)
