@@ -74,12 +74,12 @@ class HotKeys:
 
     Their rows are dealt out to shards by a hash, and only their table rows are repeated, once per
     shard. Fewer than :data:`MAX_HOT_KEYS` keys can be hot, which bounds the list that is broadcast.
+    A caller that has the rows' ``count`` per key can pass those ``counts`` and save a pass.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        large, found = materialize_with(
-            rows.groupBy(*keys).count().where(f"count > {MIN_SHARD_ROWS}"), total="sum(count)"
-        )
+    def __init__(self, rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> None:
+        counts = rows.groupBy(*keys).count() if counts is None else counts
+        large, found = materialize_with(counts.where(f"count > {MIN_SHARD_ROWS}"), total="sum(count)")
         self._keys = self.on = list(keys)
         self._shards = None
         if found["total"]:

@@ -48,13 +48,13 @@ def small_table(spark: SparkSession, rows: Sequence[dict], columns: Mapping[str,
     return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema(columns)), schema.ddl(columns))
 
 
-def use_all_cores(logs: DataFrame) -> DataFrame:
-    """Deal out the files of a scan that has fewer partitions than the cluster has cores.
+def use_all_cores(texts: DataFrame, key: str = "file_id") -> DataFrame:
+    """Deal out the rows of a scan that has fewer partitions than the cluster has cores.
 
-    Parsing costs far more than reading, so that pays for small inputs; large ones are left alone.
+    Work on text costs far more than reading it, so that pays for small inputs; large ones are left alone.
     """
-    cores = logs.sparkSession.sparkContext.defaultParallelism
-    return logs if logs.rdd.getNumPartitions() >= cores else logs.repartition(cores, "file_id")
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts if texts.rdd.getNumPartitions() >= cores else texts.repartition(cores, key)
 
 
 def hand_logs(spark: SparkSession, data_dir: str) -> DataFrame:
