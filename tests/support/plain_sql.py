@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 
 from feltmill.definitions import definition
@@ -21,7 +22,7 @@ def defined(name: str, data_dir: str) -> list[dict]:
     """The rows that a definition gives over a data folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.register(path.stem, pq.read_table(path))
+            connection.register(path.stem, ds.dataset(path))
         return connection.sql(definition(name)).to_arrow_table().to_pylist()
 
 
