@@ -66,15 +66,15 @@ class UnigramCounter:
         self._lengths = np.array([*map(len, pieces), 1], np.int32)
         self._scores = np.array([*scores, min(scores) - UNKNOWN_PENALTY])
         self._byte_fallback = any(map(vocabulary.is_byte, ids))
-        self._pieces_span_words = any(" " in piece.lstrip(" ") for piece in pieces)
+        self._tokens_span_words = " " not in pieces or any(" " in piece.lstrip(" ") for piece in pieces)
         self._word_counts = WordCache(self._viterbi, pa.int32())
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
-        """The tokens of each text. Where no piece spans two words, each word is a problem of its own."""
+        """The tokens of each text. Where no token spans two words, each word is a problem of its own."""
         normalised = [self._model.normalize(text).replace(SPACE, " ") for text in texts.to_pylist()]
         data, offsets = utf8_bytes(pa.array(normalised, pa.string()))
         is_cut = np.zeros(len(data) + 1, bool)
-        if not self._pieces_span_words:
+        if not self._tokens_span_words:
             is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
