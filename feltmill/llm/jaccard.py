@@ -13,6 +13,7 @@ all of the product before it is computed:
 No link is lost on the way, and no pair leaves its tile.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -32,12 +33,19 @@ BLOCK_SHINGLES = 400_000
 
 
 def similar_documents(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the documents whose sets of ``words``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the least id that links lead to,
-    or its own) and ``n_links`` (the other documents it is linked with).
+    or its own) and ``n_links`` (the other documents it is linked with). To count those, all blocks of
+    a group of near copies must be multiplied with each other. Without ``count_links`` that column is left
+    out, the components are the same, and the work on such a group grows only with its size.
 
     A text that is null or has no words is linked with nothing. Rows without an id are left out, rows
     with the same id are one document with the least of their texts, and other columns are ignored.
@@ -50,19 +58,19 @@ def similar_documents(
     )
     members = _equal_sets(texts, words)
     rows = _matrix_rows(_possibly_linked(texts, members, words, bound), words, bound)
-    links = materialize(
-        _tiles(rows, bound).groupBy("tile").applyInArrow(lambda tile: tile_links(tile, bound), TILE_LINKS)
-    )
-    components = connected_components(links.selectExpr("doc_id AS source", "root AS target"))
-    linked = components.selectExpr("node AS doc_id", "component").join(
-        links.groupBy("doc_id").agg(*named(links="sum(links)")), "doc_id"
-    )
-    return lookup(members, linked.withColumnRenamed("doc_id", "first_id"), ["first_id"]).selectExpr(
+    if count_links:
+        links = _multiply(rows, _possible_tiles, bound)
+    else:
+        near = _multiply(rows, _adjacent_tiles, bound)
+        links = near.union(_multiply(_with_crowds(rows, near), _possible_tiles, bound))
+    linked = _components(links).join(links.groupBy("doc_id").agg(*named(links="sum(links)")), "doc_id")
+    result = lookup(members, linked.withColumnRenamed("doc_id", "first_id"), ["first_id"]).selectExpr(
         "doc_id",
         "size AS n_shingles",
         "coalesce(component, first_id) AS component_id",
         "copies - 1 + coalesce(links, 0) AS n_links",
     )
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -70,8 +78,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each component of :func:`similar_documents`, the row with the least id, with all its columns."""
     docs = one_row_per_id(docs, doc_id)
-    later = similar_documents(docs, words, threshold, doc_id, text).where("doc_id <> component_id")
-    return without_ids(docs, later.select(F.col("doc_id").alias(doc_id)), doc_id).select(docs.columns)
+    later = similar_documents(docs, words, threshold, doc_id, text, count_links=False).where("doc_id <> component_id")
+    return without_ids(docs, later.select(F.col("doc_id").alias(doc_id)), doc_id).select(docs["*"])
 
 
 def _needed(bound: Fraction, size: str = "size") -> str:
@@ -131,21 +139,35 @@ def _matrix_rows(texts: DataFrame, words: int, bound: Fraction) -> DataFrame:
     alike = "filter(ranked, entry -> entry.count BETWEEN frequency / 2 AND frequency * 2)"
     return materialize(
         derive(rows, frequency="get(ranked, probes - 1).count").selectExpr(
-            "doc_id", "size", "copies", "probes", "ranked.shingle AS shingles", f"array_min({alike}.shingle) AS family"
+            *("doc_id", "size", "copies", "probes", "ranked.shingle AS shingles"),
+            f"{_needed(bound)} AS needed",
+            f"struct(false AS is_connected, array_min({alike}.shingle) AS id) AS family",
         )
     )
 
 
-def _tiles(rows: DataFrame, bound: Fraction) -> DataFrame:
-    """The rows, once for each ``tile`` that their block is a ``side`` of."""
+def _multiply(rows: DataFrame, tiles_of: Callable[[DataFrame, DataFrame], DataFrame], bound: Fraction) -> DataFrame:
+    """Cut the families into blocks, and find the links in the tiles of block ``i`` of ``a`` with ``j`` of ``b``."""
     blocks = f"least(count(*), ceil(greatest(count(*) / {BLOCK_ROWS}, sum(size) / {BLOCK_SHINGLES})))"
     families, size = materialize_counted(rows.groupBy("family").agg(*named(blocks=blocks)))
     rows = lookup(rows, families, ["family"], "inner", size)
+    sides = (
+        tiles_of(rows, families)
+        .selectExpr("struct(a.family, i AS block) AS a", "struct(b.family, j AS block) AS b")
+        .selectExpr("struct(a, b) AS tile", "posexplode(array_distinct(array(a, b))) AS (side, own)")
+        .selectExpr("tile", "tile.a = tile.b AS diagonal", "side", "own.*")
+    )
+    placed = derive(rows, block="pmod(xxhash64(doc_id), blocks)").join(sides, ["family", "block"])
+    tiles = placed.select("tile", "diagonal", "side", "doc_id", "size", "copies", "shingles").groupBy("tile")
+    return materialize(tiles.applyInArrow(lambda tile: tile_links(tile, bound), TILE_LINKS))
 
+
+def _possible_tiles(rows: DataFrame, families: DataFrame) -> DataFrame:
+    """All tiles that can hold a link, but for those within a family that is known to be connected."""
     probed = (
-        rows.selectExpr("struct(family, blocks) AS own", "size", "explode(slice(shingles, 1, probes)) AS shingle")
+        rows.selectExpr("struct(family, blocks) AS own", "*", "explode(slice(shingles, 1, probes)) AS shingle")
         .groupBy("shingle", "own")
-        .agg(*named(least=f"min({_needed(bound)})", most="max(size)"))
+        .agg(*named(least="min(needed)", most="max(size)"))
     )
     neighbours = (
         probed.alias("a")
@@ -154,13 +176,32 @@ def _tiles(rows: DataFrame, bound: Fraction) -> DataFrame:
         .selectExpr("a.own AS a", "b.own AS b")
         .distinct()
     )
-    sides = (
-        neighbours.union(families.selectExpr("struct(family, blocks)", "struct(family, blocks)"))
+    return (
+        neighbours.union(families.where("NOT family.is_connected").selectExpr("struct(*)", "struct(*)"))
         .selectExpr("*", "explode(sequence(0L, a.blocks - 1)) AS i")
+        .repartition("a", "i")
         .selectExpr("*", "explode(sequence(if(a = b, i, 0L), b.blocks - 1)) AS j")
-        .selectExpr("struct(a.family, i AS block) AS a", "struct(b.family, j AS block) AS b")
-        .selectExpr("struct(a, b) AS tile", "posexplode(array_distinct(array(a, b))) AS (side, own)")
-        .selectExpr("tile", "tile.a = tile.b AS diagonal", "side", "own.*")
     )
-    placed = rows.selectExpr("doc_id", "size", "copies", "shingles", "family", "pmod(xxhash64(doc_id), blocks) AS block")
-    return placed.join(sides, ["family", "block"]).drop("family", "block")
+
+
+def _adjacent_tiles(rows: DataFrame, families: DataFrame) -> DataFrame:
+    """Each block with the next of its family, which is enough to connect most of a group of near copies."""
+    large = families.where("blocks > 1").selectExpr("struct(*) AS a", "struct(*) AS b")
+    return derive(derive(large, j="explode(sequence(1L, a.blocks - 1))"), i="j - 1")
+
+
+def _with_crowds(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows, with each large component of the links so far as a family of its own."""
+    if links.isEmpty():
+        return rows
+    components = materialize(_components(links))
+    large = components.groupBy("component").count().where(f"count >= {BLOCK_ROWS // 8}")
+    return lookup(rows, lookup(components, large, ["component"], "inner"), ["doc_id"]).selectExpr(
+        *rows.drop("family").columns,
+        "if(component IS NULL, family, struct(true AS is_connected, component AS id)) AS family",
+    )
+
+
+def _components(links: DataFrame) -> DataFrame:
+    edges = links.selectExpr("doc_id AS source", "root AS target")
+    return connected_components(edges).withColumnRenamed("node", "doc_id")

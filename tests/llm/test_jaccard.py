@@ -13,7 +13,7 @@ from feltmill.llm import jaccard, overlaps, queries
 from feltmill.operators import joins
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, with_clashes
 from tests.support.archive import given_folder
-from tests.support.compare import assert_same_rows, computed_together
+from tests.support.compare import assert_same_rows, computed_together, picked
 from tests.support.plain_ranking import plain_components
 from tests.support.plain_sql import defined
 
@@ -94,7 +94,26 @@ def test_tiny_blocks_and_salted_joins_give_the_same_links(spark, monkeypatch):
     for limit, value in [("MAX_BROADCAST_ROWS", 0), ("MAX_BROADCAST_IDS", 0), ("MIN_SHARD_ROWS", 20)]:
         monkeypatch.setattr(joins, limit, value)
     texts = tangled_texts()[:-2]
-    assert_same_rows(jaccard.similar_documents(documents(spark, texts), 3, 0.7), compared_in_pairs(texts, 3, "0.7"))
+    join = partial(jaccard.similar_documents, documents(spark, texts), 3, 0.7)
+    found = computed_together({"counted": join, "connected": partial(join, count_links=False)})
+    expected = compared_in_pairs(texts, 3, "0.7")
+    assert_same_rows(found["counted"].result(), expected)
+    assert_same_rows(found["connected"].result(), picked(expected, ["doc_id", "n_shingles", "component_id"]))
+
+
+def test_connecting_a_crowd_of_near_copies_takes_each_row_into_two_tiles(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "BLOCK_ROWS", 24)
+    multiply, reported = jaccard._multiply, []
+
+    def counting(*arguments):
+        links = multiply(*arguments)
+        reported.append(links.count())
+        return links
+
+    monkeypatch.setattr(jaccard, "_multiply", counting)
+    crowd = documents(spark, [f"{prose(80, 1)} {number}" for number in range(600)])
+    assert [row.doc_id for row in jaccard.drop_near_duplicates(crowd).collect()] == [0]
+    assert sum(reported) <= 2 * 600
 
 
 def test_sparse_and_dense_columns_add_up_to_the_intersections(monkeypatch):
