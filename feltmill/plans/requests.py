@@ -1,15 +1,16 @@
 """Running a list of modelling requests, each on one owner's archive.
 
-The archive is read and modelled once for all requests, per owner. Each table is then written once
-for the plain and once for the anonymized requests, divided by request, and the parts are moved into
-the requests' folders. So the number of Spark jobs does not depend on the number of requests.
+Requests are taken a page at a time. The archive is read and modelled once for a whole page, per owner.
+Each table is then written once for the plain and once for the anonymized requests, divided by request,
+and the parts are moved into the requests' folders.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feltmill.model.fact import fact_player_action
@@ -33,8 +34,8 @@ from feltmill.sources.tables import small_table
 
 OUTCOMES_TABLE = "outcomes"
 
-# The list of requests is held in memory and broadcast, so a longer one is refused.
-MAX_REQUESTS = 10_000
+# So many requests are held in memory and broadcast at a time.
+PAGE_REQUESTS = 10_000
 
 _ROW_COUNTS = {
     "fact_rows": FACT,
@@ -62,38 +63,43 @@ class _Request:
 def run_requests(requests: DataFrame, rows: DataFrame, session: Session) -> DataFrame:
     """Run the valid requests into ``<session>/request-<id>``, and return every request's outcome.
 
-    A refused request writes nothing and stops no other. The requests are a short list that people
-    type; they are checked here, one by one, before any hand is read.
+    A refused request writes nothing and stops no other. Mode and salt are checked before any hand is read.
     """
     spark = session.spark
-    valid, outcomes = _checked(requests)
-    rows = rows.where(F.col("owner_name").isin([request.owner_name for request in valid]))
-    tables = _model_per_owner(rows)
-    sizes = _sizes_per_owner(tables)
-    outcomes += [_outcome(request, sizes) for request in valid]
-    done = [request for request in valid if (DIM_HAND, request.owner_name) in sizes]
-
+    listed = requests.select("request_id", "owner_name", "gdpr_mode", "salt").toLocalIterator()
     with session.writing() as folder:
-        plain = [request for request in done if not request.sharing]
-        shared = [request for request in done if request.sharing]
-        tables[REJECTED_ROWS] = rejected_rows(rows)
-        run_together(
-            spark,
-            *(partial(_deliver, folder, name, tables[name], shared) for name in SHARED_TABLES),
-            *(partial(_deliver, folder, name, table, plain) for name, table in tables.items()),
-            partial(write_table, small_table(spark, outcomes, _OUTCOMES), f"{folder}/{OUTCOMES_TABLE}"),
-        )
-        for request in shared:
-            report = f"{_request_folder(folder, request)}/{REPORT_FILE}"
-            files.write_text(spark, report, report_text(request.sharing))
+        outcomes = f"{folder}/{OUTCOMES_TABLE}"
+        write_table(small_table(spark, [], _OUTCOMES), outcomes)
+        for number, page in enumerate(batched(listed, PAGE_REQUESTS)):
+            valid, refused = _checked(page)
+            ran = _run(valid, rows, folder, f"{folder}/_parts/{number}") if valid else []
+            small_table(spark, refused + ran, _OUTCOMES).write.parquet(outcomes, mode="append")
     return session.table(OUTCOMES_TABLE)
 
 
-def _checked(requests: DataFrame) -> tuple[list[_Request], list[dict]]:
+def _run(requests: Sequence[_Request], rows: DataFrame, folder: str, parts: str) -> list[dict]:
+    """Write the tables of checked requests, by way of the folder ``parts``, and return their outcomes."""
+    spark = rows.sparkSession
+    rows = rows.join(F.broadcast(_recipients(spark, requests)), "owner_name", "left_semi").select(rows.columns)
+    tables = _model_per_owner(rows)
+    sizes = _sizes_per_owner(tables)
+    done = [request for request in requests if (DIM_HAND, request.owner_name) in sizes]
+    plain = [request for request in done if not request.sharing]
+    shared = [request for request in done if request.sharing]
+
+    tables[REJECTED_ROWS] = rejected_rows(rows)
+    run_together(
+        spark,
+        *(partial(_deliver, folder, f"{parts}/shared-{name}", name, tables[name], shared) for name in SHARED_TABLES),
+        *(partial(_deliver, folder, f"{parts}/plain-{name}", name, table, plain) for name, table in tables.items()),
+    )
+    for request in shared:
+        files.write_text(spark, f"{_request_folder(folder, request)}/{REPORT_FILE}", report_text(request.sharing))
+    return [_outcome(request, sizes) for request in requests]
+
+
+def _checked(listed: Sequence[Row]) -> tuple[list[_Request], list[dict]]:
     """The requests with a sound mode and salt, and the outcomes of the others."""
-    listed = requests.select("request_id", "owner_name", "gdpr_mode", "salt").take(MAX_REQUESTS + 1)
-    if len(listed) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} requests; run them in several sessions")
     valid, refused = [], []
     for request_id, owner_name, mode, salt in listed:
         try:
@@ -134,7 +140,7 @@ def _outcome(request: _Request, sizes: dict[tuple[str, str], int]) -> dict:
     return {"request_id": request.request_id, "status": "done", "salt_kind": salt_kind, **counts}
 
 
-def _deliver(folder: str, name: str, table: DataFrame, requests: Sequence[_Request]) -> None:
+def _deliver(folder: str, parts: str, name: str, table: DataFrame, requests: Sequence[_Request]) -> None:
     """Give each request its owner's part of a table. They must be all plain or all anonymized."""
     if not requests:
         return
@@ -148,7 +154,6 @@ def _deliver(folder: str, name: str, table: DataFrame, requests: Sequence[_Reque
         copies = anonymize(copies, pseudonym, "keeps_owner", "keeps_owner AND player = owner_name")
     copies = copies.drop("keeps_owner").sortWithinPartitions("request_id", *STAR_KEYS.get(name, ()))
 
-    parts = f"{folder}/_parts/{'shared' if salts else 'plain'}-{name}"
     write_table(copies, parts, ["request_id"])
     for request in requests:
         part = f"{parts}/request_id={request.request_id}"
