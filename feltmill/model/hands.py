@@ -1,7 +1,7 @@
 """Bringing the rows of each hand together.
 
-This is the only shuffle of the model. Every later window and grouping has the hand among its keys,
-so Spark runs it on the same partitions.
+Every later window and grouping of the model has the hand among its keys, so Spark runs it on the same
+partitions. Events, which outnumber the rows, are never shuffled.
 """
 
 from collections.abc import Sequence
@@ -16,9 +16,6 @@ from feltmill.schema import FILE_ORDER
 # The hand's key for windows. The id that differs more often leads, which makes sorting cheaper.
 HAND = ("hand_id", "tourn_id")
 
-# A hand with up to this many rows, all copies counted, does not hold up the task that gets it.
-MAX_ROWS_PER_HAND = 200_000
-
 
 def gather_hands(rows: DataFrame, hand: Sequence[str] = HAND, few_copies: bool = False) -> DataFrame:
     """The kept rows, partitioned by ``hand``, each with facts about its whole hand.
@@ -29,15 +26,14 @@ def gather_hands(rows: DataFrame, hand: Sequence[str] = HAND, few_copies: bool =
     ``hand_flop`` and ``hand_river`` come from the hand's first row in file order. Catalyst drops
     whichever of these a query does not use.
 
-    Copies are normally dropped after the shuffle. That only balances while no hand has very many,
-    so the rows per hand are counted first, from the key columns alone; if a hand has too many, an
-    extra step that combines before its own shuffle removes them beforehand. A caller who knows
-    that there are ``few_copies`` skips the count.
+    Copies are dropped first, in a step that combines before it shuffles, so a hand with any number
+    of them holds up no task. A caller who knows that there are ``few_copies`` saves that shuffle.
     """
-    usable = usable_rows(rows)
-    if not few_copies and _has_crowded_hand(rows, hand):
-        usable = first_per_key(usable, [*hand, "player"], FILE_ORDER)
-    kept = first_per_key(usable.repartition(*hand), [*hand, "player"], FILE_ORDER)
+    usable, key = usable_rows(rows), [*hand, "player"]
+    if few_copies:
+        kept = first_per_key(usable.repartition(*hand), key, FILE_ORDER)
+    else:
+        kept = first_per_key(usable, key, FILE_ORDER).repartition(*hand)
 
     whole_hand = over(hand, ["player"], ALL_ROWS)
 
@@ -61,10 +57,3 @@ def gather_hands(rows: DataFrame, hand: Sequence[str] = HAND, few_copies: bool =
         hand_flop=first("board_flop"),
         hand_river=first("board_river"),
     )
-
-
-def _has_crowded_hand(rows: DataFrame, hand: Sequence[str]) -> bool:
-    """The first count settles it for small inputs, and Parquet answers it from its footers."""
-    if rows.count() <= MAX_ROWS_PER_HAND:
-        return False
-    return usable_rows(rows).groupBy(*hand).count().where(f"count > {MAX_ROWS_PER_HAND}").count() > 0

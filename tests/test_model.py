@@ -112,15 +112,11 @@ def test_a_lost_amount_changes_nothing_later_and_blinds_are_named_by_size(star):
     ]
 
 
-def test_copies_are_dropped_alike_before_or_after_the_shuffle(spark, monkeypatch, capsys):
+def test_copies_are_dropped_alike_before_or_after_the_shuffle(spark):
     rows = archive(spark, HEADS_UP * 30, LATER_COPY)
     direct = rows_of(fact_player_action(rows))
     assert sorted(event["added_value"] for event in direct) == [0, 0, 0, 10, 10, 20, 25]
-
-    monkeypatch.setattr(hands, "MAX_ROWS_PER_HAND", 20)
-    thinned = fact_player_action(rows)
-    assert "Partial" in plan_of(thinned, capsys)
-    assert_same_rows(thinned, direct)
+    assert_same_rows(hands.gather_hands(rows, few_copies=True), hands.gather_hands(rows))
 
 
 def test_views_join_by_their_keys(spark, star):
@@ -151,10 +147,16 @@ def test_integrity_checks_notice_damage(star):
     }
 
 
-def test_the_fact_table_takes_one_shuffle_and_no_python(spark, data_dir, capsys):
-    plan = plan_of(queries.fact_player_action(spark, data_dir), capsys)
-    assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("Python")) == (1, 1, 0)
-    assert len(re.findall(r"\bSort \[", plan)) == 3
+def test_the_fact_table_is_one_lazy_plan_that_combines_copies_and_never_shuffles_events(spark, data_dir, capsys):
+    spark.sparkContext.setJobGroup("planning", "")
+    fact = queries.fact_player_action(spark, data_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+
+    plan = plan_of(fact, capsys)
+    assert (plan.count("Exchange"), plan.count("FileScan"), plan.count("Python")) == (2, 1, 0)
+    assert plan.index("Generate") < plan.index("Exchange") < plan.rindex("Exchange") < plan.index("Partial")
+    assert len(re.findall(r"\bSort \[", plan[: plan.index("Exchange")])) == 3
 
 
 def test_ordering_reads_no_cards(spark, data_dir, capsys):
