@@ -11,8 +11,9 @@ from feltmill.plans.model import logs_to_star, model_source
 from feltmill.privacy.anonymize import MODES, SALT_SETTING, configured_salt
 from feltmill.sources.sinks import write_table
 from feltmill.streaming.conversion import ConvertedRows, converting
-from feltmill.streaming.feeds import follow, log_stream, row_stream
+from feltmill.streaming.feeds import follow, follow_logs, row_stream
 from feltmill.streaming.star import LiveStar
+from feltmill.streaming.sync import SyncedStar
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -44,13 +45,20 @@ def _build(spark: SparkSession, given: argparse.Namespace) -> str:
 
 
 def _follow(spark: SparkSession, given: argparse.Namespace) -> str:
-    """Convert logs as they arrive."""
+    """Convert logs as they arrive, and again when they change."""
     converted = ConvertedRows(spark, given.destination)
     apply = converting(converted.apply, given.destination)
-    follow(log_stream(spark, given.source), apply, given.destination, given.every).awaitTermination()
+    follow_logs(spark, given.source, apply, given.destination, given.every)
     return converted.table.path
 
 
+def _sync(spark: SparkSession, given: argparse.Namespace) -> str:
+    """Keep a star schema in step with folders whose logs appear, grow and get replaced."""
+    apply = converting(SyncedStar(spark, given.destination).apply, given.destination)
+    follow_logs(spark, given.source, apply, given.destination, given.every)
+    return given.destination
+
+
 def _refresh(spark: SparkSession, given: argparse.Namespace) -> str:
     """Keep a star schema current as converted rows arrive."""
     star = LiveStar(spark, given.destination)
@@ -67,12 +75,12 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feltmill")
     subparsers = parser.add_subparsers(dest="command", required=True)
-    runners = {run.__name__.lstrip("_"): run for run in (_convert, _model, _build, _follow, _refresh, _query)}
+    runners = {run.__name__.lstrip("_"): run for run in (_convert, _model, _build, _follow, _sync, _refresh, _query)}
     commands = {name: subparsers.add_parser(name, help=run.__doc__) for name, run in runners.items()}
 
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="name")
     for name, command in commands.items():
-        command.add_argument("source")
+        command.add_argument("source", nargs="+" if name in ("follow", "sync") else None)
         command.add_argument("destination")
         command.set_defaults(run=runners[name])
     for name in ("convert", "model", "build"):
@@ -84,6 +92,6 @@ def _parser() -> argparse.ArgumentParser:
     commands["convert"].add_argument(
         "--lenient", action="store_true", help="accept folds and checks without their trailing space"
     )
-    for name in ("follow", "refresh"):
+    for name in ("follow", "sync", "refresh"):
         commands[name].add_argument("--every", help="keep looking for files, for example '5 minutes'")
     return parser

@@ -4,6 +4,8 @@
 zone, which moves the wall-clock times that this zone skips in spring. These helpers do not.
 """
 
+from datetime import UTC, datetime
+
 SITE_ZONE = "America/New_York"
 
 # All hands are stored at a fixed offset, so the difference of two times is the time that passed.
@@ -15,6 +17,16 @@ def parse_moment(text: str) -> str:
     return f"try_cast(replace({text}, '/', '-') AS timestamp_ntz)"
 
 
+def from_epoch_micros(micros: str) -> str:
+    """The moment so many microseconds after the start of 1970."""
+    return f"(TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({micros}) * INTERVAL 1 MICROSECOND)"
+
+
+def utc_now() -> str:
+    """The present moment in UTC as a literal, which is the same for every task and every retry."""
+    return f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"
+
+
 def start_of_hour(moment: str) -> str:
     """The moment cut to the full hour."""
     return f"(CAST(CAST({moment} AS date) AS timestamp_ntz) + make_dt_interval(0, hour({moment})))"

@@ -42,12 +42,13 @@ def events_with_cards(rows: DataFrame, hand: Sequence[str] = HAND) -> DataFrame:
     return with_amounts(with_play_order(events), hand)
 
 
-def fact_player_action(rows: DataFrame, per_owner: bool = False) -> DataFrame:
+def fact_player_action(rows: DataFrame, per_owner: bool = False, carried: Sequence[str] = ()) -> DataFrame:
     """One row per event of the kept rows.
 
     Holdings and the outcome stand on all of a player's events, so behaviour can be studied against
     them without a join; the board shows only what was visible. With ``per_owner`` each owner's
-    archive is modelled on its own, so a hand that two owners logged appears for both.
+    archive is modelled on its own, so a hand that two owners logged appears for both. Columns of the
+    rows that are named in ``carried`` follow the table's own.
     """
     events = events_with_cards(rows, [*HAND, "owner_name"] if per_owner else HAND)
     return _with_holding_scores(events.where(IS_EVENT)).selectExpr(
@@ -72,6 +73,7 @@ def fact_player_action(rows: DataFrame, per_owner: bool = False) -> DataFrame:
         "card_combination AS revealed_label",
         "hand_result",
         "balance",
+        *carried,
     )
 
 

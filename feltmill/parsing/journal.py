@@ -7,6 +7,7 @@ from feltmill.functions.text import first_match
 from feltmill.operators.joins import lookup
 from feltmill.parsing.split import IS_LOG
 from feltmill.parsing.status import HAS_FAILED, IS_DONE
+from feltmill.schema import PATH_KEY
 
 SUCCESS_LOG = "success.txt"
 FAILURE_LOG = "fail.txt"
@@ -17,8 +18,6 @@ FAIL_MARK = "   FAIL: "
 _DONE_LINE = rf"(?s)\A{DONE_MARK}(.*\.txt)\z"
 _FAIL_LINE = rf"(?s)\A{FAIL_MARK}(?>(.*?\.txt) \()([A-Za-z]+):"
 
-PATH_KEY = ("folder", "file_name")
-
 
 def log_lines(status: DataFrame) -> DataFrame:
     """The line that each done or failed file gets, and the ``log_name`` it belongs in."""

@@ -68,11 +68,12 @@ def with_verdict(logs: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def inspect_files(logs: DataFrame) -> DataFrame:
+def inspect_files(logs: DataFrame, **details: str) -> DataFrame:
     """One row per delivered file, with its ``status`` and all ``faults`` as (hand_no, hand_id, fault).
 
     A done file has its ``output_name``, ``owner_name`` and numbers of ``hands`` and ``player_rows``. A
     faulty one has a ``detail`` of the form ``<error type>: <message>``, and keeps its ``raw_bytes``.
+    ``details`` names further expressions over the columns of :func:`with_verdict`.
     """
     verdict = struct(
         "status",
@@ -89,6 +90,7 @@ def inspect_files(logs: DataFrame) -> DataFrame:
         END""",
         faults="faults",
         raw_bytes=f"if({IS_FAULTY}, raw_bytes, NULL)",
+        **details,
     )
     return with_verdict(logs).selectExpr(*DELIVERY, rows_from(f"array({verdict})"))
 

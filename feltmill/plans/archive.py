@@ -5,44 +5,45 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from feltmill.functions.clock import month_of
+from feltmill.functions.clock import month_of, utc_now
 from feltmill.functions.sql import derive, literal, named, struct
 from feltmill.model.hands import HAND
 from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.operators.firsts import first_per_key, first_with_copies
 from feltmill.operators.joins import lookup, without_ids
-from feltmill.parsing.convert import convert_logs, in_order_of_arrival, sound_hands, with_lineage
-from feltmill.parsing.journal import PATH_KEY
+from feltmill.parsing.convert import convert_logs, in_order_of_arrival, with_lineage
 from feltmill.parsing.status import DELIVERY, IS_COLLISION, IS_DONE, inspect_files
-from feltmill.plans.convert import utc_now, write_verdicts
-from feltmill.schema import ARCHIVE, FILE_ORDER, HAND_KEY, OWNER_HAND_KEY, REJECTED_ROWS, UNKNOWN
+from feltmill.plans.convert import write_verdicts
+from feltmill.schema import ARCHIVE, FILE_ORDER, HAND_KEY, OWNER_HAND_KEY, PATH_KEY, REJECTED_ROWS, UNKNOWN
 from feltmill.sources.converted import ROWS_TABLE
+from feltmill.sources.partitioned import ParquetTable
 from feltmill.sources.scratch import materialize
 from feltmill.sources.sinks import Session, run_together, write_table
-from feltmill.sources.stored_table import Keys, StoredTable
 from feltmill.sources.tables import read_table
 
 OUTCOMES_TABLE = "append_outcomes"
 
 COMPACTED_ROWS = {**ARCHIVE, "copies": "bigint", "play_month": "string"}
 
+_HAND_KEYS = "transform(filter(hands, h -> h.playing > 0), h -> struct(first_hand.tourn_id, h.hand_id))"
 
-def append_to_archive(logs: DataFrame, archive: StoredTable, session: Session) -> DataFrame:
+
+def append_to_archive(logs: DataFrame, archive: ParquetTable, session: Session) -> DataFrame:
     """Convert logs into the archive, refusing a file whose owner already has its output name there.
 
     Returns, and stores in the session beside the usual verdicts, the ``outcome`` of each file that
     converts, the ``reason`` for a refusal, and how many of its hands were new to the archive. All
-    rows are appended in one change, after which the same files would be refused.
+    rows are appended as one partition, after which the same files would be refused.
     """
     archived = archive.read()
     with session.writing() as folder:
-        status = write_verdicts(logs, folder)
+        status = write_verdicts(logs, folder, hand_keys=_HAND_KEYS)
         taken = archived.selectExpr(
             "owner_name", "substring_index(source_file, '/', -1) AS output_name", "true AS is_taken"
         ).distinct()
-        named_files = status.where(f"{IS_DONE} OR {IS_COLLISION}")
+        named_files = status.where(f"{IS_DONE} OR {IS_COLLISION}").drop("hand_keys")
         files = materialize(lookup(named_files, taken, ["owner_name", "output_name"]))
-        outcomes = files.where(IS_DONE).join(_new_hands(sound_hands(logs), archived), "file_id", "left")
+        outcomes = files.where(IS_DONE).join(_new_hands(status.where(IS_DONE), archived), "file_id", "left")
         outcomes = outcomes.selectExpr(
             "file_id",
             "owner_name",
@@ -62,14 +63,14 @@ def append_to_archive(logs: DataFrame, archive: StoredTable, session: Session) -
     return session.table(OUTCOMES_TABLE)
 
 
-def _new_hands(hands: DataFrame, archived: DataFrame) -> DataFrame:
-    identified = hands.where(f"playing > 0 AND '{UNKNOWN}' NOT IN (tourn_id, hand_id)")
+def _new_hands(status: DataFrame, archived: DataFrame) -> DataFrame:
+    identified = status.selectExpr("file_id", "inline(hand_keys)").where(f"'{UNKNOWN}' NOT IN (tourn_id, hand_id)")
     known = archived.selectExpr(*HAND_KEY, "true AS is_known").distinct()
-    compared = lookup(identified.select("file_id", *HAND_KEY), known, HAND_KEY)
+    compared = lookup(identified, known, HAND_KEY)
     return compared.groupBy("file_id").agg(*named(new_hands="count_if(is_known IS NULL)"))
 
 
-def apply_deliveries(logs: DataFrame, table: StoredTable) -> None:
+def apply_deliveries(logs: DataFrame, table: ParquetTable) -> None:
     """Let each path's latest sound delivery replace the rows stored for that path.
 
     A damaged delivery changes nothing, nor does one that is no later than the stored one; so loads
@@ -78,12 +79,13 @@ def apply_deliveries(logs: DataFrame, table: StoredTable) -> None:
     delivery = struct("arrived_at", "file_id")
     sound = materialize(inspect_files(logs).where(IS_DONE).select(*DELIVERY))
     latest = first_per_key(sound, PATH_KEY, ["arrived_at DESC", "file_id DESC"])
-    if table.version:
-        stored = table.read().where("source_row = 0").selectExpr(*PATH_KEY, f"{delivery} AS stored")
+    if table.loads:
+        first_rows = table.matching(sound.select(*PATH_KEY)).where("source_row = 0")
+        stored = first_rows.selectExpr(*PATH_KEY, f"{delivery} AS stored")
         latest = latest.join(stored, list(PATH_KEY), "left").where(f"({delivery} <= stored) IS NOT TRUE")
     current = without_ids(logs, sound.join(latest, "file_id", "left_anti"), "file_id")
     rows = in_order_of_arrival(convert_logs(current)).selectExpr(*ARCHIVE, *DELIVERY)
-    table.replace(Keys(latest, PATH_KEY), rows)
+    table.replace(latest.select(*PATH_KEY), rows)
 
 
 def compact_archive(loads: Sequence[DataFrame], session: Session) -> DataFrame:

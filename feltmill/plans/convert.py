@@ -12,12 +12,11 @@ another. Neither pass shuffles them, unless there are too many of those to broad
 """
 
 from collections.abc import Callable
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltmill.functions.clock import month_of
+from feltmill.functions.clock import month_of, utc_now
 from feltmill.functions.sql import literal
 from feltmill.operators.joins import without_ids
 from feltmill.parsing.convert import convert_logs, with_lineage
@@ -73,12 +72,15 @@ def write_conversion(logs: DataFrame, folder: str, session_id: str, lenient: boo
     return write_verdicts(logs, folder, write_rows)
 
 
-def write_verdicts(logs: DataFrame, folder: str, *followers: Callable[[DataFrame], None]) -> DataFrame:
+def write_verdicts(
+    logs: DataFrame, folder: str, *followers: Callable[[DataFrame], None], **details: str
+) -> DataFrame:
     """Write the file status, the logs and the quarantine, and return the stored status.
 
     While the last three are written, each of ``followers`` is called with the logs that keep their name.
+    ``details`` are further columns of the status, as for :func:`~feltmill.parsing.status.inspect_files`.
     """
-    inspected = materialize(inspect_files(logs))
+    inspected = materialize(inspect_files(logs, **details))
     status, failed = write_measured(
         with_collisions(inspected),
         f"{folder}/{STATUS_TABLE}",
@@ -98,8 +100,3 @@ def write_verdicts(logs: DataFrame, folder: str, *followers: Callable[[DataFrame
         writes.append(partial(write_table, inspected.where(IS_FAULTY), f"{folder}/{QUARANTINE_TABLE}"))
     run_together(logs.sparkSession, *writes)
     return status
-
-
-def utc_now() -> str:
-    """The present moment in UTC as a SQL literal, the same for every task of a session."""
-    return f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S.%f}'"

@@ -5,23 +5,23 @@ Everything is written under ``output``, by default a new folder in the shared sc
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltmill.functions.sql import derive, named
+from feltmill.functions.sql import named
 from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS
-from feltmill.parsing.journal import PATH_KEY
 from feltmill.plans.archive import append_to_archive, apply_deliveries, compact_archive
 from feltmill.plans.convert import STATUS_TABLE, convert_source, session_rows, write_verdicts
 from feltmill.plans.model import logs_to_star, model_source, table_sizes
 from feltmill.plans.resume import resume_conversion
 from feltmill.plans.upserts import (
     insert_new_hands,
+    star_table,
     upsert_final_ranks,
     upsert_tournaments,
     with_change_kind,
 )
-from feltmill.schema import DIM_FINAL_RANK, DIM_TOURNAMENT, FACT, REJECTED_ROWS, STAR_KEYS
-from feltmill.sources.scratch import output_folder
+from feltmill.schema import DIM_FINAL_RANK, DIM_TOURNAMENT, FACT, HAND_KEY, PATH_KEY, REJECTED_ROWS, STAR_KEYS
+from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable, by_hash
+from feltmill.sources.scratch import materialize, output_folder
 from feltmill.sources.sinks import Session
-from feltmill.sources.stored_table import StoredTable
 from feltmill.sources.tables import (
     convert_journal,
     hand_logs,
@@ -68,7 +68,7 @@ def upsert_redelivered_logs(
     spark: SparkSession, data_dir: str, output: str | None = None, first_load_before: str = "2024-07-01"
 ) -> DataFrame:
     """Apply the deliveries in two loads; returns the rows of each path's last sound version."""
-    table = StoredTable(spark, f"{output_folder(spark, output)}/current_rows")
+    table = ParquetTable(spark, f"{output_folder(spark, output)}/current_rows", by_hash(*PATH_KEY))
     logs = hand_logs(spark, data_dir)
     for side in ("<", ">="):
         apply_deliveries(logs.where(f"arrived_at {side} TIMESTAMP_NTZ '{first_load_before}'"), table)
@@ -100,19 +100,23 @@ def build_star_schema(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def logs_to_star_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Convert and model the delivered logs; returns the written fact table."""
-    return logs_to_star(spark, table_path(data_dir, "hand_logs"), output_folder(spark, output)).table(FACT)
+    """Convert and model the delivered logs; returns the written fact table.
+
+    An output folder holds one build, so a second run with the same one only finishes the first.
+    """
+    source = table_path(data_dir, "hand_logs")
+    return logs_to_star(spark, source, output_folder(spark, output), session_id="build").table(FACT)
 
 
 def merge_session_into_fact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive's fact table and merge the new sessions in; returns the merged events."""
     folder = output_folder(spark, output)
-    fact = StoredTable(spark, f"{folder}/{FACT}", STAR_KEYS[FACT])
-    quarantine = StoredTable(spark, f"{folder}/{REJECTED_ROWS}")
+    fact = star_table(spark, folder, FACT)
+    quarantine = ParquetTable(spark, f"{folder}/{REJECTED_ROWS}")
     insert_new_hands(player_hands(spark, data_dir), fact, quarantine)
-    stored = derive(fact.read(), origin="'stored'")
-    inserted = insert_new_hands(new_player_hands(spark, data_dir), fact, quarantine)
-    return stored.unionByName(derive(inserted, origin="'inserted'")).select(
+    stored = fact.read().selectExpr(*HAND_KEY, "'stored' AS origin").distinct()
+    insert_new_hands(new_player_hands(spark, data_dir), fact, quarantine)
+    return fact.read().join(stored, list(HAND_KEY), "left").fillna("inserted", ["origin"]).select(
         *STAR_KEYS[FACT],
         *("owner_name", "player", "street", "verb"),
         *("added_value", "total_value", "total_pot", "stack_after", "origin"),
@@ -122,10 +126,10 @@ def merge_session_into_fact(spark: SparkSession, data_dir: str, output: str | No
 def upsert_dim_tournament(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the tournament dimension and upsert the new sessions; returns it with what changed."""
     folder = output_folder(spark, output)
-    evidence = StoredTable(spark, f"{folder}/tournament_evidence")
-    dimension = StoredTable(spark, f"{folder}/{DIM_TOURNAMENT}", STAR_KEYS[DIM_TOURNAMENT])
+    evidence = ParquetTable(spark, f"{folder}/tournament_evidence", BY_TOURNAMENT)
+    dimension = star_table(spark, folder, DIM_TOURNAMENT)
     upsert_tournaments(player_hands(spark, data_dir), evidence, dimension)
-    before = dimension.read()
+    before = materialize(dimension.read())
     upsert_tournaments(new_player_hands(spark, data_dir), evidence, dimension)
     return with_change_kind(before, dimension.read(), STAR_KEYS[DIM_TOURNAMENT])
 
@@ -133,9 +137,9 @@ def upsert_dim_tournament(spark: SparkSession, data_dir: str, output: str | None
 def upsert_dim_final_rank(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the final-rank dimension and upsert the new sessions; returns it with what changed."""
     key = STAR_KEYS[DIM_FINAL_RANK]
-    dimension = StoredTable(spark, f"{output_folder(spark, output)}/{DIM_FINAL_RANK}", key)
+    dimension = star_table(spark, output_folder(spark, output), DIM_FINAL_RANK)
     upsert_final_ranks(player_hands(spark, data_dir), dimension)
-    before = dimension.read()
+    before = materialize(dimension.read())
     upsert_final_ranks(new_player_hands(spark, data_dir), dimension)
     return with_change_kind(before, dimension.read(), key)
 
@@ -148,8 +152,8 @@ def _dry_run(spark: SparkSession, data_dir: str, output: str | None) -> DataFram
     return session.table(STATUS_TABLE)
 
 
-def _stored_copy(rows: DataFrame, path: str) -> StoredTable:
-    table = StoredTable(rows.sparkSession, path)
-    if not table.version:
+def _stored_copy(rows: DataFrame, path: str) -> ParquetTable:
+    table = ParquetTable(rows.sparkSession, path)
+    if not table.loads:
         table.append(rows)
     return table

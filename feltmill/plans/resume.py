@@ -2,23 +2,24 @@
 
 from pyspark.sql import DataFrame
 
+from feltmill.functions.clock import utc_now
 from feltmill.functions.sql import derive, literal
 from feltmill.operators.joins import without_ids
 from feltmill.operators.running import with_running
 from feltmill.parsing.journal import log_lines, resume_decisions
-from feltmill.plans.convert import STATUS_TABLE, utc_now, write_conversion
+from feltmill.plans.convert import STATUS_TABLE, write_conversion
 from feltmill.schema import JOURNAL
 from feltmill.sources import files
+from feltmill.sources.partitioned import ParquetTable
 from feltmill.sources.scratch import materialize
 from feltmill.sources.sinks import Session, write_table
-from feltmill.sources.stored_table import StoredTable
 
 SESSION_JOURNAL = "journal"
 
 _LINE_KEY = ("session_id", "folder", "log_name", "line_no")
 
 
-def resume_conversion(logs: DataFrame, journal: StoredTable, destination: str) -> DataFrame:
+def resume_conversion(logs: DataFrame, journal: ParquetTable, destination: str) -> DataFrame:
     """Convert, as one new session, the log files that the journal does not show as done.
 
     Returns each log file's ``decision`` and, unless skipped, its ``status`` and ``player_rows``.
@@ -49,7 +50,7 @@ def resume_conversion(logs: DataFrame, journal: StoredTable, destination: str) -
     return decisions.join(outcomes, "file_id", "left")
 
 
-def _catch_up(journal: StoredTable, sessions: list[Session]) -> None:
+def _catch_up(journal: ParquetTable, sessions: list[Session]) -> None:
     """Every run catches up before it starts, so only the newest session can be missing."""
     for session in reversed(sessions):
         if files.exists(session.spark, f"{session.path}/{SESSION_JOURNAL}"):

@@ -1,35 +1,51 @@
-"""Growing a shared data set over several runs."""
+"""A shared data set that grows over several runs."""
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from feltmill.privacy.anonymize import Sharing, shared_star
+from feltmill.privacy.anonymize import SHARED_TABLES, Sharing, configured_salt, require_same_salt, shared_star
 from feltmill.privacy.report import REPORT_FILE, report_text
 from feltmill.schema import FACT, HAND_KEY, STAR_KEYS
 from feltmill.sources import files
+from feltmill.sources.partitioned import ParquetTable, by_hash
 from feltmill.sources.sinks import run_together
-from feltmill.sources.stored_table import StoredTable
 
 
-def append_to_shared(rows: DataFrame, folder: str, salt: str | None) -> DataFrame:
-    """Add the hands and dimension rows that the shared tables lack; returns the added events.
+class SharedStar:
+    """The three ``tables`` of mode ``full`` in a folder that can be handed out as it is.
 
-    The first run creates the tables. Shared rows never change, and with one salt for all runs a
-    player keeps one pseudonym. Dimensions come first, so that every shared event always joins.
+    All that the runs need to remember lies in ``private_folder``. Before anything is written, it
+    refuses to start without a ``salt``, given or configured, and to go on with another than the first.
     """
-    sharing, spark = Sharing.with_kept_salt(salt), rows.sparkSession
-    incoming = shared_star(rows, sharing)
-    tables = {name: StoredTable(spark, f"{folder}/{name}", STAR_KEYS[name]) for name in incoming}
-    run_together(
-        spark,
-        *(
-            partial(table.append_new, incoming[name], STAR_KEYS[name])
-            for name, table in tables.items()
-            if name != FACT
-        ),
-    )
-    added = tables[FACT].append_new(incoming[FACT], HAND_KEY)
-    report = f"{folder}/reports/{tables[FACT].version:06d}-{REPORT_FILE}"
-    files.write_text(spark, report, report_text(sharing))
-    return added
+
+    def __init__(self, spark: SparkSession, folder: str, private_folder: str, salt: str | None = None) -> None:
+        self._spark, self.folder = spark, folder
+        self.sharing = Sharing.with_kept_salt(salt or configured_salt(spark))
+        if f"{files.qualified(spark, private_folder)}/".startswith(f"{files.qualified(spark, folder)}/"):
+            raise ValueError("the private folder holds personal data and must lie outside the shared folder")
+        require_same_salt(spark, self.sharing.salt, private_folder)
+        self.tables = {
+            name: ParquetTable(
+                spark, f"{folder}/{name}", by_hash("tourn_id"), STAR_KEYS[name], f"{private_folder}/_work/{name}"
+            )
+            for name in SHARED_TABLES
+        }
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the hands and dimension rows of converted rows that the tables lack; shared rows never change.
+
+        Dimensions come first, so that every shared event always joins, and the report comes last.
+        """
+        incoming = shared_star(rows, self.sharing)
+        run_together(
+            self._spark,
+            *(
+                partial(table.append_new, incoming[name], STAR_KEYS[name])
+                for name, table in self.tables.items()
+                if name != FACT
+            ),
+        )
+        self.tables[FACT].append_new(incoming[FACT], HAND_KEY)
+        report = f"{self.folder}/reports/{self.tables[FACT].loads:06d}-{REPORT_FILE}"
+        files.write_text(self._spark, report, report_text(self.sharing))

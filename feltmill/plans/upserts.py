@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.sql import struct
 from feltmill.model.dimensions import (
@@ -13,10 +13,10 @@ from feltmill.model.dimensions import (
     tournaments_from,
 )
 from feltmill.model.fact import fact_player_action
-from feltmill.model.rows import rejected_rows
+from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.schema import DIM_FINAL_RANK, FILE_ORDER, HAND_KEY, OWNER_TOURNAMENT_KEY, STAR_KEYS
+from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable
 from feltmill.sources.sinks import run_together
-from feltmill.sources.stored_table import Keys, StoredTable
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -26,29 +26,33 @@ def unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def insert_new_hands(rows: DataFrame, fact: StoredTable, quarantine: StoredTable) -> DataFrame:
-    """Add the events of every hand that the fact table lacks, and return them.
+def star_table(spark: SparkSession, folder: str, name: str) -> ParquetTable:
+    """One of the four tables of a plain star schema that is kept current in a folder."""
+    return ParquetTable(spark, f"{folder}/{name}", BY_TOURNAMENT, STAR_KEYS[name])
 
-    A stored hand stays as it is, so the events of two copies never mix. All new hands arrive in one
-    change, so none is ever half there.
+
+def insert_new_hands(rows: DataFrame, fact: ParquetTable, quarantine: ParquetTable) -> None:
+    """Add the events of every hand that the fact table lacks.
+
+    A stored hand stays as it is, so the events of two copies never mix. A hand's events are in one
+    file, so none is ever half there.
     """
-    added, _ = run_together(
+    run_together(
         rows.sparkSession,
         lambda: fact.append_new(fact_player_action(rows), HAND_KEY),
         lambda: quarantine.append_new(rejected_rows(rows), FILE_ORDER),
     )
-    return added
 
 
-def upsert_final_ranks(rows: DataFrame, dimension: StoredTable, batch_id: int | None = None) -> None:
+def upsert_final_ranks(rows: DataFrame, dimension: ParquetTable, batch_id: int | None = None) -> None:
     """Upsert places and prizes. Both are maxima, so the dimension is its own state."""
     dimension.merge(dim_final_rank(rows), STAR_KEYS[DIM_FINAL_RANK], merge_ranks, batch_id)
 
 
 def upsert_tournaments(
     rows: DataFrame,
-    evidence: StoredTable,
-    dimension: StoredTable,
+    evidence: ParquetTable,
+    dimension: ParquetTable,
     batch_id: int | None = None,
     publish: Transform = unchanged,
 ) -> None:
@@ -58,28 +62,24 @@ def upsert_tournaments(
     each came from. Between hands of one moment an earlier load wins; the batches of a stream are
     all one load, in which file order decides.
     """
-    incoming = tournament_evidence(rows, evidence.version if batch_id is None else 0)
-    touched = evidence.merge(incoming, OWNER_TOURNAMENT_KEY, merge_evidence, batch_id).select(*OWNER_TOURNAMENT_KEY)
-    refresh(dimension, evidence, touched, tournaments_from, batch_id, publish)
+    incoming = tournament_evidence(rows, evidence.loads if batch_id is None else 0)
+    evidence.merge(incoming, OWNER_TOURNAMENT_KEY, merge_evidence, batch_id)
+    refresh(dimension, evidence, usable_rows(rows).select(*OWNER_TOURNAMENT_KEY), tournaments_from, batch_id, publish)
 
 
 def refresh(
-    table: StoredTable,
-    state: StoredTable,
+    table: ParquetTable,
+    state: ParquetTable,
     touched: DataFrame,
     build: Transform,
     batch_id: int | None,
     publish: Transform = unchanged,
 ) -> None:
     """Replace a table's rows for the ``touched`` keys by what ``build`` makes of their state."""
-    if table.has_batch(batch_id):
-        return
-    if not table.version:
+    if not table.loads:
         table.append(publish(build(state.read())), batch_id)
-        return
-    keys = Keys(touched, touched.columns)
-    published_keys = keys if publish is unchanged else Keys(publish(touched), touched.columns)
-    table.replace(published_keys, publish(build(keys.select_from(state.read()))), batch_id)
+    elif not table.has_batch(batch_id):
+        table.replace(publish(touched.distinct()), publish(build(state.matching(touched))), batch_id)
 
 
 def with_change_kind(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

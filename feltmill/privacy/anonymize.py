@@ -1,12 +1,14 @@
 """What a shared copy of the star schema keeps, replaces and removes."""
 
 import hashlib
+import os
 import secrets
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feltmill.model.fact import fact_player_action
 from feltmill.model.star import star_schema
 from feltmill.operators.joins import lookup
 from feltmill.privacy.pseudonyms import Pseudonymizer, pseudonymizer
@@ -34,12 +36,10 @@ DROPPED_COLUMNS = (
 
 # Spark hides the value of every setting with "secret" in its name from its logs.
 SALT_SETTING = "spark.feltmill.secret.salt"
+SALT_VARIABLE = "FELTMILL_SALT"
 
 RANDOM_SALT_BYTES = 16
 
-# A public salt that makes studies reproducible and protects nobody. No job falls back on it.
-STUDY_SALT = "study-salt-1"
-
 
 class UnknownModeError(ValueError):
     """The mode is not one of :data:`MODES`."""
@@ -80,13 +80,8 @@ class Sharing:
 
 
 def configured_salt(spark: SparkSession) -> str | None:
-    """The kept salt from the session's configuration, if there is one."""
-    return spark.conf.get(SALT_SETTING, None)
-
-
-def study_salt(spark: SparkSession) -> str:
-    """The salt of the named queries: the configured one, or else :data:`STUDY_SALT`."""
-    return configured_salt(spark) or STUDY_SALT
+    """The kept salt from the session's configuration or else the environment, if there is one."""
+    return spark.conf.get(SALT_SETTING, None) or os.environ.get(SALT_VARIABLE)
 
 
 def require_same_salt(spark: SparkSession, salt: str, private_folder: str) -> None:
@@ -119,9 +114,19 @@ def anonymize(
     return table.withColumns(replaced).drop(*DROPPED_COLUMNS)
 
 
-def owners_of(rows: DataFrame, column: str) -> DataFrame:
-    """The distinct owners of converted rows in ``column``, each with ``is_owner`` true."""
-    return rows.selectExpr(f"owner_name AS {column}", "true AS is_owner").distinct()
+def anonymize_for(mode: str, table: DataFrame, pseudonym: Pseudonymizer) -> DataFrame:
+    """:func:`anonymize` as a mode asks. For ``keep-owner``, a table with players needs their ``is_owner``."""
+    spared = ("true", "is_owner") if mode == KEEP_OWNER else ()
+    return anonymize(table, pseudonym, *spared).drop("is_owner")
+
+
+def fact_with_owners(rows: DataFrame) -> DataFrame:
+    """The fact table with ``is_owner`` true for players who own any log.
+
+    They are marked on the converted rows, so the events stay on their hand's partition.
+    """
+    owners = rows.selectExpr("owner_name AS player", "true AS is_owner").distinct()
+    return fact_player_action(lookup(rows, owners, ["player"]), carried=["is_owner"])
 
 
 def shared_star(rows: DataFrame, sharing: Sharing) -> dict[str, DataFrame]:
@@ -130,13 +135,7 @@ def shared_star(rows: DataFrame, sharing: Sharing) -> dict[str, DataFrame]:
     In mode ``keep-owner`` an owner keeps their nickname in other owners' hands too.
     """
     tables = star_schema(rows, SHARED_TABLES)
+    if sharing.mode == KEEP_OWNER:
+        tables[FACT] = fact_with_owners(rows)
     pseudonym = pseudonymizer(sharing.salt)
-    if sharing.mode == FULL:
-        return {name: anonymize(table, pseudonym) for name, table in tables.items()}
-    tables[FACT] = lookup(tables[FACT], owners_of(rows, "player"), ["player"]).selectExpr(
-        *tables[FACT].columns, "is_owner"
-    )
-    return {
-        name: anonymize(table, pseudonym, "true", "is_owner").drop("is_owner")
-        for name, table in tables.items()
-    }
+    return {name: anonymize_for(sharing.mode, table, pseudonym) for name, table in tables.items()}

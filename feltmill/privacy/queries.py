@@ -1,19 +1,22 @@
-"""Shareable exports of a data folder's archive, and reports on them."""
+"""Shareable exports of a data folder's archive, and reports on them.
+
+A query that takes a ``salt`` uses the configured one by default. Without either, an export draws a
+random salt and an append is refused.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltmill.functions.sql import derive, named
+from feltmill.functions.sql import named
 from feltmill.model.fact import fact_player_action
 from feltmill.model.hands import HAND
-from feltmill.model.star import star_schema
 from feltmill.operators.joins import lookup
 from feltmill.plans.model import model_source
 from feltmill.plans.requests import run_requests
-from feltmill.plans.share import append_to_shared
-from feltmill.privacy.anonymize import FULL, KEEP_OWNER, MODES, Sharing, owners_of, study_salt
+from feltmill.plans.share import SharedStar
+from feltmill.privacy.anonymize import FULL, KEEP_OWNER, MODES, Sharing, anonymize, configured_salt
 from feltmill.privacy.pseudonyms import pseudonymizer
 from feltmill.privacy.report import REPORT_FILE, column_manifest, report_text
-from feltmill.privacy.risk import fingerprint_risk, volume_profiles
+from feltmill.privacy.risk import fingerprint_risk, linkage_audit, volume_profiles
 from feltmill.schema import DIM_HAND, DIM_TOURNAMENT, FACT, OWNER_HAND_KEY, OWNER_TOURNAMENT_KEY
 from feltmill.sources import files
 from feltmill.sources.scratch import output_folder
@@ -21,15 +24,19 @@ from feltmill.sources.sinks import Session, write_table
 from feltmill.sources.tables import export_requests, new_player_hands, player_hands, table_path
 
 
-def gdpr_export_full(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def gdpr_export_full(
+    spark: SparkSession, data_dir: str, output: str | None = None, salt: str | None = None
+) -> DataFrame:
     """Export the star schema with pseudonyms for everyone and no times; returns its fact table."""
-    return _export(spark, data_dir, output, FULL, study_salt(spark)).table(FACT)
+    return _export(spark, data_dir, output, FULL, salt or configured_salt(spark)).table(FACT)
 
 
-def gdpr_export_keep_owner(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def gdpr_export_keep_owner(
+    spark: SparkSession, data_dir: str, output: str | None = None, salt: str | None = None
+) -> DataFrame:
     """Export the star schema for a coach, owners named; returns its events joined with both
     dimensions, which shows that the shared tables still fit together."""
-    session = _export(spark, data_dir, output, KEEP_OWNER, study_salt(spark))
+    session = _export(spark, data_dir, output, KEEP_OWNER, salt or configured_salt(spark))
     buy_ins = session.table(DIM_TOURNAMENT).select(*OWNER_TOURNAMENT_KEY, "buy_in")
     hands = lookup(session.table(DIM_HAND), buy_ins, OWNER_TOURNAMENT_KEY)
     return (
@@ -48,31 +55,39 @@ def gdpr_export_random_salt(spark: SparkSession, data_dir: str, output: str | No
     return volume_profiles(_export(spark, data_dir, output, FULL, None).table(FACT))
 
 
-def gdpr_append_session(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def gdpr_append_session(
+    spark: SparkSession, data_dir: str, output: str | None = None, salt: str | None = None
+) -> DataFrame:
     """Share the archive, then append the new sessions; returns each pseudonym's hands from both."""
-    shared, salt = f"{output_folder(spark, output)}/shared", study_salt(spark)
-    stored = append_to_shared(player_hands(spark, data_dir), shared, salt)
-    appended = append_to_shared(new_player_hands(spark, data_dir), shared, salt)
+    folder, archive = output_folder(spark, output), player_hands(spark, data_dir)
+    shared = SharedStar(spark, f"{folder}/shared", f"{folder}/private", salt)
+    shared.append(archive)
+    shared.append(new_player_hands(spark, data_dir))
+
+    archived = fact_player_action(archive).selectExpr(*HAND, "true AS is_archived").distinct()
     return (
-        derive(stored, is_new="false")
-        .unionByName(derive(appended, is_new="true"))
-        .groupBy(*HAND, "player", "is_new")
+        shared.tables[FACT]
+        .read()
+        .groupBy(*HAND, "player")
         .agg(*named(events="count(*)"))
+        .join(anonymize(archived, pseudonymizer(shared.sharing.salt)), list(HAND), "left")
         .groupBy("player")
         .agg(
             *named(
-                stored_hands="count_if(NOT is_new)",
-                appended_hands="count_if(is_new)",
+                stored_hands="count(is_archived)",
+                appended_hands="count_if(is_archived IS NULL)",
                 events="sum(events)",
             )
         )
     )
 
 
-def anonymization_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def anonymization_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, salt: str | None = None
+) -> DataFrame:
     """What each mode does to each column; writes that table, and each mode's report after it."""
-    rows, folder, salt = player_hands(spark, data_dir), output_folder(spark, output), study_salt(spark)
-    manifest = column_manifest(star_schema(rows), owners_of(rows, "value"), pseudonymizer(salt))
+    folder, salt = output_folder(spark, output), salt or configured_salt(spark)
+    manifest = column_manifest(player_hands(spark, data_dir), pseudonymizer(Sharing.of(FULL, salt).salt))
     written = write_table(manifest, f"{folder}/anonymization_manifest")
     for mode in MODES:
         files.write_text(spark, f"{folder}/{mode}-{REPORT_FILE}", report_text(Sharing.of(mode, salt)))
@@ -84,6 +99,12 @@ def hand_fingerprint_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return fingerprint_risk(fact_player_action(player_hands(spark, data_dir)))
 
 
+def gdpr_linkage_audit(spark: SparkSession, data_dir: str, salt: str | None = None) -> DataFrame:
+    """Which pseudonyms of the archive's full export someone who holds the new sessions could unmask."""
+    facts = (fact_player_action(table(spark, data_dir)) for table in (player_hands, new_player_hands))
+    return linkage_audit(*facts, pseudonymizer(Sharing.of(FULL, salt or configured_salt(spark)).salt))
+
+
 def run_export_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Check each modelling request and run the valid ones; returns what became of each."""
     session = Session.new(spark, output_folder(spark, output))

@@ -1,12 +1,13 @@
 """The record of an anonymization, for whoever answers for the shared data or receives it."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from feltmill.functions.sql import derive, literals, named
-from feltmill.operators.joins import lookup
+from feltmill.functions.sql import derive, named, struct
+from feltmill.model.fact import BOARD_CARDS
+from feltmill.model.star import star_schema
 from feltmill.privacy.anonymize import (
     DROPPED_COLUMNS,
     FULL,
@@ -15,9 +16,12 @@ from feltmill.privacy.anonymize import (
     MODES,
     SHARED_TABLES,
     Sharing,
+    anonymize_for,
+    fact_with_owners,
 )
 from feltmill.privacy.pseudonyms import Pseudonymizer
-from feltmill.schema import DIM_FINAL_RANK
+from feltmill.schema import DIM_FINAL_RANK, FACT
+from feltmill.sources.scratch import materialize
 from feltmill.sources.tables import small_table
 
 REPORT_FILE = "anonymization.txt"
@@ -33,25 +37,21 @@ _OWNER_RISKS = {
     KEEP_OWNER: "The owners are named on purpose, together with every card they held.",
 }
 
-
-def treatment(mode: str, table: str, column: str) -> str:
-    """Whether a mode leaves a column ``kept``, ``pseudonymized``, ``dropped`` or ``omitted``."""
-    if table not in SHARED_TABLES:
-        return "omitted"
-    if column in DROPPED_COLUMNS:
-        return "dropped"
-    if column in IDENTIFYING_COLUMNS and (mode, column) != (KEEP_OWNER, "owner_name"):
-        return "pseudonymized"
-    return "kept"
+# Fact columns that change together. All the others are the same on all of a player's events in a hand.
+_VARY_TOGETHER = (
+    BOARD_CARDS,
+    ("owner_combination", "owner_score", "revealed_combination", "revealed_score"),
+    ("street", "verb", "action_index", "action_order"),
+    ("added_value", "total_value"),
+    ("stack_after",),
+    ("total_pot",),
+)
+_PLACE = ["table_name", "column_name"]
 
 
 def report_text(sharing: Sharing) -> str:
     """What was done to the shared tables and which risks remain. It never holds the salt."""
-    replaced = [
-        column
-        for column in IDENTIFYING_COLUMNS
-        if treatment(sharing.mode, SHARED_TABLES[0], column) == "pseudonymized"
-    ]
+    replaced = [name for name in IDENTIFYING_COLUMNS if (sharing.mode, name) != (KEEP_OWNER, "owner_name")]
     return f"""How these tables were anonymized
 
 Mode: {sharing.mode}
@@ -72,50 +72,76 @@ Whether the tables may be shared is still for their controller to decide.
 """
 
 
-def column_manifest(
-    star: Mapping[str, DataFrame], owners: DataFrame, pseudonym: Pseudonymizer
-) -> DataFrame:
-    """Per mode and column of the plain tables: its treatment, and its values before and after.
+def column_manifest(rows: DataFrame, pseudonym: Pseudonymizer) -> DataFrame:
+    """Per mode and column of the star schema over converted rows: its treatment, and its values before and after.
 
-    ``owners`` has the owners' nicknames in ``value``. All columns of a table are profiled in one
-    pass, and pseudonyms are computed for distinct values only.
+    Which columns are exported, and what stands in the identifying ones, is taken from the output of the
+    export's own anonymizer. So a leak there shows here.
     """
-    place = ["table_name", "column_name"]
-    fields = ["gdpr_mode", *place, "treatment"]
-    catalogue = [
-        dict(zip(fields, (mode, name, column, treatment(mode, name, column)), strict=True))
-        for mode in MODES
-        for name, table in star.items()
-        for column in table.columns
-    ]
-    columns = small_table(owners.sparkSession, catalogue, dict.fromkeys(fields, "string"))
-
-    cells = reduce(DataFrame.union, (_cells(name, table) for name, table in star.items()))
-    values = lookup(cells.groupBy(*place, "value").agg(*named(size="count(*)")), owners, ["value"])
-    hashed = derive(
-        values, identifier=f"if(column_name IN ({literals(IDENTIFYING_COLUMNS)}), value, NULL)"
-    ).withColumn("pseudonym", pseudonym("identifier"))
-    exported = derive(
-        hashed.join(columns.hint("broadcast"), place),
-        exported=f"""CASE
-            WHEN treatment = 'kept' THEN value
-            WHEN treatment <> 'pseudonymized' THEN NULL
-            WHEN gdpr_mode = '{KEEP_OWNER}' AND column_name = 'player' AND is_owner THEN value
-            ELSE pseudonym
-        END""",
+    star = star_schema(rows) | {FACT: fact_with_owners(rows)}
+    star = {name: materialize(table) for name, table in star.items()}
+    catalogue, exports = [], []
+    for mode in MODES:
+        for name, table in star.items():
+            exported = anonymize_for(mode, table, pseudonym).columns if name in SHARED_TABLES else None
+            for column in table.drop("is_owner").columns:
+                treatment = _treatment(mode, column, exported)
+                catalogue.append({"gdpr_mode": mode, "table_name": name, "column_name": column, "treatment": treatment})
+            if exported:
+                exports.append(derive(_identifiers(name, table, mode, pseudonym), gdpr_mode=f"'{mode}'"))
+
+    cells = _union(_cells(name, table, group) for name, table in star.items() for group in _column_groups(table))
+    plain = cells.groupBy(*_PLACE).agg(
+        *named(nulls="sum(if(value IS NULL, size, 0))", distinct_before="count(DISTINCT value)", size="sum(size)")
+    )
+    measured = _union(exports).groupBy("gdpr_mode", *_PLACE).agg(
+        *named(distinct_after="count(DISTINCT after)", clear_rows="sum(if(after = before, size, 0))")
+    )
+    columns = small_table(rows.sparkSession, catalogue, dict.fromkeys(catalogue[0], "string"))
+    joined = columns.join(plain, _PLACE, "left").join(measured, ["gdpr_mode", *_PLACE], "left")
+    return joined.selectExpr(
+        *columns.columns,
+        "nulls",
+        "distinct_before",
+        "coalesce(distinct_after, if(treatment = 'kept', distinct_before, 0)) AS distinct_after",
+        "coalesce(clear_rows, if(treatment = 'kept', size - nulls, 0)) AS clear_rows",
+    ).fillna(0)
+
+
+def _treatment(mode: str, column: str, exported: Sequence[str] | None) -> str:
+    if exported is None:
+        return "omitted"
+    if column not in exported:
+        return "dropped"
+    if column in IDENTIFYING_COLUMNS and (mode, column) != (KEEP_OWNER, "owner_name"):
+        return "pseudonymized"
+    return "kept"
+
+
+def _column_groups(table: DataFrame) -> list[Sequence[str]]:
+    groups = [group for group in _VARY_TOGETHER if set(group) <= set(table.columns)]
+    return [*groups, table.drop("is_owner", *(name for group in groups for name in group)).columns]
+
+
+def _cells(name: str, table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns' values, each with the ``size`` of its group; rows are combined before they are unpivoted."""
+    pairs = ", ".join(f"'{column}', string({column})" for column in columns)
+    combined = table.groupBy(*columns).agg(*named(size="count(*)"))
+    return combined.selectExpr(
+        f"'{name}' AS table_name", f"stack({len(columns)}, {pairs}) AS (column_name, value)", "size"
     )
-    counts = {
-        "nulls": "sum(if(value IS NULL, size, 0))",
-        "distinct_before": "count(value)",
-        "distinct_after": "count(DISTINCT exported)",
-        "clear_rows": "sum(if(exported = value, size, 0))",
-    }
-    measured = exported.groupBy("gdpr_mode", *place).agg(*named(**counts))
-    return columns.join(measured, ["gdpr_mode", *place], "left").fillna(0, list(counts))
-
-
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    pairs = ", ".join(f"'{column}', CAST({column} AS string)" for column in table.columns)
-    return table.selectExpr(
-        f"'{name}' AS table_name", f"stack({len(table.columns)}, {pairs}) AS (column_name, value)"
+
+
+def _identifiers(name: str, table: DataFrame, mode: str, pseudonym: Pseudonymizer) -> DataFrame:
+    """The identifying values ``before`` and ``after`` the anonymizer, which sees each combination once."""
+    columns = [column for column in IDENTIFYING_COLUMNS if column in table.columns]
+    combined = table.groupBy(*columns, *{"is_owner"} & {*table.columns}).agg(*named(size="count(*)"))
+    exported = anonymize_for(mode, derive(combined, plain=struct(*columns)), pseudonym)
+    triples = ", ".join(f"'{column}', string(plain.{column}), string({column})" for column in columns)
+    return exported.selectExpr(
+        f"'{name}' AS table_name", f"stack({len(columns)}, {triples}) AS (column_name, before, after)", "size"
     )
+
+
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)

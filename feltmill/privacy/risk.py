@@ -1,31 +1,21 @@
 """How far hands and players can still be singled out. A plain or a shared fact table will do."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feltmill.functions.sql import derive, named, struct
 from feltmill.model.fact import BOARD_CARDS
 from feltmill.model.hands import HAND
+from feltmill.privacy.pseudonyms import Pseudonymizer
+from feltmill.sources.scratch import materialize
 
 # A hand that looks like fewer than this many, itself included, is easy to match.
 SAFE_CROWD = 5
 
 
 def fingerprint_risk(fact: DataFrame) -> DataFrame:
-    """By a hand's last street: how many hands their board and bet sequence alone give away.
-
-    Sequences are compared by their SHA-256 digest, so that only 32 bytes per hand are shuffled.
-    """
-    event = struct("action_order", "street", "verb", "added_value", *BOARD_CARDS)
-    hands = fact.groupBy(*HAND).agg(*named(events=f"sort_array(collect_list({event}))"))
-    crowds = (
-        derive(
-            hands,
-            last_street="element_at(events, -1).street",
-            fingerprint="unhex(sha2(to_json(events), 256))",
-        )
-        .groupBy("last_street", "fingerprint")
-        .agg(*named(crowd="count(*)"))
-    )
+    """By a hand's last street: how many hands their board and bet sequence alone give away."""
+    crowds = _fingerprints(fact).groupBy("last_street", "fingerprint").agg(*named(crowd="count(*)"))
     streets = crowds.groupBy("last_street").agg(
         *named(
             hands="sum(crowd)",
@@ -53,3 +43,49 @@ def volume_profiles(fact: DataFrame) -> DataFrame:
         .groupBy("is_owner", "tournaments", "hands")
         .agg(*named(players="count(*)", events="sum(events)"))
     )
+
+
+def linkage_audit(fact: DataFrame, outsiders_fact: DataFrame, pseudonym: Pseudonymizer) -> DataFrame:
+    """The pseudonyms of a plain fact table's export that someone with another fact table could unmask.
+
+    Two hands match if they show a board and no other hand on either side has their fingerprint. Their
+    events then pair pseudonyms with nicknames. Each pseudonym gets the ``nickname`` that most hands point
+    to, and with it goes all its play, matched or not. Only the result's few players are hashed.
+    """
+    hands = materialize(_fingerprints(fact))
+    matches = _distinctive(hands, "players").join(_distinctive(_fingerprints(outsiders_fact), "nicknames"), "fingerprint")
+    links = (
+        matches.selectExpr("inline(array_distinct(arrays_zip(players, nicknames))) AS (player, nickname)")
+        .groupBy("player", "nickname")
+        .agg(*named(hands="count(*)"))
+        .groupBy("player")
+        .agg(*named(nickname="min(struct(-hands, nickname)).nickname", linked_hands="max(hands)", candidates="count(*)"))
+    )
+    exposure = (
+        hands.selectExpr("tourn_id", "explode(array_distinct(players)) AS player")
+        .groupBy("player")
+        .agg(*named(exposed_hands="count(*)", exposed_tournaments="count(DISTINCT tourn_id)"))
+    )
+    return links.join(exposure, "player").select(
+        pseudonym("player").alias("pseudonym"),
+        *("nickname", "linked_hands", "candidates", "exposed_hands", "exposed_tournaments"),
+        F.expr("player = nickname AS is_correct"),
+    )
+
+
+def _fingerprints(fact: DataFrame) -> DataFrame:
+    """Per hand the SHA-256 digest of its board and bets, and who made each of its events."""
+    event = struct(seen=struct("action_order", "street", "verb", "added_value", *BOARD_CARDS), player="player")
+    hands = fact.groupBy(*HAND).agg(*named(events=f"sort_array(collect_list({event}))"))
+    return hands.selectExpr(
+        "tourn_id",
+        "element_at(events, -1).seen.street AS last_street",
+        "unhex(sha2(to_json(events.seen), 256)) AS fingerprint",
+        f"exists(events.seen, e -> coalesce({', '.join(f'e.{card}' for card in BOARD_CARDS)}) IS NOT NULL) AS has_board",
+        "events.player AS players",
+    )
+
+
+def _distinctive(hands: DataFrame, players: str) -> DataFrame:
+    alike = hands.where("has_board").groupBy("fingerprint").agg(*named(crowd="count(*)", **{players: "min(players)"}))
+    return alike.where("crowd = 1").drop("crowd")

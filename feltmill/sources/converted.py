@@ -1,16 +1,12 @@
 """Reading converted rows: our own tables, and folders with one Parquet file per tournament."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from feltmill.functions.clock import from_epoch_micros
+from feltmill.functions.sql import aliased
 from feltmill.schema import ARCHIVE, ddl
 from feltmill.sources import files
-from feltmill.sources.scratch import materialize
-from feltmill.sources.stored_table import StoredTable
-from feltmill.sources.tables import arrow_schema, read_source_table
+from feltmill.sources.tables import read_source_table, with_settings
 
 # The table of converted rows inside a conversion session's folder.
 ROWS_TABLE = "player_hands"
@@ -35,27 +31,39 @@ PANDAS_NAMES = {
     "hand_result": "Result",
 }
 
+# With these, Spark reads nanosecond times as integers and Parquet's null type as any type.
+_MIXED_TYPES = {
+    "spark.sql.legacy.parquet.nanosAsLong": "true",
+    "spark.sql.parquet.enableVectorizedReader": "false",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
+# A file that does not say where its rows came from is its own source, converted when last modified.
+_OWN_LINEAGE = {
+    "source_file": files.decoded("substring_index(_metadata.file_path, '/', -2)"),
+    "source_row": "_metadata.row_index",
+    "converted_at": from_epoch_micros("unix_micros(_metadata.file_modification_time)"),
+}
+
 
 def read_converted(spark: SparkSession, source: str) -> DataFrame:
     """The converted rows of a source, with the columns of :data:`~feltmill.schema.ARCHIVE`.
 
-    The source is a conversion session, a destination with many of them, a Parquet or stored table
-    with the archive's columns, or a folder for :func:`load_converted_folder`, known by its
+    The source is a conversion session, a destination with many of them, a Parquet table with the
+    archive's columns, or a folder for :func:`load_converted_folder`, known by its
     ``<yyyymmdd>-T<id>.parquet`` files or its ``success.txt``. Fails at once if it is none of these.
     """
     if not files.is_folder(spark, source):
         if files.exists(spark, source) and not source.endswith(".parquet"):
             raise NotADirectoryError(f"source {source!r} is neither a folder nor a Parquet file")
         return read_source_table(spark, source, ARCHIVE)
-    if (stored := StoredTable(spark, source)).version:
-        return stored.read().selectExpr(*ARCHIVE)
-    for rows in (f"{source}/{ROWS_TABLE}", f"{source}/{ALL_SESSIONS_ROWS}"):
+    folder = files.escaped(source)
+    for rows in (f"{folder}/{ROWS_TABLE}", f"{folder}/{ALL_SESSIONS_ROWS}"):
         if files.has_match(spark, rows):
             return spark.read.schema(ddl(ARCHIVE)).parquet(rows, recursiveFileLookup=True)
-    if files.count_matches(spark, source, "{[0-9]*-T*.parquet,success.txt}"):
-        # Stored once in the declared types, the rows can be read column by column from then on.
-        return materialize(load_converted_folder(spark, source))
-    if not files.count_matches(spark, source, "{*.parquet,*=*}"):
+    if files.has_match(spark, f"{folder}/{{[0-9]*-T*.parquet,success.txt}}"):
+        return load_converted_folder(spark, source)
+    if not files.has_match(spark, f"{folder}/{{*.parquet,*=*}}"):
         raise FileNotFoundError(f"source {source!r} holds no *.parquet file")
     return read_source_table(spark, source, ARCHIVE)
 
@@ -64,35 +72,28 @@ def load_converted_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder of small Parquet files whose stored types differ as one declared table.
 
     Such files hold nanosecond timestamps, and Parquet's null type wherever a column happened to be
-    empty; Spark's own reader refuses both. So Spark lists, packs and reads the files as bytes, and
-    Arrow casts each to the declared schema in the task that read it. A file that does not say where
-    its rows came from is its own ``source_file``, converted when it was last modified.
+    empty. One of them tells how the columns are spelt and whether times are in nanoseconds; the others
+    must agree in that. The result is a plain scan, in a session of its own that has the settings for it.
     """
-    found = files.read_folder(spark, folder, "*.parquet")
-    declared = arrow_schema(ARCHIVE)
-    spellings = {
-        spelling.replace("_", "").lower(): name
-        for name in ARCHIVE
-        for spelling in (name, PANDAS_NAMES.get(name, name))
-    }
-
-    def cast_file(path: str, modified: pa.Scalar, content: pa.Buffer) -> pa.Table:
-        stored = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
-        columns = {
-            "source_file": pa.repeat("/".join(path.split("/")[-2:]), len(stored)),
-            "source_row": pa.array(range(len(stored))),
-            "converted_at": pa.repeat(modified, len(stored)),
-        }
-        for name in stored.column_names:
-            columns[spellings.get(name.replace("_", "").lower())] = stored[name]
-        if missing := [name for name in declared.names if name not in columns]:
-            raise ValueError(f"{path} is not converted data: it lacks {', '.join(missing)}")
-        cast = [columns[f.name].cast(f.type, safe=not pa.types.is_timestamp(f.type)) for f in declared]
-        return pa.table(cast, schema=declared)
-
-    def cast_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, modified, content in zip(*batch.columns, strict=True):
-                yield from cast_file(path.as_py(), modified, content.as_buffer()).to_batches()
-
-    return found.select("path", "modificationTime", "content").mapInArrow(cast_files, ddl(ARCHIVE))
+    session = with_settings(spark, _MIXED_TYPES)
+    if files.is_folder(spark, folder) and not files.has_match(spark, f"{files.escaped(folder)}/*.parquet"):
+        raise FileNotFoundError(f"source {folder!r} holds no *.parquet file")
+    stored = dict(files.read_folder(session, folder, "*.parquet", "parquet").dtypes)
+    spellings = {_plain(spelling): name for name in ARCHIVE for spelling in (name, PANDAS_NAMES.get(name, name))}
+    columns = {spellings[_plain(name)]: name for name in stored if _plain(name) in spellings}
+    if missing := [name for name in ARCHIVE if name not in columns and name not in _OWN_LINEAGE]:
+        raise ValueError(f"source {folder!r} is not converted data: it lacks {', '.join(missing)}")
+
+    types, values = {}, dict(_OWN_LINEAGE)
+    for name, column in columns.items():
+        # A local time can be untyped in the one file, and then has the unit of the other time.
+        unit_of = columns["hand_time_cet" if name == "hand_time_local" else name]
+        in_nanos = (ARCHIVE[name], stored[unit_of]) == ("timestamp_ntz", "bigint")
+        types[column] = "bigint" if in_nanos else ARCHIVE[name]
+        values[name] = from_epoch_micros(f"{column} DIV 1000") if in_nanos else column
+    rows = files.read_folder(session, folder, "*.parquet", "parquet", schema=ddl(types))
+    return rows.selectExpr(*aliased(**{name: values[name] for name in ARCHIVE}))
+
+
+def _plain(name: str) -> str:
+    return name.replace("_", "").lower()

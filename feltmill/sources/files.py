@@ -4,29 +4,26 @@ These helpers touch metadata and small text files only; data always moves throug
 here, or anywhere else in the library, deletes or overwrites a file.
 """
 
-import fnmatch
-import os
 import re
 import uuid
-from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Spark counts every file as 4 MB more than it is, which leaves a task 32 logs and as little to write.
-OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
-SMALL_FILE_OPEN_COST = "8k"
-MANY_FILES = 500
-
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def escaped(path: str) -> str:
+    """The path as Spark's readers need it to take it literally, and not as a glob."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, with the scheme of the file system it lies on."""
+    """The absolute path, with the scheme of the file system it lies on."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -47,60 +44,46 @@ def has_match(spark: SparkSession, glob: str) -> bool:
     return bool(file_system.globStatus(pattern))
 
 
-def count_matches(spark: SparkSession, folder: str, glob: str) -> int:
-    """How many direct children of the folder match the glob; 0 if it is missing."""
-    return len(_children(spark, folder, glob))
-
-
 def child_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
-    """The sorted names of the folder's direct children that match; none if it is missing."""
-    children, jvm = _children(spark, folder, glob), spark._jvm
-    if not len(children):
-        return []
-    # Joined in the JVM, the listing crosses into Python in one call however long it is.
-    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(children)
-    listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
-    return sorted(path.rpartition("/")[2] for path in listing.split("\0"))
-
-
-def _children(spark: SparkSession, folder: str, glob: str):
+    """The sorted names of a small folder's direct children that match; none if it is missing."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return file_system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(glob))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+    return sorted(child.getPath().getName() for child in file_system.listStatus(location, matching))
 
 
-def count_readable(spark: SparkSession, folder: str, glob: str) -> int:
-    """How many of a source folder's files match; fails clearly if Spark could not read them all."""
+def read_folder(spark: SparkSession, folder: str, glob: str, file_format: str, **options) -> DataFrame:
+    """The folder's own files that match, and not those of its subfolders. It is listed once."""
     if not exists(spark, folder):
         raise FileNotFoundError(f"source {folder!r} does not exist")
     if not is_folder(spark, folder):
         raise NotADirectoryError(f"source {folder!r} is not a folder")
-    # The JVM skips local files without a word if its locale cannot spell their names.
-    visible, address = count_matches(spark, folder, glob), urlparse(qualified(spark, folder))
-    if address.scheme == "file" and len(fnmatch.filter(os.listdir(unquote(address.path)), glob)) > visible:
-        raise OSError(f"Spark cannot see some files in {folder!r}; names and locale (LC_ALL) must be UTF-8")
-    return visible
-
-
-def read_folder(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    """The folder's own files that match, as rows of Spark's binary file source; there must be one."""
-    matches = count_readable(spark, folder, glob)
-    if not matches:
-        raise FileNotFoundError(f"source {folder!r} holds no {glob} file")
-    if matches > MANY_FILES:
-        expect_small_files(spark)
     # Only a recursive lookup keeps Spark from taking subfolders for partitions. Their files are
     # then left out by their depth, before anything is read.
-    found = spark.read.load(folder, "binaryFile", pathGlobFilter=glob, recursiveFileLookup=True)
-    depth = len(re.findall("[^/]+", qualified(spark, folder))) + 1
-    return found.where(f"regexp_count(_metadata.file_path, '[^/]+') = {depth}")
+    found = spark.read.load(escaped(folder), file_format, pathGlobFilter=glob, recursiveFileLookup=True, **options)
+    return found.where(_lies_in(spark, folder, "_metadata.file_path"))
+
+
+def listed_names(scan: DataFrame, folder: str) -> DataFrame:
+    """The ``file_name`` of each file that :func:`read_folder` listed, also those that give no row.
+
+    The listing becomes a table inside the JVM, so none of it passes through Python.
+    """
+    spark = scan.sparkSession
+    listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    table = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    name = decoded("substring_index(value, '/', -1)")
+    return DataFrame(table.toDF(), spark).where(_lies_in(spark, folder, "value")).selectExpr(f"{name} AS file_name")
+
+
+def decoded(uri: str) -> str:
+    """The expression for a path that Spark gives as a URI, in which a plus sign is no space."""
+    return f"url_decode(replace({uri}, '+', '%2B'))"
 
 
-def expect_small_files(spark: SparkSession) -> None:
-    """Have the session pack files into tasks by their real size, unless the user has set this."""
-    if spark.conf.get(OPEN_COST_SETTING, None) is None:
-        spark.conf.set(OPEN_COST_SETTING, SMALL_FILE_OPEN_COST)
+def _lies_in(spark: SparkSession, folder: str, path: str) -> str:
+    return f"regexp_count({path}, '[^/]+') = {len(re.findall('[^/]+', qualified(spark, folder))) + 1}"
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -130,6 +113,7 @@ def publish(spark: SparkSession, staged: str, final: str) -> None:
     file_system, target = _locate(spark, final)
     if file_system.exists(target):
         raise FileExistsError(f"{final!r} already exists and is never overwritten")
-    file_system.mkdirs(target.getParent())
+    if not file_system.exists(target.getParent()):
+        file_system.mkdirs(target.getParent())
     if not file_system.rename(_locate(spark, staged)[1], target):
         raise OSError(f"could not rename {staged!r} to {final!r}")

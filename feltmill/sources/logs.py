@@ -1,48 +1,101 @@
 """Reading raw logs, from a folder of text files or from a table of delivered files."""
 
+import fnmatch
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from feltmill.functions.sql import aliased, derive, literal
+from feltmill.functions.clock import from_epoch_micros, utc_now
+from feltmill.functions.sql import aliased, literal, named
 from feltmill.parsing.grammar import LOG_PREFIX, LOG_SUFFIX
-from feltmill.schema import HAND_LOGS
+from feltmill.schema import HAND_LOGS, PATH_KEY
 from feltmill.sources import files
-from feltmill.sources.scratch import materialize
-from feltmill.sources.tables import is_table, read_source_table, small_table, use_all_cores
+from feltmill.sources.partitioned import ParquetTable
+from feltmill.sources.scratch import cached, scratch_folder
+from feltmill.sources.sinks import write_measured
+from feltmill.sources.tables import is_table, read_source_table, read_table, use_all_cores, with_settings
 
 LOG_GLOB = f"{LOG_PREFIX}*{LOG_SUFFIX}"
-BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Spark counts every file as 4 MB more than it is, which leaves a task 32 logs and as little to write.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "8k"}
 
 
 def read_logs(spark: SparkSession, source: str) -> DataFrame:
     """The delivered files of a source, with the columns of :data:`~feltmill.schema.HAND_LOGS`.
 
+    A folder is packed into a scratch table first. So each small file is opened once, and every later
+    step sees the same bytes, even of a log that is still being written.
+
     Fails at once if the source is missing, is neither a table nor a folder, or holds no log.
     """
-    if not is_table(source):
-        return _read_log_folder(spark, source)
-    return use_all_cores(read_source_table(spark, source, HAND_LOGS))
-
-
-def as_deliveries(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Rows of Spark's binary file source as delivered files; the id is a hash of the path."""
-    return binary_files.selectExpr(
-        *aliased(
-            file_id="xxhash64(path)",
-            folder=literal(folder.rstrip("/")),
-            file_name="substring_index(path, '/', -1)",
-            arrived_at="""TIMESTAMP_NTZ '1970-01-01 00:00:00'
-                + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND""",
-            raw_bytes="content",
-        )
+    if is_table(source):
+        return use_all_cores(read_source_table(spark, source, HAND_LOGS))
+    folder, packed = LogFolder(spark, source), scratch_folder(spark, "logs")
+    deliveries = folder.with_bytes(folder.listing()).selectExpr(
+        "xxhash64(folder, file_name) AS file_id",
+        *PATH_KEY,
+        f"coalesce({from_epoch_micros('modified')}, {utc_now()}) AS arrived_at",
+        "raw_bytes",
     )
+    if not write_measured(deliveries, packed, files="count(*)")[1]["files"]:
+        raise FileNotFoundError(f"source {source!r} holds no {LOG_GLOB} file")
+    return use_all_cores(read_table(spark, packed, HAND_LOGS))
 
 
-def _read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Spark skips files of no length, but they need a verdict too, so the listing supplies them."""
-    read = as_deliveries(files.read_folder(spark, folder, LOG_GLOB), folder)
-    paths = [{"path": f"{folder}/{name}"} for name in files.child_names(spark, folder, LOG_GLOB)]
-    listed = derive(
-        small_table(spark, paths, {"path": "string"}), modificationTime="current_timestamp()", content="X''"
-    )
-    empty = as_deliveries(listed, folder).join(read, "file_name", "left_anti")
-    return use_all_cores(read.unionByName(materialize(empty)))
+def collect_deliveries(spark: SparkSession, source: str, inbox: ParquetTable) -> None:
+    """Add to a table of delivered files each log of a folder that is new or has changed since.
+
+    A version of a file is known by its modification time and length. One that could not be read is
+    recorded once, and tried again each time.
+    """
+    folder = LogFolder(spark, source)
+    listing = folder.listing().selectExpr("*", "struct(modified, length) AS version")
+    arrival = {"file_id": f"xxhash64(folder, file_name, {inbox.loads})", "arrived_at": utc_now()}
+    columns = [*(f"{arrival.get(name, name)} AS {name}" for name in HAND_LOGS), "version", "raw_bytes IS NULL AS unread"]
+    if not inbox.loads:
+        inbox.append(folder.with_bytes(listing).selectExpr(*columns))
+        return
+    latest = inbox.read().groupBy(*PATH_KEY).agg(*named(known="max_by(struct(version, unread), arrived_at)"))
+    is_known = "known.version <=> version"
+    with cached(listing.join(latest, list(PATH_KEY), "left").where(f"NOT {is_known} OR known.unread")) as changed:
+        count, oldest = changed.selectExpr("count(*)", "min(modified)").first()
+        if count:
+            read = folder.with_bytes(changed, modified_from=oldest)
+            inbox.append(read.where(f"NOT ({is_known} AND raw_bytes IS NULL)").selectExpr(*columns))
+
+
+class LogFolder:
+    """The ``HH*.txt`` files that lie directly in a folder, as of one listing."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._path = path.rstrip("/")
+        tolerant = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+        self._scan = files.read_folder(with_settings(spark, _SMALL_FILES), path, LOG_GLOB, "binaryFile", **tolerant)
+        self._names = files.listed_names(self._scan, path)
+        # The JVM skips local files without a word if its locale cannot spell their names.
+        scheme, _, local = files.qualified(spark, path).partition(":")
+        if scheme == "file" and _count_local_logs(local) > self._names.count():
+            raise OSError(f"Spark cannot see some files in {path!r}; names and locale (LC_ALL) must be UTF-8")
+
+    def listing(self) -> DataFrame:
+        """Each file's path, ``length`` and ``modified`` time in microseconds, which an empty file lacks."""
+        sizes = self._files("true", "length", "unix_micros(modificationTime) AS modified")
+        return self._names.join(sizes, "file_name", "left").selectExpr(
+            *aliased(folder=literal(self._path)), "file_name", "modified", "coalesce(length, 0) AS length"
+        )
+
+    def with_bytes(self, listed: DataFrame, modified_from: int | None = None) -> DataFrame:
+        """Rows of the listing with ``raw_bytes``, null where reading fails. Older files are not opened."""
+        recent = "true" if modified_from is None else f"modificationTime >= timestamp_micros({modified_from})"
+        return listed.join(self._files(recent, "content").hint("merge"), "file_name", "left").selectExpr(
+            *listed.columns, "if(length = 0, X'', content) AS raw_bytes"
+        )
+
+    def _files(self, condition: str, *columns: str) -> DataFrame:
+        return self._scan.where(condition).selectExpr("substring_index(path, '/', -1) AS file_name", *columns)
+
+
+def _count_local_logs(folder: str) -> int:
+    with os.scandir(folder) as entries:
+        return sum(fnmatch.fnmatchcase(entry.name, LOG_GLOB) and entry.is_file() for entry in entries)

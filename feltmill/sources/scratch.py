@@ -4,9 +4,9 @@ A written table outlives the executors that made it, cuts the plan, and tells th
 true size. The folder is the cluster's to expire; the library only adds to it.
 """
 
-import functools
-import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,16 +42,24 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["size"]
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for one block. Unlike a scratch table, that leaves no file behind."""
+    if rows.storageLevel.useDisk or rows.storageLevel.useMemory:
+        yield rows
+        return
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _scratch_root(spark: SparkSession) -> str:
+    """Only a session without executors of its own can do with Hadoop's folder for temporary files."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.split("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_root()
-
-
-@functools.cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="feltmill-")
+    return context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")

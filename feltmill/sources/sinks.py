@@ -20,7 +20,7 @@ SESSION_ID_FORMAT = "%Y%m%d-%H%M%S"
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return a scan of it; fails if the path exists."""
     rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.escaped(path))
 
 
 def write_measured(rows: DataFrame, path: str, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -87,4 +87,4 @@ class Session:
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """One of the finished session's Parquet tables, or the columns of it that ``schema`` declares."""
-        return self.spark.read.load(f"{self.path}/{name}", "parquet", schema)
+        return self.spark.read.load(files.escaped(f"{self.path}/{name}"), "parquet", schema)

@@ -23,7 +23,7 @@ def is_table(source: str) -> bool:
 
 def read_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
     """A Parquet file or folder, read with declared columns instead of inferred ones."""
-    return spark.read.schema(schema.ddl(columns)).parquet(path)
+    return spark.read.schema(schema.ddl(columns)).parquet(files.escaped(path))
 
 
 def read_source_table(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
@@ -33,11 +33,21 @@ def read_source_table(spark: SparkSession, path: str, columns: Mapping[str, str]
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"source {path!r} does not exist")
-    if missing := sorted(columns.keys() - spark.read.parquet(path).columns):
+    if missing := sorted(columns.keys() - spark.read.parquet(files.escaped(path)).columns):
         raise ValueError(f"source {path!r} lacks the columns {', '.join(missing)}")
     return read_table(spark, path, columns).selectExpr(*columns)
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like the given one but for some settings, for a reader that needs them. The caller's is unchanged."""
+    session, inherited = spark.newSession(), spark.conf.getAll
+    defaults = session.conf.getAll
+    for name, value in {**inherited, **settings}.items():
+        if defaults.get(name) != value:
+            session.conf.set(name, value)
+    return session
+
+
 def arrow_schema(columns: Mapping[str, str]) -> pa.Schema:
     """Declared columns as Arrow types."""
     return to_arrow_schema(StructType.fromDDL(schema.ddl(columns)))
@@ -72,6 +82,11 @@ def new_player_hands(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "new_player_hands"), schema.ARCHIVE)
 
 
+def league_hands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Converted hands of small leagues, handed in for a fair-play review."""
+    return read_table(spark, table_path(data_dir, "league_hands"), schema.ARCHIVE)
+
+
 def convert_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the success and failure logs of earlier conversions."""
     return read_table(spark, table_path(data_dir, "convert_journal"), schema.JOURNAL)

@@ -1,7 +1,7 @@
 """Tables that follow a stream of logs or converted rows.
 
 Files arrive weeks late and copies arrive in any order, so no watermark could ever close a key.
-State therefore lives in stored tables rather than in Spark's state store. Each table records the
+State therefore lives in Parquet tables rather than in Spark's state store. Each table records the
 last batch it took, and Spark replays only the batch that a stop interrupted, so every row counts
 exactly once, and batch boundaries never change a result.
 """

@@ -8,8 +8,8 @@ from feltmill.functions.sql import derive, named
 from feltmill.model.rows import usable_rows
 from feltmill.plans.upserts import refresh
 from feltmill.schema import OWNER_HAND_KEY
-from feltmill.sources.scratch import materialize
-from feltmill.sources.stored_table import Keys, StoredTable
+from feltmill.sources.partitioned import ParquetTable, Partitioning, by_hash, by_time
+from feltmill.sources.scratch import cached
 
 # A row is late if it was converted more than this long after its hand was played.
 LATE_AFTER = "14 DAY"
@@ -23,6 +23,9 @@ _MEMBERS = {
 }
 _MEMBER_KEY = ("hour_start", "kind", "member")
 
+# Four weeks of half-hour slots to a partition.
+_BY_SLOT = Partitioning(["slot"], f"slot DIV {28 * 48}")
+
 
 class HourlyActivity:
     """Exact distinct counts per hour of play, and how many of the hour's hands came late.
@@ -33,8 +36,8 @@ class HourlyActivity:
     COLUMNS = (*OWNER_HAND_KEY, "player", "hand_time_cet", "converted_at")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/hourly_activity")
-        self._seen = StoredTable(spark, f"{folder}/_state/hour_members")
+        self.table = ParquetTable(spark, f"{folder}/hourly_activity", by_time("hour_start"))
+        self._seen = ParquetTable(spark, f"{folder}/_state/hour_members", by_time("hour_start"))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows with the archive's ``COLUMNS``."""
@@ -45,8 +48,8 @@ class HourlyActivity:
             f"{converted} > hand_time_cet + INTERVAL {LATE_AFTER} AS only_late",
             f"stack({len(_MEMBERS)}, {members}) AS (kind, member)",
         )
-        incoming = self._seen.merge(_distinct_members(sightings), _MEMBER_KEY, _distinct_members, batch_id)
-        refresh(self.table, self._seen, incoming.select("hour_start"), _hour_counts, batch_id)
+        self._seen.merge(_distinct_members(sightings), _MEMBER_KEY, _distinct_members, batch_id)
+        refresh(self.table, self._seen, sightings.select("hour_start"), _hour_counts, batch_id)
 
 
 def _distinct_members(sightings: DataFrame) -> DataFrame:
@@ -68,27 +71,27 @@ class Sittings:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/sittings")
-        self._hands = StoredTable(spark, f"{folder}/_state/hands")
+        self.table = ParquetTable(spark, f"{folder}/sittings", by_hash("owner_name"))
+        self._hands = ParquetTable(spark, f"{folder}/_state/hands", _BY_SLOT)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows."""
         hands = usable_rows(rows).select(*OWNER_HAND_KEY, "hand_time_cet").distinct()
-        hands = materialize(derive(hands, slot=slot_of("hand_time_cet")))
-        self._hands.append_new(hands, hands.columns)
-        if not self.table.version:
-            self.table.append(play_sessions(hands), batch_id)
-        elif not self.table.has_batch(batch_id):
-            self._cut_again(hands.select(*SLOT_KEY).distinct(), batch_id)
+        with cached(derive(hands, slot=slot_of("hand_time_cet"))) as hands:
+            self._hands.append_new(hands, hands.columns)
+            if not self.table.loads:
+                self.table.append(play_sessions(hands), batch_id)
+            elif not self.table.has_batch(batch_id):
+                self._cut_again(hands.select(*SLOT_KEY).distinct(), batch_id)
 
     def _cut_again(self, new_slots: DataFrame, batch_id: int) -> None:
         def slots(sittings: DataFrame, margin: int) -> DataFrame:
             span = f"{slot_of('session_start')} - {margin}, {slot_of('session_end')} + {margin}"
             return derive(sittings, slot=f"explode(sequence({span}))")
 
-        their_sittings = Keys(new_slots, ["owner_name"]).select_from(self.table.read())
+        their_sittings = self.table.matching(new_slots.select("owner_name"))
         reached = slots(their_sittings, margin=1).join(new_slots, list(SLOT_KEY), "left_semi")
-        superseded = materialize(reached.drop("slot").distinct())
-        affected = Keys(slots(superseded, margin=0).select(*SLOT_KEY).union(new_slots), SLOT_KEY)
-        renewed = play_sessions(affected.select_from(self._hands.read()))
-        self.table.replace(Keys(superseded, SESSION_KEY), renewed, batch_id)
+        with cached(reached.drop("slot").distinct()) as superseded:
+            affected = slots(superseded, margin=0).select(*SLOT_KEY).union(new_slots)
+            renewed = play_sessions(self._hands.matching(affected))
+            self.table.replace(superseded.select(*SESSION_KEY), renewed, batch_id)

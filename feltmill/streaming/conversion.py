@@ -10,9 +10,9 @@ from feltmill.operators.firsts import first_with_copies
 from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, convert_logs, in_order_of_arrival
 from feltmill.parsing.status import IS_FAULTY, inspect_files
 from feltmill.schema import ARCHIVE, PLAYER_HAND_KEY, REJECTED_ROWS
-from feltmill.sources.scratch import materialize
+from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable
+from feltmill.sources.scratch import cached
 from feltmill.sources.sinks import run_together
-from feltmill.sources.stored_table import StoredTable
 from feltmill.sources.tables import use_all_cores
 from feltmill.streaming.feeds import BatchHandler
 
@@ -30,7 +30,7 @@ def converting(apply_rows: BatchHandler, state_folder: str) -> BatchHandler:
 
     def apply_logs(logs: DataFrame, batch_id: int) -> None:
         spark, logs = logs.sparkSession, use_all_cores(logs)
-        failures = StoredTable(spark, f"{state_folder}/{FAILED_FILES}")
+        failures = ParquetTable(spark, f"{state_folder}/{FAILED_FILES}")
         run_together(
             spark,
             partial(apply_rows, convert_logs(logs), batch_id),
@@ -44,7 +44,7 @@ class ConvertedRows:
     """An archive of the rows of every sound file; a file delivered again gives its rows again."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/converted_rows")
+        self.table = ParquetTable(spark, f"{folder}/converted_rows")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows."""
@@ -55,16 +55,16 @@ class DistinctHands:
     """One converted row per player and hand: the copy that arrived first, with all copies counted."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/distinct_rows")
-        self.quarantine = StoredTable(spark, f"{folder}/{REJECTED_ROWS}")
+        self.table = ParquetTable(spark, f"{folder}/distinct_rows", BY_TOURNAMENT)
+        self.quarantine = ParquetTable(spark, f"{folder}/{REJECTED_ROWS}")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows."""
-        rows = materialize(rows.selectExpr(*CONVERTED_FILE_COLUMNS, "arrived_at"))
         earliest = partial(first_with_copies, keys=PLAYER_HAND_KEY, order=ARRIVAL_ORDER, weight="copies")
-        incoming = earliest(derive(usable_rows(rows), copies="1L"))
-        run_together(
-            rows.sparkSession,
-            partial(self.table.merge, incoming, PLAYER_HAND_KEY, earliest, batch_id),
-            partial(self.quarantine.append, rejected_rows(rows), batch_id),
-        )
+        with cached(rows.selectExpr(*CONVERTED_FILE_COLUMNS, "arrived_at")) as rows:
+            incoming = earliest(derive(usable_rows(rows), copies="1L"))
+            run_together(
+                rows.sparkSession,
+                partial(self.table.merge, incoming, PLAYER_HAND_KEY, earliest, batch_id),
+                partial(self.quarantine.append, rejected_rows(rows), batch_id),
+            )

@@ -5,10 +5,12 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from feltmill.functions.sql import literal
 from feltmill.schema import ARCHIVE, HAND_LOGS, ddl
 from feltmill.sources import files
 from feltmill.sources.converted import ALL_SESSIONS_ROWS
-from feltmill.sources.logs import BINARY_FILES, LOG_GLOB, as_deliveries
+from feltmill.sources.logs import collect_deliveries
+from feltmill.sources.partitioned import ParquetTable
 from feltmill.sources.tables import is_table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -20,14 +22,9 @@ MAX_BATCH_BYTES = 64 * 2**30
 _MAX_FILE_AGE = "36500d"
 
 
-def log_stream(spark: SparkSession, source: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
-    """Delivered files as they arrive in a folder of ``HH*.txt`` files or in a Parquet table."""
-    if is_table(source):
-        return _table_stream(spark, source, HAND_LOGS, batch_bytes)
-    files.count_readable(spark, source, LOG_GLOB)
-    files.expect_small_files(spark)
-    found = _reader(spark, BINARY_FILES, batch_bytes).load(source, "binaryFile", pathGlobFilter=LOG_GLOB)
-    return as_deliveries(found, source)
+def log_stream(spark: SparkSession, table: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Delivered files as they arrive in a Parquet table."""
+    return _table_stream(spark, table, HAND_LOGS, batch_bytes)
 
 
 def row_stream(
@@ -40,7 +37,8 @@ def row_stream(
     declared = {name: ARCHIVE[name] for name in columns}
     if is_table(source):
         return _table_stream(spark, source, declared, batch_bytes)
-    return _reader(spark, ddl(declared), batch_bytes).parquet(f"{source}/{ALL_SESSIONS_ROWS}", recursiveFileLookup=True)
+    sessions = f"{files.escaped(source)}/{ALL_SESSIONS_ROWS}"
+    return _reader(spark, ddl(declared), batch_bytes).parquet(sessions, recursiveFileLookup=True)
 
 
 def follow(
@@ -60,6 +58,33 @@ def follow(
     )
 
 
+def follow_logs(
+    spark: SparkSession, sources: Sequence[str], apply: BatchHandler, state_folder: str, every: str | None = None
+) -> None:
+    """:func:`follow` one table of delivered files, or any folders of ``HH*.txt`` files, until that ends.
+
+    Spark's file source would read a path only once. So each new version of a folder's files is first
+    added to the table ``<state_folder>/deliveries``, and that is what the stream reads.
+    """
+    if len(sources) == 1 and is_table(sources[0]):
+        follow(log_stream(spark, sources[0]), apply, state_folder, every).awaitTermination()
+        return
+    inbox = ParquetTable(spark, f"{state_folder}/deliveries")
+
+    def look() -> None:
+        for folder in sources:
+            collect_deliveries(spark, folder, inbox)
+
+    pause = every and spark.sql(f"SELECT unix_millis(timestamp_seconds(0) + INTERVAL {literal(every)}) / 1000").first()[0]
+    look()
+    query = follow(log_stream(spark, inbox.path), apply, state_folder, every)
+    try:
+        while query.awaitTermination(pause) is False:
+            look()
+    finally:
+        query.stop()
+
+
 def _reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
     return spark.readStream.schema(schema).options(
         maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE
@@ -73,7 +98,7 @@ def _table_stream(
         raise FileNotFoundError(f"source {path!r} does not exist")
     reader = _reader(spark, ddl(columns), batch_bytes)
     if files.is_folder(spark, path):
-        return reader.parquet(path)
+        return reader.parquet(files.escaped(path), recursiveFileLookup=True)
     # Spark streams folders only, so a table that is a single file is picked out of its parent.
-    parent, _, name = path.rpartition("/")
-    return reader.option("pathGlobFilter", name).parquet(parent)
+    parent, _, name = files.qualified(spark, path).rpartition("/")
+    return reader.option("pathGlobFilter", files.escaped(name)).parquet(files.escaped(parent))

@@ -10,8 +10,8 @@ from feltmill.model.rows import kept_rows, usable_rows
 from feltmill.operators.firsts import first_per_key
 from feltmill.operators.joins import lookup
 from feltmill.schema import FILE_ORDER, PLAYER_HAND_KEY
-from feltmill.sources.scratch import materialize, materialize_counted
-from feltmill.sources.stored_table import Keys, StoredTable
+from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable, by_hash
+from feltmill.sources.scratch import cached
 
 _COUNTED = {
     "hands": "true",
@@ -32,8 +32,8 @@ class PlayerTotals:
     COLUMNS = (*PLAYER_HAND_KEY, *FILE_ORDER, "preflop_actions", "hand_result", "hand_time_cet")
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/player_totals")
-        self._counted = StoredTable(spark, f"{folder}/_state/counted_hands")
+        self.table = ParquetTable(spark, f"{folder}/player_totals", by_hash("player"))
+        self._counted = ParquetTable(spark, f"{folder}/_state/counted_hands", BY_TOURNAMENT)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows with the archive's ``COLUMNS``."""
@@ -41,33 +41,27 @@ class PlayerTotals:
         narrow = rows.selectExpr(
             *PLAYER_HAND_KEY, *FILE_ORDER, *aliased(**flags, last_seen_at="hand_time_cet")
         )
-        incoming = materialize(kept_rows(narrow))
-        # The totals go first: they need the state as it was before this batch, also after a stop.
-        if not self.table.version:
-            self.table.append(_totals(incoming), batch_id)
-        elif not self.table.has_batch(batch_id):
-            self._update_totals(incoming, batch_id)
-        self._counted.merge(incoming, PLAYER_HAND_KEY, kept_rows, batch_id)
+        with cached(kept_rows(narrow)) as incoming:
+            # The totals go first: they need the state as it was before this batch, also after a stop.
+            if not self.table.loads:
+                self.table.append(_totals(incoming), batch_id)
+            elif not self.table.has_batch(batch_id):
+                self._update_totals(incoming, batch_id)
+            self._counted.merge(incoming, PLAYER_HAND_KEY, kept_rows, batch_id)
 
     def _update_totals(self, incoming: DataFrame, batch_id: int) -> None:
-        counted, origin = self._counted.read(), struct(*FILE_ORDER)
-        known = Keys(incoming, PLAYER_HAND_KEY).select_from(counted)
-        compared = materialize(
-            incoming.join(
-                known.selectExpr(*PLAYER_HAND_KEY, f"{origin} AS known"), list(PLAYER_HAND_KEY), "left"
-            )
-        )
-        players = Keys(incoming, ["player"])
-        new_hands = _totals(compared.where("known IS NULL"))
-        totals = _totals(players.select_from(self.table.read()).unionByName(new_hands))
+        origin, players = struct(*FILE_ORDER), incoming.select("player")
+        counted = self._counted.matching(incoming.select(*PLAYER_HAND_KEY))
+        known = counted.selectExpr(*PLAYER_HAND_KEY, f"{origin} AS known")
+        with cached(incoming.join(known, list(PLAYER_HAND_KEY), "left")) as compared:
+            new_hands = _totals(compared.where("known IS NULL"))
+            totals = _totals(self.table.matching(players).unionByName(new_hands))
 
-        corrected, size = materialize_counted(
-            compared.where(f"{origin} < known").select("player").distinct()
-        )
-        if size:
-            history = lookup(counted.unionByName(incoming), corrected, ["player"], "inner", size)
-            totals = totals.join(corrected, "player", "left_anti").unionByName(_totals(kept_rows(history)))
-        self.table.replace(players, totals, batch_id)
+            corrected = compared.where(f"{origin} < known").select("player").distinct()
+            if size := corrected.count():
+                history = lookup(self._counted.read().unionByName(incoming), corrected, ["player"], "inner", size)
+                totals = totals.join(corrected, "player", "left_anti").unionByName(_totals(kept_rows(history)))
+            self.table.replace(players, totals, batch_id)
 
 
 def _totals(parts: DataFrame) -> DataFrame:
@@ -84,7 +78,7 @@ class Standings:
     COLUMNS = (*KEY, "hand_id", "hand_time_cet", "start_stack", "bounty", "final_rank", *FILE_ORDER)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/standings")
+        self.table = ParquetTable(spark, f"{folder}/standings", BY_TOURNAMENT)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows with the archive's ``COLUMNS``."""

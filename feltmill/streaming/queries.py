@@ -4,12 +4,13 @@ Each returns its stored result. Tables and progress lie under ``output``, by def
 the shared scratch area; called again with the same one, a job takes in only the files added since.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.sql import named, struct
 from feltmill.operators.joins import lookup
 from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS
-from feltmill.privacy.anonymize import study_salt
 from feltmill.schema import (
     DIM_FINAL_RANK,
     DIM_HAND,
@@ -19,13 +20,18 @@ from feltmill.schema import (
     HAND_KEY,
     STAR_KEYS,
 )
+from feltmill.sources.partitioned import ParquetTable
 from feltmill.sources.scratch import output_folder
 from feltmill.sources.tables import table_path
 from feltmill.streaming.activity import HourlyActivity, Sittings
 from feltmill.streaming.conversion import ConvertedRows, DistinctHands, converting
-from feltmill.streaming.feeds import BatchHandler, follow, log_stream, row_stream
+from feltmill.streaming.feeds import BatchHandler, follow, follow_logs, row_stream
 from feltmill.streaming.players import PlayerTotals, Standings
 from feltmill.streaming.star import LiveSharedStar, LiveStar
+from feltmill.streaming.sync import SyncedStar
+
+# One column of each dimension, which shows that the stored tables fit together.
+_JOINED_COLUMNS = {DIM_HAND: "big_blind", DIM_TOURNAMENT: "first_hand_time_cet", DIM_FINAL_RANK: "final_rank"}
 
 
 def stream_convert_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -47,10 +53,12 @@ def stream_dedup_hands(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
-def stream_gdpr_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish pseudonymized hands from arriving logs; returns the shared events."""
+def stream_gdpr_append(
+    spark: SparkSession, data_dir: str, output: str | None = None, salt: str | None = None
+) -> DataFrame:
+    """Publish pseudonymized hands from arriving logs, with the given or configured salt; returns the events."""
     folder = output_folder(spark, output)
-    shared = LiveSharedStar(spark, f"{folder}/shared", f"{folder}/private", study_salt(spark))
+    shared = LiveSharedStar(spark, f"{folder}/shared", f"{folder}/private", salt)
     _drain_logs(spark, data_dir, shared.apply, f"{folder}/private")
     return (
         shared.tables[FACT]
@@ -81,14 +89,7 @@ def stream_star_refresh(spark: SparkSession, data_dir: str, output: str | None =
         .agg(*named(events="count(*)", nicknames="collect_set(player)", last=last_event))
         .selectExpr(*HAND_KEY, "events", "CAST(size(nicknames) AS bigint) AS players", "last.*")
     )
-    for name, column in [
-        (DIM_HAND, "big_blind"),
-        (DIM_TOURNAMENT, "first_hand_time_cet"),
-        (DIM_FINAL_RANK, "final_rank"),
-    ]:
-        dimension = star.tables[name].read().select(*STAR_KEYS[name], column)
-        hands = lookup(hands, dimension, STAR_KEYS[name], size=dimension.count())
-    return hands.selectExpr(
+    return _with_dimensions(hands, star.tables).selectExpr(
         *HAND_KEY,
         "events",
         "players",
@@ -102,6 +103,18 @@ def stream_star_refresh(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def sync_logs_to_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the star schema in step with each path's last sound version; returns its events with their dimensions."""
+    folder = output_folder(spark, output)
+    star = SyncedStar(spark, folder)
+    _drain_logs(spark, data_dir, star.apply, folder)
+    return _with_dimensions(star.tables[FACT].read(), star.tables).select(
+        *STAR_KEYS[FACT],
+        *("owner_name", "player", "street", "verb", "added_value", "total_pot", "hand_result", "balance"),
+        *_JOINED_COLUMNS.values(),
+    )
+
+
 def stream_player_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each player's totals and frequencies current."""
     folder = output_folder(spark, output)
@@ -126,9 +139,15 @@ def stream_tournament_standings(spark: SparkSession, data_dir: str, output: str
     return standings.table.read().drop(*FILE_ORDER)
 
 
+def _with_dimensions(events: DataFrame, tables: Mapping[str, ParquetTable]) -> DataFrame:
+    for name, column in _JOINED_COLUMNS.items():
+        dimension = tables[name].read().select(*STAR_KEYS[name], column)
+        events = lookup(events, dimension, STAR_KEYS[name], size=dimension.count())
+    return events
+
+
 def _drain_logs(spark: SparkSession, data_dir: str, apply_rows: BatchHandler, folder: str) -> None:
-    logs = log_stream(spark, table_path(data_dir, "hand_logs"))
-    follow(logs, converting(apply_rows, folder), folder).awaitTermination()
+    follow_logs(spark, [table_path(data_dir, "hand_logs")], converting(apply_rows, folder), folder)
 
 
 def _drain_rows(

@@ -1,15 +1,17 @@
 """A star schema, plain or shared, that equals the batch model of all rows so far."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.model.dimensions import first_hand_rows, traced_hands
 from feltmill.model.fact import fact_player_action
-from feltmill.model.rows import kept_rows, rejected_rows
+from feltmill.model.rows import kept_rows, rejected_rows, usable_rows
 from feltmill.parsing.convert import in_order_of_arrival
-from feltmill.plans.upserts import Transform, refresh, unchanged, upsert_final_ranks, upsert_tournaments
-from feltmill.privacy.anonymize import SHARED_TABLES, Sharing, anonymize, configured_salt, require_same_salt
+from feltmill.plans.share import SharedStar
+from feltmill.plans.upserts import Transform, refresh, star_table, unchanged, upsert_final_ranks, upsert_tournaments
+from feltmill.privacy.anonymize import anonymize
 from feltmill.privacy.pseudonyms import pseudonymizer
 from feltmill.privacy.report import REPORT_FILE, report_text
 from feltmill.schema import (
@@ -26,9 +28,9 @@ from feltmill.schema import (
     STAR_KEYS,
 )
 from feltmill.sources import files
-from feltmill.sources.scratch import materialize
+from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable
+from feltmill.sources.scratch import cached
 from feltmill.sources.sinks import run_together
-from feltmill.sources.stored_table import StoredTable
 
 
 class _HandTables:
@@ -38,12 +40,12 @@ class _HandTables:
     state keeps the first copy of everything, and whatever a batch touches is rebuilt from there.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, state_folder: str, publish: Transform) -> None:
-        self.tables = {
-            name: StoredTable(spark, f"{folder}/{name}", STAR_KEYS[name]) for name in SHARED_TABLES
-        }
+    def __init__(
+        self, spark: SparkSession, tables: Mapping[str, ParquetTable], state_folder: str, publish: Transform
+    ) -> None:
+        self.tables = tables
         self._players, self._hands, self._tournaments = (
-            StoredTable(spark, f"{state_folder}/_state/{name}")
+            ParquetTable(spark, f"{state_folder}/_state/{name}", BY_TOURNAMENT)
             for name in ("kept_rows", "first_hand_rows", "tournament_evidence")
         )
         self._publish = publish
@@ -58,15 +60,16 @@ class _HandTables:
         )
 
     def _update_fact(self, rows: DataFrame, batch_id: int) -> None:
-        touched = self._players.merge(kept_rows(rows), PLAYER_HAND_KEY, kept_rows, batch_id).select(*HAND_KEY)
+        self._players.merge(kept_rows(rows), PLAYER_HAND_KEY, kept_rows, batch_id)
+        touched = usable_rows(rows).select(*HAND_KEY)
         refresh(self.tables[FACT], self._players, touched, fact_player_action, batch_id, self._publish)
 
     def _update_hands(self, rows: DataFrame, batch_id: int) -> None:
         def untraced(hands: DataFrame) -> DataFrame:
             return hands.drop(*FILE_ORDER)
 
-        incoming = self._hands.merge(traced_hands(rows), OWNER_HAND_KEY, first_hand_rows, batch_id)
-        touched = incoming.select(*OWNER_HAND_KEY)
+        self._hands.merge(traced_hands(rows), OWNER_HAND_KEY, first_hand_rows, batch_id)
+        touched = usable_rows(rows).select(*OWNER_HAND_KEY)
         refresh(self.tables[DIM_HAND], self._hands, touched, untraced, batch_id, self._publish)
 
 
@@ -76,10 +79,9 @@ class LiveStar:
     COLUMNS = tuple(ARCHIVE)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._by_hand = _HandTables(spark, folder, folder, unchanged)
-        ranks = StoredTable(spark, f"{folder}/{DIM_FINAL_RANK}", STAR_KEYS[DIM_FINAL_RANK])
-        self.tables = {**self._by_hand.tables, DIM_FINAL_RANK: ranks}
-        self.quarantine = StoredTable(spark, f"{folder}/{REJECTED_ROWS}")
+        self.tables = {name: star_table(spark, folder, name) for name in STAR_KEYS}
+        self._by_hand = _HandTables(spark, self.tables, folder, unchanged)
+        self.quarantine = ParquetTable(spark, f"{folder}/{REJECTED_ROWS}")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows with the archive's ``COLUMNS``."""
@@ -101,19 +103,15 @@ class LiveSharedStar:
     def __init__(
         self, spark: SparkSession, shared_folder: str, state_folder: str, salt: str | None = None
     ) -> None:
-        self._sharing = Sharing.with_kept_salt(salt or configured_salt(spark))
-        shared, state = (f"{files.qualified(spark, path)}/" for path in (shared_folder, state_folder))
-        if state.startswith(shared):
-            raise ValueError("the state holds personal data and must lie outside the shared folder")
-        require_same_salt(spark, self._sharing.salt, state_folder)
+        shared = SharedStar(spark, shared_folder, state_folder, salt)
+        self.tables, self._sharing = shared.tables, shared.sharing
         publish = partial(anonymize, pseudonym=pseudonymizer(self._sharing.salt))
-        self._by_hand = _HandTables(spark, shared_folder, state_folder, publish)
+        self._by_hand = _HandTables(spark, self.tables, state_folder, publish)
         self._report = f"{shared_folder}/{REPORT_FILE}"
-        self.tables = self._by_hand.tables
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows."""
-        rows = materialize(in_order_of_arrival(rows).selectExpr(*ARCHIVE))
-        self._by_hand.apply(rows, batch_id)
+        with cached(in_order_of_arrival(rows).selectExpr(*ARCHIVE)) as rows:
+            self._by_hand.apply(rows, batch_id)
         if not files.exists(rows.sparkSession, self._report):
             files.write_text(rows.sparkSession, self._report, report_text(self._sharing))

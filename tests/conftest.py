@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from feltmill.sources.partitioned import PARTITIONS_SETTING
 from tests.support.archive import given_table, roughed_up, write_rows
 from tests.support.logs import odd_deliveries
 
@@ -22,6 +23,7 @@ def spark(tmp_path_factory):
         .config("spark.default.parallelism", "2")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
+        .config(PARTITIONS_SETTING, "3")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)

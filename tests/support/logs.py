@@ -2,6 +2,7 @@
 
 import random
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -102,6 +103,12 @@ def delivered(spark: SparkSession, *deliveries: dict) -> DataFrame:
     return small_table(spark, deliveries, HAND_LOGS)
 
 
+def write_unreadable(path: Path) -> None:
+    """A log with a deliberately wrong checksum beside it, which Hadoop refuses to read."""
+    path.write_text(SATELLITE)
+    path.with_name(f".{path.name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(8))
+
+
 def odd_deliveries() -> list[dict]:
     """The two logs above in many deliberately corrupted forms."""
     chance = random.Random(5)

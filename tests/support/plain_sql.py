@@ -11,6 +11,9 @@ import pyarrow.parquet as pq
 from feltmill.definitions import definition
 from tests.support.archive import given_table
 
+# Made up for the tests.
+SALT = "coarse-sea-salt"
+
 _TIMES = ("hand_time", "first_hand_time", "tourn_timezone")
 
 

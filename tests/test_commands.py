@@ -1,20 +1,22 @@
 """The command line, on folders of text files."""
 
 import re
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from feltmill.catalogue import all_queries
 from feltmill.cli import main
 from feltmill.model.fact import fact_player_action
-from feltmill.privacy.anonymize import SALT_SETTING, STUDY_SALT
+from feltmill.privacy.anonymize import SALT_SETTING
 from feltmill.schema import FACT, STAR_KEYS
 from feltmill.sources.converted import read_converted
 from feltmill.streaming.star import LiveStar
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.logs import KNOCKOUT, SATELLITE
-from tests.support.plain_sql import defined, shared
+from tests.support.logs import KNOCKOUT, SATELLITE, write_unreadable
+from tests.support.plain_sql import SALT, defined, shared
 
 
 def test_commands_take_a_folder_of_logs_to_the_star_schema(spark, tmp_path, capsys):
@@ -40,25 +42,53 @@ def test_commands_take_a_folder_of_logs_to_the_star_schema(spark, tmp_path, caps
 
 
 def test_sessions_add_up_whether_followed_or_modelled_at_once(spark, tmp_path):
-    logs, sessions, live, star, export = (tmp_path / name for name in ("logs", "sessions", "live", "star", "export"))
+    logs, sessions, live, star, export = (tmp_path / name for name in ("[ace]king", "s{1,2}", "live*", "star", "export"))
     logs.mkdir()
     for name, text in [("HH1.txt", KNOCKOUT), ("HH2.txt", SATELLITE)]:
         (logs / name).write_text(text)
         main(["follow", str(logs), str(live)])
         main(["convert", str(logs), str(sessions)])
         main(["refresh", str(sessions), str(star)])
+    (logs / "HH1.txt").write_text(KNOCKOUT + KNOCKOUT.replace("#501", "#502"))
+    main(["follow", str(logs), str(live)])
     followed = read_converted(spark, str(live / "converted_rows"))
-    assert dict(followed.groupBy("hand_id").count().collect()) == {"501": 4, "601": 2}
+    assert dict(followed.groupBy("hand_id").count().collect()) == {"501": 8, "502": 4, "601": 2}
 
-    spark.conf.set(SALT_SETTING, STUDY_SALT.upper())
+    spark.conf.set(SALT_SETTING, SALT)
     try:
         main(["model", str(sessions), str(export), "--gdpr", "full", "--session-id", "all"])
     finally:
         spark.conf.unset(SALT_SETTING)
     events = rows_of(LiveStar(spark, str(star)).tables[FACT].read())
     assert len(events) == 18
-    assert_same_rows(fact_player_action(followed), events)
-    assert_same_rows(spark.read.parquet(str(export / "all" / FACT)), shared(events, STUDY_SALT.upper()))
+    assert_same_rows(fact_player_action(followed.where("hand_id <> '502'")), events)
+    assert_same_rows(spark.read.parquet(str(export / "all" / FACT)), shared(events, SALT))
+
+
+def test_a_synced_star_follows_files_that_grow_break_and_get_replaced(spark, tmp_path):
+    first, second, star = tmp_path / "[a]", tmp_path / "b", tmp_path / "star"
+    first.mkdir()
+    second.mkdir()
+
+    def synced_hands() -> dict[int, int]:
+        main(["sync", str(first), str(second), str(star)])
+        return Counter(pq.read_table(star / FACT)["hand_id"].to_pylist())
+
+    assert synced_hands() == {}
+    (first / "HH1.txt").write_text(KNOCKOUT[: KNOCKOUT.index("*** FLOP")])
+    (second / "HH1.txt").write_text(SATELLITE)
+    assert synced_hands() == {501: 11, 601: 3}
+
+    (first / "HH1.txt").write_text(KNOCKOUT)
+    (second / "HH1.txt").write_text(SATELLITE.replace("#601", "#602").replace("#88", "#99"))
+    write_unreadable(second / "HH2.txt")
+    assert synced_hands() == {501: 15, 602: 3}
+    assert all(set(pq.read_table(star / name)["tourn_id"].to_pylist()) == {77, 99} for name in STAR_KEYS)
+
+    (first / "HH1.txt").write_text("")
+    assert synced_hands() == synced_hands() == {501: 15, 602: 3}
+    assert sorted(pq.read_table(star / "failed_files")["status"].to_pylist()) == ["empty", "unreadable"]
+    assert len(pq.read_table(star / "deliveries")) == 6
 
 
 def test_a_named_query_is_written_as_parquet(spark, data_dir, tmp_path):

@@ -5,13 +5,14 @@ from functools import partial
 import pytest
 
 from feltmill.catalogue import all_queries
-from feltmill.model import hands
 from feltmill.operators import joins, running
-from feltmill.privacy.anonymize import STUDY_SALT
+from feltmill.privacy.anonymize import Sharing, shared_star
+from feltmill.schema import FACT
+from feltmill.sources.tables import player_hands
 from tests.support.archive import given_table, write_rows
 from tests.support.compare import assert_same_rows, computed_together, picked
 from tests.support.logs import KNOCKOUT, SATELLITE, delivery
-from tests.support.plain_sql import defined, shared, stored_rows
+from tests.support.plain_sql import SALT, defined, shared, stored_rows
 
 DEFINED = [
     "fatigue_by_local_hour",
@@ -48,7 +49,6 @@ def results(spark, hot_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(hands, "MAX_ROWS_PER_HAND", 100)
         patch.setattr(running, "MIN_BLOCK_ROWS", 3)
         for limit, value in [("MAX_BROADCAST_ROWS", 0), ("MAX_BROADCAST_IDS", 0), ("MIN_SHARD_ROWS", 5)]:
             patch.setattr(joins, limit, value)
@@ -64,9 +64,18 @@ def test_results_do_not_change(name, results, hot_dir):
 def test_owners_are_spared_without_a_broadcast(results, hot_dir):
     owners = frozenset(row["owner_name"] for row in stored_rows(hot_dir, "player_hands"))
     columns = ["owner_name", "hand_id", "action_order", "player"]
-    expected = shared(picked(defined("fact_player_action", hot_dir), columns), STUDY_SALT, owners)
+    expected = shared(picked(defined("fact_player_action", hot_dir), columns), SALT, owners)
     assert_same_rows(picked(results["gdpr_export_keep_owner"].result(), columns), expected)
 
 
+def test_sparing_the_owners_shuffles_no_events(spark, hot_dir, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shared_star(player_hands(session, hot_dir), Sharing.of("keep-owner"))[FACT].explain()
+    plan = capsys.readouterr().out
+    assert "Broadcast" not in plan and plan.index("Generate") < plan.index("Exchange")
+
+
 def test_one_of_many_copies_of_a_log_is_converted(results):
     assert sorted(row["file_id"] for row in results["convert_hand_histories"].result()) == [1, 1, 1, 1, 100, 100]

@@ -8,24 +8,24 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from feltmill.model.fact import fact_player_action
+from feltmill.plans import requests
 from feltmill.plans.model import model_source
-from feltmill.plans.share import append_to_shared
+from feltmill.privacy import anonymize as anonymizer
 from feltmill.privacy import queries
-from feltmill.privacy.anonymize import SHARED_TABLES, STUDY_SALT, Sharing, anonymize
+from feltmill.privacy.anonymize import SALT_VARIABLE, SHARED_TABLES, Sharing, anonymize
 from feltmill.privacy.pseudonyms import pseudonymizer
-from feltmill.schema import DIM_FINAL_RANK, DIM_HAND, DIM_TOURNAMENT, FACT, STAR_KEYS
-from feltmill.sources.stored_table import StoredTable
-from feltmill.sources.tables import new_player_hands, small_table
+from feltmill.privacy.report import column_manifest
+from feltmill.privacy.risk import linkage_audit
+from feltmill.schema import DIM_FINAL_RANK, DIM_HAND, DIM_TOURNAMENT, EXPORT_REQUESTS, FACT, STAR_KEYS
+from feltmill.sources.sinks import Session
+from feltmill.sources.tables import small_table
+from feltmill.streaming.queries import stream_gdpr_append
+from tests.support.archive import archive, hand, seat
 from tests.support.compare import assert_same_rows, computed_together, picked
-from tests.support.plain_sql import defined, defined_over, pseudonym, shared, stored_rows
+from tests.support.plain_sql import SALT, defined, defined_over, pseudonym, shared, stored_rows
 
-EXPORTS = [
-    "run_export_requests",
-    "gdpr_append_session",
-    "gdpr_export_full",
-    "gdpr_export_keep_owner",
-    "anonymization_report",
-]
+SALTED = ["gdpr_append_session", "gdpr_export_full", "gdpr_export_keep_owner", "anonymization_report"]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,11 @@ def output(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def results(spark, data_dir, output):
-    return computed_together({n: partial(getattr(queries, n), spark, data_dir, str(output / n)) for n in EXPORTS})
+    work = {name: partial(getattr(queries, name), spark, data_dir, str(output / name), SALT) for name in SALTED}
+    requested = partial(queries.run_export_requests, spark, data_dir, str(output / "run_export_requests"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(requests, "PAGE_REQUESTS", 10)
+        return computed_together({"run_export_requests": requested, **work})
 
 
 @pytest.fixture(scope="module")
@@ -70,8 +74,20 @@ def test_mode_and_salt_are_checked_before_anything_is_read(spark):
         model_source(spark, "missing", "unused", mode="FULL")
     with pytest.raises(ValueError, match="needs a mode"):
         model_source(spark, "missing", "unused", salt="pepper")
+
+
+@pytest.mark.parametrize("append", [queries.gdpr_append_session, stream_gdpr_append])
+def test_an_append_refuses_a_missing_or_changed_salt_before_it_writes(spark, data_dir, tmp_path, monkeypatch, append):
+    monkeypatch.delenv(SALT_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="needs the salt"):
-        append_to_shared(spark.range(0), "unused", "")
+        append(spark, data_dir, str(tmp_path))
+    assert not visible(tmp_path)
+
+    anonymizer.require_same_salt(spark, SALT, str(tmp_path / "private"))
+    monkeypatch.setenv(SALT_VARIABLE, SALT.upper())
+    with pytest.raises(ValueError, match="another salt"):
+        append(spark, data_dir, str(tmp_path))
+    assert visible(tmp_path) == {"private"}
 
 
 def test_without_a_salt_each_run_draws_its_own():
@@ -82,13 +98,13 @@ def test_without_a_salt_each_run_draws_its_own():
 
 
 def test_full_export(results, plain, output):
-    assert_same_rows(results["gdpr_export_full"].result(), shared(plain[FACT], STUDY_SALT))
+    assert_same_rows(results["gdpr_export_full"].result(), shared(plain[FACT], SALT))
     (session,) = (output / "gdpr_export_full").iterdir()
     assert visible(session) == {*SHARED_TABLES, "anonymization.txt"}
     for name in (DIM_HAND, DIM_TOURNAMENT):
-        assert_same_rows(written(session / name), shared(plain[name], STUDY_SALT))
+        assert_same_rows(written(session / name), shared(plain[name], SALT))
     assert "Mode: full\nSalt: given" in (session / "anonymization.txt").read_text()
-    assert not any(STUDY_SALT.encode() in path.read_bytes() for path in output.rglob("*") if path.is_file())
+    assert not any(SALT.encode() in path.read_bytes() for path in output.rglob("*") if path.is_file())
 
 
 def test_owners_keep_their_names_everywhere_and_the_tables_join(results, plain, owners):
@@ -99,7 +115,7 @@ def test_owners_keep_their_names_everywhere_and_the_tables_join(results, plain,
         for e in plain[FACT]
     ]
     actual = results["gdpr_export_keep_owner"].result()
-    assert_same_rows(actual, shared(picked(joined, actual[0]), STUDY_SALT, owners))
+    assert_same_rows(actual, shared(picked(joined, actual[0]), SALT, owners))
 
 
 def test_appended_sessions_keep_each_players_pseudonym(results, plain, data_dir, output):
@@ -112,23 +128,23 @@ def test_appended_sessions_keep_each_players_pseudonym(results, plain, data_dir,
         {"player": player, "stored_hands": hands[player, True], "appended_hands": hands[player, False], "events": n}
         for player, n in Counter(event["player"] for event in events).items()
     ]
-    assert_same_rows(results["gdpr_append_session"].result(), shared(expected, STUDY_SALT))
+    assert_same_rows(results["gdpr_append_session"].result(), shared(expected, SALT))
     assert visible(output / "gdpr_append_session/shared") == {*SHARED_TABLES, "reports"}
 
 
 def test_appending_the_same_sessions_again_adds_nothing(spark, results, data_dir, output):
     folder = output / "gdpr_append_session/shared"
-    tables = [StoredTable(spark, str(folder / name)) for name in SHARED_TABLES]
-    before = [table.read().count() for table in tables]
-    append_to_shared(new_player_hands(spark, data_dir), str(folder), STUDY_SALT)
-    assert [table.read().count() for table in tables] == before
+    before = {name: len(written(folder / name)) for name in SHARED_TABLES}
+    again = queries.gdpr_append_session(spark, data_dir, str(folder.parent), SALT)
+    assert_same_rows(again, results["gdpr_append_session"].result())
+    assert {name: spark.read.parquet(str(folder / name)).count() for name in SHARED_TABLES} == before
 
 
-def test_manifest_describes_every_column(results, plain, owners):
+def test_manifest_describes_every_column(results, plain, owners, output):
     expected = []
     for mode, spared in [("full", frozenset()), ("keep-owner", owners)]:
         for name, rows in plain.items():
-            exported = [{}] * len(rows) if name == DIM_FINAL_RANK else shared(rows, STUDY_SALT, spared)
+            exported = [{}] * len(rows) if name == DIM_FINAL_RANK else shared(rows, SALT, spared)
             for column in rows[0]:
                 pairs = [(a[column], b.get(column)) for a, b in zip(rows, exported, strict=True)]
                 treatment = "kept" if all(before == after for before, after in pairs) else "pseudonymized"
@@ -148,6 +164,40 @@ def test_manifest_describes_every_column(results, plain, owners):
                 )
     assert len(expected) == 112
     assert_same_rows(results["anonymization_report"].result(), expected)
+    assert_same_rows(written(output / "anonymization_report/anonymization_manifest"), expected)
+
+
+def test_the_manifest_shows_what_a_broken_anonymizer_leaks(spark, monkeypatch):
+    monkeypatch.setattr(anonymizer, "IDENTIFYING_COLUMNS", ("tourn_id", "hand_id", "owner_name"))
+    monkeypatch.setattr(anonymizer, "DROPPED_COLUMNS", ())
+    rows = archive(spark, hand(seat("a", 1, play="bets 5"), seat("b", 2, play="folds")))
+    manifest = column_manifest(rows, pseudonymizer(SALT)).where("gdpr_mode = 'full'")
+    clear = {(row.table_name, row.column_name): row.clear_rows for row in manifest.collect()}
+    assert (clear[FACT, "player"], clear[DIM_HAND, "hand_time_cet"], clear[FACT, "hand_id"]) == (2, 1, 0)
+
+
+def test_an_outsider_links_players_through_hands_that_are_unique_on_both_sides(spark):
+    def played(number: int, bet: int, first: str, second: str, board: str = "2c 3d 4h") -> list[dict]:
+        seats = seat(first, 1, play=f" / bets {bet}, calls 1"), seat(second, 2, play=" / raises 1")
+        return hand(*seats, hand_id=number, tourn_id=number % 2, board_flop=board.split())
+
+    ours = [played(1, 10, "a", "b"), played(2, 20, "a", "b"), played(3, 30, "a", "c"), played(4, 40, "d", "e")]
+    ours += [played(5, 40, "d", "e"), played(6, 60, "f", "g"), played(7, 70, "h", "a", board="")]
+    theirs = [played(1, 10, "a", "b"), played(2, 20, "a", "B"), played(9, 30, "A", "c"), played(4, 40, "d", "e")]
+    theirs += [played(6, 60, "f", "g"), played(8, 60, "f", "g"), played(7, 70, "h", "a", board="")]
+    audit = linkage_audit(*(fact_player_action(archive(spark, *hands)) for hands in (ours, theirs)), pseudonymizer(SALT))
+    assert set(map(tuple, audit.collect())) == {
+        (pseudonym("a", SALT), "a", 2, 2, 4, 2, True),
+        (pseudonym("b", SALT), "B", 1, 2, 2, 2, False),
+        (pseudonym("c", SALT), "c", 1, 1, 1, 1, True),
+    }
+
+
+def test_any_number_of_requests_each_get_a_row(spark, tmp_path):
+    listed = [{"request_id": n, "owner_name": "a" if n == 10_000 else f"nobody {n}"} for n in range(10_001)]
+    rows = archive(spark, hand(seat("a", 1, play="folds")))
+    outcomes = requests.run_requests(small_table(spark, listed, EXPORT_REQUESTS), rows, Session(spark, str(tmp_path), "s"))
+    assert dict(outcomes.groupBy("status").count().collect()) == {"no_data": 10_000, "done": 1}
 
 
 def test_each_request_is_refused_or_gets_its_own_folder(results, data_dir, output):

@@ -1,5 +1,7 @@
-"""Readers, session folders, scratch space and stored tables."""
+"""Readers, session folders, scratch space and partitioned tables."""
 
+import contextlib
+import itertools
 import os
 from datetime import datetime
 from pathlib import Path
@@ -8,27 +10,34 @@ from types import SimpleNamespace
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 
-from feltmill.schema import ARCHIVE, CONVERTED, HAND_LOGS
+from feltmill.schema import ARCHIVE, CONVERTED, FACT, HAND_LOGS
 from feltmill.sources import files
 from feltmill.sources.converted import PANDAS_NAMES, read_converted
 from feltmill.sources.logs import read_logs
+from feltmill.sources.partitioned import PARTITIONS_SETTING, ParquetTable, Partitioning
 from feltmill.sources.scratch import scratch_folder
 from feltmill.sources.sinks import Session
-from feltmill.sources.stored_table import Keys, StoredTable
-from tests.support.archive import hand, seat
+from feltmill.sources.tables import with_settings
+from feltmill.streaming.star import LiveStar
+from tests.support.archive import archive, hand, seat
 from tests.support.compare import assert_same_rows, picked, rows_of
+from tests.support.logs import write_unreadable
 
 
-def test_a_log_folder_gives_its_own_log_files_only(spark, tmp_path):
-    wanted = {"HH1 Hold'em $1 + €0,10 %20.txt": b"one \xff", "HH2.txt": b""}
+def test_a_log_folder_gives_each_of_its_own_logs_even_an_empty_or_unreadable_one(spark, tmp_path):
+    folder, settings = tmp_path / "[ace]king {1} %41", spark.conf.getAll
+    wanted = {"HH1 Hold'em $1 + €0,10 %20 [x].txt": b"one \xff", "HH2 a+b %20.txt": b""}
     others = ["hh3.txt", "HH4.txt.bak", "old/HH5.txt", "year=2020/HH6.txt"]
     for name, content in {**wanted, **dict.fromkeys(others, b"other")}.items():
-        (tmp_path / name).parent.mkdir(exist_ok=True)
-        (tmp_path / name).write_bytes(content)
-    logs = read_logs(spark, str(tmp_path))
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_bytes(content)
+    write_unreadable(folder / "HH7.txt")
+    logs = read_logs(spark, str(folder))
     assert logs.dtypes == list(HAND_LOGS.items())
-    assert {row["file_name"]: row["raw_bytes"] for row in rows_of(logs)} == wanted
+    assert {row["file_name"]: row["raw_bytes"] for row in rows_of(logs)} == {**wanted, "HH7.txt": None}
+    assert spark.conf.getAll == settings and SparkSession.builder.getOrCreate().conf.getAll == settings
 
 
 def test_a_file_that_spark_cannot_see_stops_the_job_instead_of_going_missing(spark, tmp_path):
@@ -52,7 +61,7 @@ def test_a_bad_source_fails_at_once(spark, tmp_path, read):
         read(spark, str(tmp_path / "other.parquet"))
 
 
-def test_files_written_with_pandas_read_as_the_archive(spark, tmp_path):
+def test_files_written_with_pandas_read_as_the_archive(spark, tmp_path, capsys):
     hands = {
         "20240501-T7.parquet": hand(seat("a", 1, "button", "calls 5"), seat("b", 2)),
         "20240501-T8.parquet": hand(seat("a", 1), hand_time_local=datetime(2024, 3, 31, 2, 30), prize=1.5),
@@ -71,6 +80,11 @@ def test_files_written_with_pandas_read_as_the_archive(spark, tmp_path):
     expected = [{**row, "source_file": f"{tmp_path.name}/{name}"} for name, rows in hands.items() for row in rows]
     assert_same_rows(loaded.drop("converted_at"), picked(expected, ARCHIVE.keys() - {"converted_at"}))
 
+    loaded.where("seat = 1").select("player").explain()
+    plan = capsys.readouterr().out
+    assert "Python" not in plan and "Arrow" not in plan and tmp_path.name in plan
+    assert "EqualTo(Seat,1)" in plan and "ReadSchema: struct<Player:string,Seat:bigint>" in plan
+
 
 def test_a_session_appears_whole_and_only_once(spark, tmp_path):
     session = Session.new(spark, str(tmp_path))
@@ -102,42 +116,57 @@ def summed(rows):
     return rows.groupBy("id").sum("seen").toDF("id", "seen")
 
 
-def test_an_upsert_rewrites_only_the_files_it_touches(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
-    table.append(counts(spark, 1, 2))
-    before = table.read()
-    table.append(counts(spark, 3, 4))
-    table.merge(counts(spark, 4, 5), ["id"], summed)
-    assert dict(table.read().collect()) == {1: 1, 2: 1, 3: 1, 4: 2, 5: 1}
-    assert set(before.inputFiles()) < set(table.read().inputFiles())
+def counts_table(spark, folder: Path) -> ParquetTable:
+    return ParquetTable(with_settings(spark, {PARTITIONS_SETTING: "32"}), str(folder), Partitioning(["id"], "id"))
 
-    table.replace(Keys(counts(spark, 1, 3), ["id"]), counts(spark, 2, 2))
-    assert [row.id for row in table.append_new(counts(spark, 5, 6), ["id"]).collect()] == [6]
-    table.compact(["id"])
-    assert dict(table.read().collect()) == {2: 1, 4: 2, 5: 1, 6: 1}
-    assert before.count() == 2
 
-    for path in table.superseded_files():
-        Path(path).unlink()
-    assert len(list(tmp_path.glob("data/*/part-*"))) == len(table.read().inputFiles())
-    assert table.read().count() == 4
+def stored_counts(folder: Path) -> list[tuple[int, int]]:
+    """The rows as any reader finds them."""
+    return sorted((row["id"], row["seen"]) for row in pq.read_table(folder).to_pylist())
 
 
-def test_a_batch_counts_once_and_a_failed_change_not_at_all(spark, tmp_path, monkeypatch):
-    table = StoredTable(spark, str(tmp_path))
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    for batch_id in (0, 0, 1, 1):
-        table.merge(counts(spark, 1, 1), ["id"], summed, batch_id)
+def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(spark, tmp_path):
+    folder = tmp_path / "counts"
+    table = counts_table(spark, folder)
+    table.append(counts(spark, 0, 39))
+    before = set(folder.rglob("*.parquet"))
+    assert len(before) == 32
+
+    table.merge(counts(spark, 39, 41), ["id"], summed)
+    table.replace(counts(spark, 20, 22).select("id"), counts(spark, 21, 22))
+    table.append_new(counts(spark, 41, 42), ["id"])
+    assert stored_counts(folder) == [(n, 1 + (n == 39)) for n in range(43) if n != 20]
+    assert {path.parent.name for path in before - set(folder.rglob("*.parquet"))} == {"part=7", "part=20"}
 
-    def stop(*_):
-        raise KeyboardInterrupt
 
-    monkeypatch.setattr(files, "publish", stop)
-    with pytest.raises(KeyboardInterrupt):
-        table.append(counts(spark, 7, 7), batch_id=2)
-    assert len(list(Path(table.path, "data").iterdir())) == 3
-    assert dict(table.read().collect()) == {1: 2}
-    assert not table.has_batch(2)
+def test_a_losing_copy_of_a_hand_changes_no_fact_file(spark, tmp_path):
+    star = LiveStar(spark, str(tmp_path))
+    star.apply(archive(spark, hand(seat("a", 1, play="bets 5"))), 0)
+    before = set((tmp_path / FACT).rglob("*"))
+    star.apply(archive(spark, hand(seat("a", 1, play="bets 9"), owner_name="z")), 1)
+    assert set((tmp_path / FACT).rglob("*")) == before
+
+
+def test_a_batch_counts_once_wherever_its_renames_are_stopped(spark, tmp_path, monkeypatch):
+    table, publish = counts_table(spark, tmp_path / "counts"), files.publish
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    for _ in range(2):
+        table.merge(counts(spark, 1, 3), ["id"], summed, batch_id=0)
+
+    def publish_then_stop(session, staged, final):
+        publish(session, staged, final)
+        if not final.endswith("marker"):
+            raise KeyboardInterrupt
+
+    monkeypatch.setattr(files, "publish", publish_then_stop)
+    for stops in itertools.count():
+        with contextlib.suppress(KeyboardInterrupt):
+            table.merge(counts(spark, 2, 4).union(counts(spark, 33, 33)), ["id"], summed, batch_id=1)
+            break
+    assert stops >= 8
+    assert stored_counts(tmp_path / "counts") == [(1, 1), (2, 2), (3, 2), (4, 1), (33, 1)]
     with pytest.raises(ValueError, match="progress lost"):
         table.append(counts(spark, 7, 7), batch_id=0)
+    with pytest.raises(FileExistsError, match="work folder"):
+        ParquetTable(spark, table.path, work=str(tmp_path / "elsewhere")).append(counts(spark, 7, 7))

@@ -10,23 +10,25 @@ from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feltmill.parsing.convert import convert_logs
-from feltmill.privacy.anonymize import SHARED_TABLES, STUDY_SALT
+from feltmill.privacy.anonymize import SALT_VARIABLE, SHARED_TABLES
 from feltmill.schema import FACT, STAR_KEYS
-from feltmill.sources.stored_table import StoredTable
+from feltmill.sources.partitioned import PART, ParquetTable
 from feltmill.streaming import queries
 from feltmill.streaming.feeds import log_stream
 from feltmill.streaming.star import LiveSharedStar, LiveStar
 from tests.support.archive import given_table, roughed_up, write_rows
 from tests.support.compare import assert_same_rows, computed_together, picked
-from tests.support.logs import SATELLITE, delivery, odd_deliveries
+from tests.support.logs import KNOCKOUT, SATELLITE, delivery, odd_deliveries
 from tests.support.plain_reader import judge_files
-from tests.support.plain_sql import defined_over, shared
+from tests.support.plain_sql import SALT, defined_over, shared
 
 SOURCES = {
+    "sync_logs_to_star": "hand_logs",
     "stream_gdpr_append": "hand_logs",
     "stream_star_refresh": "player_hands",
     "stream_play_sessions": "hand_logs",
@@ -58,11 +60,13 @@ def archived():
 
 @pytest.fixture(scope="module")
 def log_parts():
-    """The last part has the hand that fills the pause between those of the first two."""
+    """The last part has the hand that fills the pause between those of the first two, and an outdated version."""
     parts = in_three_parts(given_table("sf0.001", "hand_logs").to_pylist() + odd_deliveries())
     for number, time in enumerate(["9:00:00", "10:00:00", "9:30:00"]):
         text = SATELLITE.replace("#601", f"#70{number}").replace("7:05:09", time)
         parts[number].append(delivery(200 + number, text))
+    for part, file_id in zip(parts, [300, 302, 301], strict=True):
+        part.append(delivery(file_id, KNOCKOUT.replace("#77", f"#{file_id}"), "HH replaced.txt"))
     return parts
 
 
@@ -89,13 +93,12 @@ def output(tmp_path_factory) -> Path:
 
 @pytest.fixture(scope="module")
 def results(spark, archived, log_parts, output):
-    commit = StoredTable._commit
+    load = ParquetTable._load
 
-    def commit_then_stop(table, current, rows, superseded, batch_id):
-        written = commit(table, current, rows, superseded, batch_id)
+    def load_then_stop(table, rows, replaced, batch_id):
+        load(table, rows, replaced, batch_id)
         if batch_id == 1:
             raise RuntimeError("stopped on purpose")
-        return written
 
     def run_until_done(name: str):
         try:
@@ -112,7 +115,8 @@ def results(spark, archived, log_parts, output):
         return result
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(StoredTable, "_commit", commit_then_stop)
+        patch.setattr(ParquetTable, "_load", load_then_stop)
+        patch.setenv(SALT_VARIABLE, SALT)
         return computed_together({name: partial(feed, name, source) for name, source in SOURCES.items()})
 
 
@@ -120,7 +124,7 @@ def test_every_sound_file_is_converted_once(spark, results, converted, log_parts
     actual = results["stream_convert_logs"].result()
     assert_same_rows(actual, picked(converted, actual[0]))
     failed = [file for file in judge_files(sum(log_parts, [])) if not file["rows"] and file["status"] != "ignored"]
-    recorded = StoredTable(spark, str(output / "stream_convert_logs/failed_files")).read()
+    recorded = spark.read.parquet(str(output / "stream_convert_logs/failed_files"))
     assert_same_rows(recorded.select("file_id", "status"), picked(failed, ["file_id", "status"]))
 
 
@@ -150,26 +154,42 @@ def test_the_live_star_equals_the_batch_model(spark, results, archived, output):
     assert_same_rows(summary, picked(hands, summary[0]))
 
 
+def test_the_synced_star_equals_the_model_of_each_paths_last_sound_version(spark, results, log_parts, output):
+    files = sorted(judge_files(sum(log_parts, [])), key=lambda file: (file["arrived_at"], file["file_id"]))
+    latest = {(file["folder"], file["file_name"]): file["rows"] for file in files if file["rows"]}
+    rows = [{**row, "source_file": f"{n:05d}"} for n, path in enumerate(sorted(latest)) for row in latest[path]]
+    actual, events = results["sync_logs_to_star"].result(), defined_over(FACT, rows)
+    for name, key in STAR_KEYS.items():
+        expected = defined_over(name, rows)
+        assert_same_rows(spark.read.parquet(str(output / "sync_logs_to_star" / name)).drop(PART), expected)
+        by_key = grouped(expected, *key)
+        events = [event | by_key[tuple(event[column] for column in key)][0] for event in events]
+    assert_same_rows(actual, picked(events, actual[0]))
+
+
 def test_the_shared_star_equals_a_full_export(spark, results, converted, output):
     events = results["stream_gdpr_append"].result()
     folder = output / "stream_gdpr_append/shared"
     assert {path.name for path in folder.glob("[!.]*")} == {*SHARED_TABLES, "anonymization.txt"}
-    expected = {name: shared(defined_over(name, converted), STUDY_SALT) for name in SHARED_TABLES}
+    expected = {name: shared(defined_over(name, converted), SALT) for name in SHARED_TABLES}
     for name, rows in expected.items():
-        assert_same_rows(StoredTable(spark, str(folder / name)).read(), rows)
+        assert_same_rows(spark.read.parquet(str(folder / name)).drop(PART), rows)
+    stored = sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+    assert stored == sum(map(len, expected.values()))
     assert_same_rows(events, picked(expected[FACT], events[0]))
 
 
-def test_sharing_needs_one_kept_salt_and_a_private_state(spark, tmp_path):
+def test_sharing_needs_one_kept_salt_and_a_private_state(spark, tmp_path, monkeypatch):
+    monkeypatch.delenv(SALT_VARIABLE, raising=False)
     public, private = str(tmp_path / "shared"), str(tmp_path / "private")
     with pytest.raises(ValueError, match="needs the salt"):
         LiveSharedStar(spark, public, private)
     with pytest.raises(ValueError, match="outside the shared folder"):
-        LiveSharedStar(spark, f"{public}/", f"{public}/state", STUDY_SALT)
+        LiveSharedStar(spark, f"{public}/", f"{public}/state", SALT)
     for _ in range(2):
-        LiveSharedStar(spark, public, private, STUDY_SALT)
+        LiveSharedStar(spark, public, private, SALT)
     with pytest.raises(ValueError, match="another salt"):
-        LiveSharedStar(spark, public, private, STUDY_SALT.upper())
+        LiveSharedStar(spark, public, private, SALT.upper())
 
 
 def test_player_totals_follow_the_first_copy(results, archived):
