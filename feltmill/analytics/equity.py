@@ -4,29 +4,29 @@ from pyspark.sql import DataFrame
 
 from feltmill.functions.cards import FULL_BOARD, HOLE_SIZE, with_masks
 from feltmill.functions.play import reached_showdown
-from feltmill.functions.showdown import equity
+from feltmill.functions.showdown import MATCHUP, equities, with_ordered_suits
 from feltmill.functions.sql import derive, named, struct
 from feltmill.model.events import ONCE_PER_PLAYER
 from feltmill.model.hands import HAND
 from feltmill.model.net import settled_events
 from feltmill.operators.joins import lookup
 from feltmill.schema import ALL_IN_COLUMNS, HAND_KEY
-from feltmill.sources.scratch import materialize
+from feltmill.sources.scratch import materialize_counted
 
-_MATCHUP = ("first_mask", "second_mask", "board_mask")
+# A matchup takes few bytes but up to a millisecond, so tasks are sized by their number.
+MATCHUPS_PER_TASK = 20_000
 
 
 def all_in_equity(rows: DataFrame) -> DataFrame:
     """For two-player all-ins before the river: each player's equity, the share they got, and the pot.
 
-    Each distinct matchup is worked out once. The costly ones, before the flop, number under two
-    million however large the archive grows.
+    Matchups that differ only by their suits are worked out once. The costly ones, before the flop,
+    number under 100,000 however large the archive grows. Their equity is an estimate, within 0.02 in 19
+    of 20 cases.
     """
-    showdowns = materialize(_all_in_showdowns(rows))
-    # Matchups take few bytes but much work, so they are spread by count rather than by size.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    matchups = showdowns.select(*_MATCHUP).distinct().repartition(tasks)
-    equities = matchups.withColumn("equity", equity(*_MATCHUP))
+    showdowns, size = materialize_counted(with_ordered_suits(_all_in_showdowns(rows)))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, size // MATCHUPS_PER_TASK)
+    matchups = showdowns.select(*MATCHUP).distinct().repartition(tasks, *MATCHUP)
 
     takings = "rivals[0].takings + rivals[1].takings"
     sides = ", ".join(
@@ -39,11 +39,14 @@ def all_in_equity(rows: DataFrame) -> DataFrame:
         )
         for side, share in enumerate(["equity", "1 - equity"])
     )
-    return lookup(showdowns, equities, _MATCHUP).selectExpr(*HAND_KEY, f"inline(array({sides}))")
+    return lookup(showdowns, equities(matchups), MATCHUP).selectExpr(*HAND_KEY, f"inline(array({sides}))")
 
 
 def all_in_luck(equities: DataFrame) -> DataFrame:
-    """Per player of :func:`all_in_equity`: the big blinds they were due, those they got, and the gap."""
+    """Per player of :func:`all_in_equity`: the big blinds they were due, those they got, and the gap.
+
+    Preflop equities are estimates, so the big blinds due and the gap are too.
+    """
     totals = equities.groupBy("player").agg(
         *named(all_ins="count(*)", expected_bb="sum(equity * pot_bb)", won_bb="sum(coalesce(won_share, 0) * pot_bb)")
     )
@@ -69,8 +72,8 @@ def _all_in_showdowns(rows: DataFrame) -> DataFrame:
     visible = "CASE street WHEN 'preflop' THEN 0 WHEN 'flop' THEN 3 ELSE 4 END"
     masked = with_masks(
         hands,
-        holes={name: f"get(rivals, {side}).revealed_cards" for side, name in enumerate(_MATCHUP[:2])},
+        holes={name: f"get(rivals, {side}).revealed_cards" for side, name in enumerate(MATCHUP[:2])},
         boards={"board_mask": f"slice(hand_river, 1, {visible})", "river_mask": "hand_river"},
     )
     sound = f"bit_count(first_mask | second_mask | river_mask) = {2 * HOLE_SIZE + FULL_BOARD}"
-    return masked.where(sound).select(*HAND_KEY, "street", "rivals", "big_blind", *_MATCHUP)
+    return masked.where(sound).select(*HAND_KEY, "street", "rivals", "big_blind", *MATCHUP)

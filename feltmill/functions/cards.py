@@ -5,7 +5,7 @@ for the ace when it plays low. Rating needs no loop and no lookup table, so it r
 whole-stage code generation.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -74,7 +74,7 @@ def together(first: str, second: str) -> str:
 
 def longest_suit(mask: str) -> str:
     """The number of cards in the mask's most frequent suit."""
-    return f"greatest({', '.join(f'bit_count({lane})' for lane in _suit_lanes(mask))})"
+    return f"greatest({', '.join(f'bit_count({lane})' for lane in suit_lanes(mask))})"
 
 
 def combination_name(score: str) -> str:
@@ -84,22 +84,35 @@ def combination_name(score: str) -> str:
 
 def with_scores(rows: DataFrame, **masks: str) -> DataFrame:
     """Add, for each named mask, the score (1 to 10) of the best category its cards make."""
-    working = derive(rows, **{f"_{name}": mask for name, mask in masks.items()})
-    for step in (_lanes, _rank_sets):
-        columns = {f"_{name}_{key}": value for name in masks for key, value in step(f"_{name}").items()}
-        working = derive(working, **columns)
-    return working.selectExpr(*rows.columns, *aliased(**{name: _score(f"_{name}") for name in masks}))
+    return _rated(rows, masks, [_lanes, _rank_sets], _score)
+
 
+def with_strengths(rows: DataFrame, **masks: str) -> DataFrame:
+    """Add, for each named mask of seven cards, a number that orders them as a showdown does."""
+    return _rated(rows, masks, [_lanes, _rank_sets, _best_ranks, _deciding_ranks, _kickers], _strength)
 
-def _suit_lanes(mask: str) -> list[str]:
+
+def suit_lanes(mask: str) -> list[str]:
+    """The ranks that the mask holds of each suit."""
     return [f"(shiftright({mask}, {LANE * suit}) & {2**LANE - 1})" for suit in range(len(SUITS))]
 
 
+def _rated(
+    rows: DataFrame, masks: Mapping[str, str], steps: list[Callable[[str], dict]], rating: Callable[[str], str]
+) -> DataFrame:
+    """Each step adds columns named ``_<mask>_<key>``, which the later ones and the rating use."""
+    working = derive(rows, **{f"_{name}": mask for name, mask in masks.items()})
+    for step in steps:
+        columns = {f"_{name}_{key}": value for name in masks for key, value in step(f"_{name}").items()}
+        working = derive(working, **columns)
+    return working.selectExpr(*rows.columns, *aliased(**{name: rating(f"_{name}") for name in masks}))
+
+
 def _lanes(mask: str) -> dict[str, str]:
     """Nothing derived from here on can be null, which spares the generated code all null checks."""
     held = f"coalesce({mask}, 0L)"
     return {
-        **dict(zip(SUITS, _suit_lanes(held), strict=True)),
+        **dict(zip(SUITS, suit_lanes(held), strict=True)),
         "with_low_aces": f"{held} | (shiftright({held}, {len(RANKS)}) & {_EVERY_LANE})",
     }
 
@@ -108,7 +121,7 @@ def _rank_sets(mask: str) -> dict[str, str]:
     """The ranks held at least once (with the low ace), twice, three times and four times."""
     s, h, d, c = (f"{mask}_{suit}" for suit in SUITS)
     return {
-        "ranks": " | ".join(_suit_lanes(f"{mask}_with_low_aces")),
+        "ranks": " | ".join(suit_lanes(f"{mask}_with_low_aces")),
         "pairs": f"({s} & {h}) | ({d} & {c}) | (({s} | {h}) & ({d} | {c}))",
         "trips": f"({s} & {h} & ({d} | {c})) | ({d} & {c} & ({s} | {h}))",
         "quads": f"{s} & {h} & {d} & {c}",
@@ -132,3 +145,49 @@ def _score(mask: str) -> str:
         WHEN {mask}_trips <> 0 THEN 4
         ELSE 1 + least(bit_count({mask}_pairs), 2)
     END"""
+
+
+def _without_lowest(bits: str, above: int | str) -> str:
+    """The bits less the lowest, if there are more than so many."""
+    return f"({bits} & ({bits} - if(bit_count({bits}) > {above}, 1, 0)))"
+
+
+def _best_ranks(mask: str) -> dict[str, str]:
+    return {
+        "score": _score(mask),
+        "flush": " | ".join(f"if(bit_count({mask}_{suit}) >= 5, {mask}_{suit}, 0L)" for suit in SUITS),
+        "suited_runs": _runs(f"{mask}_with_low_aces"),
+        "top_pairs": _without_lowest(f"{mask}_pairs", 2),
+        "top_trips": _without_lowest(f"{mask}_trips", 1),
+    }
+
+
+def _deciding_ranks(mask: str) -> dict[str, str]:
+    """The ranks that make the category, those that kickers come from, and how many of these count.
+
+    A straight has no rank of the first kind; of the places where a run starts, its highest counts.
+    """
+    return {
+        "main": f"""CASE
+            WHEN {mask}_score IN (2, 3) THEN {mask}_top_pairs
+            WHEN {mask}_score IN (4, 7) THEN {mask}_top_trips
+            ELSE {mask}_quads END""",
+        "spare": f"""CASE
+            WHEN {mask}_score >= 9 THEN {" | ".join(suit_lanes(f"{mask}_suited_runs"))}
+            WHEN {mask}_score = 8 THEN {mask}_ranks & ~1 & ~{mask}_quads
+            WHEN {mask}_score = 7 THEN {mask}_pairs & ~{mask}_top_trips
+            WHEN {mask}_score = 6 THEN {mask}_flush
+            WHEN {mask}_score = 5 THEN {_runs(f"{mask}_ranks")}
+            ELSE {mask}_ranks & ~1 & ~{mask}_top_pairs END""",
+        "counting": f"CASE {mask}_score WHEN 1 THEN 5 WHEN 2 THEN 3 WHEN 4 THEN 2 WHEN 6 THEN 5 ELSE 1 END",
+    }
+
+
+def _kickers(mask: str) -> dict[str, str]:
+    return {"kickers": _without_lowest(f"{mask}_spare", f"{mask}_counting")}
+
+
+def _strength(mask: str) -> str:
+    """Seven cards never leave more than two spare ranks too many, and one has gone already."""
+    kickers = _without_lowest(f"{mask}_kickers", f"{mask}_counting")
+    return f"shiftleft(bigint({mask}_score), {2 * LANE}) | shiftleft({mask}_main, {LANE}) | {kickers}"

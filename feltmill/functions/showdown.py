@@ -1,96 +1,54 @@
 """The chance that one holding beats another once the board is complete.
 
-A single matchup means ranking thousands of seven-card hands with their kickers. That is array work
-inside the task, on the masks of :mod:`feltmill.functions.cards`; rows for it would cost far more.
+Boards are dealt as rows and ranked with the bit arithmetic of :mod:`feltmill.functions.cards`. They
+are summed up in the stage that deals them, so none is ever stored or shuffled.
 """
 
-import sys
-from itertools import combinations
+from pyspark.sql import DataFrame
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from feltmill.functions.cards import DECK, FULL_BOARD, LANE, RANKS, SUITS, suit_lanes, with_strengths
+from feltmill.functions.sql import aliased, derive, named, struct
 
-from feltmill.functions.cards import FULL_BOARD, LANE, RANKS, SUITS
+MATCHUP = ("first_mask", "second_mask", "board_mask")
 
-# The functions below travel with the job, so the executors do not need this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Random draws of five cards for a preflop matchup. Over half of them have no card twice, which puts
+# the standard error of an equity below 0.009.
+PREFLOP_DRAWS = 6000
 
-# Random draws of five cards for a preflop matchup. Four in five have no card twice, which puts the
-# standard error of an equity below 0.007.
-PREFLOP_DRAWS = 7000
 
-_WIDTH = len(RANKS)
-_CARDS = np.array([2 << (LANE * suit + rank) for suit in range(len(SUITS)) for rank in range(_WIDTH)])
+def with_ordered_suits(matchups: DataFrame) -> DataFrame:
+    """Rename the suits of the :data:`MATCHUP` masks, so that matchups that differ only by suits are equal."""
+    by_suit = zip(*map(suit_lanes, MATCHUP), strict=True)
+    suits = ", ".join(struct(**dict(zip(MATCHUP, lanes, strict=True))) for lanes in by_suit)
+    masks = {
+        name: " | ".join(f"shiftleft(_suits[{suit}].{name}, {LANE * suit})" for suit in range(len(SUITS)))
+        for name in MATCHUP
+    }
+    return derive(matchups, _suits=f"sort_array(array({suits}))").selectExpr(
+        *aliased(**{name: masks.get(name, name) for name in matchups.columns})
+    )
 
 
-def equity(first_mask: str, second_mask: str, board_mask: str) -> Column:
-    """The first holding's share of the pot over all completions of the board, a tie counting half.
+def equities(matchups: DataFrame) -> DataFrame:
+    """Per distinct :data:`MATCHUP`, the first holding's ``equity`` over all boards, a tie counting half.
 
     It is exact after the flop. Before, it is estimated from draws that depend only on the cards, so
     every run and every retry gives the same value.
     """
-
-    @F.arrow_udf("double")
-    def equities(first: pa.Array, second: pa.Array, board: pa.Array) -> pa.Array:
-        matchups = zip(first.to_pylist(), second.to_pylist(), board.to_pylist(), strict=True)
-        return pa.array([_equity(*matchup) for matchup in matchups], pa.float64())
-
-    return equities(first_mask, second_mask, board_mask)
-
-
-def strengths(masks: np.ndarray) -> np.ndarray:
-    """Numbers that order seven-card masks as a showdown does: category, its ranks, then kickers."""
-    s, h, d, c = lanes = [
-        ((masks >> (LANE * suit + 1)) & (2**_WIDTH - 1)).astype(np.int32) for suit in range(len(SUITS))
-    ]
-    ranks = s | h | d | c
-    pairs = (s & h) | (d & c) | ((s | h) & (d | c))
-    trips = (s & h & (d | c)) | (d & c & (s | h))
-    quads = s & h & d & c
-    flush = sum(lane * (np.bitwise_count(lane) >= 5) for lane in lanes)
-    two_pairs = np.bitwise_count(pairs) > 1
-
-    def made(score: int, main: np.ndarray, spare: np.ndarray = ranks, kickers: int = 0) -> np.ndarray:
-        rest = _highest(spare ^ main, kickers) if kickers else 0
-        return (main > 0) * (score << 2 * _WIDTH | main << _WIDTH | rest)
-
-    return np.maximum.reduce(
-        [
-            made(1, _highest(ranks, 5)),
-            made(2, pairs, kickers=3),
-            made(3, _highest(pairs, 2) * two_pairs, kickers=1),
-            made(4, trips, kickers=2),
-            made(5, _best_run(ranks)),
-            made(6, _highest(flush, 5)),
-            made(7, _highest(trips, 1) * two_pairs, pairs, kickers=1),
-            made(8, quads, kickers=1),
-            made(9, _best_run(flush)),
-        ]
+    # A deal is a number whose digits in base 52 are the cards to come.
+    deals = derive(matchups, missing=f"{FULL_BOARD} - bit_count(board_mask)")
+    count = f"if(board_mask = 0, {PREFLOP_DRAWS}, int(pow({len(DECK)}, missing)))"
+    deals = derive(deals, draw=f"explode(sequence(0, {count} - 1))")
+    deals = derive(deals, deal="if(board_mask = 0, shiftrightunsigned(xxhash64(first_mask, second_mask, draw), 1), draw)")
+    deals = derive(deals, **{f"card{n}": f"int(deal DIV {len(DECK) ** n} % {len(DECK)})" for n in range(FULL_BOARD)})
+    bits = (
+        f"if(missing > {n}, shiftleft(2L, int(card{n} DIV {len(RANKS)}) * {LANE} + card{n} % {len(RANKS)}), 0L)"
+        for n in range(FULL_BOARD)
     )
-
-
-def _equity(first: int, second: int, board: int) -> float:
-    unseen = _CARDS[_CARDS & (first | second | board) == 0]
-    if board:
-        draws = np.array(list(combinations(unseen.tolist(), FULL_BOARD - board.bit_count()))).T
-    else:
-        draws = np.random.default_rng(first | second).choice(unseen, (FULL_BOARD, PREFLOP_DRAWS))
-    boards = board | np.bitwise_or.reduce(draws)
-    boards = boards[np.bitwise_count(boards) == FULL_BOARD]
-    return float(np.sign(strengths(boards | first) - strengths(boards | second)).mean() + 1) / 2
-
-
-def _highest(bits: np.ndarray, count: int) -> np.ndarray:
-    """The ``count`` highest bits. Seven cards never leave more than two too many."""
-    for _ in range(2):
-        bits = bits & (bits - (np.bitwise_count(bits) > count))
-    return bits
-
-
-def _best_run(ranks: np.ndarray) -> np.ndarray:
-    """The bit at which the highest run of five starts, the ace playing low as well."""
-    ladder = ranks << 1 | ranks >> (_WIDTH - 1)
-    return _highest(ladder & ladder >> 1 & ladder >> 2 & ladder >> 3 & ladder >> 4, 1)
+    boards = derive(deals, board=f"(board_mask | {' | '.join(bits)}) & ~(first_mask | second_mask)")
+    ranked = with_strengths(
+        boards.where(f"bit_count(board) = {FULL_BOARD}").select(*MATCHUP, "board"),
+        first="first_mask | board",
+        second="second_mask | board",
+    )
+    return ranked.groupBy(*MATCHUP).agg(*named(equity="(avg(sign(first - second)) + 1) / 2"))

@@ -4,9 +4,7 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
-import numpy as np
-
-from feltmill.functions import cards, clock, numbers, showdown
+from feltmill.functions import cards, clock, numbers
 from feltmill.functions.sql import derive, literal
 from feltmill.sources.tables import small_table
 from tests.support.compare import rows_of
@@ -23,8 +21,8 @@ def ranked(spark, hands: list[list[str]]) -> list[dict]:
     table = small_table(spark, [{"cards": hand} for hand in hands], {"cards": "array<string>"})
     masked = cards.with_masks(table.repartition(2), {"hole": "cards"}, {"board": "slice(cards, 3, 9)"})
     held = cards.together("hole", "board")
-    rated = cards.with_scores(masked, score=held)
-    return rows_of(derive(rated, name=cards.combination_name("score"), mask=held))
+    rated = cards.with_strengths(cards.with_scores(masked, score=held), strength=held)
+    return rows_of(derive(rated, name=cards.combination_name("score")))
 
 
 def test_every_category_and_its_edges(spark):
@@ -60,9 +58,7 @@ def test_ranking_agrees_with_trying_every_five_cards(spark):
     assert [row["score"] for row in rows] == [row["best"][0] for row in rows]
     assert {row["score"] for row in rows} == set(range(1, 11))
 
-    sevens = [row for row in rows if len(row["cards"]) == 7]
-    strengths = showdown.strengths(np.array([row["mask"] for row in sevens]))
-    pairs = sorted({(row["best"], strength) for row, strength in zip(sevens, strengths, strict=True)})
+    pairs = sorted({(row["best"], row["strength"]) for row in rows if len(row["cards"]) == 7})
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(pairs, pairs[1:], strict=False))
 
 
