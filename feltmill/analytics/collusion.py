@@ -1,38 +1,55 @@
-"""A screen for players who may be playing together. It points to cases; it proves none."""
+"""A screen for players who may be playing together. It points to cases; it proves none.
+
+Every two players who met are tested twice, each against how the same players behave otherwise:
+
+* Soft play: they bet and raise far less after the flop when the other is in the pot.
+* Chip dumping: within one tournament, one keeps building a pot and then folding it to the other.
+
+A stack that is handed over in a single hand looks like any lost all-in, and is not found.
+"""
 
 from pyspark.sql import DataFrame
 
 from feltmill.analytics.opponents import PAIR, meetings
 from feltmill.functions.play import AGGRESSIVE, POSTFLOP_ACTIONS, count_verbs
-from feltmill.functions.sql import derive, named
+from feltmill.functions.sql import aliased, derive, named, struct
+from feltmill.model.hands import HAND
 from feltmill.model.net import player_results
-from feltmill.model.rows import kept_rows
 from feltmill.operators.graphs import connected_components
 from feltmill.operators.joins import lookup
-from feltmill.sources.scratch import materialize, materialize_counted
+from feltmill.sources.scratch import materialize, materialize_counted, materialize_with
+
+# The chance that any honest pair at all is flagged, however many pairs there are.
+FALSE_ALARM = 0.05
+
+# Honest players adapt to an opponent too. Only rates beyond these multiples of the usual ones count.
+HONEST_SOFTNESS = 0.75
+HONEST_SURRENDERS = 3
 
-# Companions share at least this many tournaments, and this share of the less active one's.
-MIN_TOURNAMENTS = 3
-MIN_OVERLAP = 0.5
+# To fold after putting in this many big blinds is to surrender a pot.
+SURRENDER_BB = 5
 
-# Companions are suspicious from this many standard deviations on, in one signal or both combined.
-# A few honest pairs in a hundred get there by chance.
-ALARM = 2.5
+# What a player does elsewhere is drawn toward what everyone does, as by so many attacks or surrenders.
+PRIOR_EVENTS = 3
 
-# A player's aggression elsewhere is drawn toward this usual share, as by so many decisions.
-USUAL_AGGRESSION = 0.25
-PRIOR_DECISIONS = 10
+_COUNTS = {
+    "attacks": count_verbs(POSTFLOP_ACTIONS, AGGRESSIVE),
+    "options": count_verbs(POSTFLOP_ACTIONS, ["checks", "calls", *AGGRESSIVE]),
+    "surrenders": f"if(hand_result = 'folded' AND net_bb <= -{SURRENDER_BB}, 1, 0)",
+    "hands": "1",
+}
 
 
-def screen_companions(rows: DataFrame) -> DataFrame:
-    """One row per pair of players who keep turning up at the same tables, with two signals.
+def screen_pairs(rows: DataFrame) -> DataFrame:
+    """One row per pair of players who met, with both signals in standard deviations and a verdict.
 
-    ``soft_play`` says by how many standard deviations they bet and raise less when both are in a pot
-    after the flop than they do elsewhere. ``one_way_flow`` says the same of how lopsided the chips
-    between them run; ``beneficiary`` is who gained. Suspicious pairs that share a player form a
+    ``chip_dumping`` is that of the pair's most telling tournament and direction, which
+    ``dump_tourn_id`` and ``beneficiary`` name. ``p_value`` allows for all tests on the pair, and
+    ``adjusted_p`` also for the number of pairs (Bonferroni). Suspicious pairs that share a player form a
     ``ring``, named after its first nickname, with ``ring_players`` members.
     """
-    pairs = materialize(_with_signals(_companions(rows)))
+    scored, size = materialize_counted(_signals(rows))
+    pairs = derive(derive(scored, adjusted_p=f"least(p_value * {size}, 1)"), suspicious=f"adjusted_p <= {FALSE_ALARM}")
     links = pairs.where("suspicious").selectExpr("player_a AS source", "player_b AS target")
     members = materialize(connected_components(links))
     sizes = members.groupBy("component").agg(*named(ring_players="count(*)"))
@@ -42,61 +59,81 @@ def screen_companions(rows: DataFrame) -> DataFrame:
     return lookup(pairs, rings, ["player_a", "suspicious"]).select(*pairs.columns, "ring", "ring_players")
 
 
-def _companions(rows: DataFrame) -> DataFrame:
-    """The companions' sums over their common hands, and each one's ``a_all`` and ``b_all`` totals."""
-    counts = {
-        "attacks": count_verbs(POSTFLOP_ACTIONS, AGGRESSIVE),
-        "options": count_verbs(POSTFLOP_ACTIONS, ["checks", "calls", *AGGRESSIVE]),
-    }
-    together = "a.options > 0 AND b.options > 0"
-    pairs = materialize(
-        meetings(player_results(rows), **counts)
-        .groupBy(*PAIR)
-        .agg(
-            *named(
-                tournaments="count(DISTINCT tourn_id)",
-                hands="count(*)",
-                flow="sum(a_won_bb - b_won_bb)",
-                flow_spread="sqrt(sum(pow(a_won_bb - b_won_bb, 2)))",
-                **{
-                    f"{side}_{name}": f"sum(if({together}, {side}.{name}, 0))"
-                    for side in "ab"
-                    for name in counts
-                },
-            )
-        )
-        .where(f"tournaments >= {MIN_TOURNAMENTS}")
-    )
-    totals = {name: f"sum({count})" for name, count in counts.items()}
-    players, size = materialize_counted(
-        kept_rows(rows).groupBy("player").agg(*named(tournaments="count(DISTINCT tourn_id)", **totals))
+def _signals(rows: DataFrame) -> DataFrame:
+    results = materialize(player_results(rows).selectExpr(*HAND, "player", "net_bb", "seated", *aliased(**_COUNTS)))
+    players, everyone = materialize_with(
+        results.groupBy("player").agg(*named(**{name: f"sum({name})" for name in _COUNTS})),
+        size="count(*)",
+        options_per_attack="coalesce((sum(options) + 1) / (sum(attacks) + 1), 1D)",
+        hands_per_surrender="coalesce((sum(hands) + 1) / (sum(surrenders) + 1), 1D)",
     )
+    tournaments = materialize(_shared_tournaments(results))
+    totals = {name: f"sum({name})" for name in tournaments.drop(*PAIR, "tourn_id").columns}
+    pairs = materialize(tournaments.groupBy(*PAIR).agg(*named(tournaments="count(*)", total=struct(**totals))))
     for side in "ab":
-        own = players.selectExpr(f"player AS player_{side}", f"struct(*) AS {side}_all")
-        pairs = lookup(pairs, own, [f"player_{side}"], size=size)
-    overlap = "tournaments / least(a_all.tournaments, b_all.tournaments)"
-    return derive(pairs, overlap=overlap).where(f"overlap >= {MIN_OVERLAP}")
+        own = players.selectExpr(f"player AS player_{side}", f"struct(*) AS {side}")
+        pairs = lookup(pairs, own, [f"player_{side}"], size=everyone["size"])
 
+    def against_elsewhere(side: str, part: str, events: str, chances: str, per_event: float, honest: float) -> str:
+        return _excess(
+            (f"{part}{side}_{events}", f"{honest} * {part}{side}_{chances}"),
+            (
+                f"{side}.{events} - total.{side}_{events} + {PRIOR_EVENTS}",
+                f"{side}.{chances} - total.{side}_{chances} + {PRIOR_EVENTS * per_event!r}D",
+            ),
+        )
 
-def _with_signals(pairs: DataFrame) -> DataFrame:
-    missing, variance = [], []
-    for side in "ab":
-        elsewhere = f"({side}_all.options - {side}_options + {PRIOR_DECISIONS})"
-        attacks = f"{side}_all.attacks - {side}_attacks + {USUAL_AGGRESSION * PRIOR_DECISIONS}D"
-        usual = f"(({attacks}) / {elsewhere})"
-        missing.append(f"{usual} * {side}_options - {side}_attacks")
-        # The last factor allows for the usual rate being an estimate itself.
-        variance.append(f"{usual} * (1 - {usual}) * {side}_options * (1 + {side}_options / {elsewhere})")
-    signals = derive(
-        pairs,
-        soft_play=f"coalesce(try_divide({' + '.join(missing)}, sqrt({' + '.join(variance)})), 0D)",
-        one_way_flow="coalesce(try_divide(abs(flow), flow_spread), 0D)",
+    attacking = (
+        against_elsewhere(side, "total.", "attacks", "options", everyone["options_per_attack"], HONEST_SOFTNESS)
+        for side in "ab"
+    )
+    dumps = (
+        struct(
+            z=against_elsewhere(side, "", "surrenders", "hands", everyone["hands_per_surrender"], HONEST_SURRENDERS),
+            tourn_id="tourn_id",
+            beneficiary=f"player_{other}",
+        )
+        for side, other in ("ab", "ba")
+    )
+    signals = (
+        tournaments.join(derive(pairs, soft_play=f"-({' + '.join(attacking)}) / sqrt(2)"), list(PAIR))
+        .groupBy(*PAIR, "tournaments", "soft_play")
+        .agg(*named(hands="sum(hands)", dump=f"max(greatest({', '.join(dumps)}))"))
     )
-    strongest = "greatest(soft_play, one_way_flow, (soft_play + one_way_flow) / sqrt(2))"
     return signals.selectExpr(
         *PAIR,
-        *("tournaments", "hands", "overlap", "soft_play", "one_way_flow"),
-        "abs(flow) AS net_flow_bb",
-        "CASE sign(round(flow, 6)) WHEN 1 THEN player_a WHEN -1 THEN player_b END AS beneficiary",
-        f"{strongest} >= {ALARM} AS suspicious",
+        *("tournaments", "hands", "soft_play"),
+        "dump.z AS chip_dumping",
+        "if(dump.z > 0, dump.tourn_id, NULL) AS dump_tourn_id",
+        "if(dump.z > 0, dump.beneficiary, NULL) AS beneficiary",
+        f"least(2 * {_upper_tail('soft_play')}, 4 * tournaments * {_upper_tail('dump.z')}, 1) AS p_value",
     )
+
+
+def _shared_tournaments(results: DataFrame) -> DataFrame:
+    """Per pair and tournament, each side's counts toward the other. A hand is shared among the opponents."""
+    counts = {}
+    for side, other in ("ab", "ba"):
+        counts |= {
+            f"{side}_attacks": f"sum(if({other}.options > 0, {side}.attacks, 0))",
+            f"{side}_options": f"sum(if({other}.options > 0, {side}.options, 0))",
+            f"{side}_surrenders": f"sum(if({other}.gain > 0, {side}.surrenders, 0))",
+            f"{side}_hands": f"sum(1 / ({side}.seated - 1))",
+        }
+    values = {name: name for name in ("seated", *_COUNTS)}
+    return meetings(results, **values).groupBy(*PAIR, "tourn_id").agg(*named(hands="count(*)", **counts))
+
+
+def _excess(here: tuple[str, str], elsewhere: tuple[str, str]) -> str:
+    """By how many standard deviations one rate of (events, chances) exceeds another.
+
+    It is the signed root of the likelihood ratio, which unlike a plain z-score holds for rare events.
+    """
+    rate = f"({here[0]} + {elsewhere[0]}) / ({here[1]} + {elsewhere[1]})"
+    terms = (f"if({events} > 0, ({events}) * ln(({events}) / ({rate} * ({chances}))), 0)" for events, chances in (here, elsewhere))
+    return f"sign({here[0]} - {rate} * ({here[1]})) * sqrt(2 * greatest({' + '.join(terms)}, 0))"
+
+
+def _upper_tail(z: str) -> str:
+    """A close upper bound on the chance of a normal deviate above z (Abramowitz and Stegun, 7.1.13)."""
+    return f"if({z} > 0, sqrt(2 / pi()) * exp(-{z} * {z} / 2) / ({z} + sqrt({z} * {z} + 8 / pi())), 1)"

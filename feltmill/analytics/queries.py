@@ -14,6 +14,7 @@ from feltmill.analytics import (
     network,
     opponents,
     predictions,
+    prizes,
     situations,
     styles,
     survival,
@@ -25,7 +26,7 @@ from feltmill.model.fact import fact_player_action
 from feltmill.model.star import star_schema
 from feltmill.sources.scratch import output_folder
 from feltmill.sources.sinks import write_table
-from feltmill.sources.tables import player_hands
+from feltmill.sources.tables import league_hands, player_hands
 
 
 def player_preflop_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +105,13 @@ def all_in_equity(spark: SparkSession, data_dir: str) -> DataFrame:
     return equity.all_in_equity(player_hands(spark, data_dir)).drop("pot_bb")
 
 
+def final_table_prize_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each stack at a final table was worth in prizes, hand by hand, beside the prize really won."""
+    return prizes.prize_equities(player_hands(spark, data_dir))
+
+
 def all_in_luck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many big blinds each player ran above or below their equity in all-ins."""
+    """About how many big blinds each player ran above or below their equity in all-ins."""
     return equity.all_in_luck(equity.all_in_equity(player_hands(spark, data_dir)))
 
 
@@ -224,5 +230,10 @@ def owner_leak_finder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collusion_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regular table companions, with signs of soft play and chip dumping and the rings they form."""
-    return collusion.screen_companions(player_hands(spark, data_dir))
+    """Every two players who met, with signs of soft play and chip dumping and the rings they form."""
+    return collusion.screen_pairs(player_hands(spark, data_dir))
+
+
+def league_collusion_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same screen over the hands that leagues have handed in for a fair-play review."""
+    return collusion.screen_pairs(league_hands(spark, data_dir))

@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import partial
-from itertools import combinations
+from itertools import combinations, permutations
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from feltmill.analytics import predictions, queries
-from feltmill.analytics.collusion import screen_companions
+from feltmill.analytics.collusion import screen_pairs
 from feltmill.analytics.leaks import owner_leaks
+from feltmill.analytics.prizes import prize_equities
 from feltmill.functions.cards import DECK
 from feltmill.model.rows import usable_rows
 from feltmill.sources.tables import player_hands
@@ -39,8 +40,15 @@ AXES = ("vpip_rate", "pfr_rate", "aggression")
 
 
 @pytest.fixture(scope="module")
-def results(spark, data_dir):
-    return computed_together({name: partial(getattr(queries, name), spark, data_dir) for name in [*OTHERS, *MODELS]})
+def styles_folder(tmp_path_factory) -> Path:
+    return tmp_path_factory.mktemp("styles")
+
+
+@pytest.fixture(scope="module")
+def results(spark, data_dir, styles_folder):
+    work = {name: partial(getattr(queries, name), spark, data_dir) for name in [*OTHERS, *MODELS]}
+    work["player_style_clusters"] = partial(work["player_style_clusters"], str(styles_folder))
+    return computed_together(work)
 
 
 @pytest.fixture(scope="module")
@@ -159,7 +167,7 @@ def test_similar_players_are_the_nearest(results, data_dir):
         assert row["distance"] == pytest.approx(math.dist(at, points[row["neighbour"]]))
 
 
-def test_styles_are_a_converged_grouping(results, data_dir):
+def test_styles_are_a_converged_grouping(results, data_dir, styles_folder):
     actual, points = results["player_style_clusters"].result(), defined("style_points", data_dir)
     assert_same_rows(picked(actual, points[0]), points)
     at = np.array([[row[axis] for axis in AXES] for row in actual])
@@ -168,6 +176,11 @@ def test_styles_are_a_converged_grouping(results, data_dir):
     assert list(means[:, 0]) == sorted(means[:, 0])
     assert np.mean(np.linalg.norm(at[:, None] - means, axis=2).argmin(axis=1) == styles) >= 0.95
     assert np.sum((at - means[styles]) ** 2) <= 0.6 * np.sum((at - at.mean(axis=0)) ** 2)
+    profiles = [
+        {"style": style, "players": int(np.sum(styles == style)), **dict(zip(AXES, mean, strict=True))}
+        for style, mean in enumerate(means.tolist())
+    ]
+    assert_same_rows(pq.read_table(styles_folder / "style_profiles").to_pylist(), profiles)
 
 
 @pytest.mark.parametrize(("name", "label"), MODELS.items())
@@ -200,6 +213,30 @@ def test_a_saved_model_scores_hands_whose_ending_is_hidden(spark, trained):
     assert_same_rows(again.drop("won").toDF(*columns), picked(scored["flop_win_model"].result(), columns))
 
 
+def test_the_features_of_an_answer_and_of_a_holding_hold_nothing_of_their_outcome(spark):
+    def played(answer: str, later: str, cards: list[str], result: str) -> list[dict]:
+        ending = {"revealed_cards": cards, "card_combination": str(cards), "hand_result": result, "balance": len(result)}
+        boards = {f"board_{name}": "2c 7d Qs 9h 3s".split()[:n] for n, name in enumerate(["flop", "turn", "river"], 3)}
+        return hand(
+            seat("owner", 1, "big blind", f"checks / bets 30 {later}", posted_blind=20.0, start_stack=900.0),
+            seat("rival", 2, "button", f"calls 10 / {answer}", posted_blind=10.0, start_stack=700.0, **ending),
+            owner_cards=["Ah", cards[0][0] + "c"],
+            **boards,
+        )
+
+    def first_examples(examples_of, *hands: list[dict]) -> list[dict]:
+        found = (rows_of(examples_of(archive(spark, rows)).where("player = 'rival'")) for rows in hands)
+        return [min(rows, key=lambda row: row.get("action_order", 0)) for rows in found]
+
+    strong = played("raises 90 / bets 5", ", calls 90 / checks, calls 5", ["Qh", "Qd"], "won at showdown")
+    weak = played("raises 90 / bets 5", ", calls 90 / checks, calls 5", ["Jh", "4d"], "lost at showdown")
+    for label, (yes, no) in [
+        ("folded", first_examples(predictions.fold_to_bet_examples, played("folds", "", ["5h", "4d"], "folded"), strong)),
+        ("improved", first_examples(predictions.revealed_strength_examples, strong, weak)),
+    ]:
+        assert (yes[label], no[label]) == (True, False) and yes["features"] == no["features"]
+
+
 def duel(number: int, winner: str, loser: str, winner_play: str, loser_play: str, each: float, **values):
     """A settled heads-up hand in which both put in ``each``; the loser is on the button."""
     return hand(
@@ -221,16 +258,59 @@ def test_the_leak_finder_names_the_spot_where_winners_fold(spark):
     assert (leak["mean_bb"], leak["winners_mean_bb"], leak["cost_bb"]) == (-5, 0, 50)
 
 
-def test_the_screen_finds_a_ring_and_spares_honest_regulars(spark):
-    soft, hard = ("checks / checks", "calls 10 / checks", 20.0), ("checks / bets 20", "calls 10 / calls 20", 40.0)
-    hands = []
-    for n in range(24):
-        hands += [duel(n, "boss", mule, *soft, tourn_id=first + n % 4) for mule, first in [("m1", 10), ("m2", 20)]]
-        hands.append(duel(n, *(["x", "y"] if n % 2 else ["y", "x"]), *hard, tourn_id=30 + n % 4))
-        hands.append(duel(n, "boss", f"stranger {n}", *hard, tourn_id=100 + n))
-    pairs = screen_companions(archive(spark, *hands)).select("player_b", "beneficiary", "ring", "ring_players")
-    assert sorted(map(tuple, pairs.collect())) == [
-        ("m1", "boss", "boss", 3),
-        ("m2", "boss", "boss", 3),
-        ("y", None, None, None),
-    ]
+def test_the_screen_finds_a_ring_and_a_brief_dump_among_a_thousand_honest_pairs(spark):
+    chance, hands = random.Random(9), []
+    aggression = {f"p{number:02d}": chance.uniform(0.15, 0.5) for number in range(48)} | dict.fromkeys("xyz", 0.45)
+
+    def play(pair: tuple[str, str], tourn_id: int, soft: bool = False, dumps: float = 0) -> None:
+        winner, loser = chance.sample(pair, 2)
+        surrenders = chance.random() < 0.02
+        if chance.random() < dumps:
+            (winner, loser), surrenders = pair, True
+        plays = {
+            player: " / ".join("bets 0" if not soft and chance.random() < aggression[player] else "checks" for _ in "ftr")
+            for player in pair
+        }
+        opening = ("calls 100", "raises 100", 120.0) if surrenders else ("checks", "calls 10", 20.0)
+        acts = f"{opening[0]} / {plays[winner]}", f"{opening[1]} / {plays[loser]}"
+        hands.append(duel(len(hands), winner, loser, *acts, opening[2], tourn_id=tourn_id))
+
+    for number, pair in enumerate(combinations(aggression, 2)):
+        for round_no in range(30 if pair in [("x", "y"), ("x", "z"), ("p00", "p01")] else 6):
+            play(pair, 10 + 3 * number + round_no % 3, soft=pair[0] == "x")
+    for round_no in range(50):
+        play(("p30", "p07"), 1 + round_no % 2, dumps=0.7)
+
+    pairs = rows_of(screen_pairs(archive(spark, *hands)))
+    assert len(pairs) == math.comb(len(aggression), 2) > 1000
+    flagged = {(row["player_a"], row["player_b"]): row for row in pairs if row["suspicious"]}
+    assert {pair: (row["ring"], row["ring_players"]) for pair, row in flagged.items()} == {
+        ("p07", "p30"): ("p07", 2),
+        ("x", "y"): ("x", 3),
+        ("x", "z"): ("x", 3),
+    }
+    assert flagged["p07", "p30"]["beneficiary"] == "p30" and flagged["p07", "p30"]["dump_tourn_id"] in (1, 2)
+    assert np.mean([row["p_value"] <= 0.05 for row in pairs]) <= 0.05
+
+
+def test_prize_equity_is_the_expected_prize_over_all_finishing_orders(spark):
+    stacks, prizes = {"a": 500.0, "b": 3000.0, "c": 500.0, "d": 1000.0}, {"a": 50.0, "b": 30.0, "c": 20.0, "d": None}
+
+    def table(hand_id: int, players: str, seats: str = "1234", **values) -> list[dict]:
+        places = (seat(name, int(n), **{"start_stack": stacks[name], **values}) for name, n in zip(players, seats))
+        return hand(*places, hand_id=hand_id)
+
+    finishes = [table(10 + n, name, final_rank=n, prize=prizes[name]) for n, name in enumerate(stacks, 1)]
+    unfit = [table(2, "abd"), table(3, "abc", seats="112"), table(4, "ab", start_stack=0.0), table(5, "ab", start_stack=None)]
+    expected = Counter()
+    for order in permutations(stacks):
+        chance = math.prod(stacks[name] / sum(stacks[other] for other in order[n:]) for n, name in enumerate(order))
+        expected.update({name: chance * (prize or 0) for name, prize in zip(order, prizes.values(), strict=True)})
+    assert_same_rows(
+        prize_equities(archive(spark, table(1, "dcba"), table(1, "dcba"), *finishes, *unfit)),
+        [
+            {"tourn_id": 7, "hand_id": 1, "player": name, "players_left": 4, "chip_share": stack / 5000}
+            | {"prize_equity": expected[name], "place": place, "prize": prizes[name] or 0.0}
+            for place, (name, stack) in enumerate(stacks.items(), 1)
+        ],
+    )
