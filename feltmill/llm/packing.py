@@ -7,7 +7,6 @@ wastes room, so a sequence is opened only for a piece that fits nowhere else.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,20 +38,23 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """
     pieces = pieces.drop("sequence_id", "offset")
     shard = F.expr(f"CAST(pmod(xxhash64(row.doc_id, row.piece), {shards}) AS int)")
+    tasks = min(shards, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = (
         pieces.select(F.struct("*").alias("row"))
         .withColumn("shard", shard)
-        .repartitionById(shards, "shard")
+        .repartitionById(tasks, "shard")
         .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
     )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packers = defaultdict(lambda: SumOfSquaresPacker(capacity))
+        current = packer = None
         for batch in batches:
             sequences, offsets = [], []
             for own, length in zip(batch["shard"].to_pylist(), batch["row"].field("length").to_pylist(), strict=True):
+                if own != current:
+                    current, packer = own, SumOfSquaresPacker(capacity)
                 fits = length is not None and 0 < length <= capacity
-                sequence, offset = packers[own].place(length) if fits else (None, None)
+                sequence, offset = packer.place(length) if fits else (None, None)
                 sequences.append(sequence * shards + own if fits else None)
                 offsets.append(offset)
             placed = [batch["row"], pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())]

@@ -23,6 +23,7 @@ from tests.support.archive import given_folder
 from tests.support.compare import rows_of
 
 TOKENIZER_PATH = queries.tokenizer_file(queries.BYTE_LEVEL_TOKENIZER)
+TEXT_PARTS = [*"a1' \n\u00a0<sé\u0870", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -48,7 +49,7 @@ def assert_gapless(pieces: list[dict], capacity: int) -> int:
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([*"a1' \n\u00a0<sé\u0870", "<|endoftext|>"]) | st.text(max_size=2)).map("".join)))
+@given(st.lists(st.lists(st.sampled_from(TEXT_PARTS) | st.text(max_size=2)).map("".join)))
 def test_any_text_gets_the_tokenizers_ids(encoder, ids_of, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == list(map(ids_of, texts))
 
@@ -63,14 +64,15 @@ def test_other_tokenizers_get_whole_texts():
     definition = json.loads(Path(TOKENIZER_PATH).read_text()) | {"normalizer": {"type": "Lowercase"}}
     tokenizer = tokenizers.Tokenizer.from_str(json.dumps(definition))
     texts = ["Mixed CASE", ""]
-    assert Encoder(json.dumps(definition)).encode(pa.array(texts)).to_pylist() == [tokenizer.encode(t).ids for t in texts]
+    encoded = Encoder(json.dumps(definition)).encode(pa.array(texts))
+    assert encoded.to_pylist() == [tokenizer.encode(text).ids for text in texts]
 
 
 def test_sequences_hold_every_documents_ids_and_nothing_else(spark, ids_of):
     texts = [*ODD_TEXTS, " a" * 63, " a" * 64, " a" * 127, *given_texts(10)]
     docs = with_clashes(documents(spark, texts), "ids", "length")
     pieces = with_clashes(token_pieces(docs.union(docs), TOKENIZER_PATH, 64, 0), "offset", "shard", "row")
-    packed = pack_pieces(pieces, 64, shards=3)
+    packed = pack_pieces(pieces, 64, shards=11)
     placed = rows_of(packed)
     assert_gapless(placed, 64)
     assert {(piece["shard"], piece["row"]) for piece in placed} == {("clash", "clash")}
@@ -90,8 +92,9 @@ def test_sequences_hold_every_documents_ids_and_nothing_else(spark, ids_of):
 
 def test_no_documents_and_pieces_that_cannot_be_placed(spark):
     assert pack_pieces(token_pieces(documents(spark, []), TOKENIZER_PATH, 8, 0), 8, 1).collect() == []
-    pieces = spark.sql("SELECT * FROM VALUES (1, 0, NULL), (2, 0, 0), (3, 0, 9), (NULL, NULL, 8) t(doc_id, piece, length)")
-    assert {row.length: row.offset for row in pack_pieces(pieces, 8, 2).collect()} == {None: None, 0: None, 9: None, 8: 0}
+    pieces = spark.sql("VALUES (1, 0, NULL), (2, 0, 0), (3, 0, 9), (NULL, NULL, 8) t(doc_id, piece, length)")
+    offsets = {row.length: row.offset for row in pack_pieces(pieces, 8, 2).collect()}
+    assert offsets == {None: None, 0: None, 9: None, 8: 0}
 
 
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
