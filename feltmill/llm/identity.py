@@ -19,6 +19,7 @@ def one_row_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     if not size:
         return identified
     marked = lookup(identified.select(id_column, F.struct("*").alias("_row")), repeated, [id_column], size=size)
-    order = F.struct(*(F.col("_row")[name] for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind))
+    ordered = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    order = F.struct(*(F.col("_row")[name] for name in ordered))
     least = marked.where("_rows IS NOT NULL").groupBy(id_column).agg(F.min_by("_row", order).alias("_row"))
     return marked.where("_rows IS NULL").select("_row.*").union(least.select("_row.*"))

@@ -54,9 +54,8 @@ def plan_mix(
     columns = F.col(doc_id).cast("bigint"), F.col(text).cast("string"), F.col(source).cast("string")
     rows = one_row_per_id(docs.select(*columns).toDF("doc_id", "text", "source"), "doc_id")
     # Unlike null itself, a struct that holds null joins with its like.
-    sizes = materialize(
-        rows.selectExpr("doc_id", "struct(source IS NULL AS last, source) AS key", f"bigint(coalesce({_WORDS}, 0)) AS size")
-    )
+    key = "struct(source IS NULL AS last, source) AS key"
+    sizes = materialize(rows.selectExpr("doc_id", key, f"bigint(coalesce({_WORDS}, 0)) AS size"))
     totals = sizes.groupBy("key").agg(*named(source_size="sum(size)", leaves=f"ceil(count(*) / {FAN_IN})"))
     sources = _with_weights(_numbered(totals), weights)
     sources, found = materialize_with(
@@ -85,7 +84,8 @@ def _numbered(sources: DataFrame) -> DataFrame:
     """The sources with a ``source_id`` from 0 in order; only a count per partition meets in one task."""
     ordered = materialize(sources.orderBy("key").selectExpr("*", "monotonically_increasing_id() AS place"))
     placed = derive(ordered, part=f"shiftright(place, {_ROW_BITS})")
-    before = placed.groupBy("part").count().selectExpr("part", f"sum(count) OVER (ORDER BY part {BEFORE_ROW}) AS before")
+    counts = placed.groupBy("part").count()
+    before = counts.selectExpr("part", f"sum(count) OVER (ORDER BY part {BEFORE_ROW}) AS before")
     return placed.join(before, "part").selectExpr(
         *sources.columns, f"coalesce(before, 0) + place - shiftleft(part, {_ROW_BITS}) AS source_id"
     )

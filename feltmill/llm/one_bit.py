@@ -95,7 +95,7 @@ class OneBitCodec:
         scale = np.divide(squares, magnitudes, out=np.zeros(len(rows)), where=magnitudes > 0)
         error = np.sqrt(np.maximum(scale**2 * self.bits - squares, 0) / (self.bits - 1))
         code = as_lists(np.packbits(rotated > 0, axis=1).view(np.int64))
-        return pa.record_batch({"id": rows["id"], "vector": rows["vector"], "code": code, "scale": scale, "error": error})
+        return pa.record_batch([*rows.columns, code, scale, error], [*rows.column_names, "code", "scale", "error"])
 
     def upper_bounds(self, part: pa.RecordBatch, queries: np.ndarray, confidence: float) -> Iterator[np.ndarray]:
         """Per query, its estimated inner product with each encoded row plus ``confidence`` errors."""

@@ -70,7 +70,8 @@ def judge_urls(
         _located(outcomes.select("url", "bad")).select("site", "bad")
     )
     reputation, size = _reputation(seen, suffixes)
-    rates = reputation.selectExpr("site", "bad_rate", f"greatest(bad_rate - {deviations} * deviation, 0) AS bad_rate_low")
+    low = f"greatest(bad_rate - {deviations} * deviation, 0)"
+    rates = reputation.selectExpr("site", "bad_rate", f"{low} AS bad_rate_low")
     return derive(lookup(located, rates, ["site"], size=size), fitting=_longest_rule(rules)).selectExpr(
         "row.*",
         "host",

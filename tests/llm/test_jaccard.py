@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from fractions import Fraction
 from functools import partial
 from itertools import combinations
@@ -27,8 +28,9 @@ def compared_in_pairs(texts: list[str | None], words: int, threshold: str) -> li
         if sets[a] and len(sets[a] & sets[b]) >= Fraction(threshold) * len(sets[a] | sets[b])
     ]
     components = plain_components([*links, *([number] for number in range(len(sets)))])
+    ends = Counter(number for link in links for number in link)
     return [
-        {"doc_id": n, "n_shingles": len(own), "component_id": components[n], "n_links": sum(n in link for link in links)}
+        {"doc_id": n, "n_shingles": len(own), "component_id": components[n], "n_links": ends[n]}
         for n, own in enumerate(sets)
     ]
 
@@ -59,7 +61,7 @@ def tangled_texts() -> list[str | None]:
 @pytest.fixture(scope="module")
 def results(spark):
     docs = with_clashes(documents(spark, tangled_texts()), "size", "shingle", "component_id")
-    repeats = [{"doc_id": n, "text": text} for n, text in [(1, "b"), (1, "b"), (2, "c"), (2, "b"), (None, "b"), (3, "c")]]
+    repeats = [{"doc_id": n, "text": text} for n, text in zip([1, 1, 2, 2, None, 3], "bbcbbc", strict=True)]
     return computed_together(
         {
             "four words": partial(jaccard.similar_documents, docs, 4, 0.85),
@@ -81,11 +83,13 @@ def test_the_query_matches_its_definition(results):
 
 def test_the_first_of_each_component_is_kept_with_all_its_columns(results):
     firsts = {row["component_id"] for row in compared_in_pairs(tangled_texts(), 5, "0.8")}
-    assert sorted((row["doc_id"], row["size"]) for row in results["kept"].result()) == [(n, "clash") for n in sorted(firsts)]
+    kept = sorted((row["doc_id"], row["size"]) for row in results["kept"].result())
+    assert kept == [(doc_id, "clash") for doc_id in sorted(firsts)]
 
 
 def test_an_id_is_one_document_and_an_empty_table_has_none(results):
-    assert sorted((row["doc_id"], row["component_id"]) for row in results["repeats"].result()) == [(1, 1), (2, 1), (3, 3)]
+    components = sorted((row["doc_id"], row["component_id"]) for row in results["repeats"].result())
+    assert components == [(1, 1), (2, 1), (3, 3)]
     assert results["empty"].result() == []
 
 

@@ -41,7 +41,8 @@ def test_the_whole_text_counts_and_one_without_letters_is_undetermined(spark):
     given = given_table("sf0.001", "documents").to_pylist()
     english, german = (" ".join(row["text"] for row in given if row["lang"] == lang) for lang in ("en", "de"))
     model = fit_language_model(tables.documents(spark, given_folder("sf0.001")), steps=120)
-    docs = with_clashes(documents(spark, [None, "", "12 + 3 🙂", english[:20_000] + german[:30_000] * 20]), "score", "bytes")
+    texts = [None, "", "12 + 3 🙂", english[:20_000] + german[:30_000] * 20]
+    docs = with_clashes(documents(spark, texts), "score", "bytes")
     rows = sorted(rows_of(identify_languages(docs.union(docs), model)), key=lambda row: row["doc_id"])
     assert [(row["lang_pred"], row["score"]) for row in rows[:6]] == [("und", 0)] * 6
     assert rows[6] == rows[7] and (rows[6]["lang_pred"], rows[6]["bytes"]) == ("de", "clash")
@@ -49,7 +50,8 @@ def test_the_whole_text_counts_and_one_without_letters_is_undetermined(spark):
 
 
 def test_training_ignores_order_and_copies_and_needs_labels(spark):
-    rows = [{"text": text, "lang": lang} for text, lang in [("aaa", "a"), ("bbb", "b"), ("c", None), (None, "d"), ("", "e")]]
+    pairs = [("aaa", "a"), ("bbb", "b"), ("c", None), (None, "d"), ("", "e")]
+    rows = [{"text": text, "lang": lang} for text, lang in pairs]
     first, second = (fit_language_model(document_rows(spark, some), steps=3) for some in (rows, rows[::-1] * 2))
     assert first.languages == second.languages and set(first.languages) == {"a", "b"}
     assert all(map(np.array_equal, first.network, second.network))

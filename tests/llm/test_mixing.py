@@ -73,7 +73,8 @@ def test_the_query_shares_out_all_words(results):
 
 def test_a_rerun_on_other_partitions_takes_the_same_copies(results):
     mixed = results["mixed"].result()
-    assert Counter(row["doc_id"] for row in mixed) == Counter({r["doc_id"]: r["copies"] for r in results["cycled"].result()})
+    planned = Counter({row["doc_id"]: row["copies"] for row in results["cycled"].result()})
+    assert Counter(row["doc_id"] for row in mixed) == planned
     assert {(row["copies"], row["row"]) for row in mixed} == {("clash", "clash")}
 
 
@@ -86,7 +87,8 @@ def test_a_deep_tree_misses_the_target_by_no_more(spark, results, monkeypatch):
 
 def test_rounding_keeps_every_chance_and_the_sum():
     random, sizes, chances = np.random.default_rng(0), [50, 9, 9, 4, 1], [0.3, 0.9, 0.5, 0.1, 0.7]
-    nodes = (pa.table({"doc_id": range(5), "size": sizes, "chance": chances, "draw": random.random(5)}) for _ in range(4000))
+    node = {"doc_id": range(5), "size": sizes, "chance": chances}
+    nodes = (pa.table({**node, "draw": random.random(5)}) for _ in range(4000))
     rounded = np.array([mixing.round_node(node)["chance"].to_numpy() for node in nodes])
     assert rounded @ sizes == pytest.approx(np.full(4000, np.dot(chances, sizes)))
     assert ((rounded > 0) & (rounded < 1)).sum(axis=1).max() == 1

@@ -63,7 +63,8 @@ def test_a_host_is_judged_by_its_own_pages_and_by_its_company(spark):
 
 def test_one_page_moves_each_level_by_its_share_and_counts_once(spark):
     pages = pages_at(spark, ["http://a.x.test", "http://b.x.test", "http://y.test", "http://z.invalid"])
-    rates = [row.bad_rate for row in judge_urls(pages, outcomes_of(spark, {"a.x.test": (1, 1)})).orderBy("url").collect()]
+    judged = judge_urls(pages, outcomes_of(spark, {"a.x.test": (1, 1)}))
+    rates = [row.bad_rate for row in judged.orderBy("url").collect()]
     assert rates == pytest.approx([(DEFAULT_STRENGTH / 2 + 1) / (DEFAULT_STRENGTH + 1)] * 3 + [2 / 3])
 
 
