@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. As a script: ``spark-submit corpus_pipeline.py data/ out/``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from feltmill.llm import tables
 from feltmill.llm.jaccard import drop_near_duplicates
 from feltmill.llm.language import fit_language_model, identify_languages
 from feltmill.llm.mixing import apply_mix, plan_mix
-from feltmill.llm.packing import pack_pieces, shard_count
+from feltmill.llm.packing import assemble_sequences, pack_pieces, shard_count
 from feltmill.llm.pii import fit_pii_model, redact_pii
 from feltmill.llm.queries import BYTE_LEVEL_TOKENIZER, END_OF_DOCUMENT, SEQUENCE_LENGTH, SOURCE_WEIGHTS, tokenizer_file
 from feltmill.llm.token_ids import token_pieces
@@ -70,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a data folder's documents as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("destination")
+    given = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    assemble_sequences(run(spark, given.data_dir)).write.parquet(given.destination)
+
+
+if __name__ == "__main__":
+    main()
