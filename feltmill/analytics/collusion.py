@@ -130,7 +130,7 @@ def _excess(here: tuple[str, str], elsewhere: tuple[str, str]) -> str:
     It is the signed root of the likelihood ratio, which unlike a plain z-score holds for rare events.
     """
     rate = f"({here[0]} + {elsewhere[0]}) / ({here[1]} + {elsewhere[1]})"
-    terms = (f"if({events} > 0, ({events}) * ln(({events}) / ({rate} * ({chances}))), 0)" for events, chances in (here, elsewhere))
+    terms = (f"if({k} > 0, ({k}) * ln(({k}) / ({rate} * ({n}))), 0)" for k, n in (here, elsewhere))
     return f"sign({here[0]} - {rate} * ({here[1]})) * sqrt(2 * greatest({' + '.join(terms)}, 0))"
 
 

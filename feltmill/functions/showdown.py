@@ -39,7 +39,8 @@ def equities(matchups: DataFrame) -> DataFrame:
     deals = derive(matchups, missing=f"{FULL_BOARD} - bit_count(board_mask)")
     count = f"if(board_mask = 0, {PREFLOP_DRAWS}, int(pow({len(DECK)}, missing)))"
     deals = derive(deals, draw=f"explode(sequence(0, {count} - 1))")
-    deals = derive(deals, deal="if(board_mask = 0, shiftrightunsigned(xxhash64(first_mask, second_mask, draw), 1), draw)")
+    at_random = "shiftrightunsigned(xxhash64(first_mask, second_mask, draw), 1)"
+    deals = derive(deals, deal=f"if(board_mask = 0, {at_random}, draw)")
     deals = derive(deals, **{f"card{n}": f"int(deal DIV {len(DECK) ** n} % {len(DECK)})" for n in range(FULL_BOARD)})
     bits = (
         f"if(missing > {n}, shiftleft(2L, int(card{n} DIV {len(RANKS)}) * {LANE} + card{n} % {len(RANKS)}), 0L)"

@@ -53,13 +53,15 @@ def linkage_audit(fact: DataFrame, outsiders_fact: DataFrame, pseudonym: Pseudon
     to, and with it goes all its play, matched or not. Only the result's few players are hashed.
     """
     hands = materialize(_fingerprints(fact))
-    matches = _distinctive(hands, "players").join(_distinctive(_fingerprints(outsiders_fact), "nicknames"), "fingerprint")
+    theirs = _distinctive(_fingerprints(outsiders_fact), "nicknames")
+    matches = _distinctive(hands, "players").join(theirs, "fingerprint")
+    likeliest = "min(struct(-hands, nickname)).nickname"
     links = (
         matches.selectExpr("inline(array_distinct(arrays_zip(players, nicknames))) AS (player, nickname)")
         .groupBy("player", "nickname")
         .agg(*named(hands="count(*)"))
         .groupBy("player")
-        .agg(*named(nickname="min(struct(-hands, nickname)).nickname", linked_hands="max(hands)", candidates="count(*)"))
+        .agg(*named(nickname=likeliest, linked_hands="max(hands)", candidates="count(*)"))
     )
     exposure = (
         hands.selectExpr("tourn_id", "explode(array_distinct(players)) AS player")
@@ -77,11 +79,12 @@ def _fingerprints(fact: DataFrame) -> DataFrame:
     """Per hand the SHA-256 digest of its board and bets, and who made each of its events."""
     event = struct(seen=struct("action_order", "street", "verb", "added_value", *BOARD_CARDS), player="player")
     hands = fact.groupBy(*HAND).agg(*named(events=f"sort_array(collect_list({event}))"))
+    board = ", ".join(f"e.{card}" for card in BOARD_CARDS)
     return hands.selectExpr(
         "tourn_id",
         "element_at(events, -1).seen.street AS last_street",
         "unhex(sha2(to_json(events.seen), 256)) AS fingerprint",
-        f"exists(events.seen, e -> coalesce({', '.join(f'e.{card}' for card in BOARD_CARDS)}) IS NOT NULL) AS has_board",
+        f"exists(events.seen, e -> coalesce({board}) IS NOT NULL) AS has_board",
         "events.player AS players",
     )
 

@@ -52,7 +52,8 @@ def collect_deliveries(spark: SparkSession, source: str, inbox: ParquetTable) ->
     folder = LogFolder(spark, source)
     listing = folder.listing().selectExpr("*", "struct(modified, length) AS version")
     arrival = {"file_id": f"xxhash64(folder, file_name, {inbox.loads})", "arrived_at": utc_now()}
-    columns = [*(f"{arrival.get(name, name)} AS {name}" for name in HAND_LOGS), "version", "raw_bytes IS NULL AS unread"]
+    columns = [f"{arrival.get(name, name)} AS {name}" for name in HAND_LOGS]
+    columns += ["version", "raw_bytes IS NULL AS unread"]
     if not inbox.loads:
         inbox.append(folder.with_bytes(listing).selectExpr(*columns))
         return

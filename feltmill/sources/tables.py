@@ -40,11 +40,9 @@ def read_source_table(spark: SparkSession, path: str, columns: Mapping[str, str]
 
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like the given one but for some settings, for a reader that needs them. The caller's is unchanged."""
-    session, inherited = spark.newSession(), spark.conf.getAll
-    defaults = session.conf.getAll
-    for name, value in {**inherited, **settings}.items():
-        if defaults.get(name) != value:
-            session.conf.set(name, value)
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        session.conf.set(name, value)
     return session
 
 

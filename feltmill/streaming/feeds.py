@@ -75,7 +75,7 @@ def follow_logs(
         for folder in sources:
             collect_deliveries(spark, folder, inbox)
 
-    pause = every and spark.sql(f"SELECT unix_millis(timestamp_seconds(0) + INTERVAL {literal(every)}) / 1000").first()[0]
+    pause = every and spark.sql(f"SELECT double(timestamp_seconds(0) + INTERVAL {literal(every)})").first()[0]
     look()
     query = follow(log_stream(spark, inbox.path), apply, state_folder, every)
     try:

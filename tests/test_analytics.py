@@ -215,7 +215,7 @@ def test_a_saved_model_scores_hands_whose_ending_is_hidden(spark, trained):
 
 def test_the_features_of_an_answer_and_of_a_holding_hold_nothing_of_their_outcome(spark):
     def played(answer: str, later: str, cards: list[str], result: str) -> list[dict]:
-        ending = {"revealed_cards": cards, "card_combination": str(cards), "hand_result": result, "balance": len(result)}
+        ending = {"revealed_cards": cards, "card_combination": cards[0], "hand_result": result, "balance": len(result)}
         boards = {f"board_{name}": "2c 7d Qs 9h 3s".split()[:n] for n, name in enumerate(["flop", "turn", "river"], 3)}
         return hand(
             seat("owner", 1, "big blind", f"checks / bets 30 {later}", posted_blind=20.0, start_stack=900.0),
@@ -230,8 +230,9 @@ def test_the_features_of_an_answer_and_of_a_holding_hold_nothing_of_their_outcom
 
     strong = played("raises 90 / bets 5", ", calls 90 / checks, calls 5", ["Qh", "Qd"], "won at showdown")
     weak = played("raises 90 / bets 5", ", calls 90 / checks, calls 5", ["Jh", "4d"], "lost at showdown")
+    folding = played("folds", "", ["5h", "4d"], "folded")
     for label, (yes, no) in [
-        ("folded", first_examples(predictions.fold_to_bet_examples, played("folds", "", ["5h", "4d"], "folded"), strong)),
+        ("folded", first_examples(predictions.fold_to_bet_examples, folding, strong)),
         ("improved", first_examples(predictions.revealed_strength_examples, strong, weak)),
     ]:
         assert (yes[label], no[label]) == (True, False) and yes["features"] == no["features"]
@@ -268,8 +269,8 @@ def test_the_screen_finds_a_ring_and_a_brief_dump_among_a_thousand_honest_pairs(
         if chance.random() < dumps:
             (winner, loser), surrenders = pair, True
         plays = {
-            player: " / ".join("bets 0" if not soft and chance.random() < aggression[player] else "checks" for _ in "ftr")
-            for player in pair
+            name: " / ".join("bets 0" if not soft and chance.random() < aggression[name] else "checks" for _ in "ftr")
+            for name in pair
         }
         opening = ("calls 100", "raises 100", 120.0) if surrenders else ("checks", "calls 10", 20.0)
         acts = f"{opening[0]} / {plays[winner]}", f"{opening[1]} / {plays[loser]}"
@@ -301,7 +302,8 @@ def test_prize_equity_is_the_expected_prize_over_all_finishing_orders(spark):
         return hand(*places, hand_id=hand_id)
 
     finishes = [table(10 + n, name, final_rank=n, prize=prizes[name]) for n, name in enumerate(stacks, 1)]
-    unfit = [table(2, "abd"), table(3, "abc", seats="112"), table(4, "ab", start_stack=0.0), table(5, "ab", start_stack=None)]
+    unfit = [table(2, "abd"), table(3, "abc", seats="112")]
+    unfit += [table(4, "ab", start_stack=0.0), table(5, "ab", start_stack=None)]
     expected = Counter()
     for order in permutations(stacks):
         chance = math.prod(stacks[name] / sum(stacks[other] for other in order[n:]) for n, name in enumerate(order))

@@ -42,7 +42,7 @@ def test_commands_take_a_folder_of_logs_to_the_star_schema(spark, tmp_path, caps
 
 
 def test_sessions_add_up_whether_followed_or_modelled_at_once(spark, tmp_path):
-    logs, sessions, live, star, export = (tmp_path / name for name in ("[ace]king", "s{1,2}", "live*", "star", "export"))
+    logs, sessions, live, star, export = (tmp_path / name for name in ("[ace]king", "s{1,2}", "live*", "star", "out"))
     logs.mkdir()
     for name, text in [("HH1.txt", KNOCKOUT), ("HH2.txt", SATELLITE)]:
         (logs / name).write_text(text)

@@ -6,7 +6,7 @@ import pytest
 
 from feltmill.catalogue import all_queries
 from feltmill.operators import joins, running
-from feltmill.privacy.anonymize import Sharing, shared_star
+from feltmill.privacy.anonymize import SALT_VARIABLE, Sharing, shared_star
 from feltmill.schema import FACT
 from feltmill.sources.tables import player_hands
 from tests.support.archive import given_table, write_rows
@@ -49,6 +49,7 @@ def results(spark, hot_dir):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(SALT_VARIABLE, SALT)
         patch.setattr(running, "MIN_BLOCK_ROWS", 3)
         for limit, value in [("MAX_BROADCAST_ROWS", 0), ("MAX_BROADCAST_IDS", 0), ("MIN_SHARD_ROWS", 5)]:
             patch.setattr(joins, limit, value)

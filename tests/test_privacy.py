@@ -185,7 +185,8 @@ def test_an_outsider_links_players_through_hands_that_are_unique_on_both_sides(s
     ours += [played(5, 40, "d", "e"), played(6, 60, "f", "g"), played(7, 70, "h", "a", board="")]
     theirs = [played(1, 10, "a", "b"), played(2, 20, "a", "B"), played(9, 30, "A", "c"), played(4, 40, "d", "e")]
     theirs += [played(6, 60, "f", "g"), played(8, 60, "f", "g"), played(7, 70, "h", "a", board="")]
-    audit = linkage_audit(*(fact_player_action(archive(spark, *hands)) for hands in (ours, theirs)), pseudonymizer(SALT))
+    facts = (fact_player_action(archive(spark, *hands)) for hands in (ours, theirs))
+    audit = linkage_audit(*facts, pseudonymizer(SALT))
     assert set(map(tuple, audit.collect())) == {
         (pseudonym("a", SALT), "a", 2, 2, 4, 2, True),
         (pseudonym("b", SALT), "B", 1, 2, 2, 2, False),
@@ -196,7 +197,8 @@ def test_an_outsider_links_players_through_hands_that_are_unique_on_both_sides(s
 def test_any_number_of_requests_each_get_a_row(spark, tmp_path):
     listed = [{"request_id": n, "owner_name": "a" if n == 10_000 else f"nobody {n}"} for n in range(10_001)]
     rows = archive(spark, hand(seat("a", 1, play="folds")))
-    outcomes = requests.run_requests(small_table(spark, listed, EXPORT_REQUESTS), rows, Session(spark, str(tmp_path), "s"))
+    session = Session.new(spark, str(tmp_path))
+    outcomes = requests.run_requests(small_table(spark, listed, EXPORT_REQUESTS), rows, session)
     assert dict(outcomes.groupBy("status").count().collect()) == {"no_data": 10_000, "done": 1}
 
 

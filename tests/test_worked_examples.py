@@ -21,7 +21,8 @@ PRICE, HALF_CENT_PRICE = "$1.10+$0.10", "$1+$0.005"
 
 def player(name: str, position: str, stack: float, play: str = "", **values) -> dict:
     blind = {SMALL: 10.0, BIG: 20.0}.get(position)
-    return seat(name, {"o": 1, "b": 3}.get(name, 2), position, play, **{"start_stack": stack, "posted_blind": blind} | values)
+    values = {"start_stack": stack, "posted_blind": blind} | values
+    return seat(name, {"o": 1, "b": 3}.get(name, 2), position, play, **values)
 
 
 def wins(chips: float, returned: float | None, result: str = UNCONTESTED) -> dict:
@@ -30,7 +31,8 @@ def wins(chips: float, returned: float | None, result: str = UNCONTESTED) -> dic
 
 def at(number: int, time: datetime, ahead: int | None, *pots: float) -> dict:
     clock = {"hand_time_local": time + ahead * HOUR, "hand_timezone": ["EET", "EEST"][ahead - 1]} if ahead else {}
-    return {"hand_id": number, "hand_time_cet": time, "total_pot_log": sum(pots) or None, "pot_breakdown": pots, **clock}
+    summary = {"total_pot_log": sum(pots) or None, "pot_breakdown": pots}
+    return {"hand_id": number, "hand_time_cet": time, **clock, **summary}
 
 
 ARCHIVE = [
