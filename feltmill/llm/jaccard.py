@@ -10,7 +10,7 @@ all of the product before it is computed:
 4. Two linked rows have one of the rarest few shingles of each in common. Only the tiles of block
    pairs with such a shingle, and with sizes that allow a link, are multiplied.
 
-No link is lost on the way, and no pair leaves its tile.
+No link is lost on the way, and no pair leaves its tile. Shingles are compared by 64-bit hashes.
 """
 
 from collections.abc import Callable

@@ -74,7 +74,7 @@ def fit_pii_model(docs: DataFrame, text: str = "text") -> PiiModel:
         columns = [pa.array(counts.keys(), pa.list_(pa.int8())), pa.array(counts.values(), pa.int64())]
         yield pa.record_batch(columns, ["signature", "spans"])
 
-    counted = docs.select(F.col(text).cast("string")).mapInArrow(count_signatures, "signature array<byte>, spans long")
+    counted = docs.select(F.make_valid_utf8(text)).mapInArrow(count_signatures, "signature array<byte>, spans long")
     totals = sorted(counted.groupBy("signature").sum("spans").collect())
     model = PiiModel({}, {})
     for number, kind in enumerate(KINDS):
@@ -98,7 +98,7 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text", output: str =
     def personal_spans(texts: pa.Array) -> pa.Array:
         return pa.array([model.spans(one) for one in _each(texts)], _SPANS)
 
-    return docs.withColumn(output, personal_spans(F.col(text).cast("string")))
+    return docs.withColumn(output, personal_spans(F.make_valid_utf8(text)))
 
 
 def redact_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
@@ -109,7 +109,7 @@ def redact_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFram
         pairs = ((one, model.redacted(one)) for one in _each(texts))
         return pa.array([None if after == before else after for before, after in pairs], pa.string())
 
-    return docs.withColumn(text, F.coalesce(redacted_if_personal(F.col(text).cast("string")), text))
+    return docs.withColumn(text, F.coalesce(redacted_if_personal(F.make_valid_utf8(text)), text))
 
 
 def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, priors: np.ndarray) -> np.ndarray:

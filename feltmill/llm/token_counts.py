@@ -44,7 +44,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", output: s
         for texts in batches:
             yield pa.array(np.concatenate([counter.count(portion) for portion in portions(texts)]))
 
-    return docs.withColumn(output, token_count(F.col(text).cast("string")))
+    return docs.withColumn(output, token_count(F.make_valid_utf8(text)))
 
 
 class UnigramCounter:

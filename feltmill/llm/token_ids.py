@@ -59,7 +59,7 @@ def token_pieces(
                 yield _pieces(batch["doc_id"].slice(done, len(texts)), encoder.encode(texts), max_length, end_id)
                 done += len(texts)
 
-    columns = F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text")
+    columns = F.col(doc_id).cast("bigint").alias("doc_id"), F.make_valid_utf8(text).alias("text")
     return docs.select(*columns).mapInArrow(cut, PIECES)
 
 

@@ -9,7 +9,9 @@ import tokenizers
 
 import corpus_pipeline
 from feltmill.llm import queries
+from feltmill.llm.pii import fit_pii_model, redact_pii
 from feltmill.llm.tables import DOCUMENTS
+from feltmill.llm.token_counts import count_tokens
 from feltmill.llm.token_ids import ID_TYPE
 from feltmill.sources.scratch import materialize
 from tests.llm.corpus import document_rows, with_clashes
@@ -85,3 +87,11 @@ def test_the_mix_is_packed_with_all_its_copies(stages):
     tokenizer = tokenizers.Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_LEVEL_TOKENIZER))
     ids = {row["doc_id"]: np.array([*tokenizer.encode(row["text"]).ids, 0], ID_TYPE) for row in stages["mixing"]}
     assert all(p["ids"] == ids[p["doc_id"]][p["start"] :][: p["length"]].tobytes() for p in stages["packing"])
+
+
+def test_bytes_that_are_no_text_stop_no_operator(spark):
+    # Deliberately corrupted: the first byte is not UTF-8.
+    docs = spark.sql("SELECT 1L AS doc_id, concat(string(X'FF'), ' jo@mail.example.org') AS text")
+    assert redact_pii(docs, fit_pii_model(docs)).first().text == "\ufffd [EMAIL]"
+    assert count_tokens(docs, queries.tokenizer_file(queries.SCORED_VOCABULARY)).select("n_tokens").first()[0] > 0
+    assert corpus_pipeline.pack_sequences(spark, docs, "").count() == 1
