@@ -277,10 +277,10 @@ def test_the_screen_finds_a_ring_and_a_brief_dump_among_a_thousand_honest_pairs(
         hands.append(duel(len(hands), winner, loser, *acts, opening[2], tourn_id=tourn_id))
 
     for number, pair in enumerate(combinations(aggression, 2)):
-        for round_no in range(30 if pair in [("x", "y"), ("x", "z"), ("p00", "p01")] else 6):
-            play(pair, 10 + 3 * number + round_no % 3, soft=pair[0] == "x")
-    for round_no in range(50):
-        play(("p30", "p07"), 1 + round_no % 2, dumps=0.7)
+        for game in range(30 if pair in [("x", "y"), ("x", "z"), ("p00", "p01")] else 6):
+            play(pair, 10 + 3 * number + game % 3, soft=pair[0] == "x")
+    for game in range(50):
+        play(("p30", "p07"), 1 + game % 2, dumps=0.7)
 
     pairs = rows_of(screen_pairs(archive(spark, *hands)))
     assert len(pairs) == math.comb(len(aggression), 2) > 1000
