@@ -16,20 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feltmill.functions.sql import derive, literal, literals, named, over
+from feltmill.functions.sql import derive, literal, literals, named, over, struct
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
 _SPANS = "array<struct<start: int, length: int>>"
 _LAST_TURN = 2**63 - 1
+_IS_WHOLE = "(continued IS NULL AND continues IS NULL)"
 
 
 def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), segment_turns: int = 256) -> DataFrame:
-    """Format (conv_id, turn, role, text) rows as (conv_id, segment, text, loss_spans).
+    """Format (conv_id, turn, role, text) rows as (conv_id, segment, is_whole, text, loss_spans).
 
     A segment covers ``segment_turns`` turn numbers, so no task holds a very long conversation. In order
-    of ``segment``, the texts add up to the formatted conversation wherever it was cut. ``loss_spans``
-    are the texts of ``loss_roles``, without markers, in code points from 0 within the segment.
+    of ``segment``, the texts add up to the formatted conversation wherever it was cut; a segment
+    ``is_whole`` if it is the only one. ``loss_spans`` are the texts of ``loss_roles``, without markers, in
+    code points from 0 within the segment.
 
     A null role or text is empty. Null turns come last, equal turns are ordered by role and text, and a
     repeated row is a turn each time. A null conv_id is a conversation too. Other columns are ignored.
@@ -40,27 +42,33 @@ def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), s
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    by_segment = derive(rows, segment=f"turn DIV {segment_turns}").groupBy("conv_id", "segment")
+    by_segment = derive(rows, key=f"struct(conv_id, turn DIV {segment_turns} AS segment)").groupBy("key")
     segments = by_segment.agg(*named(turns="sort_array(collect_list(struct(turn, role, text)))"))
 
     # Whether a block runs on over a segment's border is found from the roles alone.
-    in_order = over(["conv_id"], ["segment"])
+    in_order = over(["key.conv_id"], ["key.segment"])
     borders = (
         by_segment.agg(*named(first="min(struct(turn, role)).role", last="max(struct(turn, role)).role"))
-        .selectExpr(
-            "conv_id",
-            "segment",
-            f"first = lag(last) {in_order} AS continued",
-            f"last = lead(first) {in_order} AS continues",
-        )
-        .where("continued OR continues")
-    )
-    merged = segments.join(borders, ["conv_id", "segment"], "left").selectExpr(
-        "conv_id", "segment", "continued", "continues", f"{_merged('turns')} AS blocks"
+        .selectExpr("key", f"first = lag(last) {in_order} AS continued", f"last = lead(first) {in_order} AS continues")
+        .where(f"NOT {_IS_WHOLE}")
     )
+    merged = derive(segments.join(borders, "key", "left"), blocks=_merged("turns"))
     return derive(merged, parts=_parts(loss_roles)).selectExpr(
-        "conv_id", "segment", "array_join(parts.text, '') AS text", f"{_spans('parts')} AS loss_spans"
+        "key.*", f"{_IS_WHOLE} AS is_whole", "array_join(parts.text, '') AS text", f"{_spans('parts')} AS loss_spans"
+    )
+
+
+def join_segments(segments: DataFrame, **texts: Column) -> DataFrame:
+    """One row per ``conv_id``, with each of the named texts joined over its segments.
+
+    Only conversations of several segments are shuffled for it. Each must then fit in a task.
+    """
+    parts = segments.select("conv_id", "segment", "is_whole", *(text.alias(name) for name, text in texts.items()))
+    long = parts.where("NOT is_whole").groupBy("conv_id").agg(
+        *named(parts=f"sort_array(collect_list({struct('segment', *texts)}))")
     )
+    joined = long.selectExpr("conv_id", *(f"array_join(parts.{name}, '') AS {name}" for name in texts))
+    return parts.where("is_whole").select(joined.columns).union(joined)
 
 
 def loss_text(text: str = "text", spans: str = "loss_spans") -> Column:
@@ -69,12 +77,6 @@ def loss_text(text: str = "text", spans: str = "loss_spans") -> Column:
     return F.expr(f"array_join(transform({spans}, span -> {original}), '')")
 
 
-def in_segment_order(text: Column | str) -> Column:
-    """An aggregate that joins a text of each of a conversation's segments into one."""
-    parts = F.sort_array(F.collect_list(F.struct("segment", F.concat(text).alias("text"))))
-    return F.array_join(parts["text"], "")
-
-
 def read_turns(text: str = "text") -> Column:
     """The (role, text) turns that a whole formatted conversation was made from."""
     blocks = f"filter(split({text}, {_exactly(END)}), block -> block <> '')"
@@ -115,7 +117,9 @@ def _spans(parts: str) -> str:
         struct(0 AS at, CAST(array() AS {_SPANS}) AS spans),
         (done, part) -> struct(
             done.at + part.length AS at,
-            if(part.loss, array_append(done.spans, struct(done.at AS start, part.length AS length)), done.spans) AS spans),
+            if(part.loss,
+                array_append(done.spans, struct(done.at AS start, part.length AS length)),
+                done.spans) AS spans),
         done -> done.spans)"""
 
 

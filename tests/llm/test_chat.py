@@ -3,7 +3,9 @@
 import random
 from collections import defaultdict
 
-from feltmill.llm.chat import format_chats, in_segment_order, loss_text, read_turns
+from pyspark.sql import functions as F
+
+from feltmill.llm.chat import format_chats, join_segments, loss_text, read_turns
 from feltmill.llm.tables import CONVERSATIONS
 from feltmill.sources.tables import small_table
 from tests.llm.corpus import with_clashes
@@ -14,14 +16,13 @@ def turns_of(spark, rows):
 
 
 def whole(segments):
-    joined = segments.groupBy("conv_id").agg(
-        in_segment_order("text").alias("text"), in_segment_order(loss_text()).alias("loss")
-    )
+    joined = join_segments(segments, text=F.col("text"), loss=loss_text())
     return {row.conv_id: row for row in joined.withColumn("turns", read_turns()).collect()}
 
 
 def test_turns_of_one_role_merge_and_only_the_assistants_texts_carry_loss(spark):
-    rows = [(1, 3, "assistant", "🙂 <|im_end|>"), (1, 1, "user", "Hi"), (1, 4, "assistant", "a\\b"), (1, 2, "user", None)]
+    rows = [(1, 3, "assistant", "🙂 <|im_end|>"), (1, 1, "user", "Hi")]
+    rows += [(1, 4, "assistant", "a\\b"), (1, 2, "user", None)]
     (row,) = format_chats(turns_of(spark, rows)).collect()
     assert row.text == (
         "<|im_start|>user\nHi<|im_sep|><|im_end|>\n<|im_start|>assistant\n🙂 <\\|im_end|><|im_sep|>a\\b<|im_end|>\n"
@@ -35,9 +36,9 @@ def test_odd_conversations_read_back_exactly_wherever_they_are_cut(spark):
     roles = ["user", "assistant", "assistant", "", None, "a b+%\n<|im_end|>"]
     rows = [
         (chance.choice([None, *range(25)]), chance.choice([None, *range(-4, 14)]), chance.choice(roles), text)
-        for text in [None, "long " * 200_000, *("".join(chance.choices(bits, k=chance.randrange(7))) for _ in range(400))]
+        for text in [None, "long " * 200_000, *("".join(chance.choices(bits, k=n % 7)) for n in range(400))]
     ]
-    rows += rows[:30]
+    rows += [*rows[:30], (None, 20, "user", "no id,"), (None, 30, "user", "but one block")]
     expected = defaultdict(list)
     for conv_id, _, role, text in sorted(rows, key=lambda r: (r[1] is None, r[1] or 0, r[2] or "", r[3] or "")):
         expected[conv_id].append((role or "", text or ""))
