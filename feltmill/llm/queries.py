@@ -17,7 +17,7 @@ from feltmill.llm.pii_patterns import BASE_KINDS
 from feltmill.llm.token_counts import count_tokens
 from feltmill.llm.token_ids import token_pieces
 from feltmill.llm.urls import ALLOW, BLOCK, Rule, judge_urls
-from feltmill.operators.joins import lookup
+from feltmill.operators.joins import HotKeys
 
 SCORED_VOCABULARY, BYTE_LEVEL_TOKENIZER = "piece_bpe_32k.model", "byte_bpe_50k.json"
 SEQUENCE_LENGTH, END_OF_DOCUMENT = 2048, 0
@@ -108,7 +108,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         rf"html RLIKE r'(?i)\b(?:{'|'.join(SPAM_TERMS)})\b' AS spam",
     )
     labels = tables.labels(spark, data_dir).where("coalesce(quality, toxic) IS NOT NULL")
-    outcomes = lookup(shown, labels, ["doc_id"], "inner").selectExpr(
+    outcomes = HotKeys(shown, ["doc_id"]).join(shown, labels).selectExpr(
         "url", "(toxic = 1 OR quality = 0 OR spam) IS TRUE AS bad"
     )
     return judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
