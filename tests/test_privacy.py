@@ -1,14 +1,14 @@
 """Shared exports: what must vanish and what must survive. All salts here are made up for the tests."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from functools import cache, partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from feltmill.model.fact import fact_player_action
+from feltmill.model.fact import BOARD_CARDS, fact_player_action
 from feltmill.plans import requests
 from feltmill.plans.model import model_source
 from feltmill.privacy import anonymize as anonymizer
@@ -194,6 +194,28 @@ def test_an_outsider_links_players_through_hands_that_are_unique_on_both_sides(s
     }
 
 
+def test_the_linkage_audit_agrees_with_comparing_whole_hands(spark, plain, data_dir):
+    seen = ["street", "verb", "added_value", *BOARD_CARDS]
+
+    def distinctive(events: list[dict]) -> dict[tuple, list[str]]:
+        hands, alike = defaultdict(list), defaultdict(list)
+        for event in sorted(events, key=lambda event: event["action_order"]):
+            hands[event["tourn_id"], event["hand_id"]].append(event)
+        for own in (own for own in hands.values() if any(event["board_c1"] for event in own)):
+            alike[tuple(tuple(map(event.get, seen)) for event in own)].append([event["player"] for event in own])
+        return {fingerprint: players[0] for fingerprint, players in alike.items() if len(players) == 1}
+
+    ours, theirs = distinctive(plain[FACT]), distinctive(defined_over(FACT, stored_rows(data_dir, "new_player_hands")))
+    links = Counter(link for key in ours.keys() & theirs.keys() for link in {*zip(ours[key], theirs[key], strict=True)})
+    expected = set()
+    for player in {player for player, _ in links}:
+        ranked = sorted((-hands, nickname) for (own, nickname), hands in links.items() if own == player)
+        hands = {(event["tourn_id"], event["hand_id"]) for event in plain[FACT] if event["player"] == player}
+        (fewer, nickname), exposed = ranked[0], (len(hands), len(dict(hands)))
+        expected.add((pseudonym(player, SALT), nickname, -fewer, len(ranked), *exposed, nickname == player))
+    assert expected and set(map(tuple, queries.gdpr_linkage_audit(spark, data_dir, SALT).collect())) == expected
+
+
 def test_any_number_of_requests_each_get_a_row(spark, tmp_path):
     listed = [{"request_id": n, "owner_name": "a" if n == 10_000 else f"nobody {n}"} for n in range(10_001)]
     rows = archive(spark, hand(seat("a", 1, play="folds")))

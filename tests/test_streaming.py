@@ -19,7 +19,7 @@ from feltmill.privacy.anonymize import SALT_VARIABLE, SHARED_TABLES
 from feltmill.schema import FACT, STAR_KEYS
 from feltmill.sources.partitioned import PART, ParquetTable
 from feltmill.streaming import queries
-from feltmill.streaming.feeds import log_stream
+from feltmill.streaming.feeds import follow_logs, log_stream
 from feltmill.streaming.star import LiveSharedStar, LiveStar
 from tests.support.archive import given_table, roughed_up, write_rows
 from tests.support.compare import assert_same_rows, computed_together, picked
@@ -273,3 +273,19 @@ def test_conversion_is_a_plain_streaming_transformation_and_a_backlog_comes_in_b
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [1, 1]
     assert spark.read.parquet(str(tmp_path / "rows")).count() == 4
+
+
+def test_a_running_stream_sees_a_file_again_once_it_has_grown(spark, tmp_path):
+    log, seen = tmp_path / "HH1.txt", []
+    log.write_text("one")
+
+    def grow_then_stop(logs, _):
+        seen.extend(bytes(row.raw_bytes) for row in logs.collect())
+        if len(seen) > 1:
+            raise RuntimeError("stopped on purpose")
+        with log.open("a") as file:
+            file.write(", two")
+
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        follow_logs(spark, [str(tmp_path)], grow_then_stop, str(tmp_path / "state"), every="1 second")
+    assert seen == [b"one", b"one, two"]
