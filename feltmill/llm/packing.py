@@ -13,7 +13,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from feltmill.functions.sql import named
 
@@ -29,8 +28,8 @@ def shard_count(docs: DataFrame) -> int:
 def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     """Give each (doc_id, piece, length) row a ``sequence_id``, and a gapless ``offset`` in it.
 
-    Pieces are dealt to shards by a hash and stream through a packer, longest first. It holds only the
-    open sequences, so the one shuffle can carry the token ids and any other column along.
+    Pieces are dealt to shards by a hash and stream through a packer, longest first. It sees only their
+    lengths and holds only the open sequences, so the one shuffle can carry the token ids along.
 
     Ties go to the tightest gap, and equally long pieces are placed by id, so reruns agree. Repeated
     rows are each placed, and columns with the two new names are replaced. A piece whose length is
@@ -46,22 +45,24 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
         .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
     )
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("sequence_id bigint, offset bigint")
+    def placement(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = packer = None
-        for batch in batches:
-            sequences, offsets = [], []
-            for own, length in zip(batch["shard"].to_pylist(), batch["row"].field("length").to_pylist(), strict=True):
+        for owners, lengths in batches:
+            places = []
+            for own, length in zip(owners.to_pylist(), lengths.to_pylist(), strict=True):
                 if own != current:
                     current, packer = own, SumOfSquaresPacker(capacity)
-                fits = length is not None and 0 < length <= capacity
-                sequence, offset = packer.place(length) if fits else (None, None)
-                sequences.append(sequence * shards + own if fits else None)
-                offsets.append(offset)
-            placed = [batch["row"], pa.array(sequences, pa.int64()), pa.array(offsets, pa.int64())]
-            yield pa.record_batch(placed, ["row", "sequence_id", "offset"])
-
-    schema = StructType().add("row", pieces.schema).add("sequence_id", "long").add("offset", "long")
-    return dealt.mapInArrow(pack, schema).select("row.*", "sequence_id", "offset")
+                if length is not None and 0 < length <= capacity:
+                    sequence, offset = packer.place(length)
+                    places.append((sequence * shards + own, offset))
+                else:
+                    places.append((None, None))
+            yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
+
+    # A place depends on the rows before it, so Spark must neither drop the sort nor filter rows first.
+    placed = dealt.select("row", placement.asNondeterministic()("shard", "row.length").alias("place"))
+    return placed.select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

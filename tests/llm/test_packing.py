@@ -20,7 +20,7 @@ from feltmill.llm.packing import SumOfSquaresPacker, assemble_sequences, pack_pi
 from feltmill.llm.token_ids import ID_TYPE, Encoder, token_pieces
 from tests.llm.corpus import ODD_TEXTS, documents, given_texts, with_clashes
 from tests.support.archive import given_folder
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 TOKENIZER_PATH = queries.tokenizer_file(queries.BYTE_LEVEL_TOKENIZER)
 TEXT_PARTS = [*"a1' \n\u00a0<sé\u0870", "<|endoftext|>"]
@@ -76,6 +76,7 @@ def test_sequences_hold_every_documents_ids_and_nothing_else(spark, ids_of):
     placed = rows_of(packed)
     assert_gapless(placed, 64)
     assert {(piece["shard"], piece["row"]) for piece in placed} == {("clash", "clash")}
+    assert_same_rows(packed.where("doc_id = 16"), [piece for piece in placed if piece["doc_id"] == 16])
 
     sequences = {row["sequence_id"]: np.frombuffer(row["ids"], ID_TYPE) for row in rows_of(assemble_sequences(packed))}
     read = Counter(
