@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feltmill.functions.sql import derive, literal, literals, named, over, struct
+from feltmill.operators.joins import lookup
+from feltmill.sources.scratch import materialize, materialize_counted
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 
@@ -28,10 +30,10 @@ _IS_WHOLE = "(continued IS NULL AND continues IS NULL)"
 def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), segment_turns: int = 256) -> DataFrame:
     """Format (conv_id, turn, role, text) rows as (conv_id, segment, is_whole, text, loss_spans).
 
-    A segment covers ``segment_turns`` turn numbers, so no task holds a very long conversation. In order
-    of ``segment``, the texts add up to the formatted conversation wherever it was cut; a segment
-    ``is_whole`` if it is the only one. ``loss_spans`` are the texts of ``loss_roles``, without markers, in
-    code points from 0 within the segment.
+    A segment covers ``segment_turns`` turn numbers, or that many rows where numbers repeat or are missing,
+    so no task holds a very long conversation. In order of ``segment``, the texts add up to the formatted
+    conversation wherever it was cut; a segment ``is_whole`` if it is the only one. ``loss_spans`` are the
+    texts of ``loss_roles``, without markers, in code points from 0 within the segment.
 
     A null role or text is empty. Null turns come last, equal turns are ordered by role and text, and a
     repeated row is a turn each time. A null conv_id is a conversation too. Other columns are ignored.
@@ -42,7 +44,8 @@ def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), s
         "coalesce(role, '') AS role",
         "coalesce(text, '') AS text",
     )
-    by_segment = derive(rows, key=f"struct(conv_id, turn DIV {segment_turns} AS segment)").groupBy("key")
+    segment = f"struct(turn DIV {segment_turns} AS stretch, part)"
+    by_segment = derive(_in_parts(rows, segment_turns), key=f"struct(conv_id, {segment} AS segment)").groupBy("key")
     segments = by_segment.agg(*named(turns="sort_array(collect_list(struct(turn, role, text)))"))
 
     # Whether a block runs on over a segment's border is found from the roles alone.
@@ -86,6 +89,29 @@ def read_turns(text: str = "text") -> Column:
     return F.expr(f"flatten(transform({blocks}, block -> transform({bodies}, body -> {turn})))")
 
 
+def _in_parts(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Add the ``part`` of its stretch of turn numbers that a row is in; 0, unless the stretch is crowded.
+
+    Crowded rows are sorted across tasks and counted off. Copies of a row travel in bundles, so that even
+    they are spread. The order is total and the result stored, so a repeated task cuts at the same rows.
+    """
+    keyed = derive(rows, stretch=f"struct(conv_id, turn DIV {segment_turns})")
+    crowded, size = materialize_counted(keyed.groupBy("stretch").count().where(f"count > {2 * segment_turns}"))
+    if not size:
+        return derive(rows, part="0L")
+    marked = lookup(keyed, crowded, ["stretch"], size=size)
+    counted_off = (
+        marked.where("count IS NOT NULL")
+        .groupBy(rows.columns)
+        .count()
+        .selectExpr(*rows.columns, f"explode(sequence(count, 1, -{segment_turns})) AS remaining")
+        .orderBy(*rows.columns, "remaining")
+        .selectExpr("*", f"explode(sequence(1, least(remaining, {segment_turns})))")
+        .selectExpr(*rows.columns, f"monotonically_increasing_id() DIV {segment_turns} AS part")
+    )
+    return marked.where("count IS NULL").selectExpr(*rows.columns, "0L AS part").union(materialize(counted_off))
+
+
 def _merged(turns: str) -> str:
     """Sorted turns as (role, texts) blocks: a turn joins the last block if it has its role."""
     return f"""aggregate(

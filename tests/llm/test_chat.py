@@ -59,3 +59,15 @@ def test_a_long_conversation_is_spread_over_segments_without_python(spark, capsy
     assert segments.count() == 20
     assert whole(segments)[7].text.count("<|im_start|>") == 1
     assert format_chats(turns_of(spark, [])).collect() == []
+
+
+def test_rows_that_share_a_turn_number_or_have_none_are_spread_too(spark):
+    rows = [(1, None, ["user", "assistant"][n % 2], f"text {n}") for n in range(300)]
+    rows += [(1, 0, "system", "first"), (2, 0, "user", "alone"), *[(None, 5, "assistant", "again")] * 205]
+    segments = format_chats(turns_of(spark, rows).repartition(3), segment_turns=10)
+    assert max(row.text.count("<|im_start|>") + row.text.count("<|im_sep|>") for row in segments.collect()) == 10
+    assert {conv_id: list(map(tuple, row.turns)) for conv_id, row in whole(segments).items()} == {
+        1: [("system", "first"), *sorted(row[2:] for row in rows[:300])],
+        2: [("user", "alone")],
+        None: [("assistant", "again")] * 205,
+    }
