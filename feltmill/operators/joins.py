@@ -49,6 +49,12 @@ def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str, size: int
     return rows.join(F.broadcast(ids) if size <= MAX_BROADCAST_IDS else ids, id_column, "left_anti")
 
 
+def with_ids(rows: DataFrame, wanted: DataFrame, id_column: str, size: int) -> DataFrame:
+    """The rows whose unique integer id is among the ``size`` wanted ones, which are broadcast if few enough."""
+    ids = wanted.select(id_column)
+    return rows.join(F.broadcast(ids) if size <= MAX_BROADCAST_IDS else ids, id_column, "left_semi")
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str], table_size: int
