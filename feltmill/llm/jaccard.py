@@ -24,7 +24,7 @@ from feltmill.llm.identity import one_row_per_id
 from feltmill.llm.overlaps import TILE_LINKS, tile_links
 from feltmill.llm.shingles import shingle_summary, shingles
 from feltmill.operators.graphs import connected_components
-from feltmill.operators.joins import HotKeys, lookup, without_ids
+from feltmill.operators.joins import HotKeys, lookup, with_ids, without_ids
 from feltmill.sources.scratch import materialize, materialize_counted
 
 # A block has about this many rows, or this many shingles, at most.
@@ -57,7 +57,8 @@ def similar_documents(
         docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text")), "doc_id"
     )
     members = _equal_sets(texts, words)
-    rows = _matrix_rows(_possibly_linked(texts, members, words, bound), words, bound)
+    candidates, size = materialize_counted(_possibly_linked(texts, members, words, bound))
+    rows = _matrix_rows(with_ids(texts, candidates, "doc_id", size), candidates, words, bound)
     if count_links:
         links = _multiply(rows, _possible_tiles, bound)
     else:
@@ -99,7 +100,7 @@ def _equal_sets(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _possibly_linked(texts: DataFrame, members: DataFrame, words: int, bound: Fraction) -> DataFrame:
-    """The first text of each set, unless it has more shingles of its own than a link can miss.
+    """(doc_id, size, copies) of each set's first text, unless it has more shingles of its own than a link can miss.
 
     Most texts have far more, so it is enough to count them in a slice of the hashes that is twice as
     wide as that allowance. A text that the slice does not rule out just stays in.
@@ -115,25 +116,25 @@ def _possibly_linked(texts: DataFrame, members: DataFrame, words: int, bound: Fr
         .agg(*named(own="count(*)"))
     )
     kept = members.where("doc_id = first_id AND size > 0").join(own, "doc_id", "left")
-    kept = kept.where(f"size - coalesce(own, 0) >= {_needed(bound)}").select("doc_id", "size", "copies")
-    return lookup(texts, kept, ["doc_id"], "inner")
+    return kept.where(f"size - coalesce(own, 0) >= {_needed(bound)}").select("doc_id", "size", "copies")
 
 
-def _matrix_rows(texts: DataFrame, words: int, bound: Fraction) -> DataFrame:
+def _matrix_rows(texts: DataFrame, candidates: DataFrame, words: int, bound: Fraction) -> DataFrame:
     """The rows that can still have a link, with their shared ``shingles`` rarest first.
 
     Any link has one of a row's first ``probes`` shingles. The row's ``family`` is its least hash among
     the shingles about as frequent as the last of those. Near copies mostly agree on that, while a
     passage that is far more frequent does not draw unrelated rows together.
     """
-    sets = materialize(texts.select("doc_id", "size", "copies", shingles("text", words).alias("shingles")))
-    entries = sets.selectExpr("doc_id", "size", "copies", "explode(shingles) AS shingle")
+    sets = materialize(texts.select("doc_id", shingles("text", words).alias("shingles")))
+    entries = sets.selectExpr("doc_id", "explode(shingles) AS shingle")
     shared = materialize(entries.groupBy("shingle").count().where("count > 1"))
     rows = (
         HotKeys(entries, ["shingle"], counts=shared)
         .join(entries, shared)
-        .groupBy("doc_id", "size", "copies")
+        .groupBy("doc_id")
         .agg(*named(ranked="sort_array(collect_list(struct(count, shingle)))"))
+        .join(candidates, "doc_id")
     )
     rows = derive(rows, probes=f"CAST(size(ranked) - {_needed(bound)} + 1 AS int)").where("probes > 0")
     alike = "filter(ranked, entry -> entry.count BETWEEN frequency / 2 AND frequency * 2)"
