@@ -10,16 +10,20 @@ import pyarrow.compute as pc
 # Text is worked on in portions of about this size, because its temporaries are many times larger.
 PORTION_BYTES = 2 << 20
 
-# A task forgets the words it has met once they and their values take this much memory.
-CACHE_BYTES = 32 << 20
 
-
-def portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """The texts in order, a few megabytes at a time and each one whole, with null as empty."""
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[pa.Array]:
+    """The texts in order, about ``size`` bytes at a time and each one whole, with null as empty."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // PORTION_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:end].fill_null("").cast(pa.string())
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed pages to the system. Workers outlive their tasks, and would sit idle on their peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,14 +64,14 @@ def as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 class WordCache:
-    """Applies a costly function of an array of words to each distinct word only once."""
+    """Applies a costly function of an array of words to each distinct word once, until they fill ``max_bytes``."""
 
-    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], value_type: pa.DataType) -> None:
-        self._compute = compute
+    def __init__(self, compute: Callable[[pa.StringArray], pa.Array], value_type: pa.DataType, max_bytes: int) -> None:
+        self._compute, self._max_bytes = compute, max_bytes
         self._words, self._values = self._empty = pa.array([], pa.string()), pa.array([], value_type)
 
     def __call__(self, words: pa.StringArray) -> pa.Array:
-        if self._words.nbytes + self._values.nbytes > CACHE_BYTES:
+        if self._words.nbytes + self._values.nbytes > self._max_bytes:
             self._words, self._values = self._empty
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()

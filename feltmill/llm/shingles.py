@@ -19,6 +19,9 @@ from feltmill.llm.arrays import offsets_of, portions
 # An odd constant with well-spread bits: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# Splitting and hashing take some twenty times a text's size, so portions are smaller than usual.
+_PORTION_BYTES = 512 << 10
+
 
 def shingles(text: str, words: int, share: float = 1.0) -> Column:
     """The sorted hashes of a text column's shingles, or of those in the lowest ``share`` of all hashes."""
@@ -44,7 +47,7 @@ def shingle_summary(text: str, words: int) -> Column:
 
 
 def _shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    for portion in portions(texts):
+    for portion in portions(texts, _PORTION_BYTES):
         split = pc.ascii_split_whitespace(pc.ascii_lower(portion))
         is_word = pc.binary_length(split.values).to_numpy() > 0
         owners = split.value_parent_indices().to_numpy()[is_word]

@@ -23,6 +23,9 @@ from feltmill.llm.arrays import WordCache, offsets_of, portions, ranges, strings
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# The words met so far and their counts are remembered up to this size.
+CACHE_BYTES = 32 << 20
+
 # The last code points that take one, two and three bytes.
 _UTF8_LIMITS = np.array([0x7F, 0x7FF, 0xFFFF])
 
@@ -67,7 +70,7 @@ class UnigramCounter:
         self._scores = np.array([*scores, min(scores) - UNKNOWN_PENALTY])
         self._byte_fallback = any(map(vocabulary.is_byte, ids))
         self._tokens_span_words = " " not in pieces or any(" " in piece.lstrip(" ") for piece in pieces)
-        self._word_counts = WordCache(self._viterbi, pa.int32())
+        self._word_counts = WordCache(self._viterbi, pa.int32(), CACHE_BYTES)
 
     def count(self, texts: pa.StringArray) -> np.ndarray:
         """The tokens of each text. Where no token spans two words, each word is a problem of its own."""

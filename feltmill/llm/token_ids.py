@@ -25,6 +25,9 @@ _ID_LISTS = pa.list_(pa.uint32())
 # How a byte-level tokenizer splits a text before it merges.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Words and their ids are remembered up to this size. Beyond it, looking them up costs more than merging.
+_CACHE_BYTES = 8 << 20
+
 # New words are merged this many to a string, which saves most of the cost per call.
 _WORDS_PER_CALL = 256
 
@@ -102,7 +105,7 @@ class Encoder:
         self._starts_word = np.ones(256, bool)
         self._starts_word[_SPACE_STARTS + [token.encode()[0] for token in added]] = False
         self._unusual = "|".join([_RECENT_CHARACTER, *map(re.escape, added)])
-        self._word_ids = WordCache(self._encode_words, _ID_LISTS)
+        self._word_ids = WordCache(self._encode_words, _ID_LISTS, _CACHE_BYTES)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""

@@ -10,7 +10,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feltmill.llm import arrays, queries
+from feltmill.llm import queries, token_counts
 from feltmill.llm.token_counts import UnigramCounter, count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, given_texts, with_clashes
 from tests.support.archive import given_folder
@@ -58,7 +58,7 @@ def test_the_query_counts_every_document(spark, tokenized):
 
 
 def test_counts_survive_a_cache_that_keeps_being_emptied(tokenized, monkeypatch):
-    monkeypatch.setattr(arrays, "CACHE_BYTES", 5000)
+    monkeypatch.setattr(token_counts, "CACHE_BYTES", 5000)
     counter = UnigramCounter(Path(MODEL_PATH).read_bytes())
     assert [counter.count(pa.array([text]))[0] for text in given_texts(20)] == list(map(tokenized, given_texts(20)))
 
