@@ -110,3 +110,11 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch):
             expected.append({"name": name, "neighbour_rank": rank, "neighbour": other, "distance": distance})
     assert_same_rows(nearest_neighbours(rows, "name", ["x", "y", "w"], 5), expected)
     assert nearest_neighbours(rows.limit(3), "name", ["x", "y", "w"], 5).count() == 6
+
+
+@pytest.mark.parametrize("limit", [0, 100])
+def test_wanted_and_unwanted_ids_divide_the_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", limit)
+    rows, ids = spark.range(6), table(spark, [(1,), (4,), (4,), (9,), (None,)], id="bigint")
+    assert sorted(row.id for row in joins.with_ids(rows, ids, "id", 5).collect()) == [1, 4]
+    assert sorted(row.id for row in joins.without_ids(rows, ids, "id", 5).collect()) == [0, 2, 3, 5]
