@@ -14,6 +14,7 @@ from feltmill.llm.one_bit import nearest_by_one_bit_codes
 from feltmill.llm.packing import pack_pieces, shard_count
 from feltmill.llm.pii import find_pii, fit_pii_model
 from feltmill.llm.pii_patterns import BASE_KINDS
+from feltmill.llm.product_codes import encode_vectors, fit_codebooks, with_group_error
 from feltmill.llm.token_counts import count_tokens
 from feltmill.llm.token_ids import token_pieces
 from feltmill.llm.urls import ALLOW, BLOCK, Rule, judge_urls
@@ -112,3 +113,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "url", "(toxic = 1 OR quality = 0 OR spam) IS TRUE AS bad"
     )
     return judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector as 16 indexes into codebooks of 64 entries, with its error and that of all with its label."""
+    vectors = tables.embeddings(spark, data_dir)
+    books = fit_codebooks(vectors, parts=16, entries=64, rounds=2, scale=256)
+    codes = encode_vectors(vectors, books).drop("embedding")
+    return with_group_error(codes, "label", "label_error").selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{books.sha256}' AS codebooks_sha256"
+    )

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.sources.tables import read_table, table_path, use_all_cores
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
-EMBEDDINGS = {"vec_id": "bigint", "embedding": "array<float>"}
+EMBEDDINGS = {"vec_id": "bigint", "embedding": "array<float>", "label": "int"}
 PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
 LABELS = {"doc_id": "bigint", "quality": "int", "toxic": "int"}
 CONVERSATIONS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"}
@@ -17,7 +17,7 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One vector per row."""
+    """One vector per row, with the label of its class."""
     return read_table(spark, table_path(data_dir, "embeddings"), EMBEDDINGS)
 
 
