@@ -55,6 +55,20 @@ def with_ids(rows: DataFrame, wanted: DataFrame, id_column: str, size: int) -> D
     return rows.join(F.broadcast(ids) if size <= MAX_BROADCAST_IDS else ids, id_column, "left_semi")
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """The rows that agree with one of at most ``size`` keys, which are broadcast if few enough."""
+    return rows.join(_broadcast_if_few(keys, size), keys.columns, "left_semi").selectExpr(*rows.columns)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
+    """The rows that :func:`with_keys` leaves out."""
+    return rows.join(_broadcast_if_few(keys, size), keys.columns, "left_anti").selectExpr(*rows.columns)
+
+
+def _broadcast_if_few(keys: DataFrame, size: int) -> DataFrame:
+    return F.broadcast(keys) if size <= MAX_BROADCAST_ROWS else keys
+
+
 @contextmanager
 def repeated_lookup(
     rows: DataFrame, keys: Sequence[str], table_size: int

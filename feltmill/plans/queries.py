@@ -68,7 +68,7 @@ def upsert_redelivered_logs(
     spark: SparkSession, data_dir: str, output: str | None = None, first_load_before: str = "2024-07-01"
 ) -> DataFrame:
     """Apply the deliveries in two loads; returns the rows of each path's last sound version."""
-    table = ParquetTable(spark, f"{output_folder(spark, output)}/current_rows", by_hash(*PATH_KEY))
+    table = ParquetTable(spark, f"{output_folder(spark, output)}/current_rows", by_hash("folder"), PATH_KEY)
     logs = hand_logs(spark, data_dir)
     for side in ("<", ">="):
         apply_deliveries(logs.where(f"arrived_at {side} TIMESTAMP_NTZ '{first_load_before}'"), table)
@@ -126,7 +126,7 @@ def merge_session_into_fact(spark: SparkSession, data_dir: str, output: str | No
 def upsert_dim_tournament(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the tournament dimension and upsert the new sessions; returns it with what changed."""
     folder = output_folder(spark, output)
-    evidence = ParquetTable(spark, f"{folder}/tournament_evidence", BY_TOURNAMENT)
+    evidence = ParquetTable(spark, f"{folder}/tournament_evidence", BY_TOURNAMENT, STAR_KEYS[DIM_TOURNAMENT])
     dimension = star_table(spark, folder, DIM_TOURNAMENT)
     upsert_tournaments(player_hands(spark, data_dir), evidence, dimension)
     before = materialize(dimension.read())

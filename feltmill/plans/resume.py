@@ -52,6 +52,7 @@ def resume_conversion(logs: DataFrame, journal: ParquetTable, destination: str)
 
 def _catch_up(journal: ParquetTable, sessions: list[Session]) -> None:
     """Every run catches up before it starts, so only the newest session can be missing."""
+    journal.finish_load()
     for session in reversed(sessions):
         if files.exists(session.spark, f"{session.path}/{SESSION_JOURNAL}"):
             journal.append_new(session.table(SESSION_JOURNAL), _LINE_KEY)

@@ -1,6 +1,6 @@
 """Bringing stored star tables up to date with more converted rows, without rebuilding them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +14,10 @@ from feltmill.model.dimensions import (
 )
 from feltmill.model.fact import fact_player_action
 from feltmill.model.rows import rejected_rows, usable_rows
-from feltmill.schema import DIM_FINAL_RANK, FILE_ORDER, HAND_KEY, OWNER_TOURNAMENT_KEY, STAR_KEYS
-from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable
+from feltmill.schema import BUILT_BY, DIM_FINAL_RANK, FILE_ORDER, HAND_KEY, OWNER_TOURNAMENT_KEY, STAR_KEYS
+from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable, Transform
 from feltmill.sources.sinks import run_together
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 def unchanged(rows: DataFrame) -> DataFrame:
     """The transform that publishes rows as they are."""
@@ -28,7 +26,7 @@ def unchanged(rows: DataFrame) -> DataFrame:
 
 def star_table(spark: SparkSession, folder: str, name: str) -> ParquetTable:
     """One of the four tables of a plain star schema that is kept current in a folder."""
-    return ParquetTable(spark, f"{folder}/{name}", BY_TOURNAMENT, STAR_KEYS[name])
+    return ParquetTable(spark, f"{folder}/{name}", BY_TOURNAMENT, STAR_KEYS[name], together=BUILT_BY[name])
 
 
 def insert_new_hands(rows: DataFrame, fact: ParquetTable, quarantine: ParquetTable) -> None:

@@ -110,6 +110,9 @@ STAR_KEYS = {
     DIM_FINAL_RANK: (*OWNER_TOURNAMENT_KEY, "player"),
 }
 
+# The columns in which all converted rows agree that one row of a star table is built from.
+BUILT_BY = {**STAR_KEYS, FACT: HAND_KEY}
+
 # Where converted rows go whose ids cannot be read as numbers.
 REJECTED_ROWS = "rejected_rows"
 

@@ -1,35 +1,49 @@
 """Appends and upserts on a plain folder of partitioned Parquet.
 
-The folder holds the current rows and nothing else, so any Parquet reader can open it. Rows that are
-stored already are dropped, new ones are added as new files, and only a partition that loses a row is
-written again. Spark writes all that to a work folder, from where it is renamed into place. The writer
-finishes those renames if a stop interrupted them; there must be only one writer at a time.
+The folder holds the current rows and nothing else, so any Parquet reader can open it. Within a
+partition, each file of a load covers a range of keys. An upsert finds the files with its keys from the
+key columns alone, drops the keys whose rows stay the same, and writes only the others' files again.
 """
 
-import json
-import uuid
+import math
 from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.clock import spans_since_epoch
-from feltmill.functions.sql import derive, named
+from feltmill.functions.sql import derive, literal, named
+from feltmill.operators.joins import with_keys, without_keys
 from feltmill.sources import files
+from feltmill.sources.loads import FILE, Loads, files_of, in_files
 from feltmill.sources.scratch import cached
 
 PART = "part"
 
-# How many partitions a new table gets. It keeps that number for life, so size it to what it will grow to.
+# How many partitions a new table gets. It keeps that number for life.
 PARTITIONS_SETTING = "spark.feltmill.table.partitions"
 DEFAULT_PARTITIONS = 32
 
+# About how many rows a file holds at most, and so how many one changed key has written again.
+FILE_ROWS_SETTING = "spark.feltmill.table.fileRows"
+DEFAULT_FILE_ROWS = 2_000_000
+
+# A table that follows a stream merges its small files after every so many batches.
+BATCHES_PER_COMPACTION = 50
+
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class Partitioning(NamedTuple):
-    """A number that never changes for a row, from key ``columns``. Its remainder is the row's partition."""
+    """A number that never changes for a row, from key ``columns``. Its remainder is the row's partition.
+
+    If it ``rises`` with the first of them, a load's least and greatest value tell which row groups to skip.
+    """
 
     columns: Sequence[str]
     number: str
+    rises: bool = True
 
 
 # Ids rise with time, so runs of them keep a load of recent tournaments to a few partitions.
@@ -38,7 +52,7 @@ BY_TOURNAMENT = Partitioning(["tourn_id"], "tourn_id DIV 4096")
 
 def by_hash(*columns: str) -> Partitioning:
     """For keys without an order, such as nicknames, paths and pseudonyms."""
-    return Partitioning(columns, f"xxhash64({', '.join(columns)})")
+    return Partitioning(columns, f"xxhash64({', '.join(columns)})", rises=False)
 
 
 def by_time(column: str) -> Partitioning:
@@ -46,19 +60,14 @@ def by_time(column: str) -> Partitioning:
     return Partitioning([column], spans_since_epoch(column, "28 DAY"))
 
 
-class _Marker(NamedTuple):
-    loads: int
-    batch_id: int | None
-    partitions: int
-    replaced: Sequence[int]
-
-
 class ParquetTable:
-    """The table at ``path``, which its first load creates. Each file is sorted by ``order``.
+    """The table at ``path``, which its first load creates.
 
-    Without a ``partitioning`` each load is a partition, and the table can only grow. A load may name
-    the ``batch_id`` of its stream, and is skipped if that was the last one, so a replay doubles nothing.
-    Replaced partitions are kept in ``<work>/superseded``; by default ``work`` lies beside the table.
+    Files are sorted by ``order`` and cut by ranges of it, but never between rows that agree in its first
+    columns ``together``. Without a ``partitioning`` each load is a partition, and the table can only grow.
+
+    A load may name the ``batch_id`` of its stream, and is skipped if that was the last one, so a replay
+    doubles nothing. Replaced files are kept in ``<work>/superseded``; by default ``work`` lies beside the table.
     """
 
     def __init__(
@@ -68,140 +77,158 @@ class ParquetTable:
         partitioning: Partitioning | None = None,
         order: Sequence[str] = (),
         work: str | None = None,
+        together: Sequence[str] = (),
     ) -> None:
         parent, _, name = files.qualified(spark, path).rpartition("/")
-        self._spark, self.path, self._partitioning, self._order = spark, path, partitioning, order
-        self._work, self._schema = work or f"{parent}/_work/{name}", None
+        self._spark, self.path, self._partitioning = spark, path, partitioning
+        self._order = order or (partitioning.columns if partitioning else ())
+        self._together, self._work = together or self._order, work or f"{parent}/_work/{name}"
+        self._loads = Loads(spark, path, self._work, depth=2)
 
     @property
     def loads(self) -> int:
         """How many loads the table has taken; 0 while it does not exist."""
-        return self._last().loads
+        number = self._loads.last().number
+        if not number and files.child_names(self._spark, self.path, "[!_.]*"):
+            raise FileExistsError(f"{self.path!r} holds files, but its work folder {self._work!r} does not")
+        return number
+
+    def read(self) -> DataFrame:
+        """The rows as they are now, good until the next upsert. Fails while a load is pending."""
+        return self._scan().drop(PART, FILE)
+
+    def last_load(self) -> DataFrame:
+        """The rows that the latest load added to a table without a partitioning."""
+        return self._scan().where(f"{PART} = {self.loads - 1}").drop(PART, FILE)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with one of ``keys`` in its columns. Of other files, only those columns are read."""
+        keys = keys.distinct()
+        near, size = self._near(self._scan(), keys)
+        return with_keys(in_files(near, files_of(with_keys(near, keys, size))), keys, size).drop(PART, FILE)
+
+    def finish_load(self) -> None:
+        """For the writer, before it reads: finish a load that a stop interrupted. All methods below do so."""
+        self._loads.finish()
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether the batch has been applied. Spark replays only the last, so an older one is an error."""
-        last = None if batch_id is None else self._last().batch_id
+        self.finish_load()
+        last = None if batch_id is None else self._loads.last().batch_id
         if last is not None and batch_id < last:
             raise ValueError(f"{self.path!r} is ahead of this stream; was the stream's progress lost?")
         return last is not None and batch_id == last
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. The result is good until the next upsert."""
-        return self._scan("true")
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with one of ``keys`` in its columns, read from their partitions only."""
-        can_prune = self._partitioning and set(self._partitioning.columns) <= set(keys.columns)
-        rows = self._scan(self._in(self._partitions_of(keys)) if can_prune else "true")
-        return rows.join(keys.distinct(), keys.columns, "left_semi").select(rows.columns)
-
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
         if not self.has_batch(batch_id):
             self._load(rows, [], batch_id)
 
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def append_new(self, rows: DataFrame, key: Sequence[str], batch_id: int | None = None) -> None:
         """Add the rows whose ``key`` is not stored yet. Doing it twice adds none."""
         if not self.loads:
-            self.append(rows)
-            return
-        with cached(rows) as incoming:
-            known = self.matching(incoming.select(*key)).select(*key).distinct()
-            self.append(incoming.join(known, list(key), "left_anti").select(rows.columns))
+            self.append(rows, batch_id)
+        elif not self.has_batch(batch_id):
+            with cached(rows) as incoming:
+                keys = incoming.select(*key).distinct()
+                near, size = self._near(self._scan(), keys)
+                known = with_keys(near.select(*key), keys, size).distinct()
+                self._load(without_keys(incoming, known, size), [], batch_id)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: int | None = None) -> None:
         """Let ``rows`` take the place of all stored rows that match one of the ``keys``."""
         if not self.loads:
             self.append(rows, batch_id)
         elif not self.has_batch(batch_id):
-            self._exchange(self.matching(keys), rows, batch_id)
+            with cached(keys.distinct()) as keys:
+                self._upsert(keys, rows, None, batch_id)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> None:
+    def merge(self, rows: DataFrame, key: Sequence[str], combine: Transform, batch_id: int | None = None) -> None:
         """Upsert rows that are unique by ``key``; ``combine`` reduces each key's rows to one."""
         if not self.loads:
             self.append(rows, batch_id)
         elif not self.has_batch(batch_id):
             with cached(rows) as incoming:
-                old = self.matching(incoming.select(*key))
-                self._exchange(old, combine(old.unionByName(incoming)), batch_id)
-
-    def _exchange(self, old: DataFrame, new: DataFrame, batch_id: int | None) -> None:
-        signed = derive(old, _gain="-1").unionByName(derive(new, _gain="1"))
-        changed = signed.groupBy(old.columns).agg(*named(_gain="sum(_gain)")).where("_gain <> 0")
-        with cached(changed) as changes:
-            removed, added = (
-                changes.where(side).selectExpr("*", "explode(sequence(1, abs(_gain))) AS _copy").select(old.columns)
-                for side in ("_gain < 0", "_gain > 0")
-            )
-            replaced = self._partitions_of(removed)
-            rows = self._scan(self._in(replaced)).exceptAll(removed).union(added) if replaced else added
-            self._load(rows, replaced, batch_id)
-
-    def _load(self, rows: DataFrame, replaced: Sequence[int], batch_id: int | None) -> None:
-        last, staging = self._last(), f"{self._work}/_staging-{uuid.uuid4().hex}"
+                self._upsert(incoming.select(*key), incoming, combine, batch_id)
+
+    def compact(self) -> None:
+        """Merge the files that are less than half full, in each partition that has several."""
+        self.finish_load()
+        table = self._scan()
+        small = table.groupBy(PART, FILE).count().where(f"2 * count < {self._file_rows}")
+        if merged := files_of(derive(small, others=f"count(*) OVER (PARTITION BY {PART}) - 1").where("others > 0")):
+            self._load(in_files(table, merged).drop(PART, FILE), merged, None)
+
+    def _upsert(self, keys: DataFrame, rows: DataFrame, combine: Transform | None, batch_id: int | None) -> None:
+        table = self._scan()
+        columns = table.drop(PART, FILE).columns
+        near, size = self._near(table, keys)
+        holders = files_of(with_keys(near, keys, size))
+        if not holders:
+            self._load(rows.select(columns), [], batch_id)
+            return
+        held = in_files(near, holders)
+        old = with_keys(held, keys, size).select(columns)
+        with (
+            cached(combine(old.unionByName(rows)) if combine else rows) as new,
+            cached(_keys_with_equal_rows(old, new, keys.columns)) as unchanged,
+        ):
+            changed = without_keys(keys, unchanged, size)
+            retired = files_of(with_keys(held, changed, size))
+            staying = without_keys(in_files(table, retired), changed, size).select(columns)
+            self._load(staying.unionByName(without_keys(new, unchanged, size)), retired, batch_id)
+
+    def _near(self, table: DataFrame, keys: DataFrame) -> tuple[DataFrame, int]:
+        """The partitions and row groups of a scan that can hold some distinct keys, and the number of these."""
+        if not self._partitioning or not set(self._partitioning.columns) <= set(keys.columns):
+            return table, keys.count()
+        first = self._partitioning.columns[0]
+        size, parts, *ends = keys.selectExpr(
+            "count(*)", f"collect_set({self._part})", f"string(min({first}))", f"string(max({first}))"
+        ).first()
+        if not parts:
+            return table.where("false"), size
+        if self._partitioning.rises:
+            least, greatest = (f"CAST({literal(end)} AS {dict(table.dtypes)[first]})" for end in ends)
+            table = table.where(f"{first} BETWEEN {least} AND {greatest}")
+        return table.where(f"{PART} IN ({', '.join(map(str, parts))})"), size
+
+    def _load(self, rows: DataFrame, retired: Sequence[str], batch_id: int | None) -> None:
+        self._loads.add(partial(self._write, rows, bool(retired) or not self.loads), retired, batch_id)
+        if self._partitioning and batch_id and batch_id % BATCHES_PER_COMPACTION == 0:
+            self.compact()
+
+    def _write(self, rows: DataFrame, may_be_all: bool, folder: str) -> None:
         if self._partitioning:
-            # Rebalancing gathers a partition into few files, and splits a large one between tasks.
-            placed = derive(rows, **{PART: self._part()}).hint("rebalance", PART)
+            with cached(derive(rows, **{PART: self._part})) as placed:
+                if ranges := math.ceil(placed.count() / self._file_rows):
+                    by_range = placed.repartitionByRange(ranges, PART, *self._together)
+                    cut = by_range if ranges > 1 else placed.repartition(PART)
+                    cut.sortWithinPartitions(PART, *self._order).write.parquet(folder, partitionBy=PART)
         else:
-            placed = derive(rows, **{PART: str(last.loads)})
-        ordered = placed.sortWithinPartitions(PART, *self._order) if self._order else placed
-        ordered.write.parquet(f"{staging}/new", partitionBy=PART)
-        if not last.loads and not files.child_names(self._spark, f"{staging}/new", f"{PART}=*"):
-            # Readers learn the columns of an empty table from this file.
-            rows.limit(0).write.parquet(f"{staging}/new/{PART}=0")
-        marker = [last.loads + 1, last.batch_id if batch_id is None else batch_id, last.partitions, replaced]
-        files.write_text(self._spark, f"{staging}/marker", json.dumps(marker))
-        files.publish(self._spark, staging, f"{self._work}/pending")
-        self._move_into_place()
-
-    def _move_into_place(self) -> None:
-        """Every step can be repeated after a stop."""
-        spark, pending = self._spark, f"{self._work}/pending"
-        marker = self._marker("pending")
-        replaced = {f"{PART}={number}" for number in marker.replaced}
-        for part in sorted(replaced.union(files.child_names(spark, f"{pending}/new", f"{PART}=*"))):
-            new, old, live = f"{pending}/new/{part}", f"{pending}/old/{part}", f"{self.path}/{part}"
-            if part in replaced and not files.exists(spark, old):
-                files.publish(spark, live, old)
-            if files.exists(spark, new) and not files.exists(spark, live):
-                files.publish(spark, new, live)
-            for name in files.child_names(spark, new, "*.parquet"):
-                files.publish(spark, f"{new}/{name}", f"{live}/{name}")
-        if files.exists(spark, f"{self._work}/last"):
-            files.publish(spark, f"{self._work}/last", f"{self._work}/superseded/{marker.loads - 1}")
-        files.publish(spark, pending, f"{self._work}/last")
-
-    def _last(self) -> _Marker:
-        if files.exists(self._spark, f"{self._work}/pending"):
-            self._move_into_place()
-        if files.exists(self._spark, f"{self._work}/last"):
-            return self._marker("last")
-        if files.child_names(self._spark, self.path, "*"):
-            raise FileExistsError(f"{self.path!r} holds files, but its work folder {self._work!r} does not")
-        return _Marker(0, None, int(self._spark.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS))), [])
-
-    def _marker(self, folder: str) -> _Marker:
-        return _Marker(*json.loads(files.read_text(self._spark, f"{self._work}/{folder}/marker")))
+            derive(rows, **{PART: str(self.loads)}).write.parquet(folder, partitionBy=PART)
+        if may_be_all and not files.has_match(self._spark, f"{files.escaped(folder)}/{PART}=*"):
+            # Should the table be left without rows, readers learn its columns from this file.
+            rows.limit(0).write.parquet(f"{folder}/{PART}=0")
 
+    @cached_property
     def _part(self) -> str:
-        return f"int(pmod({self._partitioning.number}, {self._last().partitions}))"
-
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return [part for (part,) in rows.selectExpr(self._part()).distinct().collect()]
+        stored = f"{self._work}/partitions"
+        if not files.exists(self._spark, stored):
+            files.write_text(self._spark, stored, self._spark.conf.get(PARTITIONS_SETTING, str(DEFAULT_PARTITIONS)))
+        return f"int(pmod({self._partitioning.number}, {int(files.read_text(self._spark, stored))}))"
 
-    @staticmethod
-    def _in(partitions: Sequence[int]) -> str:
-        return f"{PART} IN ({', '.join(map(str, partitions))})" if partitions else "false"
+    @property
+    def _file_rows(self) -> int:
+        return int(self._spark.conf.get(FILE_ROWS_SETTING, str(DEFAULT_FILE_ROWS)))
 
-    def _scan(self, condition: str) -> DataFrame:
-        if not self.loads:
+    def _scan(self) -> DataFrame:
+        if not files.exists(self._spark, self.path):
             raise FileNotFoundError(f"no table is stored at {self.path!r}")
-        rows = self._spark.read.load(files.escaped(self.path), "parquet", self._schema)
-        self._schema = rows.schema
-        return rows.where(condition).drop(PART)
+        return self._loads.scan()
+
+
+def _keys_with_equal_rows(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    signed = derive(old, _gain="-1").unionByName(derive(new, _gain="1"))
+    gains = signed.groupBy(old.columns).agg(*named(_gain="sum(_gain)"))
+    return gains.groupBy(*key).agg(*named(_equal="every(_gain = 0)")).where("_equal").select(*key)

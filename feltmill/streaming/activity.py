@@ -37,7 +37,7 @@ class HourlyActivity:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = ParquetTable(spark, f"{folder}/hourly_activity", by_time("hour_start"))
-        self._seen = ParquetTable(spark, f"{folder}/_state/hour_members", by_time("hour_start"))
+        self._seen = ParquetTable(spark, f"{folder}/_state/hour_members", by_time("hour_start"), _MEMBER_KEY)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows with the archive's ``COLUMNS``."""
@@ -71,14 +71,14 @@ class Sittings:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = ParquetTable(spark, f"{folder}/sittings", by_hash("owner_name"))
-        self._hands = ParquetTable(spark, f"{folder}/_state/hands", _BY_SLOT)
+        self.table = ParquetTable(spark, f"{folder}/sittings", by_hash("owner_name"), SESSION_KEY)
+        self._hands = ParquetTable(spark, f"{folder}/_state/hands", _BY_SLOT, ("slot", *OWNER_HAND_KEY))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows."""
         hands = usable_rows(rows).select(*OWNER_HAND_KEY, "hand_time_cet").distinct()
         with cached(derive(hands, slot=slot_of("hand_time_cet"))) as hands:
-            self._hands.append_new(hands, hands.columns)
+            self._hands.append_new(hands, hands.columns, batch_id)
             if not self.table.loads:
                 self.table.append(play_sessions(hands), batch_id)
             elif not self.table.has_batch(batch_id):

@@ -4,12 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltmill.functions.sql import derive
+from feltmill.functions.sql import derive, named, struct
 from feltmill.model.rows import rejected_rows, usable_rows
-from feltmill.operators.firsts import first_with_copies
+from feltmill.operators.firsts import first_per_key
 from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, convert_logs, in_order_of_arrival
 from feltmill.parsing.status import IS_FAULTY, inspect_files
-from feltmill.schema import ARCHIVE, PLAYER_HAND_KEY, REJECTED_ROWS
+from feltmill.schema import ARCHIVE, HAND_KEY, PLAYER_HAND_KEY, REJECTED_ROWS
 from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable
 from feltmill.sources.scratch import cached
 from feltmill.sources.sinks import run_together
@@ -52,19 +52,44 @@ class ConvertedRows:
 
 
 class DistinctHands:
-    """One converted row per player and hand: the copy that arrived first, with all copies counted."""
+    """One converted row per player and hand in ``table``: the copy that arrived first.
+
+    Further copies are counted in ``repeats``, to which each batch only appends. So a hand that is logged
+    again neither reads nor writes a converted column; only an earlier copy replaces a stored row.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = ParquetTable(spark, f"{folder}/distinct_rows", BY_TOURNAMENT)
+        self.table, self.repeats = (
+            ParquetTable(spark, f"{folder}/{name}", BY_TOURNAMENT, PLAYER_HAND_KEY, together=HAND_KEY)
+            for name in ("distinct_rows", "repeats")
+        )
         self.quarantine = ParquetTable(spark, f"{folder}/{REJECTED_ROWS}")
 
+    def read(self) -> DataFrame:
+        """The stored rows, each with the number of its ``copies`` so far."""
+        counts = self.repeats.read().groupBy(*PLAYER_HAND_KEY).agg(*named(repeats="sum(repeats)"))
+        counted = self.table.read().join(counts, list(PLAYER_HAND_KEY), "left")
+        return derive(counted, copies="1 + coalesce(repeats, 0)").drop("repeats")
+
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows."""
-        earliest = partial(first_with_copies, keys=PLAYER_HAND_KEY, order=ARRIVAL_ORDER, weight="copies")
         with cached(rows.selectExpr(*CONVERTED_FILE_COLUMNS, "arrived_at")) as rows:
-            incoming = earliest(derive(usable_rows(rows), copies="1L"))
             run_together(
                 rows.sparkSession,
-                partial(self.table.merge, incoming, PLAYER_HAND_KEY, earliest, batch_id),
+                partial(self._keep_earliest, usable_rows(rows), batch_id),
                 partial(self.quarantine.append, rejected_rows(rows), batch_id),
             )
+
+    def _keep_earliest(self, rows: DataFrame, batch_id: int) -> None:
+        if self.table.has_batch(batch_id):
+            return
+        key, arrival = list(PLAYER_HAND_KEY), struct(*ARRIVAL_ORDER)
+        arrived = rows.groupBy(key).agg(*named(earliest=f"min({arrival})", copies="count(*)"))
+        stored = self.table.matching(rows.select(key)) if self.table.loads else rows.limit(0)
+        with cached(arrived.join(stored.selectExpr(*key, f"{arrival} AS stored"), key, "left")) as compared:
+            # The counts go first: they need the table as it was before this batch, also after a stop.
+            repeats = compared.selectExpr(*key, "copies - int(stored IS NULL) AS repeats")
+            self.repeats.append(repeats.where("repeats > 0"), batch_id)
+            winners = compared.where("stored IS NULL OR earliest < stored").select(key)
+            firsts = first_per_key(rows, key, ARRIVAL_ORDER).join(winners, key, "left_semi").selectExpr(*rows.columns)
+            self.table.replace(compared.where("earliest < stored").select(key), firsts, batch_id)

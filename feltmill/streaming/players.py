@@ -33,7 +33,7 @@ class PlayerTotals:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table = ParquetTable(spark, f"{folder}/player_totals", by_hash("player"))
-        self._counted = ParquetTable(spark, f"{folder}/_state/counted_hands", BY_TOURNAMENT)
+        self._counted = ParquetTable(spark, f"{folder}/_state/counted_hands", BY_TOURNAMENT, PLAYER_HAND_KEY)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows with the archive's ``COLUMNS``."""
@@ -78,7 +78,7 @@ class Standings:
     COLUMNS = (*KEY, "hand_id", "hand_time_cet", "start_stack", "bounty", "final_rank", *FILE_ORDER)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = ParquetTable(spark, f"{folder}/standings", BY_TOURNAMENT)
+        self.table = ParquetTable(spark, f"{folder}/standings", BY_TOURNAMENT, self.KEY)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of rows with the archive's ``COLUMNS``."""

@@ -10,7 +10,7 @@ from feltmill.model.fact import fact_player_action
 from feltmill.model.rows import kept_rows, rejected_rows, usable_rows
 from feltmill.parsing.convert import in_order_of_arrival
 from feltmill.plans.share import SharedStar
-from feltmill.plans.upserts import Transform, refresh, star_table, unchanged, upsert_final_ranks, upsert_tournaments
+from feltmill.plans.upserts import refresh, star_table, unchanged, upsert_final_ranks, upsert_tournaments
 from feltmill.privacy.anonymize import anonymize
 from feltmill.privacy.pseudonyms import pseudonymizer
 from feltmill.privacy.report import REPORT_FILE, report_text
@@ -23,12 +23,13 @@ from feltmill.schema import (
     FILE_ORDER,
     HAND_KEY,
     OWNER_HAND_KEY,
+    OWNER_TOURNAMENT_KEY,
     PLAYER_HAND_KEY,
     REJECTED_ROWS,
     STAR_KEYS,
 )
 from feltmill.sources import files
-from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable
+from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable, Transform
 from feltmill.sources.scratch import cached
 from feltmill.sources.sinks import run_together
 
@@ -44,10 +45,10 @@ class _HandTables:
         self, spark: SparkSession, tables: Mapping[str, ParquetTable], state_folder: str, publish: Transform
     ) -> None:
         self.tables = tables
-        self._players, self._hands, self._tournaments = (
-            ParquetTable(spark, f"{state_folder}/_state/{name}", BY_TOURNAMENT)
-            for name in ("kept_rows", "first_hand_rows", "tournament_evidence")
-        )
+        state = f"{state_folder}/_state"
+        self._players = ParquetTable(spark, f"{state}/kept_rows", BY_TOURNAMENT, HAND_KEY)
+        self._hands = ParquetTable(spark, f"{state}/first_hand_rows", BY_TOURNAMENT, OWNER_HAND_KEY)
+        self._tournaments = ParquetTable(spark, f"{state}/tournament_evidence", BY_TOURNAMENT, OWNER_TOURNAMENT_KEY)
         self._publish = publish
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:

@@ -9,14 +9,11 @@ from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.model.star import BUILDERS
 from feltmill.operators.firsts import first_per_key
 from feltmill.plans.upserts import star_table
-from feltmill.schema import CONVERTED, FACT, HAND_KEY, PATH_KEY, REJECTED_ROWS, STAR_KEYS
+from feltmill.schema import BUILT_BY, CONVERTED, PATH_KEY, REJECTED_ROWS
 from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable, by_hash
 from feltmill.sources.scratch import cached, materialize
 from feltmill.sources.sinks import run_together
 
-# The columns in which all converted rows agree that one row of a star table is built from.
-_BUILT_BY = {**STAR_KEYS, FACT: HAND_KEY}
-
 _DELIVERY = struct("arrived_at", "file_id")
 
 
@@ -30,8 +27,8 @@ class SyncedStar:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.tables = {name: star_table(spark, folder, name) for name in BUILDERS}
         self.quarantine = ParquetTable(spark, f"{folder}/{REJECTED_ROWS}")
-        self._rows = ParquetTable(spark, f"{folder}/_state/current_rows", BY_TOURNAMENT)
-        self._versions = ParquetTable(spark, f"{folder}/_state/versions", by_hash(*PATH_KEY))
+        self._rows = ParquetTable(spark, f"{folder}/_state/current_rows", BY_TOURNAMENT, ("tourn_id", "source_file"))
+        self._versions = ParquetTable(spark, f"{folder}/_state/versions", by_hash("folder"), PATH_KEY)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows.
@@ -69,7 +66,7 @@ class SyncedStar:
         return latest.join(stored, list(PATH_KEY), "left").where("(delivery <= stored.delivery) IS NOT TRUE")
 
     def _rebuild(self, name: str, new: DataFrame, replaced: DataFrame, batch_id: int) -> None:
-        table, build, key = self.tables[name], BUILDERS[name], _BUILT_BY[name]
+        table, build, key = self.tables[name], BUILDERS[name], BUILT_BY[name]
         if not table.loads:
             table.append(build(new), batch_id)
         elif not table.has_batch(batch_id):
