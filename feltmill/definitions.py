@@ -3,7 +3,7 @@
 Each package keeps one ``SELECT`` per result in its ``sql`` folder. They are written for clarity on
 one machine, with other methods than the Spark code uses, and the tests hold the two against each
 other. A statement reads the input tables by name, and other statements listed in its ``-- uses:``
-line.
+line. One that an ``-- archive:`` line names takes the place of ``player_hands`` in all of them.
 """
 
 import functools
@@ -17,8 +17,11 @@ def defined_names() -> set[str]:
     return set(_statements())
 
 
-def definition(name: str) -> str:
-    """The named statement, made complete by a ``WITH`` clause for all that it uses."""
+def definition(name: str, archive: str | None = None) -> str:
+    """The named statement, made complete by a ``WITH`` clause for all that it uses.
+
+    ``archive`` is a ``SELECT`` whose rows it is to read instead of ``player_hands``.
+    """
     statements = _statements()
     uses, pending = {}, [name]
     while pending:
@@ -30,7 +33,12 @@ def definition(name: str) -> str:
         f"{step} AS MATERIALIZED (\n{statements[step]})"
         for step in TopologicalSorter(uses).static_order()
     )
-    return "WITH " + ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    body = ",\n".join(steps) + f"\nSELECT * FROM {name}"
+    if stand_in := re.search(r"^-- archive: (.*)$", statements[name], re.MULTILINE):
+        archive = statements[stand_in.group(1)]
+    if archive is None:
+        return f"WITH {body}"
+    return f"WITH archive AS MATERIALIZED (\n{archive})\nSELECT * FROM (WITH player_hands AS (FROM archive),\n{body})"
 
 
 @functools.cache

@@ -1,11 +1,12 @@
 """The star schema as a whole."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from feltmill.model.dimensions import dim_final_rank, dim_hand, dim_tournament
 from feltmill.model.fact import fact_player_action
+from feltmill.operators.joins import lookup
 from feltmill.schema import DIM_FINAL_RANK, DIM_HAND, DIM_TOURNAMENT, FACT, STAR_KEYS
 
 BUILDERS = {
@@ -15,6 +16,9 @@ BUILDERS = {
     DIM_FINAL_RANK: dim_final_rank,
 }
 
+# One column of each dimension, which shows that stored tables fit together.
+JOINED_COLUMNS = {DIM_HAND: "big_blind", DIM_TOURNAMENT: "first_hand_time_cet", DIM_FINAL_RANK: "final_rank"}
+
 
 def star_schema(rows: DataFrame, names: Sequence[str] = tuple(BUILDERS)) -> dict[str, DataFrame]:
     """The named tables of the star schema over converted rows, by default all four."""
@@ -26,6 +30,14 @@ def in_stored_order(name: str, table: DataFrame) -> DataFrame:
     return table.sortWithinPartitions(*STAR_KEYS[name])
 
 
+def with_dimensions(events: DataFrame, read: Callable[[str], DataFrame]) -> DataFrame:
+    """Events with the :data:`JOINED_COLUMNS` of the stored dimensions, which ``read`` gives by name."""
+    for name, column in JOINED_COLUMNS.items():
+        dimension = read(name).select(*STAR_KEYS[name], column)
+        events = lookup(events, dimension, STAR_KEYS[name], size=dimension.count())
+    return events
+
+
 def register_views(tables: Mapping[str, DataFrame]) -> None:
     """Make the tables available to ``spark.sql`` under their names."""
     for name, table in tables.items():

@@ -35,6 +35,7 @@ def append_to_archive(logs: DataFrame, archive: ParquetTable, session: Session)
     converts, the ``reason`` for a refusal, and how many of its hands were new to the archive. All
     rows are appended as one partition, after which the same files would be refused.
     """
+    archive.finish_load()
     archived = archive.read()
     with session.writing() as folder:
         status = write_verdicts(logs, folder, hand_keys=_HAND_KEYS)
@@ -110,4 +111,4 @@ def compact_archive(loads: Sequence[DataFrame], session: Session) -> DataFrame:
             partial(write_table, clustered, f"{folder}/{ROWS_TABLE}", ["play_month"]),
             partial(write_table, rejected_rows(numbered).drop("load_no"), f"{folder}/{REJECTED_ROWS}"),
         )
-    return read_table(session.spark, f"{session.path}/{ROWS_TABLE}", COMPACTED_ROWS)
+    return read_table(session.spark, session.folder(ROWS_TABLE), COMPACTED_ROWS)

@@ -6,6 +6,7 @@
         success.txt/                               a line per converted file
         fail.txt/                                  a line per failed file, if there is one
         quarantine/                                the faulty files with their bytes, if there is one
+        FINISHED                                   written last
 
 The logs are read twice, since only the verdicts on all files tell which lose their output name to
 another. Neither pass shuffles them, unless there are too many of those to broadcast their ids.
@@ -34,6 +35,16 @@ QUARANTINE_TABLE = "quarantine"
 
 SESSION_ROWS = {**ARCHIVE, "file_id": "bigint", "first_hand_date": "date", "first_hand_month": "string"}
 
+# Each task's file spans its month, so least and greatest ids rule nothing out; a Bloom filter does. Parquet
+# writes one only for a column without a dictionary, and keeps the smallest candidate that fits a row group.
+_FINDABLE_BY_TOURNAMENT = {
+    "parquet.bloom.filter.enabled#tourn_id": "true",
+    "parquet.enable.dictionary#tourn_id": "false",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    "parquet.bloom.filter.max.bytes": str(128 << 10),
+    "parquet.bloom.filter.candidates.number#tourn_id": "8",
+}
+
 
 def convert_source(
     spark: SparkSession,
@@ -55,7 +66,7 @@ def convert_source(
 
 def session_rows(session: Session) -> DataFrame:
     """The converted rows of a finished session."""
-    return read_table(session.spark, f"{session.path}/{ROWS_TABLE}", SESSION_ROWS)
+    return read_table(session.spark, session.folder(ROWS_TABLE), SESSION_ROWS)
 
 
 def write_conversion(logs: DataFrame, folder: str, session_id: str, lenient: bool = False) -> DataFrame:
@@ -67,7 +78,7 @@ def write_conversion(logs: DataFrame, folder: str, session_id: str, lenient: boo
             *ARCHIVE, "file_id", "first_hand_date", f"{month_of('first_hand_date')} AS first_hand_month"
         )
         order = ("first_hand_month", "first_hand_date", "tourn_id", "file_id", "source_row")
-        write_table(dated.sortWithinPartitions(*order), f"{folder}/{ROWS_TABLE}", order[:1])
+        write_table(dated.sortWithinPartitions(*order), f"{folder}/{ROWS_TABLE}", order[:1], **_FINDABLE_BY_TOURNAMENT)
 
     return write_verdicts(logs, folder, write_rows)
 

@@ -7,10 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.functions.sql import literals, named
 from feltmill.model.rows import rejected_rows
 from feltmill.model.star import BUILDERS, in_stored_order
+from feltmill.operators.joins import lookup
 from feltmill.plans.convert import convert_source
 from feltmill.privacy.anonymize import Sharing, shared_star
 from feltmill.privacy.report import REPORT_FILE, report_text
-from feltmill.schema import REJECTED_ROWS, STAR_KEYS
+from feltmill.schema import (
+    DIM_FINAL_RANK,
+    DIM_HAND,
+    DIM_TOURNAMENT,
+    FACT,
+    OWNER_HAND_KEY,
+    OWNER_TOURNAMENT_KEY,
+    REJECTED_ROWS,
+    STAR_KEYS,
+)
 from feltmill.sources import files
 from feltmill.sources.converted import read_converted
 from feltmill.sources.sinks import Session, run_together, write_table
@@ -79,6 +89,20 @@ def table_sizes(session: Session) -> DataFrame:
     return reduce(DataFrame.union, rows).groupBy("table_name").agg(*sizes)
 
 
+def hand_summary(session: Session) -> DataFrame:
+    """Each hand of a plain session with its tournament's start, its owner's place and prize, and its events."""
+    hands = session.table(DIM_HAND).select(*OWNER_HAND_KEY, "hand_time_cet", "hand_time_local", "ante")
+    starts = session.table(DIM_TOURNAMENT).select(*OWNER_TOURNAMENT_KEY, "first_hand_time_cet", "first_hand_time_local")
+    places = session.table(DIM_FINAL_RANK).where("player = owner_name").drop("player")
+    tournaments = starts.join(places, list(OWNER_TOURNAMENT_KEY), "left")
+    events = session.table(FACT).groupBy(*OWNER_HAND_KEY).agg(*named(events="count(*)", chips_added="sum(added_value)"))
+    return (
+        lookup(hands, tournaments, OWNER_TOURNAMENT_KEY)
+        .join(events, list(OWNER_HAND_KEY), "left")
+        .fillna(0, ["events", "chips_added"])
+    )
+
+
 def _write_plain(rows: DataFrame, folder: str) -> None:
     def write(name: str) -> None:
         write_table(in_stored_order(name, BUILDERS[name](rows)), f"{folder}/{name}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.privacy.anonymize import SHARED_TABLES, Sharing, configured_salt, require_same_salt, shared_star
 from feltmill.privacy.report import REPORT_FILE, report_text
-from feltmill.schema import FACT, HAND_KEY, STAR_KEYS
+from feltmill.schema import BUILT_BY, FACT, HAND_KEY, STAR_KEYS
 from feltmill.sources import files
 from feltmill.sources.partitioned import ParquetTable, by_hash
 from feltmill.sources.sinks import run_together
@@ -22,12 +22,13 @@ class SharedStar:
     def __init__(self, spark: SparkSession, folder: str, private_folder: str, salt: str | None = None) -> None:
         self._spark, self.folder = spark, folder
         self.sharing = Sharing.with_kept_salt(salt or configured_salt(spark))
-        if f"{files.qualified(spark, private_folder)}/".startswith(f"{files.qualified(spark, folder)}/"):
+        if files.lies_within(spark, private_folder, folder):
             raise ValueError("the private folder holds personal data and must lie outside the shared folder")
         require_same_salt(spark, self.sharing.salt, private_folder)
+        work, partitioning = f"{private_folder}/_work", by_hash("tourn_id")
         self.tables = {
             name: ParquetTable(
-                spark, f"{folder}/{name}", by_hash("tourn_id"), STAR_KEYS[name], f"{private_folder}/_work/{name}"
+                spark, f"{folder}/{name}", partitioning, STAR_KEYS[name], f"{work}/{name}", BUILT_BY[name]
             )
             for name in SHARED_TABLES
         }

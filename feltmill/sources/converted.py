@@ -1,19 +1,21 @@
 """Reading converted rows: our own tables, and folders with one Parquet file per tournament."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.clock import from_epoch_micros
 from feltmill.functions.sql import aliased
 from feltmill.schema import ARCHIVE, ddl
 from feltmill.sources import files
-from feltmill.sources.tables import read_source_table, with_settings
+from feltmill.sources.footers import NANOSECONDS, PARQUET_GLOB, Layout, layouts_in
+from feltmill.sources.sinks import Session
+from feltmill.sources.tables import is_table, read_source_table, with_settings
 
 # The table of converted rows inside a conversion session's folder.
 ROWS_TABLE = "player_hands"
 
-# The same in every finished session of a destination; unfinished ones start with an underscore.
-ALL_SESSIONS_ROWS = f"[^_]*/{ROWS_TABLE}"
-
 # Folders written with pandas name most columns in CamelCase (``TournID``, ``PostedAnte``).
 # These are the ones whose name differs by more than case and underscores.
 PANDAS_NAMES = {
@@ -49,51 +51,57 @@ _OWN_LINEAGE = {
 def read_converted(spark: SparkSession, source: str) -> DataFrame:
     """The converted rows of a source, with the columns of :data:`~feltmill.schema.ARCHIVE`.
 
-    The source is a conversion session, a destination with many of them, a Parquet table with the
-    archive's columns, or a folder for :func:`load_converted_folder`, known by its
-    ``<yyyymmdd>-T<id>.parquet`` files or its ``success.txt``. Fails at once if it is none of these.
+    The source is a finished conversion session, a destination with many of them, a table with the
+    archive's columns that is partitioned or named ``*.parquet``, or else a folder for
+    :func:`load_converted_folder`. Fails at once if it is none of these.
     """
     if not files.is_folder(spark, source):
         if files.exists(spark, source) and not source.endswith(".parquet"):
             raise NotADirectoryError(f"source {source!r} is neither a folder nor a Parquet file")
         return read_source_table(spark, source, ARCHIVE)
     folder = files.escaped(source)
-    for rows in (f"{folder}/{ROWS_TABLE}", f"{folder}/{ALL_SESSIONS_ROWS}"):
-        if files.has_match(spark, rows):
-            return spark.read.schema(ddl(ARCHIVE)).parquet(rows, recursiveFileLookup=True)
-    if files.has_match(spark, f"{folder}/{{[0-9]*-T*.parquet,success.txt}}"):
-        return load_converted_folder(spark, source)
-    if not files.has_match(spark, f"{folder}/{{*.parquet,*=*}}"):
-        raise FileNotFoundError(f"source {source!r} holds no *.parquet file")
-    return read_source_table(spark, source, ARCHIVE)
+    if files.exists(spark, f"{source}/{ROWS_TABLE}"):
+        return read_sessions(spark, [Session.at(spark, source)])
+    if files.has_match(spark, f"{folder}/[!_.]*/{ROWS_TABLE}") and (sessions := Session.finished_in(spark, source)):
+        return read_sessions(spark, sessions)
+    is_partitioned = files.has_match(spark, f"{folder}/*=*")
+    if (is_table(source) or is_partitioned) and not files.exists(spark, f"{source}/success.txt"):
+        if not is_partitioned and not files.has_match(spark, f"{folder}/{PARQUET_GLOB}"):
+            raise FileNotFoundError(f"source {source!r} holds no {PARQUET_GLOB} file")
+        return read_source_table(spark, source, ARCHIVE)
+    return load_converted_folder(spark, source)
+
+
+def read_sessions(spark: SparkSession, sessions: Sequence[Session]) -> DataFrame:
+    """The converted rows of finished sessions, as one scan. A session of another job has none."""
+    folders = (session.folder(ROWS_TABLE) for session in sessions)
+    paths = [files.escaped(folder) for folder in folders if files.exists(spark, folder)]
+    return spark.read.schema(ddl(ARCHIVE)).parquet(*paths, recursiveFileLookup=True)
 
 
 def load_converted_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder of small Parquet files whose stored types differ as one declared table.
+    """Read a folder of Parquet files from any mix of writers as one declared table.
 
-    Such files hold nanosecond timestamps, and Parquet's null type wherever a column happened to be
-    empty. One of them tells how the columns are spelt and whether times are in nanoseconds; the others
-    must agree in that. The result is a plain scan, in a session of its own that has the settings for it.
+    The files may differ in how they spell the columns, in their time unit and number types, and hold
+    Parquet's null type wherever a column happened to be empty. Tasks read the footers, and each layout
+    that they find becomes one plain scan, in a session of its own that has the settings for it.
+
+    Fails at once, naming the file, if one is no Parquet or lacks a converted column.
     """
-    session = with_settings(spark, _MIXED_TYPES)
-    if files.is_folder(spark, folder) and not files.has_match(spark, f"{files.escaped(folder)}/*.parquet"):
-        raise FileNotFoundError(f"source {folder!r} holds no *.parquet file")
-    stored = dict(files.read_folder(session, folder, "*.parquet", "parquet").dtypes)
-    spellings = {_plain(spelling): name for name in ARCHIVE for spelling in (name, PANDAS_NAMES.get(name, name))}
-    columns = {spellings[_plain(name)]: name for name in stored if _plain(name) in spellings}
-    if missing := [name for name in ARCHIVE if name not in columns and name not in _OWN_LINEAGE]:
-        raise ValueError(f"source {folder!r} is not converted data: it lacks {', '.join(missing)}")
+    session, location, scans = with_settings(spark, _MIXED_TYPES), files.located_folder(spark, folder), []
+    for layout in layouts_in(spark, folder, ARCHIVE, PANDAS_NAMES):
+        if missing := [name for name in ARCHIVE if name not in layout.columns and name not in _OWN_LINEAGE]:
+            raise ValueError(f"{layout.example!r} in source {folder!r} lacks the columns {', '.join(missing)}")
+        scans.append(_as_declared(session, location, layout))
+    return reduce(DataFrame.union, scans)
+
 
+def _as_declared(session: SparkSession, folder: str, layout: Layout) -> DataFrame:
     types, values = {}, dict(_OWN_LINEAGE)
-    for name, column in columns.items():
-        # A local time can be untyped in the one file, and then has the unit of the other time.
-        unit_of = columns["hand_time_cet" if name == "hand_time_local" else name]
-        in_nanos = (ARCHIVE[name], stored[unit_of]) == ("timestamp_ntz", "bigint")
-        types[column] = "bigint" if in_nanos else ARCHIVE[name]
-        values[name] = from_epoch_micros(f"{column} DIV 1000") if in_nanos else column
-    rows = files.read_folder(session, folder, "*.parquet", "parquet", schema=ddl(types))
+    for name, (column, kind) in layout.columns.items():
+        if kind == NANOSECONDS:
+            types[column], values[name] = "bigint", from_epoch_micros(f"({column} - pmod({column}, 1000)) DIV 1000")
+        else:
+            types[column], values[name] = kind, f"CAST({column} AS {ARCHIVE[name]})"
+    rows = files.read_folders(session, [folder], PARQUET_GLOB, "parquet", schema=ddl(types)).where(layout.condition)
     return rows.selectExpr(*aliased(**{name: values[name] for name in ARCHIVE}))
-
-
-def _plain(name: str) -> str:
-    return name.replace("_", "").lower()

@@ -6,6 +6,7 @@ here, or anywhere else in the library, deletes or overwrites a file.
 
 import re
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,28 +54,46 @@ def child_names(spark: SparkSession, folder: str, glob: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location, matching))
 
 
-def read_folder(spark: SparkSession, folder: str, glob: str, file_format: str, **options) -> DataFrame:
-    """The folder's own files that match, and not those of its subfolders. It is listed once."""
-    if not exists(spark, folder):
-        raise FileNotFoundError(f"source {folder!r} does not exist")
-    if not is_folder(spark, folder):
+def matches(spark: SparkSession, glob: str) -> list[str]:
+    """The sorted paths that match a glob; for a few thousand at most."""
+    file_system, pattern = _locate(spark, glob)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(pattern) or ())
+
+
+def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether a path is the folder or anywhere below it."""
+    return f"{qualified(spark, path)}/".startswith(f"{qualified(spark, folder).rstrip('/')}/")
+
+
+def located_folder(spark: SparkSession, folder: str) -> str:
+    """The :func:`qualified` path of a source folder; fails if there is none."""
+    file_system, location = _locate(spark, folder)
+    if file_system.isDirectory(location):
+        return file_system.makeQualified(location).toString()
+    if file_system.exists(location):
         raise NotADirectoryError(f"source {folder!r} is not a folder")
+    raise FileNotFoundError(f"source {folder!r} does not exist")
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], glob: str, file_format: str, **options) -> DataFrame:
+    """The files that match in some :func:`qualified` folders, and not those further down. Each is listed once."""
     # Only a recursive lookup keeps Spark from taking subfolders for partitions. Their files are
     # then left out by their depth, before anything is read.
-    found = spark.read.load(escaped(folder), file_format, pathGlobFilter=glob, recursiveFileLookup=True, **options)
-    return found.where(_lies_in(spark, folder, "_metadata.file_path"))
+    paths = [escaped(folder) for folder in folders]
+    found = spark.read.load(paths, file_format, pathGlobFilter=glob, recursiveFileLookup=True, **options)
+    depths = {str(len(re.findall("[^/]+", folder)) + 1) for folder in folders}
+    return found.where(f"regexp_count(_metadata.file_path, '[^/]+') IN ({', '.join(depths)})")
 
 
-def listed_names(scan: DataFrame, folder: str) -> DataFrame:
-    """The ``file_name`` of each file that :func:`read_folder` listed, also those that give no row.
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The qualified ``path`` of each file that Spark listed for a scan, also those that give no row.
 
     The listing becomes a table inside the JVM, so none of it passes through Python.
     """
     spark = scan.sparkSession
     listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
     table = spark._jsparkSession.createDataset(listing, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    name = decoded("substring_index(value, '/', -1)")
-    return DataFrame(table.toDF(), spark).where(_lies_in(spark, folder, "value")).selectExpr(f"{name} AS file_name")
+    return DataFrame(table.toDF(), spark).selectExpr(f"replace({decoded('value')}, ':///', ':/') AS path")
 
 
 def decoded(uri: str) -> str:
@@ -82,10 +101,6 @@ def decoded(uri: str) -> str:
     return f"url_decode(replace({uri}, '+', '%2B'))"
 
 
-def _lies_in(spark: SparkSession, folder: str, path: str) -> str:
-    return f"regexp_count({path}, '[^/]+') = {len(re.findall('[^/]+', qualified(spark, folder))) + 1}"
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)

@@ -1,24 +1,23 @@
-"""Reading raw logs, from a folder of text files or from a table of delivered files."""
+"""Reading raw logs, from folders of text files or from a table of delivered files."""
 
-import fnmatch
-import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.clock import from_epoch_micros, utc_now
-from feltmill.functions.sql import aliased, literal, named
+from feltmill.functions.sql import derive
 from feltmill.parsing.grammar import LOG_PREFIX, LOG_SUFFIX
 from feltmill.schema import HAND_LOGS, PATH_KEY
-from feltmill.sources import files
-from feltmill.sources.partitioned import ParquetTable
+from feltmill.sources.folders import Folders, Listing
+from feltmill.sources.partitioned import ParquetTable, by_hash
 from feltmill.sources.scratch import cached, scratch_folder
 from feltmill.sources.sinks import write_measured
-from feltmill.sources.tables import is_table, read_source_table, read_table, use_all_cores, with_settings
+from feltmill.sources.tables import is_table, read_source_table, read_table, use_all_cores
 
 LOG_GLOB = f"{LOG_PREFIX}*{LOG_SUFFIX}"
 
-# Spark counts every file as 4 MB more than it is, which leaves a task 32 logs and as little to write.
-_SMALL_FILES = {"spark.sql.files.openCostInBytes": "8k"}
+# What tells one version of a file from the next.
+_VERSION = "struct(modified, length)"
 
 
 def read_logs(spark: SparkSession, source: str) -> DataFrame:
@@ -31,72 +30,62 @@ def read_logs(spark: SparkSession, source: str) -> DataFrame:
     """
     if is_table(source):
         return use_all_cores(read_source_table(spark, source, HAND_LOGS))
-    folder, packed = LogFolder(spark, source), scratch_folder(spark, "logs")
-    deliveries = folder.with_bytes(folder.listing()).selectExpr(
-        "xxhash64(folder, file_name) AS file_id",
-        *PATH_KEY,
-        f"coalesce({from_epoch_micros('modified')}, {utc_now()}) AS arrived_at",
-        "raw_bytes",
-    )
-    if not write_measured(deliveries, packed, files="count(*)")[1]["files"]:
-        raise FileNotFoundError(f"source {source!r} holds no {LOG_GLOB} file")
+    packed = scratch_folder(spark, "logs")
+    with Folders(spark, [source], LOG_GLOB).listing() as listing:
+        deliveries = listing.read().selectExpr(
+            "xxhash64(folder, file_name) AS file_id",
+            *PATH_KEY,
+            f"coalesce({from_epoch_micros('modified')}, {utc_now()}) AS arrived_at",
+            "raw_bytes",
+        )
+        if not write_measured(deliveries, packed, files="count(*)")[1]["files"]:
+            raise FileNotFoundError(f"source {source!r} holds no {LOG_GLOB} file")
     return use_all_cores(read_table(spark, packed, HAND_LOGS))
 
 
-def collect_deliveries(spark: SparkSession, source: str, inbox: ParquetTable) -> None:
-    """Add to a table of delivered files each log of a folder that is new or has changed since.
+class Inbox:
+    """A table of ``deliveries`` that takes each version of each log in some folders once.
 
-    A version of a file is known by its modification time and length. One that could not be read is
-    recorded once, and tried again each time.
+    A second table has one row per path, with its latest version. A poll compares one listing of all
+    folders with that, so its Spark jobs are as many for a thousand folders as for one, and its cost does
+    not grow with the deliveries so far.
     """
-    folder = LogFolder(spark, source)
-    listing = folder.listing().selectExpr("*", "struct(modified, length) AS version")
-    arrival = {"file_id": f"xxhash64(folder, file_name, {inbox.loads})", "arrived_at": utc_now()}
-    columns = [f"{arrival.get(name, name)} AS {name}" for name in HAND_LOGS]
-    columns += ["version", "raw_bytes IS NULL AS unread"]
-    if not inbox.loads:
-        inbox.append(folder.with_bytes(listing).selectExpr(*columns))
-        return
-    latest = inbox.read().groupBy(*PATH_KEY).agg(*named(known="max_by(struct(version, unread), arrived_at)"))
-    is_known = "known.version <=> version"
-    with cached(listing.join(latest, list(PATH_KEY), "left").where(f"NOT {is_known} OR known.unread")) as changed:
-        count, oldest = changed.selectExpr("count(*)", "min(modified)").first()
-        if count:
-            read = folder.with_bytes(changed, modified_from=oldest)
-            inbox.append(read.where(f"NOT ({is_known} AND raw_bytes IS NULL)").selectExpr(*columns))
-
-
-class LogFolder:
-    """The ``HH*.txt`` files that lie directly in a folder, as of one listing."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path.rstrip("/")
-        tolerant = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-        self._scan = files.read_folder(with_settings(spark, _SMALL_FILES), path, LOG_GLOB, "binaryFile", **tolerant)
-        self._names = files.listed_names(self._scan, path)
-        # The JVM skips local files without a word if its locale cannot spell their names.
-        scheme, _, local = files.qualified(spark, path).partition(":")
-        if scheme == "file" and _count_local_logs(local) > self._names.count():
-            raise OSError(f"Spark cannot see some files in {path!r}; names and locale (LC_ALL) must be UTF-8")
-
-    def listing(self) -> DataFrame:
-        """Each file's path, ``length`` and ``modified`` time in microseconds, which an empty file lacks."""
-        sizes = self._files("true", "length", "unix_micros(modificationTime) AS modified")
-        return self._names.join(sizes, "file_name", "left").selectExpr(
-            *aliased(folder=literal(self._path)), "file_name", "modified", "coalesce(length, 0) AS length"
-        )
-
-    def with_bytes(self, listed: DataFrame, modified_from: int | None = None) -> DataFrame:
-        """Rows of the listing with ``raw_bytes``, null where reading fails. Older files are not opened."""
-        recent = "true" if modified_from is None else f"modificationTime >= timestamp_micros({modified_from})"
-        return listed.join(self._files(recent, "content").hint("merge"), "file_name", "left").selectExpr(
-            *listed.columns, "if(length = 0, X'', content) AS raw_bytes"
-        )
-
-    def _files(self, condition: str, *columns: str) -> DataFrame:
-        return self._scan.where(condition).selectExpr("substring_index(path, '/', -1) AS file_name", *columns)
-
 
-def _count_local_logs(folder: str) -> int:
-    with os.scandir(folder) as entries:
-        return sum(fnmatch.fnmatchcase(entry.name, LOG_GLOB) and entry.is_file() for entry in entries)
+    def __init__(self, spark: SparkSession, folders: Sequence[str], state_folder: str) -> None:
+        self._folders = Folders(spark, folders, LOG_GLOB)
+        self.deliveries = ParquetTable(spark, f"{state_folder}/deliveries")
+        self.latest = ParquetTable(spark, f"{state_folder}/_state/latest_files", by_hash("folder"), PATH_KEY)
+
+    def poll(self) -> None:
+        """Deliver the new and changed logs. One that cannot be read is recorded once, and tried again each time."""
+        self._note_versions()
+        with self._folders.listing() as listing:
+            if not self.deliveries.loads:
+                self._deliver(listing.read())
+                return
+            compared = listing.files.join(self.latest.read(), list(PATH_KEY), "left")
+            with cached(derive(compared, is_new=f"NOT {_VERSION} <=> version").where("is_new OR unread")) as due:
+                new, unread = due.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
+                if new:
+                    self._deliver(listing.read(due.where("is_new")))
+            if unread:
+                self._retry(listing)
+
+    def _retry(self, listing: Listing) -> None:
+        unread = self.latest.read().where("unread").select(*PATH_KEY)
+        attempts = listing.read(listing.files.join(unread, list(PATH_KEY), "left_semi"))
+        with cached(attempts.where("raw_bytes IS NOT NULL")) as recovered:
+            if recovered.count():
+                self._deliver(recovered)
+
+    def _deliver(self, read: DataFrame) -> None:
+        numbered = derive(read, file_id=f"xxhash64(folder, file_name, {self.deliveries.loads})", arrived_at=utc_now())
+        self.deliveries.append(numbered.selectExpr(*HAND_LOGS, f"{_VERSION} AS version", "raw_bytes IS NULL AS unread"))
+        self._note_versions()
+
+    def _note_versions(self) -> None:
+        """The versions follow the deliveries load by load, so after a stop only the last can be missing."""
+        self.deliveries.finish_load()
+        if (number := self.deliveries.loads) and not self.latest.has_batch(number):
+            versions = self.deliveries.last_load().select(*PATH_KEY, "version", "unread")
+            self.latest.replace(versions.select(*PATH_KEY), versions, number)

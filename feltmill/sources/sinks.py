@@ -16,10 +16,14 @@ from feltmill.sources import files
 
 SESSION_ID_FORMAT = "%Y%m%d-%H%M%S"
 
+# The last file to arrive in a session's folder. Without an underscore, so that Spark's file streams see it.
+FINISHED_MARKER = "FINISHED"
+ALL_FINISHED_MARKERS = f"[!_.]*/{FINISHED_MARKER}"
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write a new Parquet table and return a scan of it; fails if the path exists."""
-    rows.write.parquet(path, mode="errorifexists", partitionBy=list(partition_by))
+    rows.write.options(**options).parquet(path, mode="errorifexists", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(files.escaped(path))
 
 
@@ -41,7 +45,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 @dataclass(frozen=True)
 class Session:
-    """One run's output folder, ``<destination>/<session id>``."""
+    """One run's output folder, ``<destination>/<session id>``, which counts once it has its marker."""
 
     spark: SparkSession
     destination: str
@@ -53,15 +57,21 @@ class Session:
         if session_id is not None:
             return cls(spark, destination, session_id)
         moment = datetime.now(UTC)
-        while (session := cls(spark, destination, moment.strftime(SESSION_ID_FORMAT))).is_finished:
+        while files.exists(spark, (session := cls(spark, destination, moment.strftime(SESSION_ID_FORMAT))).path):
             moment += timedelta(seconds=1)
         return session
 
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> "Session":
+        """The session whose folder is at the path."""
+        destination, _, session_id = files.qualified(spark, path).rpartition("/")
+        return cls(spark, destination, session_id)
+
     @classmethod
     def finished_in(cls, spark: SparkSession, destination: str) -> list["Session"]:
         """The finished sessions of a destination, oldest first."""
-        names = files.child_names(spark, destination, "[!_.]*")
-        return [cls(spark, destination, name) for name in names]
+        markers = files.matches(spark, f"{files.escaped(destination)}/{ALL_FINISHED_MARKERS}")
+        return [cls(spark, destination, name) for name in sorted(marker.split("/")[-2] for marker in markers)]
 
     @property
     def path(self) -> str:
@@ -70,21 +80,43 @@ class Session:
 
     @property
     def is_finished(self) -> bool:
-        """Whether the output has been published."""
-        return files.exists(self.spark, self.path)
+        """Whether all of the output has been published."""
+        return files.exists(self.spark, f"{self.path}/{FINISHED_MARKER}")
 
     @contextmanager
     def writing(self) -> Iterator[str]:
         """Yield a hidden folder to write into, and publish it if the block ends without error.
 
-        A stopped run leaves only that hidden folder, which Spark's readers skip.
+        An object store renames a folder file by file, and a stop can leave half of it. So the marker waits
+        beside the folder and goes in last. Found waiting, it tells the next run that the folder holds such
+        remains, which are hidden again, and not someone else's files, which are never touched.
         """
-        if self.is_finished:
-            raise FileExistsError(f"session {self.path!r} is finished and is never overwritten")
-        staging = f"{self.destination}/_staging-{uuid.uuid4().hex}"
+        waiting = f"{self.destination}/_publishing-{self.session_id}"
+        if not self.is_finished and files.exists(self.spark, waiting):
+            for remains in (self.path, waiting):
+                if files.exists(self.spark, remains):
+                    files.publish(self.spark, remains, self._hidden_path())
+        if files.exists(self.spark, self.path):
+            raise FileExistsError(f"session {self.path!r} already exists and is never overwritten")
+        staging = self._hidden_path()
         yield staging
+        files.write_text(self.spark, waiting, "This session is complete.\n")
         files.publish(self.spark, staging, self.path)
+        files.publish(self.spark, waiting, f"{self.path}/{FINISHED_MARKER}")
+
+    def leftovers(self) -> list[str]:
+        """The hidden names in the destination that stopped runs of this session have left."""
+        return files.child_names(self.spark, self.destination, f"_staging-{'?' * 32}-{files.escaped(self.session_id)}")
+
+    def folder(self, name: str) -> str:
+        """The path of a part of the session; fails unless that is finished."""
+        if not self.is_finished:
+            raise FileNotFoundError(f"session {self.path!r} is not finished")
+        return f"{self.path}/{name}"
 
     def table(self, name: str, schema: str | None = None) -> DataFrame:
         """One of the finished session's Parquet tables, or the columns of it that ``schema`` declares."""
-        return self.spark.read.load(files.escaped(f"{self.path}/{name}"), "parquet", schema)
+        return self.spark.read.load(files.escaped(self.folder(name)), "parquet", schema)
+
+    def _hidden_path(self) -> str:
+        return f"{self.destination}/_staging-{uuid.uuid4().hex}-{self.session_id}"

@@ -8,15 +8,15 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from feltmill.functions.sql import literal
 from feltmill.schema import ARCHIVE, HAND_LOGS, ddl
 from feltmill.sources import files
-from feltmill.sources.converted import ALL_SESSIONS_ROWS
-from feltmill.sources.logs import collect_deliveries
-from feltmill.sources.partitioned import ParquetTable
+from feltmill.sources.converted import read_sessions
+from feltmill.sources.logs import Inbox
+from feltmill.sources.sinks import ALL_FINISHED_MARKERS, Session
 from feltmill.sources.tables import is_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# A backlog is worked off in batches of at most this many bytes of input.
-MAX_BATCH_BYTES = 64 * 2**30
+# A backlog is worked off in batches of at most this many bytes of a table, or this many whole sessions.
+MAX_BATCH_BYTES, MAX_BATCH_SESSIONS = 64 * 2**30, 32
 
 # Spark ignores a file that is a week older than the newest it has seen; here none is too late.
 _MAX_FILE_AGE = "36500d"
@@ -28,17 +28,13 @@ def log_stream(spark: SparkSession, table: str, batch_bytes: int = MAX_BATCH_BYT
 
 
 def row_stream(
-    spark: SparkSession, source: str, columns: Sequence[str], batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession, table: str, columns: Sequence[str], batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Some columns of converted rows, as they arrive in a Parquet table or in the sessions of a destination.
+    """Some columns of converted rows, as they arrive in a Parquet table.
 
     Spark does not prune a stream by what its batch handler uses, so the columns are chosen here.
     """
-    declared = {name: ARCHIVE[name] for name in columns}
-    if is_table(source):
-        return _table_stream(spark, source, declared, batch_bytes)
-    sessions = f"{files.escaped(source)}/{ALL_SESSIONS_ROWS}"
-    return _reader(spark, ddl(declared), batch_bytes).parquet(sessions, recursiveFileLookup=True)
+    return _table_stream(spark, table, {name: ARCHIVE[name] for name in columns}, batch_bytes)
 
 
 def follow(
@@ -58,6 +54,32 @@ def follow(
     )
 
 
+def follow_rows(
+    spark: SparkSession,
+    source: str,
+    columns: Sequence[str],
+    apply: BatchHandler,
+    state_folder: str,
+    every: str | None = None,
+) -> None:
+    """:func:`follow` some columns of a table of converted rows, or of a destination's sessions, until that ends.
+
+    Of sessions, the stream reads the markers, so it takes in each one whole and none before it is finished.
+    """
+    if is_table(source):
+        follow(row_stream(spark, source, columns), apply, state_folder, every).awaitTermination()
+        return
+
+    def apply_sessions(finished: DataFrame, batch_id: int) -> None:
+        sessions = [Session(spark, source, path.split("/")[-2]) for (path,) in finished.collect()]
+        apply(read_sessions(spark, sessions).select(*columns), batch_id)
+
+    reader = spark.readStream.options(maxFilesPerTrigger=MAX_BATCH_SESSIONS, maxFileAge=_MAX_FILE_AGE)
+    markers = reader.text(f"{files.escaped(source)}/{ALL_FINISHED_MARKERS}", wholetext=True)
+    paths = markers.selectExpr(files.decoded("_metadata.file_path"))
+    follow(paths, apply_sessions, state_folder, every).awaitTermination()
+
+
 def follow_logs(
     spark: SparkSession, sources: Sequence[str], apply: BatchHandler, state_folder: str, every: str | None = None
 ) -> None:
@@ -69,34 +91,23 @@ def follow_logs(
     if len(sources) == 1 and is_table(sources[0]):
         follow(log_stream(spark, sources[0]), apply, state_folder, every).awaitTermination()
         return
-    inbox = ParquetTable(spark, f"{state_folder}/deliveries")
-
-    def look() -> None:
-        for folder in sources:
-            collect_deliveries(spark, folder, inbox)
-
+    inbox = Inbox(spark, sources, state_folder)
     pause = every and spark.sql(f"SELECT double(timestamp_seconds(0) + INTERVAL {literal(every)})").first()[0]
-    look()
-    query = follow(log_stream(spark, inbox.path), apply, state_folder, every)
+    inbox.poll()
+    query = follow(log_stream(spark, inbox.deliveries.path), apply, state_folder, every)
     try:
         while query.awaitTermination(pause) is False:
-            look()
+            inbox.poll()
     finally:
         query.stop()
 
 
-def _reader(spark: SparkSession, schema: str, batch_bytes: int) -> DataStreamReader:
-    return spark.readStream.schema(schema).options(
-        maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE
-    )
-
-
 def _table_stream(
     spark: SparkSession, path: str, columns: Mapping[str, str], batch_bytes: int
 ) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"source {path!r} does not exist")
-    reader = _reader(spark, ddl(columns), batch_bytes)
+    reader = spark.readStream.schema(ddl(columns)).options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
     if files.is_folder(spark, path):
         return reader.parquet(files.escaped(path), recursiveFileLookup=True)
     # Spark streams folders only, so a table that is a single file is picked out of its parent.

@@ -4,35 +4,21 @@ Each returns its stored result. Tables and progress lie under ``output``, by def
 the shared scratch area; called again with the same one, a job takes in only the files added since.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.sql import named, struct
-from feltmill.operators.joins import lookup
+from feltmill.model.star import JOINED_COLUMNS, with_dimensions
 from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS
-from feltmill.schema import (
-    DIM_FINAL_RANK,
-    DIM_HAND,
-    DIM_TOURNAMENT,
-    FACT,
-    FILE_ORDER,
-    HAND_KEY,
-    STAR_KEYS,
-)
-from feltmill.sources.partitioned import ParquetTable
+from feltmill.schema import FACT, FILE_ORDER, HAND_KEY, STAR_KEYS
 from feltmill.sources.scratch import output_folder
 from feltmill.sources.tables import table_path
 from feltmill.streaming.activity import HourlyActivity, Sittings
 from feltmill.streaming.conversion import ConvertedRows, DistinctHands, converting
-from feltmill.streaming.feeds import BatchHandler, follow, follow_logs, row_stream
+from feltmill.streaming.feeds import BatchHandler, follow_logs, follow_rows
 from feltmill.streaming.players import PlayerTotals, Standings
 from feltmill.streaming.star import LiveSharedStar, LiveStar
 from feltmill.streaming.sync import SyncedStar
 
-# One column of each dimension, which shows that the stored tables fit together.
-_JOINED_COLUMNS = {DIM_HAND: "big_blind", DIM_TOURNAMENT: "first_hand_time_cet", DIM_FINAL_RANK: "final_rank"}
-
 
 def stream_convert_logs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert each log file as it arrives."""
@@ -47,7 +33,7 @@ def stream_dedup_hands(spark: SparkSession, data_dir: str, output: str | None =
     folder = output_folder(spark, output)
     distinct = DistinctHands(spark, folder)
     _drain_logs(spark, data_dir, distinct.apply, folder)
-    return distinct.table.read().select(
+    return distinct.read().select(
         *HAND_KEY,
         *("player", "file_id", "arrived_at", "owner_name", "seat", "hand_result", "balance", "copies"),
     )
@@ -89,7 +75,7 @@ def stream_star_refresh(spark: SparkSession, data_dir: str, output: str | None =
         .agg(*named(events="count(*)", nicknames="collect_set(player)", last=last_event))
         .selectExpr(*HAND_KEY, "events", "CAST(size(nicknames) AS bigint) AS players", "last.*")
     )
-    return _with_dimensions(hands, star.tables).selectExpr(
+    return with_dimensions(hands, lambda name: star.tables[name].read()).selectExpr(
         *HAND_KEY,
         "events",
         "players",
@@ -108,10 +94,10 @@ def sync_logs_to_star(spark: SparkSession, data_dir: str, output: str | None = N
     folder = output_folder(spark, output)
     star = SyncedStar(spark, folder)
     _drain_logs(spark, data_dir, star.apply, folder)
-    return _with_dimensions(star.tables[FACT].read(), star.tables).select(
+    return with_dimensions(star.tables[FACT].read(), lambda name: star.tables[name].read()).select(
         *STAR_KEYS[FACT],
         *("owner_name", "player", "street", "verb", "added_value", "total_pot", "hand_result", "balance"),
-        *_JOINED_COLUMNS.values(),
+        *JOINED_COLUMNS.values(),
     )
 
 
@@ -139,13 +125,6 @@ def stream_tournament_standings(spark: SparkSession, data_dir: str, output: str
     return standings.table.read().drop(*FILE_ORDER)
 
 
-def _with_dimensions(events: DataFrame, tables: Mapping[str, ParquetTable]) -> DataFrame:
-    for name, column in _JOINED_COLUMNS.items():
-        dimension = tables[name].read().select(*STAR_KEYS[name], column)
-        events = lookup(events, dimension, STAR_KEYS[name], size=dimension.count())
-    return events
-
-
 def _drain_logs(spark: SparkSession, data_dir: str, apply_rows: BatchHandler, folder: str) -> None:
     follow_logs(spark, [table_path(data_dir, "hand_logs")], converting(apply_rows, folder), folder)
 
@@ -153,4 +132,4 @@ def _drain_logs(spark: SparkSession, data_dir: str, apply_rows: BatchHandler, fo
 def _drain_rows(
     spark: SparkSession, source: str, job: LiveStar | PlayerTotals | HourlyActivity | Standings, folder: str
 ) -> None:
-    follow(row_stream(spark, source, job.COLUMNS), job.apply, folder).awaitTermination()
+    follow_rows(spark, source, job.COLUMNS, job.apply, folder)

@@ -1,5 +1,6 @@
 """Log files for tests. All nicknames, chat and damage here are made up for the tests."""
 
+import os
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -104,6 +105,11 @@ def delivered(spark: SparkSession, *deliveries: dict) -> DataFrame:
 
 
 def write_unreadable(path: Path) -> None:
+    """A pipe under a log's name, from which no bytes can be had."""
+    os.mkfifo(path)
+
+
+def write_with_wrong_checksum(path: Path) -> None:
     """A log with a deliberately wrong checksum beside it, which Hadoop refuses to read."""
     path.write_text(SATELLITE)
     path.with_name(f".{path.name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(8))

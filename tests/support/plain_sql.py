@@ -23,10 +23,14 @@ def stored_rows(data_dir: str, table: str) -> list[dict]:
 
 def defined(name: str, data_dir: str) -> list[dict]:
     """The rows that a definition gives over a data folder."""
+    return selected(definition(name), data_dir)
+
+
+def selected(statement: str, data_dir: str) -> list[dict]:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.register(path.stem, ds.dataset(path))
-        return connection.sql(definition(name)).to_arrow_table().to_pylist()
+        return connection.sql(statement).to_arrow_table().to_pylist()
 
 
 def defined_over(name: str, rows: list[dict]) -> list[dict]:

@@ -27,9 +27,9 @@ def test_commands_take_a_folder_of_logs_to_the_star_schema(spark, tmp_path, caps
     main(build)
     converted, modeled = tmp_path / "out/converted/first", tmp_path / "out/modeled/first"
     assert capsys.readouterr().out.split() == [str(modeled)] * 2
-    assert {path.name for path in converted.iterdir()} == {"player_hands", "file_status", "success.txt"}
+    assert {path.name for path in converted.glob("[!.]*")} == {"player_hands", "file_status", "success.txt", "FINISHED"}
     assert (converted / "player_hands/first_hand_month=2024-07").is_dir()
-    assert {path.name for path in modeled.iterdir()} == {*STAR_KEYS, "rejected_rows"}
+    assert {path.name for path in modeled.glob("[!.]*")} == {*STAR_KEYS, "rejected_rows", "FINISHED"}
 
     events = rows_of(spark.read.parquet(str(modeled / FACT)))
     assert [event["action_order"] for event in events] == list(range(1, 16))

@@ -100,7 +100,7 @@ def test_without_a_salt_each_run_draws_its_own():
 def test_full_export(results, plain, output):
     assert_same_rows(results["gdpr_export_full"].result(), shared(plain[FACT], SALT))
     (session,) = (output / "gdpr_export_full").iterdir()
-    assert visible(session) == {*SHARED_TABLES, "anonymization.txt"}
+    assert visible(session) == {*SHARED_TABLES, "anonymization.txt", "FINISHED"}
     for name in (DIM_HAND, DIM_TOURNAMENT):
         assert_same_rows(written(session / name), shared(plain[name], SALT))
     assert "Mode: full\nSalt: given" in (session / "anonymization.txt").read_text()

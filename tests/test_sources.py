@@ -1,50 +1,23 @@
-"""Readers, session folders, scratch space and partitioned tables."""
+"""Sources that are refused, session folders and scratch space."""
 
-import contextlib
-import itertools
-import os
-from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
 
-from feltmill.schema import ARCHIVE, CONVERTED, FACT, HAND_LOGS
+from feltmill.plans.convert import convert_source
 from feltmill.sources import files
-from feltmill.sources.converted import PANDAS_NAMES, read_converted
+from feltmill.sources.converted import ROWS_TABLE, read_converted
 from feltmill.sources.logs import read_logs
-from feltmill.sources.partitioned import PARTITIONS_SETTING, ParquetTable, Partitioning
 from feltmill.sources.scratch import scratch_folder
-from feltmill.sources.sinks import Session
-from feltmill.sources.tables import with_settings
-from feltmill.streaming.star import LiveStar
-from tests.support.archive import archive, hand, seat
-from tests.support.compare import assert_same_rows, picked, rows_of
-from tests.support.logs import write_unreadable
-
-
-def test_a_log_folder_gives_each_of_its_own_logs_even_an_empty_or_unreadable_one(spark, tmp_path):
-    folder, settings = tmp_path / "[ace]king {1} %41", spark.conf.getAll
-    wanted = {"HH1 Hold'em $1 + €0,10 %20 [x].txt": b"one \xff", "HH2 a+b %20.txt": b""}
-    others = ["hh3.txt", "HH4.txt.bak", "old/HH5.txt", "year=2020/HH6.txt"]
-    for name, content in {**wanted, **dict.fromkeys(others, b"other")}.items():
-        (folder / name).parent.mkdir(exist_ok=True)
-        (folder / name).write_bytes(content)
-    write_unreadable(folder / "HH7.txt")
-    logs = read_logs(spark, str(folder))
-    assert logs.dtypes == list(HAND_LOGS.items())
-    assert {row["file_name"]: row["raw_bytes"] for row in rows_of(logs)} == {**wanted, "HH7.txt": None}
-    assert spark.conf.getAll == settings and SparkSession.builder.getOrCreate().conf.getAll == settings
-
-
-def test_a_file_that_spark_cannot_see_stops_the_job_instead_of_going_missing(spark, tmp_path):
-    for name in (b"HH1.txt", b"HH2 \xa3.txt"):
-        (tmp_path / os.fsdecode(name)).write_text("log")
-    with pytest.raises(OSError, match="must be UTF-8"):
-        read_logs(spark, str(tmp_path))
+from feltmill.sources.sinks import FINISHED_MARKER, Session
+from feltmill.streaming.feeds import follow_rows
+from tests.support.archive import hand, seat, write_rows
+from tests.support.logs import SATELLITE, delivery
+from tests.support.stored import data_files, spoil
 
 
 @pytest.mark.parametrize("read", [read_logs, read_converted])
@@ -61,31 +34,6 @@ def test_a_bad_source_fails_at_once(spark, tmp_path, read):
         read(spark, str(tmp_path / "other.parquet"))
 
 
-def test_files_written_with_pandas_read_as_the_archive(spark, tmp_path, capsys):
-    hands = {
-        "20240501-T7.parquet": hand(seat("a", 1, "button", "calls 5"), seat("b", 2)),
-        "20240501-T8.parquet": hand(seat("a", 1), hand_time_local=datetime(2024, 3, 31, 2, 30), prize=1.5),
-    }
-    for file_name, rows in hands.items():
-        columns = {}
-        for name in CONVERTED:
-            values = pa.array([row[name] for row in rows])
-            stored_name = PANDAS_NAMES.get(name, name.title().replace("_", ""))
-            columns[stored_name] = values.cast(pa.timestamp("ns")) if pa.types.is_timestamp(values.type) else values
-        assert pa.types.is_null(columns["HandTimezone"].type)
-        pq.write_table(pa.table(columns), tmp_path / file_name)
-
-    loaded = read_converted(spark, str(tmp_path))
-    assert loaded.dtypes == list(ARCHIVE.items())
-    expected = [{**row, "source_file": f"{tmp_path.name}/{name}"} for name, rows in hands.items() for row in rows]
-    assert_same_rows(loaded.drop("converted_at"), picked(expected, ARCHIVE.keys() - {"converted_at"}))
-
-    loaded.where("seat = 1").select("player").explain()
-    plan = capsys.readouterr().out
-    assert "Python" not in plan and "Arrow" not in plan and tmp_path.name in plan
-    assert "EqualTo(Seat,1)" in plan and "ReadSchema: struct<Player:string,Seat:bigint>" in plan
-
-
 def test_a_session_appears_whole_and_only_once(spark, tmp_path):
     session = Session.new(spark, str(tmp_path))
     with pytest.raises(KeyboardInterrupt), session.writing() as folder:
@@ -95,7 +43,7 @@ def test_a_session_appears_whole_and_only_once(spark, tmp_path):
 
     with session.writing() as folder:
         files.write_text(spark, f"{folder}/whole", "")
-    assert files.child_names(spark, session.path, "*") == ["whole"]
+    assert files.child_names(spark, session.path, "*") == [FINISHED_MARKER, "whole"]
     with pytest.raises(FileExistsError), session.writing():
         pass
     assert Session.new(spark, str(tmp_path)).session_id > session.session_id
@@ -108,65 +56,58 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster(spark):
         scratch_folder(cluster, "x")
 
 
-def counts(spark, first: int, last: int):
-    return spark.range(first, last + 1, numPartitions=1).selectExpr("id", "1L AS seen")
-
-
-def summed(rows):
-    return rows.groupBy("id").sum("seen").toDF("id", "seen")
-
+def test_a_session_whose_rename_is_stopped_half_way_is_seen_by_no_reader(spark, tmp_path, monkeypatch):
+    destination, streamed, publish = str(tmp_path / "sessions"), [], files.publish
 
-def counts_table(spark, folder: Path) -> ParquetTable:
-    return ParquetTable(with_settings(spark, {PARTITIONS_SETTING: "32"}), str(folder), Partitioning(["id"], "id"))
+    def write(session_id: str, *hand_ids: int) -> None:
+        with Session(spark, destination, session_id).writing() as folder:
+            for number in hand_ids:
+                path = Path(folder, ROWS_TABLE, f"{number}.parquet")
+                write_rows(hand(seat("a", 1), hand_id=number), "player_hands", path)
 
+    def seen_hands() -> list[str]:
+        follow_rows(spark, destination, ["hand_id"], lambda rows, _: streamed.extend(rows.collect()), str(tmp_path))
+        read = sorted(read_converted(spark, destination).select("hand_id").collect())
+        assert sorted(streamed) == read
+        return [row.hand_id for row in read]
 
-def stored_counts(folder: Path) -> list[tuple[int, int]]:
-    """The rows as any reader finds them."""
-    return sorted((row["id"], row["seen"]) for row in pq.read_table(folder).to_pylist())
-
-
-def test_an_upsert_rewrites_only_the_partitions_that_lose_a_row(spark, tmp_path):
-    folder = tmp_path / "counts"
-    table = counts_table(spark, folder)
-    table.append(counts(spark, 0, 39))
-    before = set(folder.rglob("*.parquet"))
-    assert len(before) == 32
-
-    table.merge(counts(spark, 39, 41), ["id"], summed)
-    table.replace(counts(spark, 20, 22).select("id"), counts(spark, 21, 22))
-    table.append_new(counts(spark, 41, 42), ["id"])
-    assert stored_counts(folder) == [(n, 1 + (n == 39)) for n in range(43) if n != 20]
-    assert {path.parent.name for path in before - set(folder.rglob("*.parquet"))} == {"part=7", "part=20"}
-
-
-def test_a_losing_copy_of_a_hand_changes_no_fact_file(spark, tmp_path):
-    star = LiveStar(spark, str(tmp_path))
-    star.apply(archive(spark, hand(seat("a", 1, play="bets 5"))), 0)
-    before = set((tmp_path / FACT).rglob("*"))
-    star.apply(archive(spark, hand(seat("a", 1, play="bets 9"), owner_name="z")), 1)
-    assert set((tmp_path / FACT).rglob("*")) == before
+    def move_one_file_then_stop(session, staged, final):
+        if not Path(staged).is_dir():
+            return publish(session, staged, final)
+        first = min(data_files(Path(staged)))
+        publish(session, str(first), f"{final}/{first.relative_to(staged)}")
+        raise KeyboardInterrupt
 
+    write("first", 1)
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(files, "publish", move_one_file_then_stop)
+        write("second + last", 2, 3)
+    assert len(data_files(Path(destination, "second + last"))) == 1
+    assert seen_hands() == ["1"] and len(Session.finished_in(spark, destination)) == 1
+    with pytest.raises(FileNotFoundError, match="not finished"):
+        read_converted(spark, f"{destination}/second + last")
 
-def test_a_batch_counts_once_wherever_its_renames_are_stopped(spark, tmp_path, monkeypatch):
-    table, publish = counts_table(spark, tmp_path / "counts"), files.publish
-    with pytest.raises(FileNotFoundError):
-        table.read()
-    for _ in range(2):
-        table.merge(counts(spark, 1, 3), ["id"], summed, batch_id=0)
+    write("second + last", 3, 4)
+    assert seen_hands() == ["1", "3", "4"]
 
-    def publish_then_stop(session, staged, final):
-        publish(session, staged, final)
-        if not final.endswith("marker"):
-            raise KeyboardInterrupt
 
-    monkeypatch.setattr(files, "publish", publish_then_stop)
-    for stops in itertools.count():
-        with contextlib.suppress(KeyboardInterrupt):
-            table.merge(counts(spark, 2, 4).union(counts(spark, 33, 33)), ["id"], summed, batch_id=1)
-            break
-    assert stops >= 8
-    assert stored_counts(tmp_path / "counts") == [(1, 1), (2, 2), (3, 2), (4, 1), (33, 1)]
-    with pytest.raises(ValueError, match="progress lost"):
-        table.append(counts(spark, 7, 7), batch_id=0)
-    with pytest.raises(FileExistsError, match="work folder"):
-        ParquetTable(spark, table.path, work=str(tmp_path / "elsewhere")).append(counts(spark, 7, 7))
+def test_a_folder_that_no_session_wrote_is_left_alone(spark, tmp_path):
+    (tmp_path / "mine").mkdir()
+    with pytest.raises(FileExistsError, match="never overwritten"), Session(spark, str(tmp_path), "mine").writing():
+        pass
+    assert [path.name for path in tmp_path.iterdir()] == ["mine"]
+
+
+def test_reading_one_tournament_skips_the_row_groups_of_other_files(spark, tmp_path):
+    logs = [delivery(number, SATELLITE.replace("#88", f"#{100 + number}")) for number in range(40)]
+    write_rows(logs, "hand_logs", tmp_path / "logs.parquet")
+    session = convert_source(spark, str(tmp_path / "logs.parquet"), str(tmp_path / "out"))
+    held = {path: pq.read_table(path)["tourn_id"].to_pylist() for path in data_files(Path(session.folder(ROWS_TABLE)))}
+    others = [path for path, ids in held.items() if "120" not in ids]
+    assert others and all(min(held[path]) < "120" < max(held[path]) for path in others)
+    for path in others:
+        probe = "SELECT bloom_filter_excludes FROM parquet_bloom_probe(?, 'tourn_id', '120')"
+        assert duckdb.execute(probe, [str(path)]).fetchall() == [(True,)]
+
+    spoil(others)
+    assert len(read_converted(spark, session.path).where("tourn_id = '120'").collect()) == 2
