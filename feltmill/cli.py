@@ -7,11 +7,14 @@ from pyspark.sql import SparkSession
 
 from feltmill.catalogue import all_queries
 from feltmill.plans.convert import convert_source
+from feltmill.plans.erase import erase_players
 from feltmill.plans.model import logs_to_star, model_source
 from feltmill.privacy.anonymize import MODES, SALT_SETTING, configured_salt
-from feltmill.sources.sinks import write_table
+from feltmill.sources import files
+from feltmill.sources.converted import read_converted
+from feltmill.sources.sinks import Session, write_table
 from feltmill.streaming.conversion import ConvertedRows, converting
-from feltmill.streaming.feeds import follow, follow_logs, row_stream
+from feltmill.streaming.feeds import follow_logs, follow_rows
 from feltmill.streaming.star import LiveStar
 from feltmill.streaming.sync import SyncedStar
 
@@ -62,10 +65,18 @@ def _sync(spark: SparkSession, given: argparse.Namespace) -> str:
 def _refresh(spark: SparkSession, given: argparse.Namespace) -> str:
     """Keep a star schema current as converted rows arrive."""
     star = LiveStar(spark, given.destination)
-    follow(row_stream(spark, given.source, star.COLUMNS), star.apply, given.destination, given.every).awaitTermination()
+    follow_rows(spark, given.source, star.COLUMNS, star.apply, given.destination, given.every)
     return given.destination
 
 
+def _erase(spark: SparkSession, given: argparse.Namespace) -> str:
+    """Erase people from the modelled session at the destination, which was built from the source."""
+    nicknames = spark.read.text(files.escaped(given.nicknames))
+    star, rows = Session.at(spark, given.destination), read_converted(spark, given.source)
+    sizes = erase_players(star, rows, nicknames, given.withdrawn).collect()
+    return "\n".join(f"{name}: {before} rows before, {after} after" for name, before, after in sizes)
+
+
 def _query(spark: SparkSession, given: argparse.Namespace) -> str:
     """Run a named query on a data folder and write its result as Parquet."""
     write_table(all_queries()[given.name](spark, given.source), given.destination)
@@ -75,7 +86,8 @@ def _query(spark: SparkSession, given: argparse.Namespace) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="feltmill")
     subparsers = parser.add_subparsers(dest="command", required=True)
-    runners = {run.__name__.lstrip("_"): run for run in (_convert, _model, _build, _follow, _sync, _refresh, _query)}
+    jobs = (_convert, _model, _build, _follow, _sync, _refresh, _erase, _query)
+    runners = {run.__name__.lstrip("_"): run for run in jobs}
     commands = {name: subparsers.add_parser(name, help=run.__doc__) for name, run in runners.items()}
 
     commands["query"].add_argument("name", choices=sorted(all_queries()), metavar="name")
@@ -94,4 +106,6 @@ def _parser() -> argparse.ArgumentParser:
     )
     for name in ("follow", "sync", "refresh"):
         commands[name].add_argument("--every", help="keep looking for files, for example '5 minutes'")
+    commands["erase"].add_argument("--nicknames", required=True, help="a UTF-8 text file with one nickname per line")
+    commands["erase"].add_argument("--withdrawn", required=True, help="where the replaced files go, to be destroyed")
     return parser

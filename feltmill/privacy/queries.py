@@ -1,4 +1,4 @@
-"""Shareable exports of a data folder's archive, and reports on them.
+"""Shareable exports of a data folder's archive, reports on them, and erasure.
 
 A query that takes a ``salt`` uses the configured one by default. Without either, an export draws a
 random salt and an append is refused.
@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.functions.sql import named
 from feltmill.model.fact import fact_player_action
 from feltmill.model.hands import HAND
+from feltmill.model.star import JOINED_COLUMNS, with_dimensions
 from feltmill.operators.joins import lookup
+from feltmill.plans.erase import erase_players
 from feltmill.plans.model import model_source
 from feltmill.plans.requests import run_requests
 from feltmill.plans.share import SharedStar
@@ -17,7 +19,7 @@ from feltmill.privacy.anonymize import FULL, KEEP_OWNER, MODES, Sharing, anonymi
 from feltmill.privacy.pseudonyms import pseudonymizer
 from feltmill.privacy.report import REPORT_FILE, column_manifest, report_text
 from feltmill.privacy.risk import fingerprint_risk, linkage_audit, volume_profiles
-from feltmill.schema import DIM_HAND, DIM_TOURNAMENT, FACT, OWNER_HAND_KEY, OWNER_TOURNAMENT_KEY
+from feltmill.schema import DIM_HAND, DIM_TOURNAMENT, FACT, OWNER_HAND_KEY, OWNER_TOURNAMENT_KEY, STAR_KEYS
 from feltmill.sources import files
 from feltmill.sources.scratch import output_folder
 from feltmill.sources.sinks import Session, write_table
@@ -112,6 +114,25 @@ def run_export_requests(spark: SparkSession, data_dir: str, output: str | None =
     return outcomes.drop("error")
 
 
+def erase_players_from_star(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Model the archive, then erase every owner whom a request names; returns the events with their dimensions.
+
+    The session lies in ``<output>/modeled`` and the files taken out of it in ``<output>/withdrawn``. A second
+    run with the same output finishes the first.
+    """
+    folder = output_folder(spark, output)
+    star = Session(spark, f"{folder}/modeled", "archive")
+    if not star.is_finished:
+        model_source(spark, table_path(data_dir, "player_hands"), star.destination, session_id=star.session_id)
+    people = export_requests(spark, data_dir).select("owner_name")
+    erase_players(star, player_hands(spark, data_dir), people, f"{folder}/withdrawn")
+    return with_dimensions(star.table(FACT), star.table).select(
+        *STAR_KEYS[FACT],
+        *("owner_name", "player", "seat", "street", "verb", "added_value", "total_pot", "owner_c1", "owner_c2"),
+        *JOINED_COLUMNS.values(),
+    )
+
+
 def _export(spark: SparkSession, data_dir: str, output: str | None, mode: str, salt: str | None) -> Session:
     source = table_path(data_dir, "player_hands")
     return model_source(spark, source, output_folder(spark, output), mode, salt)
