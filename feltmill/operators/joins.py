@@ -55,6 +55,12 @@ def with_ids(rows: DataFrame, wanted: DataFrame, id_column: str, size: int) -> D
     return rows.join(F.broadcast(ids) if size <= MAX_BROADCAST_IDS else ids, id_column, "left_semi")
 
 
+def lookup_by_id(rows: DataFrame, numbers: DataFrame, id_column: str) -> DataFrame:
+    """Rows with unique integer ids, of which none can be hot, joined with a table of one number per id."""
+    numbers, size = materialize_counted(numbers)
+    return rows.join(F.broadcast(numbers) if size <= MAX_BROADCAST_IDS else numbers, id_column, "left")
+
+
 def with_keys(rows: DataFrame, keys: DataFrame, size: int) -> DataFrame:
     """The rows that agree with one of at most ``size`` keys, which are broadcast if few enough."""
     return rows.join(_broadcast_if_few(keys, size), keys.columns, "left_semi").selectExpr(*rows.columns)

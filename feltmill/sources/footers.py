@@ -77,9 +77,7 @@ def _describe(declared: Mapping[str, str], spellings: Mapping[str, str], file: p
     found = {name: stored.get(_plain(name)) or stored.get(_plain(spellings.get(name, name))) for name in declared}
     found = {name: column for name, column in found.items() if column}
     untyped = {"timestamp_ntz": NANOSECONDS} if any(kind == NANOSECONDS for _, kind in found.values()) else {}
-    columns = {
-        name: (spelling, kind or untyped.get(declared[name], declared[name])) for name, (spelling, kind) in found.items()
-    }
+    columns = {name: (own, kind or untyped.get(declared[name], declared[name])) for name, (own, kind) in found.items()}
     return json.dumps(columns).encode()
 
 
