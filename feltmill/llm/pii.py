@@ -2,10 +2,11 @@
 
 Regex, gazetteer and context labelers vote on every candidate span of the corpus. Expectation-
 maximisation estimates from their agreements how reliable each is for each kind of data, and so how
-likely each candidate is personal. A logistic classifier is trained on those likelihoods and decides.
+likely each candidate is personal. A logistic classifier is trained on those likelihoods. It sees none
+of the votes, only shapes and surrounding words, so it learns the corpus's own ways of announcing such
+data, and finds spans that no labeler knows. A span's odds are the classifier's times the votes'.
 
-Spark counts the candidates per signature. There are fewer than 65,000 possible signatures, so both
-models are fitted on the whole corpus from a small table.
+There are fewer than 8,000 possible kinds and votes, so the labelers are weighed on counts over all spans.
 """
 
 from collections import Counter
@@ -14,16 +15,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feltmill.llm.arrays import portions
-from feltmill.llm.pii_labelers import LABELERS, describe
+from feltmill.llm.arrays import as_matrix, portions
+from feltmill.llm.pii_features import FEATURE_SLOTS, features_of
+from feltmill.llm.pii_labelers import LABELERS, Mention, votes_on
 from feltmill.llm.pii_patterns import KINDS, Span, base_spans, candidate_spans
+from feltmill.operators.firsts import top_per_key
+from feltmill.sources.scratch import materialize
 
 SPANS = "array<struct<kind: string, start: int, end: int, base: boolean>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "base": pa.bool_()}))
 
+_COUNTED = {"kind": pa.string(), "votes": pa.list_(pa.int8()), "features": pa.list_(pa.int16()), "spans": pa.int64()}
+
 # A labeler's prior accuracy counts as this many votes, and as this share of the votes it casts. The
 # share keeps two labelers apart that only ever meet each other, however large the corpus is.
 _PRIOR_VOTES, _PRIOR_SHARE = 10, 0.2
@@ -31,7 +38,7 @@ _PRIOR_VOTES, _PRIOR_SHARE = 10, 0.2
 # Labelers are taken to be better than chance, and never certain.
 _ACCURACY_RANGE = (0.55, 0.995)
 
-_EM_STEPS, _NEWTON_STEPS, _RIDGE = 100, 25, 0.05
+_EM_STEPS, _DESCENT_STEPS, _RIDGE = 100, 300, 1.0
 
 
 @dataclass(frozen=True)
@@ -57,33 +64,39 @@ class PiiModel:
         return "".join([*parts, text[done:]])
 
     def _accepts(self, text: str, span: Span) -> bool:
-        signature = np.array([describe(text, span)])
-        if span.kind in self.weights:
-            return (_features(signature) @ self.weights[span.kind]).item() > 0
-        return _likelihoods(_votes(signature), _prior_accuracies()).item() > 0.5
+        mention = Mention.of(text, span)
+        learnt = self.weights[span.kind].take(features_of(mention)).sum() if span.kind in self.weights else 0
+        return learnt + votes_on(mention) @ _log_odds(self.accuracies.get(span.kind, _prior_accuracies())) > 0
+
 
+def fit_pii_model(docs: DataFrame, text: str = "text", sample_spans: int = 20_000) -> PiiModel:
+    """Learn from every whole text. For a kind that none has, as in an empty table, the labelers' priors decide.
 
-def fit_pii_model(docs: DataFrame, text: str = "text") -> PiiModel:
-    """Learn from every span of every whole text. For a kind that none has, the labelers' priors decide."""
+    Of the spans of each kind that differ in votes or features, the classifier is trained on at most
+    ``sample_spans``, drawn by a hash.
+    """
 
-    def count_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
+    def count_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for one in _each(batch[0]):
-                counts.update(describe(one, span) for spans in _scan(one) for span in spans)
-        columns = [pa.array(counts.keys(), pa.list_(pa.int8())), pa.array(counts.values(), pa.int64())]
-        yield pa.record_batch(columns, ["signature", "spans"])
+            mentions = (Mention.of(one, span) for one in _each(batch[0]) for spans in _scan(one) for span in spans)
+            counts = Counter((mention.kind, votes_on(mention), features_of(mention)) for mention in mentions)
+            rows = pa.array([(*described, count) for described, count in counts.items()], pa.struct(_COUNTED))
+            yield pa.RecordBatch.from_struct_array(rows)
+
+    columns = "kind string, votes array<tinyint>, features array<smallint>, spans bigint"
+    counted = docs.select(F.make_valid_utf8(text)).mapInArrow(count_spans, columns)
+    counted = materialize(counted.groupBy("kind", "votes", "features").agg(F.sum("spans").alias("spans")))
+    totals = sorted(counted.groupBy("kind", "votes").sum("spans").collect())
+    sample = top_per_key(counted, ["kind"], ["xxhash64(votes, features)"], sample_spans, "draw").toArrow()
 
-    counted = docs.select(F.make_valid_utf8(text)).mapInArrow(count_signatures, "signature array<byte>, spans long")
-    totals = sorted(counted.groupBy("signature").sum("spans").collect())
     model = PiiModel({}, {})
-    for number, kind in enumerate(KINDS):
-        if own := [(signature, spans) for signature, spans in totals if signature[0] == number]:
-            signatures, counts = map(np.array, zip(*own, strict=True))
-            votes = _votes(signatures)
-            model.accuracies[kind] = estimate_accuracies(votes, counts, _prior_accuracies())
-            likelihoods = _likelihoods(votes, model.accuracies[kind])
-            model.weights[kind] = _logistic_regression(_features(signatures), likelihoods, counts)
+    for kind in {row.kind for row in totals}:
+        votes, counts = map(np.array, zip(*(row[1:] for row in totals if row.kind == kind), strict=True))
+        accuracies = model.accuracies[kind] = estimate_accuracies(votes, counts, _prior_accuracies())
+        own = sample.filter(pc.field("kind") == kind).sort_by("draw")
+        likelihoods = _likelihoods(as_matrix(own["votes"].combine_chunks(), len(LABELERS)), accuracies)
+        features = pc.list_flatten(own["features"]).to_numpy().reshape(len(own), -1).astype(np.intp)
+        model.weights[kind] = _logistic_regression(features, likelihoods, own["spans"].to_numpy())
     return model
 
 
@@ -92,6 +105,7 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text", output: str =
 
     Spans are ordered by start and then kind; those of the base patterns are always there. A null or
     empty text has none. Every row is kept, also a repeated one, and a column named ``output`` is replaced.
+    An empty table stays empty.
     """
 
     @F.arrow_udf(SPANS)
@@ -124,18 +138,31 @@ def estimate_accuracies(votes: np.ndarray, counts: np.ndarray, priors: np.ndarra
 
 
 def _likelihoods(votes: np.ndarray, accuracies: np.ndarray) -> np.ndarray:
-    return _logistic(votes @ np.log(accuracies / (1 - accuracies)))
+    return _logistic(votes @ _log_odds(accuracies))
+
+
+def _log_odds(chances: np.ndarray) -> np.ndarray:
+    return np.log(chances / (1 - chances))
 
 
 def _logistic_regression(features: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Newton's method. A signature weighs the logarithm of its count, so boilerplate cannot drown the rest."""
-    importance, weights = 1 + np.log(counts), np.zeros(features.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        predicted = _logistic(features @ weights)
-        slope = features.T @ (importance * (predicted - targets)) + _RIDGE * weights
-        curvature = (features.T * importance * predicted * (1 - predicted)) @ features + _RIDGE * np.eye(len(weights))
-        weights -= np.linalg.solve(curvature, slope)
-    return weights
+    """A weight per slot, by accelerated descent with each slot's step set by a bound on its curvature.
+
+    A span weighs the more the surer its label is, and only by the logarithm of its count, so that neither
+    the spans that no labeler knows nor boilerplate drown the rest.
+    """
+    importance, width = (1 + np.log(counts)) * np.abs(2 * targets - 1), features.shape[1]
+
+    def by_slot(values: np.ndarray) -> np.ndarray:
+        return np.bincount(features.ravel(), np.repeat(values, width), FEATURE_SLOTS)
+
+    curvature = by_slot(importance) * width / 4 + _RIDGE
+    weights = ahead = np.zeros(FEATURE_SLOTS)
+    for step in range(_DESCENT_STEPS):
+        slope = by_slot(importance * (_logistic(ahead[features].sum(axis=1)) - targets)) + _RIDGE * ahead
+        weights, before = ahead - slope / curvature, weights
+        ahead = weights + step / (step + 3) * (weights - before)
+    return weights.astype(np.float32)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -146,17 +173,6 @@ def _prior_accuracies() -> np.ndarray:
     return np.array([labeler.prior_accuracy for labeler in LABELERS])
 
 
-def _votes(signatures: np.ndarray) -> np.ndarray:
-    return signatures[:, 1 : 1 + len(LABELERS)]
-
-
-def _features(signatures: np.ndarray) -> np.ndarray:
-    """Votes and traits, with a constant in the place of the kind."""
-    features = signatures.astype(float)
-    features[:, 0] = 1
-    return features
-
-
 def _scan(text: str) -> tuple[list[Span], list[Span]]:
     """The base spans, and the candidates that they do not cover."""
     base, candidates = base_spans(text), list(candidate_spans(text))

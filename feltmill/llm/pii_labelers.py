@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from feltmill.llm.pii_patterns import KINDS, Span, digits_of, passes_luhn
+from feltmill.llm.pii_patterns import KEY_PREFIXES, Span, digits_of, passes_luhn
 
 # Context labelers look at this many words before a span, within this many characters.
 _CONTEXT_WORDS, _CONTEXT_CHARACTERS = 3, 48
@@ -22,7 +22,7 @@ _STRICT_SHAPES = {
     "ip": re.compile(r"(\d{1,3}\.){3}\d{1,3}|([0-9a-fA-F]{1,4}:){7}\w+|[23f][0-9a-f]{3}(:\w+)*::.+"),
     "phone": re.compile(r"\+.{10,}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}"),
     "national_id": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"),
-    "secret": re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}|(gh[pousr]_|github_pat_|glpat-|[sr]k_live_|sk-|xox[abps]-|AIza).+"),
+    "secret": re.compile(f"({'|'.join(KEY_PREFIXES)}).{{16,}}"),
 }
 
 # Gazetteers: frequent given names, family names and kinds of street.
@@ -76,7 +76,17 @@ class Mention(NamedTuple):
     kind: str
     value: str
     words: list[str]
+    before: str
     words_before: list[str]
+    words_after: list[str]
+
+    @classmethod
+    def of(cls, text: str, span: Span) -> "Mention":
+        """The span with what stands around it."""
+        value, before = text[span.start : span.end], text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
+        after = text[span.end : span.end + _CONTEXT_CHARACTERS]
+        words, words_before, words_after = (_WORD.findall(part.lower()) for part in (value, before, after))
+        return cls(span.kind, value, words, before, words_before[-_CONTEXT_WORDS:], words_after[:1])
 
 
 def _strict_shape(mention: Mention) -> int:
@@ -144,12 +154,6 @@ LABELERS = (
 )
 
 
-def describe(text: str, span: Span) -> tuple[int, ...]:
-    """A span's signature: its kind's number, each labeler's vote, and then traits that no labeler uses."""
-    value, before = text[span.start : span.end], text[max(span.start - _CONTEXT_CHARACTERS, 0) : span.start]
-    mention = Mention(span.kind, value, _WORD.findall(value.lower()), _WORD.findall(before.lower())[-_CONTEXT_WORDS:])
-    is_quoted = before.endswith(("'", '"'))
-    is_assigned = before.rstrip("'\" ").endswith((":", "="))
-    opens_sentence = before.rstrip(" ")[-1:] in ".!?\n"
-    votes = (labeler.vote(mention) for labeler in LABELERS)
-    return KINDS.index(span.kind), *votes, *map(int, (is_quoted, is_assigned, opens_sentence))
+def votes_on(mention: Mention) -> tuple[int, ...]:
+    """Each labeler's vote."""
+    return tuple(labeler.vote(mention) for labeler in LABELERS)

@@ -21,7 +21,7 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _CAPITAL, _SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
 _CAPITALISED = f"{_CAPITAL}{_SMALL}{{1,20}}"
 
-# Looser shapes. These hold a digit, so they are only tried within this reach of one.
+# Looser shapes. Each holds a digit and is shorter than this reach, so none is lost by trying only near one.
 _REACH = 100
 _DIGITS_NEARBY = re.compile(f"[0-9](?:[^0-9]{{0,{2 * _REACH}}}+[0-9])*+")
 _NUMERIC_SHAPES = {
@@ -35,9 +35,19 @@ _NUMERIC_SHAPES = {
         "iban": r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",
         "birth_date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}",
         "address": f"[0-9]{{1,5}}(?: {_CAPITALISED}){{2,4}}",
-        "secret": r"(?<!-)(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+",
     }.items()
 }
+
+# How well-known services start their keys.
+KEY_PREFIXES = (
+    *("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_", "glpat-"),
+    *("sk-", "sk_live_", "rk_live_", "xoxa-", "xoxb-", "xoxp-", "xoxs-"),
+)
+
+# A secret can be of any length: a long token, with all its parts if dots or slashes divide it, or a quoted value.
+_LONG_TOKEN = re.compile(r"(?<![\w+-])[A-Za-z0-9_-]{20,}+(?:[./+]++[A-Za-z0-9_-]++)*+=?+=?+")
+_QUOTED_VALUE = re.compile(r"""[=:](?:(?<==)|(?<=["']:)|(?<=password:)) ?["']([^\s"']{8,}+)["']""")
+
 _NAME = re.compile(rf"{_CAPITAL}(?<!\w.){_SMALL}{{1,20}}+(?=( {_CAPITALISED}(?:-{_CAPITALISED})?)(?!\w))")
 _SPELT_EMAIL = re.compile(
     r"(?<![\w.+-])[\w.+-]{1,64}+ ?[(\[]at[)\]] ?[\w-]{1,63}+(?:(?: ?[(\[]dot[)\]] ?|\.)[\w-]{1,63}+){1,4}"
@@ -70,10 +80,11 @@ def candidate_spans(text: str) -> Iterator[Span]:
         yield Span("name", match.start(), match.end(1))
     if "(at)" in text or "[at]" in text:
         yield from (Span("email", *match.span()) for match in _SPELT_EMAIL.finditer(text))
+    yield from _secrets(text)
     for zone in _DIGITS_NEARBY.finditer(text) if _has_digit(text) else ():
         for kind, shape in _NUMERIC_SHAPES.items():
-            for match in shape.finditer(text, max(zone.start() - _REACH, 0), zone.end() + _REACH):
-                yield Span(kind, *match.span())
+            matches = shape.finditer(text, max(zone.start() - _REACH, 0), zone.end() + _REACH)
+            yield from (Span(kind, *match.span()) for match in matches if _has_digit(match[0]))
 
 
 def digits_of(value: str) -> str:
@@ -98,6 +109,17 @@ def _emails(text: str) -> Iterator[Span]:
             free = domain.end()
 
 
+def _secrets(text: str) -> list[Span]:
+    """Quoted values, and the long tokens that mix letters and digits, start like a key or are assigned."""
+    found = {match.span(1) for match in _QUOTED_VALUE.finditer(text)}
+    for match in _LONG_TOKEN.finditer(text):
+        is_mixed = _has_digit(match[0]) and match[0].lower() != match[0].upper()
+        is_assigned = text[max(match.start() - 3, 0) : match.start()].rstrip("'\" ").endswith((":", "="))
+        if is_mixed or is_assigned or match[0].startswith(KEY_PREFIXES):
+            found.add(match.span())
+    return [Span("secret", *span) for span in sorted(found)]
+
+
 def _has_digit(text: str) -> bool:
     return any(map(text.__contains__, string.digits))
 
