@@ -21,7 +21,8 @@ UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
 # So many windows advance together: enough to hide NumPy's cost per call, few enough for the CPU's cache.
-_WINDOWS_AT_ONCE = 1024
+# With many languages they are fewer, so that windows times languages stay within the second number.
+_WINDOWS_AT_ONCE, _LABELS_AT_ONCE = 1024, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -35,8 +36,9 @@ class LanguageModel:
         """Per text, the mean probability of each language over its bytes; zeros for an empty one."""
         windows, owners = _windows(*utf8_bytes(texts))
         sums = np.zeros((len(texts), len(self.languages)))
-        for start in range(0, len(windows), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
+        step = max(1, min(_WINDOWS_AT_ONCE, _LABELS_AT_ONCE // len(self.languages)))
+        for start in range(0, len(windows), step):
+            part = slice(start, start + step)
             is_text = (windows[part].T != gru.PADDING).astype(np.float32, order="C")
             np.add.at(sums, owners[part], np.einsum("pcw,pw->wc", self.network.label(windows[part]), is_text))
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-9)
@@ -47,34 +49,38 @@ def fit_language_model(
     text: str = "text",
     language: str = "lang",
     sample_windows: int = 20_000,
-    max_languages: int = 256,
     units: int = 8,
     steps: int = 300,
     seed: int = 0,
 ) -> LanguageModel:
     """Train on at most ``sample_windows`` windows, drawn from anywhere in the labelled texts.
 
-    The ``max_languages`` languages with the most text are learned, and each has an equal part of the
-    sample. Eight ``units`` per direction tell a handful of languages apart; raise them and ``steps``
-    for more. Rows with a null language, or a null or empty text, are not used. The sample depends only
-    on the rows' content, so reruns agree and copies of a text are drawn once.
+    Every labelled language is learned, with an equal part of the sample and a window at least; it is an
+    error if there are more of them than ``sample_windows``. Eight ``units`` per direction tell a handful of
+    languages apart; raise them and ``steps`` for more. Rows with a null language, or a null or empty text,
+    are not used, and without any other nothing is learned. The sample depends only on the rows' content,
+    so reruns agree and copies of a text are drawn once.
     """
     texts = (
         labelled.select(F.col(language).cast("string").alias("lang"), F.col(text).cast("binary").alias("bytes"))
         .where("lang IS NOT NULL AND length(bytes) > 0")
         .selectExpr("*", f"CAST(ceil(length(bytes) / {WINDOW_BYTES}) AS int) AS windows")
+        .selectExpr("*", f"xxhash64({seed}, bytes) AS content")
+    )
+    distinct = texts.select("lang", "windows", "content").distinct()
+    totals, languages = materialize_counted(
+        distinct.groupBy("lang").agg(F.sum("windows").alias("total"), F.min("content").alias("first"))
     )
-    distinct = texts.selectExpr("lang", "windows", "xxhash64(bytes)").distinct()
-    totals = distinct.groupBy("lang").agg(F.sum("windows").alias("total"))
-    totals, languages = materialize_counted(totals.orderBy(F.desc("total"), "lang").limit(max_languages))
     if not languages:
         return LanguageModel()
+    if languages > sample_windows:
+        raise ValueError(f"{languages} labelled languages need sample_windows of at least that")
 
-    draw = f"shiftrightunsigned(xxhash64(content, at), 11) / {2**53}D * total"
-    quota = max(1, sample_windows // languages)
+    # One window of each language draws less than any other, and so is certain to be in the sample.
+    draw = f"if(content = first AND at = 0, -1, shiftrightunsigned(xxhash64(content, at), 11) / {2**53}D * total)"
+    quota = sample_windows // languages
     sample = (
         texts.join(F.broadcast(totals), "lang")
-        .selectExpr("*", f"xxhash64({seed}, bytes) AS content")
         .selectExpr("*", f"explode(filter(sequence(0, windows - 1), at -> {draw} < {quota})) AS at")
         .selectExpr(f"{draw} AS draw", "lang", f"substring(bytes, at * {WINDOW_BYTES} + 1, {WINDOW_BYTES}) AS bytes")
         .distinct()
@@ -82,8 +88,6 @@ def fit_language_model(
         .limit(sample_windows)
         .toArrow()
     )
-    if not len(sample):
-        return LanguageModel()
     coded = sample["lang"].combine_chunks().dictionary_encode()
     windows, _ = _windows(*utf8_bytes(sample["bytes"].combine_chunks().cast(pa.binary())))
     network = gru.train(windows, coded.indices.to_numpy(), units, steps, seed)
@@ -95,7 +99,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
 
     A text that is null or has no letter gets ``und`` and 0, as do all texts if the model learned
     nothing. A tie goes to the model's earlier language. Every row is kept, also a repeated one, and
-    columns with the two new names are replaced. Nothing is shuffled.
+    columns with the two new names are replaced. An empty table stays empty. Nothing is shuffled.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})

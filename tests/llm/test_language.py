@@ -1,12 +1,14 @@
 """The network's gradient against finite differences, and its accuracy on documents it has not seen."""
 
 import zlib
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from feltmill.llm import gru, queries, tables
-from feltmill.llm.language import fit_language_model, identify_languages
+from feltmill.llm.language import WINDOW_BYTES, LanguageModel, fit_language_model, identify_languages
 from tests.llm.corpus import document_rows, documents, with_clashes
 from tests.support.archive import given_folder, given_table
 from tests.support.compare import rows_of
@@ -29,6 +31,47 @@ def test_backpropagation_gives_the_slope_of_the_loss():
         weights -= step
 
 
+def plain_probabilities(network: gru.ByteGru, text: str) -> np.ndarray:
+    """The mean over a text's bytes of each one's class probabilities, one byte at a time."""
+
+    def states(symbols: list[int], direction: int) -> list[np.ndarray]:
+        found = [np.zeros(network.inputs.shape[-1])]
+        for symbol in symbols:
+            given = network.inputs[:, direction * gru.SYMBOLS + symbol]
+            recalled = found[-1] @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            found.append(update * found[-1] + (1 - update) * np.tanh(given[2] + reset * recalled[2]))
+        return found[1:]
+
+    labels = []
+    for window in batched(text.encode(), WINDOW_BYTES):
+        padded = [*window] + [gru.PADDING] * (WINDOW_BYTES - len(window))
+        for _, forwards, backwards in zip(window, states(padded, 0), states(padded[::-1], 1)[::-1]):
+            odds = np.exp(network.outputs[0] @ forwards + network.outputs[1] @ backwards + network.bias[:, 0])
+            labels.append(odds / odds.sum())
+    return np.mean(labels, axis=0) if labels else np.zeros(len(network.bias))
+
+
+def test_texts_in_one_batch_get_the_probabilities_of_a_plain_network():
+    network = gru.ByteGru(*(5 * weights for weights in gru.ByteGru.untrained(3, 4, np.random.default_rng(1))))
+    texts = ["a", "", "é🙂" * 30, "x" * WINDOW_BYTES, "the quick brown fox " * 7, "y" * (WINDOW_BYTES + 1)]
+    pooled = LanguageModel(("a", "b", "c"), network).probabilities(pa.array(texts))
+    assert pooled == pytest.approx(np.array([plain_probabilities(network, text) for text in texts]), abs=1e-4)
+
+
+def test_a_tie_goes_to_the_earlier_language(spark):
+    undecided = gru.ByteGru(*map(np.zeros_like, gru.ByteGru.untrained(2, 4, np.random.default_rng(0))))
+    (row,) = identify_languages(documents(spark, ["words"]), LanguageModel(("z", "a"), undecided)).collect()
+    assert (row.lang_pred, row.score) == ("z", 0.5)
+
+
+def test_every_labelled_language_is_learned_or_the_sample_is_refused(spark):
+    docs = document_rows(spark, [{"text": f"text {n} " * (1 + n % 40), "lang": f"l{n}"} for n in range(300)])
+    assert len(set(fit_language_model(docs, sample_windows=300, steps=1).languages)) == 300
+    with pytest.raises(ValueError, match="300 labelled languages"):
+        fit_language_model(docs, sample_windows=299)
+
+
 def test_held_out_documents_get_their_language(spark):
     truth = {row["doc_id"]: row["lang"] for row in given_table("sf0.01", "documents").to_pylist()}
     predicted = rows_of(queries.predicted_languages(spark, given_folder("sf0.01")))
