@@ -8,7 +8,8 @@ all of the product before it is computed:
 2. A row goes if too many of its shingles are in no other row, and such columns go too.
 3. The other rows are sorted into families of likely neighbours, and those into bounded blocks.
 4. Two linked rows have one of the rarest few shingles of each in common. Only the tiles of block
-   pairs with such a shingle, and with sizes that allow a link, are multiplied.
+   pairs with such a shingle, and with sizes that allow a link, are multiplied, and between two
+   families only the rows that hold one.
 
 No link is lost on the way, and no pair leaves its tile. Shingles are compared by 64-bit hashes.
 """
@@ -31,6 +32,12 @@ from feltmill.sources.scratch import materialize, materialize_counted
 BLOCK_ROWS = 1024
 BLOCK_SHINGLES = 400_000
 
+# Of the families that probe one shingle, so many are paired with the others in one task.
+SHARD_FAMILIES = 256
+
+# The probes that two families have in common are remembered by their remainders, so the set is bounded.
+_MARK = "smallint(pmod(shingle, 4096))"
+
 
 def similar_documents(
     docs: DataFrame,
@@ -49,6 +56,7 @@ def similar_documents(
 
     A text that is null or has no words is linked with nothing. Rows without an id are left out, rows
     with the same id are one document with the least of their texts, and other columns are ignored.
+    A text of any length counts whole, a similarity just at the threshold links, and no rows give none.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -154,40 +162,61 @@ def _multiply(rows: DataFrame, tiles_of: Callable[[DataFrame, DataFrame], DataFr
     rows = lookup(rows, families, ["family"], "inner", size)
     sides = (
         tiles_of(rows, families)
-        .selectExpr("struct(a.family, i AS block) AS a", "struct(b.family, j AS block) AS b")
-        .selectExpr("struct(a, b) AS tile", "posexplode(array_distinct(array(a, b))) AS (side, own)")
-        .selectExpr("tile", "tile.a = tile.b AS diagonal", "side", "own.*")
+        .selectExpr("struct(a.family, i AS block) AS a", "struct(b.family, j AS block) AS b", "marks")
+        .selectExpr("struct(a, b) AS tile", "marks", "posexplode(array_distinct(array(a, b))) AS (side, own)")
+        .selectExpr("tile", "tile.a = tile.b AS diagonal", "marks", "side", "own.*")
+    )
+    own_marks = f"transform(slice(shingles, 1, probes), shingle -> {_MARK})"
+    placed = (
+        derive(rows, block="pmod(xxhash64(doc_id), blocks)", own_marks=own_marks)
+        .join(sides, ["family", "block"])
+        .where("marks IS NULL OR arrays_overlap(marks, own_marks)")
     )
-    placed = derive(rows, block="pmod(xxhash64(doc_id), blocks)").join(sides, ["family", "block"])
     tiles = placed.select("tile", "diagonal", "side", "doc_id", "size", "copies", "shingles").groupBy("tile")
     return materialize(tiles.applyInArrow(lambda tile: tile_links(tile, bound), TILE_LINKS))
 
 
 def _possible_tiles(rows: DataFrame, families: DataFrame) -> DataFrame:
     """All tiles that can hold a link, but for those within a family that is known to be connected."""
-    probed = (
+    probed = materialize(
         rows.selectExpr("struct(family, blocks) AS own", "*", "explode(slice(shingles, 1, probes)) AS shingle")
         .groupBy("shingle", "own")
         .agg(*named(least="min(needed)", most="max(size)"))
     )
     neighbours = (
-        probed.alias("a")
-        .join(probed.alias("b"), "shingle")
+        _paired_by_shingle(probed)
         .where("a.own.family < b.own.family AND a.least <= b.most AND b.least <= a.most")
-        .selectExpr("a.own AS a", "b.own AS b")
-        .distinct()
+        .groupBy(*named(a="a.own", b="b.own"))
+        .agg(*named(marks=f"collect_set({_MARK})"))
     )
     return (
-        neighbours.union(families.where("NOT family.is_connected").selectExpr("struct(*)", "struct(*)"))
+        neighbours.union(_with_itself(families.where("NOT family.is_connected")))
         .selectExpr("*", "explode(sequence(0L, a.blocks - 1)) AS i")
         .repartition("a", "i")
         .selectExpr("*", "explode(sequence(if(a = b, i, 0L), b.blocks - 1)) AS j")
     )
 
 
+def _paired_by_shingle(probed: DataFrame) -> DataFrame:
+    """The families ``a`` and ``b`` that probe each shingle. Of a hot one, each shard has a few as ``a``."""
+    hot = probed.groupBy("shingle").agg(*named(shards=f"ceil(count(*) / {SHARD_FAMILIES})")).where("shards > 1")
+    probed = lookup(probed, hot, ["shingle"]).fillna(1, ["shards"])
+    # The pairs outnumber the rows, so Spark must not merge these partitions for being small.
+    tasks = int(probed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    a, b = (
+        derive(probed, shard=shard).repartition(tasks, "shingle", "shard").alias(side)
+        for side, shard in (("a", "pmod(xxhash64(own), shards)"), ("b", "explode(sequence(0L, shards - 1))"))
+    )
+    return a.join(b.hint("merge"), ["shingle", "shard"])
+
+
+def _with_itself(families: DataFrame) -> DataFrame:
+    return families.selectExpr("struct(*) AS a", "struct(*) AS b", "CAST(NULL AS array<smallint>) AS marks")
+
+
 def _adjacent_tiles(rows: DataFrame, families: DataFrame) -> DataFrame:
     """Each block with the next of its family, which is enough to connect most of a group of near copies."""
-    large = families.where("blocks > 1").selectExpr("struct(*) AS a", "struct(*) AS b")
+    large = _with_itself(families.where("blocks > 1"))
     return derive(derive(large, j="explode(sequence(1L, a.blocks - 1))"), i="j - 1")
 
 

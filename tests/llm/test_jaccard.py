@@ -12,6 +12,7 @@ import pytest
 
 from feltmill.llm import jaccard, overlaps, queries
 from feltmill.operators import joins
+from feltmill.sources.scratch import materialize
 from tests.llm.corpus import ODD_TEXTS, document_rows, documents, prose, with_clashes
 from tests.support.archive import given_folder
 from tests.support.compare import assert_same_rows, computed_together, picked
@@ -95,6 +96,7 @@ def test_an_id_is_one_document_and_an_empty_table_has_none(results):
 
 def test_tiny_blocks_and_salted_joins_give_the_same_links(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "BLOCK_ROWS", 9)
+    monkeypatch.setattr(jaccard, "SHARD_FAMILIES", 1)
     for limit, value in [("MAX_BROADCAST_ROWS", 0), ("MAX_BROADCAST_IDS", 0), ("MIN_SHARD_ROWS", 20)]:
         monkeypatch.setattr(joins, limit, value)
     texts = tangled_texts()[:-2]
@@ -120,6 +122,19 @@ def test_connecting_a_crowd_of_near_copies_takes_each_row_into_two_tiles(spark,
     assert sum(reported) <= 2 * 600
 
 
+def test_the_families_of_a_hot_probe_are_paired_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SHARD_FAMILIES", 4)
+    pairs = jaccard._paired_by_shingle(materialize(spark.range(200).selectExpr("7L AS shingle", "id AS own")))
+    rows = pairs.selectExpr("a.own", "b.own", "spark_partition_id()").collect()
+    assert len(rows) == len({row[:2] for row in rows}) == 200 * 200
+    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 3
+
+
+def test_a_tile_that_lacks_one_side_has_no_links():
+    rows = {"diagonal": [False] * 2, "doc_id": [1, 2], "size": [1, 1], "copies": [1, 1], "shingles": [[5], [5]]}
+    assert all(not len(overlaps.tile_links(pa.table({**rows, "side": [side] * 2}), Fraction(1))) for side in (0, 1))
+
+
 def test_sparse_and_dense_columns_add_up_to_the_intersections(monkeypatch):
     monkeypatch.setattr(overlaps, "_DENSE_COLUMNS", 3)
     monkeypatch.setattr(overlaps, "_SPARSE_PRODUCTS", 50)
