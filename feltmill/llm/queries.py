@@ -32,9 +32,6 @@ URL_RULES = (
     Rule(BLOCK, "com", "/de/"),
 )
 
-# Words of gambling, pharmacy and adult spam.
-SPAM_TERMS = ("adult", "bets", "betting", "casino", "jackpot", "pills", "porn", "spam", "viagra", "xxx")
-
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a tokenizer in the given folder, or else in that which ``TOKENIZER_DIR`` names."""
@@ -56,7 +53,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents that are linked by sharing 85 % of their four-word shingles."""
-    return similar_documents(tables.documents(spark, data_dir), words=4, threshold=0.85)
+    return similar_documents(tables.documents(spark, data_dir), words=4, threshold=0.85, count_links=False)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,17 +97,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each page, by the rules or else by how the labelled pages of its host turned out.
 
     A page has the label of the document whose number ends its path. It turned out bad if that is toxic
-    or of low quality, or if the page around the document uses a spam term.
+    or of low quality. Neither a page's content nor the words in its host's name count.
     """
     pages = tables.pages(spark, data_dir)
     shown = pages.selectExpr(
         "url",
         r"try_cast(regexp_extract(url, r'^[^?#]*/([0-9]++)(?:\.html?|/)?(?:[?#]|$)') AS bigint) AS doc_id",
-        rf"html RLIKE r'(?i)\b(?:{'|'.join(SPAM_TERMS)})\b' AS spam",
     )
     labels = tables.labels(spark, data_dir).where("coalesce(quality, toxic) IS NOT NULL")
     outcomes = HotKeys(shown, ["doc_id"]).join(shown, labels).selectExpr(
-        "url", "(toxic = 1 OR quality = 0 OR spam) IS TRUE AS bad"
+        "url", "(toxic = 1 OR quality = 0) IS TRUE AS bad"
     )
     return judge_urls(pages.select("page_id", "url"), outcomes, URL_RULES).drop("url")
 

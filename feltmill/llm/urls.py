@@ -6,19 +6,21 @@ estimated from how much the hosts, domains and suffixes really differ. So a few
 condemn a host in good company, and an unseen host starts with the reputation of its domain.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltmill.functions.sql import derive, literal, literals, named
 from feltmill.operators.joins import lookup
+from feltmill.sources import files
 from feltmill.sources.scratch import materialize_counted, materialize_with
 
 ALLOW, BLOCK = "allow", "block"
 
-# Common public suffixes of two labels. For any other host the suffix is the last label.
+# Common public suffixes of two labels, for want of the full list, which read_suffixes takes from a file.
 TWO_LABEL_SUFFIXES = (
     *("ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br"),
     *("com.cn", "com.mx", "com.tr", "com.tw", "edu.au", "gov.uk", "ne.jp", "net.au", "org.au", "org.uk"),
@@ -58,10 +60,11 @@ def judge_urls(
     ``outcomes`` has a ``url`` and a boolean ``bad`` per labelled page; null is no label. The longest
     rule that fits decides; of equally long ones, that with the longer host, and then ``block``. With
     none, a page is blocked if its host's posterior ``bad_rate``, less ``deviations`` standard
-    deviations, is still above ``max_bad_rate``. Without any outcomes, only rules block.
+    deviations, is still above ``max_bad_rate``. Without any outcomes, only rules block. A registered
+    domain is one label more than the longest of ``suffixes`` that fits, or else than the last label.
 
     A URL that is null or lacks ``://`` has an empty host and path; all such share one reputation. Every
-    row is kept, also a repeated one, and columns with the new names are replaced.
+    row is kept, also a repeated one, and columns with the new names are replaced. No pages give no rows.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict is {ALLOW!r} or {BLOCK!r}")
@@ -83,6 +86,24 @@ def judge_urls(
     )
 
 
+def read_suffixes(spark: SparkSession, path: str) -> list[str]:
+    """The ``suffixes`` in a file in the Public Suffix List's format, with its wildcards and exceptions."""
+    lines = (line.split() for line in files.read_text(spark, path).lower().splitlines())
+    return [words[0] for words in lines if words and not words[0].startswith("//")]
+
+
+def _suffix_labels(suffixes: Sequence[str]) -> str:
+    """How many labels of ``site`` are its suffix. An exception goes before all, and then the longest rule."""
+    by_length = defaultdict(list)
+    for suffix in suffixes:
+        by_length[suffix.startswith("!"), suffix.count(".") + 1, suffix.startswith("*")].append(suffix.lstrip("!*."))
+    cases = (
+        f"WHEN substring_index(site, '.', {is_wild - labels}) IN ({literals(names)}) THEN {labels - is_exception}"
+        for (is_exception, labels, is_wild), names in sorted(by_length.items(), reverse=True)
+    )
+    return f"CASE {' '.join(cases)} WHEN true THEN 1 END"
+
+
 def _located(rows: DataFrame) -> DataFrame:
     """Add ``host``, ``path`` and ``site``, which is the host without user, port and final dot."""
     rows = derive(
@@ -108,12 +129,11 @@ def _reputation(seen: DataFrame, suffixes: Sequence[str]) -> tuple[DataFrame, in
     """Each site's posterior ``bad_rate`` and its standard ``deviation``, and the number of sites."""
     sites = seen.groupBy("site").agg(*named(pages="count(bad)", bad="count_if(bad)"))
     is_address = r"site RLIKE r'^[0-9.]+$|^\['"
-    labels = f"if(substring_index(site, '.', -2) IN ({literals(['.', *suffixes])}), 2, 1)"
     sites, corpus = materialize_with(
         derive(
-            sites,
-            suffix=f"if({is_address}, '', substring_index(site, '.', -{labels}))",
-            domain=f"if({is_address}, site, substring_index(site, '.', -{labels} - 1))",
+            derive(sites, labels=_suffix_labels(suffixes)),
+            suffix=f"if({is_address}, '', substring_index(site, '.', -labels))",
+            domain=f"if({is_address}, site, substring_index(site, '.', -labels - 1))",
         ),
         size="count(*)",
         pages="coalesce(sum(pages), 0)",

@@ -1,12 +1,16 @@
 """URL rules and host reputation. All hosts here are made up for the tests."""
 
+from collections import Counter, defaultdict
+from urllib.parse import urlsplit
+
 import pytest
 
-from feltmill.llm import queries
-from feltmill.llm.urls import DEFAULT_STRENGTH, judge_urls
+from feltmill.llm import queries, urls
+from feltmill.llm.urls import DEFAULT_STRENGTH, Rule, judge_urls
 from feltmill.sources.tables import small_table
 from tests.llm.corpus import with_clashes
-from tests.support.archive import given_folder, given_table
+from tests.support.archive import given_folder, given_table, write_rows
+from tests.support.compare import assert_same_rows
 
 RULED = {
     None: ("", "", None, "allow"),
@@ -23,8 +27,8 @@ RULED = {
 }
 
 
-def pages_at(spark, urls):
-    return small_table(spark, [{"url": url} for url in urls], {"url": "string"})
+def pages_at(spark, addresses):
+    return small_table(spark, [{"url": url} for url in addresses], {"url": "string"})
 
 
 def outcomes_of(spark, counts: dict[str, tuple[int, int]]):
@@ -68,8 +72,65 @@ def test_one_page_moves_each_level_by_its_share_and_counts_once(spark):
     assert rates == pytest.approx([(DEFAULT_STRENGTH / 2 + 1) / (DEFAULT_STRENGTH + 1)] * 3 + [2 / 3])
 
 
-def test_the_query_judges_every_page_and_blocks_only_spam_hosts_without_a_rule(spark):
-    rows = queries.url_verdicts(spark, given_folder("sf0.1")).collect()
-    assert sorted(row.page_id for row in rows) == sorted(given_table("sf0.1", "pages")["page_id"].to_pylist())
-    blocked = {row.host for row in rows if row.rule is None and row.verdict == "block"}
-    assert blocked and all(any(term in host for term in queries.SPAM_TERMS) for host in blocked)
+def test_of_equally_long_rules_the_longer_host_wins_and_then_block(spark):
+    rules = [Rule("block", "test", "/ab"), Rule("allow", "a.test", "/"), Rule("allow", "b.io"), Rule("block", "b.io")]
+    judged = judge_urls(pages_at(spark, ["http://a.test/ab", "http://b.io/"]), outcomes_of(spark, {}), rules)
+    assert {row.rule: row.verdict for row in judged.collect()} == {"a.test/": "allow", "b.io": "block"}
+
+
+def test_a_suffix_file_tells_which_hosts_share_a_domain(spark, tmp_path):
+    (tmp_path / "suffixes.dat").write_text("// a comment\n\nil\nCO.il  and a remark\n*.ck\n!www.ck\nk12.ma.us\n")
+    expected = {"a.co.il": 2, "a.b.il": 1, "a.b.ck": 2, "a.www.ck": 1, "a.k12.ma.us": 3, "a.ma.us": 1, "": 1}
+    labels = urls._suffix_labels(urls.read_suffixes(spark, str(tmp_path / "suffixes.dat")))
+    assert dict(pages_at(spark, expected).toDF("site").selectExpr("site", labels).collect()) == expected
+
+
+def test_a_host_is_blocked_for_its_labels_and_not_for_its_name(spark, tmp_path):
+    hosts = ["daisies.test", "casino-pills.test", *(f"plain{number}.test" for number in range(4))]
+    pages = [{"page_id": n, "url": f"http://{hosts[n % 6]}/{n}", "html": hosts[n % 6]} for n in range(120)]
+    labels = [{"doc_id": n, "quality": int(n % 12 != 0), "toxic": int(n % 12 == 6)} for n in range(90)]
+    write_rows(pages, "pages", tmp_path / "pages.parquet")
+    write_rows(labels, "labels", tmp_path / "labels.parquet")
+    verdicts = Counter((row.host, row.verdict) for row in queries.url_verdicts(spark, str(tmp_path)).collect())
+    assert verdicts == {(host, "block" if host == "daisies.test" else "allow"): 20 for host in hosts}
+
+
+def plain_posteriors(outcomes: list[tuple[str, bool | None]]) -> dict[str, tuple[float, float]]:
+    """Per host, the first parameter of its beta posterior and the sum of both."""
+    known = [bad for _, bad in outcomes if bad is not None]
+    posteriors = {(): (sum(known) + 1, len(known) + 2)}
+    for depth in (1, 2, 3):
+        groups = defaultdict(list)
+        for host, bad in outcomes:
+            groups[(host.split(".")[-1], ".".join(host.split(".")[-2:]), host)[:depth]] += [] if bad is None else [bad]
+        priors, spread, weights = {}, 0, 0
+        for key, own in groups.items():
+            (alpha, evidence), n = posteriors[key[:-1]], len(own)
+            mean = priors[key] = (alpha - sum(own)) / (evidence - n)
+            if n > 1:
+                spread += (min(n, 20) - 1) * ((sum(own) - n * mean) ** 2 / (n * mean * (1 - mean)) - 1) / (n - 1)
+                weights += min(n, 20) - 1
+        strength = min(max(1 / max(round(spread / weights, 6), 1e-9) - 1, 2), 100)
+        posteriors = {key: (strength * priors[key] + sum(own), strength + len(own)) for key, own in groups.items()}
+    return {key[-1]: posterior for key, posterior in posteriors.items()}
+
+
+def test_the_query_equals_a_plain_version_on_all_pages(spark):
+    labels = given_table("sf0.1", "labels").to_pylist()
+    is_bad = {row["doc_id"]: row["toxic"] == 1 or row["quality"] == 0 for row in labels}
+    pages, outcomes = [], []
+    for page in given_table("sf0.1", "pages").to_pylist():
+        parts = urlsplit(page["url"])
+        pages.append({"page_id": page["page_id"], "host": parts.netloc.lower(), "path": parts.path})
+        number = parts.path.removesuffix("/").removesuffix(".html").rpartition("/")[2]
+        outcomes.append((parts.hostname, is_bad.get(int(number)) if number.isdigit() else None))
+    posteriors = plain_posteriors(outcomes)
+    for page, (site, _) in zip(pages, outcomes, strict=True):
+        alpha, evidence = posteriors[site]
+        rate = alpha / evidence
+        low = max(rate - 1.645 * (rate * (1 - rate) / (evidence + 1)) ** 0.5, 0.0)
+        page.update(rule=None, verdict="block" if low > 0.5 else "allow", bad_rate=rate, bad_rate_low=low)
+        for verdict, host, path in sorted(queries.URL_RULES, key=lambda rule: len(rule.host + rule.path)):
+            if f".{page['host']}".endswith(f".{host}") and page["path"].startswith(path):
+                page.update(rule=host + path, verdict=verdict)
+    assert_same_rows(queries.url_verdicts(spark, given_folder("sf0.1")), pages)
