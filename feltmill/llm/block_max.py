@@ -35,6 +35,7 @@ def top_k_by_block_max(
     Both tables hold integer vectors. Ties go to the smaller id, and a row with the query's id is no
     candidate. Rows with a null id, vector or component take no part, a repeated id counts once, and
     a shorter vector ends in zeros. A score beyond 64 bits is given as the nearest one within them.
+    Other columns are ignored, and if either table is empty so is the result.
 
     Blocks follow the ids within each partition, so the more alike such neighbours are, the fewer
     blocks are scored.

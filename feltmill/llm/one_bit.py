@@ -2,22 +2,25 @@
 
 Each vector is centred and rotated, and its code is the signs of the result. With one correction
 scalar the code gives an unbiased estimate of any inner product, and a second bounds that estimate's
-error. A vector is scored exactly only if estimate plus bound reaches the query's k-th exact score.
+error. The index holds nothing else. One scan of it finds each query's k-th lower bound, and a second the
+rows whose upper bound reaches that. Only their vectors are fetched, once for all queries, and scored.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from feltmill.functions.sql import named
-from feltmill.llm.arrays import as_lists, as_matrix
-from feltmill.llm.vector_scan import PART_COMPONENTS, Best, scan_index, usable_vectors, width_of
-from feltmill.sources.scratch import materialize
+from feltmill.llm.arrays import as_lists, as_matrix, offsets_of
+from feltmill.llm.vector_scan import PART_COMPONENTS, Best, QueryBlock, by_blocks, usable_vectors, width_of
+from feltmill.operators.joins import with_ids
+from feltmill.sources.scratch import materialize, materialize_counted
 
-_INDEX = "id bigint, vector array<double>, code array<bigint>, scale double, error double"
+_INDEX = "id bigint, code array<bigint>, scale double, error double"
 
 # Estimates are computed for this many pairs of query and vector at a time.
 _PAIRS_AT_ONCE = 1 << 20
@@ -36,29 +39,71 @@ def nearest_by_one_bit_codes(
     """(query_id, rank, vec_id, score) of the ``k`` largest inner products found for each query.
 
     Every row is indexed, with a bit per component but at least ``min_bits``. The error bound is
-    ``confidence`` standard deviations, so at 1.9 even a neighbour that only just belongs is found 97
-    times in 100. Scores are exact, in double precision.
+    ``confidence`` standard deviations, so at 1.9 even a neighbour that only just belongs is found more
+    than 97 times in 100. Scores are exact, in double precision.
 
     Ties go to the smaller id, and a row with the query's id is no candidate. Vectors that are null, all
     zero, or hold a null or non-finite component take no part, nor do rows without an id. A repeated
-    id counts once, and a shorter vector ends in zeros.
+    id counts once, and a shorter vector ends in zeros. Other columns are ignored, and if either table
+    is empty so is the result.
     """
     vectors, queries = (
         usable_vectors(table, id_column, vector).where("exists(vector, x -> x <> 0)") for table in (rows, queries)
     )
     width = width_of(vectors)
     codec = OneBitCodec.around(_mean(vectors, width), min_bits, seed)
-    part_rows = max(1, 4 * PART_COMPONENTS // codec.bits)
+    part_rows = max(1, PART_COMPONENTS // (4 * codec.bits))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), part_rows):
                 yield codec.encode(batch.slice(start, part_rows))
 
-    def search(part: pa.RecordBatch, matrix: np.ndarray, bests: list[Best]) -> None:
-        codec.search(part, matrix, bests, confidence)
+    codes = materialize(vectors.mapInArrow(build, _INDEX))
 
-    return scan_index(materialize(vectors.mapInArrow(build, _INDEX)), queries, width, k, search, part_rows)
+    def answer(block: QueryBlock) -> DataFrame:
+        wanted, size = materialize_counted(shortlist(codes, block, codec, confidence, part_rows))
+        originals = with_ids(vectors, wanted, "id", size).join(wanted.hint("merge"), "id")
+        return block.best_in(originals, _offer_exact_scores, max(1, PART_COMPONENTS // width))
+
+    return by_blocks(queries, width, k, answer)
+
+
+def shortlist(codes: DataFrame, block: QueryBlock, codec: "OneBitCodec", confidence: float, rows: int) -> DataFrame:
+    """From codes alone, the ``id`` of each row that could be among the best, and the numbers of those ``queries``."""
+
+    def offer_lower_bounds(part: pa.RecordBatch, queries: np.ndarray, bests: list[Best]) -> None:
+        ids = part["id"].to_numpy()
+        for best, lower in zip(bests, chain.from_iterable(codec.bounds(part, queries, -confidence)), strict=True):
+            best.offer(ids, lower)
+
+    kth = block.best_in(codes, offer_lower_bounds, 8 * rows).where(f"rank = {block.k}")
+    # The margin keeps the k-th row itself in, should the second scan round its bound differently.
+    known, shared = dict(kth.selectExpr("query_id", "score - 1e-9 * abs(score)").collect()), block.shared
+    bars = np.array([known.get(query_id, -np.inf) for query_id in block.ids.tolist()])
+
+    def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows)):
+            reaches, done = np.empty((len(bars), len(part)), bool), 0
+            for upper in codec.bounds(part, shared.value[1], confidence):
+                some, done = slice(done, done + len(upper)), done + len(upper)
+                reaches[some] = ~(upper < bars[some, None])
+            counts = reaches.sum(axis=0)
+            numbers = pa.ListArray.from_arrays(offsets_of(counts), np.nonzero(reaches.T)[1].astype(np.int32))
+            yield pa.record_batch({"id": part["id"], "queries": numbers}).filter(counts > 0)
+
+    return codes.mapInArrow(reaching, "id bigint, queries array<int>")
+
+
+def _offer_exact_scores(part: pa.RecordBatch, queries: np.ndarray, bests: list[Best]) -> None:
+    ids, originals = part["id"].to_numpy(), as_matrix(part["vector"], queries.shape[1])
+    numbers = part["queries"].flatten().to_numpy()
+    rows = np.repeat(np.arange(len(part)), part["queries"].value_lengths())[np.argsort(numbers)]
+    ends = offsets_of(np.bincount(numbers, minlength=len(queries)))
+    for number in np.flatnonzero(np.diff(ends)):
+        chosen = rows[ends[number] : ends[number + 1]]
+        # A running sum has one order of additions, so equal vectors get equal scores.
+        bests[number].offer(ids[chosen], np.cumsum(originals[chosen] * queries[number], axis=1)[:, -1])
 
 
 def _mean(vectors: DataFrame, width: int) -> np.ndarray:
@@ -89,36 +134,22 @@ class OneBitCodec:
         return self.rotation.shape[1]
 
     def encode(self, rows: pa.RecordBatch) -> pa.RecordBatch:
-        """The rows with their packed ``code``, its ``scale``, and the standard ``error`` for a unit query."""
+        """The rows' ids with their packed ``code``, its ``scale``, and the standard ``error`` for a unit query."""
         rotated = (as_matrix(rows["vector"], len(self.centre)) - self.centre) @ self.rotation
         squares, magnitudes = np.square(rotated).sum(axis=1), np.abs(rotated).sum(axis=1)
         scale = np.divide(squares, magnitudes, out=np.zeros(len(rows)), where=magnitudes > 0)
         error = np.sqrt(np.maximum(scale**2 * self.bits - squares, 0) / (self.bits - 1))
         code = as_lists(np.packbits(rotated > 0, axis=1).view(np.int64))
-        return pa.record_batch([*rows.columns, code, scale, error], [*rows.column_names, "code", "scale", "error"])
+        return pa.record_batch({"id": rows["id"], "code": code, "scale": scale, "error": error})
 
-    def upper_bounds(self, part: pa.RecordBatch, queries: np.ndarray, confidence: float) -> Iterator[np.ndarray]:
-        """Per query, its estimated inner product with each encoded row plus ``confidence`` errors."""
+    def bounds(self, part: pa.RecordBatch, queries: np.ndarray, errors: float) -> Iterator[np.ndarray]:
+        """For some queries at a time, their estimated inner products with the encoded rows plus so many ``errors``."""
         packed = as_matrix(part["code"], self.bits // 64).view(np.uint8)
         signs = np.unpackbits(packed, axis=1).astype(np.float32) * 2 - 1
-        scale, slack = part["scale"].to_numpy(), confidence * part["error"].to_numpy()
-        step = max(1, _PAIRS_AT_ONCE // len(part))
+        scale, slack = part["scale"].to_numpy(), errors * part["error"].to_numpy()
+        step = max(1, _PAIRS_AT_ONCE // max(len(part), self.bits))
         for start in range(0, len(queries), step):
             some = queries[start : start + step]
             norms = np.linalg.norm(some, axis=1, keepdims=True)
             products = (some / norms @ self.rotation).astype(np.float32) @ signs.T
-            for product, norm, shift in zip(products, norms, some @ self.centre, strict=True):
-                yield (product * scale + slack) * norm + shift
-
-    def search(self, part: pa.RecordBatch, queries: np.ndarray, bests: list[Best], confidence: float) -> None:
-        """Offer each query the exact scores of the rows whose bound reaches its k-th score."""
-        ids, originals = part["id"].to_numpy(), as_matrix(part["vector"], len(self.centre))
-        for query, best, upper in zip(queries, bests, self.upper_bounds(part, queries, confidence), strict=True):
-            # The most promising rows go first, to raise the bar for the rest.
-            waiting, lead = np.flatnonzero(~(upper < best.bar)), 2 * best.k
-            if len(waiting) > lead:
-                waiting = waiting[np.argpartition(-upper[waiting], lead)]
-            for turn in (waiting[:lead], waiting[lead:]):
-                chosen = turn[~(upper[turn] < best.bar)]
-                # A running sum has one order of additions, so equal vectors get equal scores.
-                best.offer(ids[chosen], np.cumsum(originals[chosen] * query, axis=1)[:, -1])
+            yield (products * scale + slack) * norms + (some @ self.centre)[:, None]

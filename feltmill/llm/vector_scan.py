@@ -7,16 +7,20 @@ rows per query of its part of the index, and only those are shuffled to be ranke
 import math
 from collections.abc import Callable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feltmill.functions.sql import derive
 from feltmill.llm.arrays import as_matrix
 from feltmill.llm.identity import one_row_per_id
 from feltmill.operators.firsts import top_per_key
-from feltmill.sources.scratch import materialize, materialize_counted
+from feltmill.sources.scratch import materialize, materialize_counted, scratch_folder
+from feltmill.sources.sinks import write_table
 
 # A block of queries has at most this many components and results, which is some tens of megabytes.
 MAX_BLOCK_VALUES = 1 << 22
@@ -62,37 +66,55 @@ Search = Callable[[pa.RecordBatch, np.ndarray, list[Best]], None]
 
 
 def scan_index(index: DataFrame, queries: DataFrame, width: int, k: int, search: Search, part_rows: int) -> DataFrame:
-    """(query_id, rank, vec_id, score) of each query's best ``k``.
+    """(query_id, rank, vec_id, score) of each query's best ``k``, by :meth:`QueryBlock.best_in` the index."""
+    return by_blocks(queries, width, k, lambda block: block.best_in(index, search, part_rows))
 
-    ``search`` is given up to ``part_rows`` rows of the index, the queries as a matrix, and each one's
-    :class:`Best` to improve. A score has the type of the queries' components.
-    """
+
+class QueryBlock(NamedTuple):
+    """Some queries' ``ids``, and a broadcast of those with their vectors as a matrix."""
+
+    ids: np.ndarray
+    shared: Broadcast
+    k: int
+    score_type: str
+
+    def best_in(self, rows: DataFrame, search: Search, part_rows: int) -> DataFrame:
+        """Each query's ranked best ``k``, with scores of the type of the queries' components.
+
+        ``search`` is given up to ``part_rows`` rows, the queries as a matrix, and each one's :class:`Best` to improve.
+        """
+        shared, k = self.shared, self.k
+        found = rows.mapInArrow(
+            lambda batches: _scan(batches, *shared.value, k, search, part_rows),
+            f"query_id bigint, vec_id bigint, score {self.score_type}",
+        )
+        return top_per_key(found, ["query_id"], ["score DESC", "vec_id"], k, "rank")
+
+
+def by_blocks(queries: DataFrame, width: int, k: int, answer: Callable[[QueryBlock], DataFrame]) -> DataFrame:
+    """(query_id, rank, vec_id, score) from the stored ``answer`` to each block of the queries."""
     if k < 1:
         raise ValueError("k must be at least 1")
     score_type = queries.schema["vector"].dataType.elementType.simpleString()
     queries, size = materialize_counted(queries.selectExpr("id", f"slice(vector, 1, {width}) AS vector"))
     results = []
     for block in _blocks(queries, size, max(1, MAX_BLOCK_VALUES // (width + k))):
-        matrix = as_matrix(block["vector"].combine_chunks(), width)
-        shared = index.sparkSession.sparkContext.broadcast((block["id"].to_numpy(), matrix))
-        found = index.mapInArrow(
-            lambda batches, shared=shared: _scan(batches, *shared.value, k, search, part_rows),
-            f"query_id bigint, vec_id bigint, score {score_type}",
-        )
-        results.append(materialize(top_per_key(found, ["query_id"], ["score DESC", "vec_id"], k, "rank")))
+        ids, matrix = block["id"].to_numpy(), as_matrix(block["vector"].combine_chunks(), width)
+        shared = queries.sparkSession.sparkContext.broadcast((ids, matrix))
+        results.append(materialize(answer(QueryBlock(ids, shared, k, score_type))))
         shared.destroy()
     return reduce(DataFrame.union, results).select("query_id", "rank", "vec_id", "score")
 
 
 def _blocks(queries: DataFrame, size: int, limit: int, seed: int = 0) -> Iterator[pa.Table]:
-    """The queries in blocks of at most ``limit``; each is counted before it is collected."""
+    """The queries in blocks of at most ``limit``, which are written once and counted before they are collected."""
     if size <= limit:
         yield queries.toArrow()
         return
-    count = math.ceil(1.1 * size / limit)
-    for number in range(count):
-        block = queries.where(f"pmod(xxhash64({seed}, id), {count}) = {number}")
-        yield from _blocks(block, block.count(), limit, seed + 1)
+    dealt = derive(queries, block=f"pmod(xxhash64({seed}, id), {math.ceil(1.1 * size / limit)})")
+    stored = write_table(dealt.repartition("block"), scratch_folder(queries.sparkSession, "queries"), ["block"])
+    for number, count in stored.groupBy("block").count().collect():
+        yield from _blocks(stored.where(f"block = {number}").drop("block"), count, limit, seed + 1)
 
 
 def _scan(

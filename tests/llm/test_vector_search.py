@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from feltmill.llm import block_max, queries, vector_scan
+from feltmill.llm import block_max, one_bit, queries, tables, vector_scan
 from feltmill.llm.arrays import as_lists
 from feltmill.llm.one_bit import OneBitCodec, nearest_by_one_bit_codes
 from feltmill.sources.tables import small_table
@@ -89,17 +89,36 @@ def test_estimates_are_unbiased_and_their_bound_holds_and_prunes():
     query = random.standard_normal((1, 64))
     codec = OneBitCodec.around(vectors.mean(axis=0), 256, seed=0)
     codes = codec.encode(pa.record_batch({"id": np.arange(4000), "vector": as_lists(vectors)}))
-    (estimates,), (bounds,) = (codec.upper_bounds(codes, query, confidence) for confidence in (0, 1.9))
+    (estimates,), (bounds,) = (next(codec.bounds(codes, query, errors)) for errors in (0, 1.9))
     exact = vectors @ query[0]
     assert np.polyfit(exact, estimates, 1)[0] == pytest.approx(1, abs=0.03)
     assert 0.95 < np.mean(exact <= bounds) < 0.995
     assert np.mean(bounds >= np.sort(exact)[-20]) < 0.08
 
 
+def test_codes_alone_choose_the_few_vectors_that_are_fetched(spark, monkeypatch, capsys):
+    shortlist, fetched = one_bit.shortlist, []
+
+    def watched(*arguments):
+        wanted = shortlist(*arguments)
+        wanted.explain()
+        fetched.extend(rows_of(wanted))
+        return wanted
+
+    monkeypatch.setattr(one_bit, "shortlist", watched)
+    vectors = tables.embeddings(spark, given_folder("sf0.1"))
+    assert nearest_by_one_bit_codes(vectors, vectors.where("vec_id < 2"), 5).count() == 10
+    assert "ReadSchema: struct<id:bigint,code:array<bigint>,scale:double,error:double>" in capsys.readouterr().out
+    assert 10 <= sum(len(row["queries"]) for row in fetched) <= 2 * 0.12 * vectors.count()
+
+
 def test_approximate_search_with_ties_and_odd_vectors(spark):
     vectors = {1: [1.0, 2.0], 2: [1.0, 2.0], 3: [1.0, 2.0], 4: [-3.0], 5: [0.5, 0.0, 8.0], 6: [1e30, 1e-30]}
     rows = vectors_of(spark, [*vectors.items(), (1, [1.0, 2.0]), (7, [0.0, 0.0]), (8, []), *UNUSABLE])
     assert_same_rows(nearest_by_one_bit_codes(rows, rows, 20), all_pairs(vectors, vectors, 20))
+    copies = vectors_of(spark, [(number, [0.1, 0.7]) for number in range(9)])
+    expected = all_pairs(dict.fromkeys(range(9), [0.1, 0.7]), range(9), 3)
+    assert_same_rows(nearest_by_one_bit_codes(copies, copies, 3), expected)
 
 
 @pytest.mark.parametrize("pairs", [[], [(0, [1.0])]])
