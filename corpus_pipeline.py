@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns of ``documents``. As a script: ``spark-submit corpus_pipeline.py data/ out/``.
+last return the columns of ``documents``. Every stage ignores other columns, reads texts whole however
+long they are, and leaves an empty table empty. As a script: ``spark-submit corpus_pipeline.py data/ out/``.
 """
 
 import argparse
@@ -26,34 +27,52 @@ MIN_LANGUAGE_SCORE = 0.45
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that are not mostly in one of the corpus's labelled languages, and label the rest.
 
-    A given ``lang`` stays. Null texts and those without a letter go, and so do all if none has a label.
+    A given ``lang`` stays, and a tie goes to the model's earlier language. Null and empty texts and those
+    without a letter go. If no text has a label there is nothing to judge by, and all others stay as
+    ``und``. A repeated row is judged each time.
     """
-    identified = identify_languages(docs.select(*tables.DOCUMENTS), fit_language_model(docs))
-    kept = identified.where(F.col("score") >= MIN_LANGUAGE_SCORE)
+    model = fit_language_model(docs)
+    identified = identify_languages(docs.select(*tables.DOCUMENTS), model)
+    kept = identified.where(f"score >= {MIN_LANGUAGE_SCORE}" if model.languages else r"text RLIKE r'\p{L}'")
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*tables.DOCUMENTS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, keep the document with the least id."""
+    """Of each group of exact and near copies, keep the document with the least id.
+
+    Null and empty texts are copies of nothing, and stay. Rows without an id go, and of rows with one id
+    the least stays.
+    """
     return drop_near_duplicates(docs.select(*tables.DOCUMENTS), words=5, threshold=0.8)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders such as ``[EMAIL]``. No document goes."""
+    """Replace personal data by placeholders such as ``[EMAIL]``. No row goes, not even a repeated one.
+
+    Null and empty texts stay as they are. Spans that overlap become one, named after the first.
+    """
     redacted = redact_pii(docs.select(*tables.DOCUMENTS), fit_pii_model(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until the sources have their weights; a copy keeps its document's id."""
+    """Repeat or drop documents until the sources have their weights; a copy keeps its document's id.
+
+    Null is a source of its own. Null and empty texts have no words and go, as do rows without an id.
+    Of rows with one id, the least counts.
+    """
     return apply_mix(docs.select(*tables.DOCUMENTS), plan_mix(docs, SOURCE_WEIGHTS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row and place its pieces, with their ``ids``, in sequences of 2048 tokens."""
+    """Tokenize every row and place its pieces, with their ``ids``, in sequences of 2048 tokens.
+
+    No sequence holds two copies of a piece, from which a model would learn to repeat itself. A null or
+    empty text is the end-of-document token alone, and equally long pieces are placed by id.
+    """
     pieces = token_pieces(docs, tokenizer_file(BYTE_LEVEL_TOKENIZER), SEQUENCE_LENGTH, END_OF_DOCUMENT)
     checked = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
-    packed = pack_pieces(checked, SEQUENCE_LENGTH, shard_count(docs))
+    packed = pack_pieces(checked, SEQUENCE_LENGTH, shard_count(docs), copies_apart=True)
     return packed.select(*packed.drop("ids").columns, "ids")
 
 

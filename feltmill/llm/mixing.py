@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from feltmill.functions.sql import BEFORE_ROW, derive, named
 from feltmill.llm.identity import one_row_per_id
-from feltmill.operators.joins import lookup
-from feltmill.sources.scratch import materialize, materialize_with
+from feltmill.operators.joins import lookup, lookup_by_id
+from feltmill.sources.scratch import materialize, materialize_counted, materialize_with
 
 # About this many documents meet in a node of the tree.
 FAN_IN = 4096
@@ -50,6 +50,7 @@ def plan_mix(
     ``taken`` (words, copies counted), ``copies`` and ``source``. A null source is a source of its own.
     A text that is null or has no words has size 0 and is not taken. Rows without an id are left out, a
     repeated id counts once, and other columns are ignored. Draws come from ids and seed: reruns agree.
+    A text is taken whole or not at all, however long it is, and an empty table has an empty plan.
     """
     columns = F.col(doc_id).cast("bigint"), F.col(text).cast("string"), F.col(source).cast("string")
     rows = one_row_per_id(docs.select(*columns).toDF("doc_id", "text", "source"), "doc_id")
@@ -73,11 +74,21 @@ def plan_mix(
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Each document, with all its columns, as many times as the plan says."""
-    rows = one_row_per_id(docs, doc_id).select(F.col(doc_id).alias("doc_id"), F.struct("*").alias("row"))
-    taken = lookup(rows, plan.where("copies > 0").select("doc_id", "copies"), ["doc_id"], "inner")
-    return taken.selectExpr("row", "explode(sequence(1, copies))").select("row.*")
+def apply_mix(docs: DataFrame, plan: DataFrame, doc_id: str = "doc_id", source: str = "source") -> DataFrame:
+    """Each document that a plan was made for, with all its columns, as many times as that says.
+
+    Most documents get the number that is usual in their source. Only the ids of the others are joined
+    with the texts, and broadcast if they are few enough.
+    """
+    plan = materialize(plan.selectExpr("doc_id", "struct(source) AS key", "copies"))
+    counted = plan.groupBy("key", "copies").count()
+    usual, sources = materialize_counted(counted.groupBy("key").agg(*named(usual="max(struct(count, copies)).copies")))
+    others = lookup(plan, usual, ["key"], "inner", sources).where("copies <> usual").select("doc_id", "copies")
+
+    key = F.struct(F.col(source).cast("string").alias("source")).alias("key")
+    rows = one_row_per_id(docs, doc_id).select(F.col(doc_id).alias("doc_id"), key, F.struct("*").alias("row"))
+    taken = lookup_by_id(lookup(rows, usual, ["key"], "inner", sources), others, "doc_id")
+    return taken.selectExpr("row", "explode(array_repeat(0, coalesce(copies, usual)))").select("row.*")
 
 
 def _numbered(sources: DataFrame) -> DataFrame:

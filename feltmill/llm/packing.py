@@ -25,15 +25,16 @@ def shard_count(docs: DataFrame) -> int:
     return max(1, math.ceil(docs.count() / DOCUMENTS_PER_SHARD))
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, shards: int, copies_apart: bool = False) -> DataFrame:
     """Give each (doc_id, piece, length) row a ``sequence_id``, and a gapless ``offset`` in it.
 
     Pieces are dealt to shards by a hash and stream through a packer, longest first. It sees only their
     lengths and holds only the open sequences, so the one shuffle can carry the token ids along.
 
     Ties go to the tightest gap, and equally long pieces are placed by id, so reruns agree. Repeated
-    rows are each placed, and columns with the two new names are replaced. A piece whose length is
-    null or not from 1 to ``capacity`` gets nulls.
+    rows are each placed, with ``copies_apart`` never two in one sequence, and columns with the two new
+    names are replaced. A piece whose length is null or not from 1 to ``capacity`` gets nulls, and an
+    empty table stays empty.
     """
     pieces = pieces.drop("sequence_id", "offset")
     shard = F.expr(f"CAST(pmod(xxhash64(row.doc_id, row.piece), {shards}) AS int)")
@@ -46,23 +47,23 @@ def pack_pieces(pieces: DataFrame, capacity: int, shards: int) -> DataFrame:
     )
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
-    def placement(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    def placement(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         current = packer = None
-        for owners, lengths in batches:
+        for columns in batches:
             places = []
-            for own, length in zip(owners.to_pylist(), lengths.to_pylist(), strict=True):
+            for own, length, name in zip(*(column.to_pylist() for column in columns), strict=True):
                 if own != current:
                     current, packer = own, SumOfSquaresPacker(capacity)
                 if length is not None and 0 < length <= capacity:
-                    sequence, offset = packer.place(length)
+                    sequence, offset = packer.place(length, name if copies_apart else None)
                     places.append((sequence * shards + own, offset))
                 else:
                     places.append((None, None))
             yield pa.array(places, pa.struct({"sequence_id": pa.int64(), "offset": pa.int64()}))
 
     # A place depends on the rows before it, so Spark must neither drop the sort nor filter rows first.
-    placed = dealt.select("row", placement.asNondeterministic()("shard", "row.length").alias("place"))
-    return placed.select("row.*", "place.*")
+    place = placement.asNondeterministic()("shard", "row.length", F.xxhash64("row.doc_id", "row.piece"))
+    return dealt.select("row", place.alias("place")).select("row.*", "place.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -93,9 +94,15 @@ class SumOfSquaresPacker:
         self._entering = np.ones(capacity)
         self._leaving = np.full(capacity + 1, np.inf)
         self._entering[0] = 0
-
-    def place(self, length: int) -> tuple[int, int]:
-        """The sequence and offset for a piece."""
+        self._last_name, self._held_back = None, []
+
+    def place(self, length: int, name: int | None = None) -> tuple[int, int]:
+        """The sequence and offset for a piece. Successive pieces with one ``name`` get different sequences."""
+        if name is None or name != self._last_name:
+            for gap, sequence in self._held_back:
+                self._with_gap[gap].append(sequence)
+                self._recount(gap)
+            self._last_name, self._held_back = name, []
         change = self._leaving[length:] + self._entering[: self._capacity + 1 - length]
         gap = length + int(change.argmin())
         if change[gap - length] == np.inf:
@@ -104,8 +111,7 @@ class SumOfSquaresPacker:
             sequence = self._with_gap[gap].pop()
             self._recount(gap)
         if gap > length:
-            self._with_gap[gap - length].append(sequence)
-            self._recount(gap - length)
+            self._held_back.append((gap - length, sequence))
         return sequence, self._capacity - gap
 
     def _recount(self, gap: int) -> None:

@@ -37,7 +37,7 @@ def count_tokens(docs: DataFrame, model_path: str, text: str = "text", output: s
     the tokenizer's own; for any other, they are those of a unigram tokenizer over its vocabulary.
 
     A null or empty text has 0 tokens. Every row is kept, also a repeated one, and a column already
-    named ``output`` is replaced. Nothing is shuffled.
+    named ``output`` is replaced. An empty table stays empty. Nothing is shuffled.
     """
     model = Path(model_path).read_bytes()
 

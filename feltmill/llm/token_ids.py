@@ -50,7 +50,7 @@ def token_pieces(
 
     ``tokenizer_path`` names a JSON file of the ``tokenizers`` library. The result has the columns of
     :data:`PIECES`, where ``start`` counts the document's ids before the piece. A null or empty text is
-    ``end_id`` alone. Every row is a document, also one with a null or repeated id.
+    ``end_id`` alone. Every row is a document, also one with a null or repeated id, and no rows give none.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 

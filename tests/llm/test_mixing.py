@@ -1,7 +1,9 @@
 """Targets by hand, and the rounding by its laws."""
 
+import itertools
 import random
 from collections import Counter
+from fractions import Fraction
 from functools import partial
 
 import numpy as np
@@ -9,9 +11,9 @@ import pyarrow as pa
 import pytest
 
 from feltmill.llm import mixing, queries
-from tests.llm.corpus import document_rows, with_clashes
-from tests.support.archive import given_folder
-from tests.support.compare import assert_same_rows, computed_together, rows_of
+from tests.llm.corpus import document_rows, documents, with_clashes
+from tests.support.archive import given_folder, given_table
+from tests.support.compare import assert_same_rows, computed_together, picked, rows_of
 
 # In order of their code points, the sources weigh 5, 2, 1, 5, 2.
 SOURCE_SIZES = {"B": 100, "a": 2000, "b": 15_900, "é": 0, None: 2000}
@@ -46,6 +48,7 @@ def results(spark):
             "cycled": partial(mixing.plan_mix, docs, (5, 2, 1)),
             "named": partial(mixing.plan_mix, docs, {"B": 1, None: 1}, share=0.25),
             "empty": partial(mixing.plan_mix, document_rows(spark, []), (1,)),
+            "long": partial(mixing.plan_mix, documents(spark, ["word " * 400_000]), (1,), share=2.2),
             "given": partial(queries.source_mix, spark, given_folder("sf0.01")),
         }
     )
@@ -71,6 +74,31 @@ def test_the_query_shares_out_all_words(results):
     assert_near_targets(plan)
 
 
+@pytest.mark.parametrize("plan", ["given", "cycled"])
+def test_sizes_and_targets_are_those_of_a_plain_computation(results, plan):
+    rows = given_table("sf0.01", "documents").to_pylist() if plan == "given" else corpus()
+    sizes, totals = {row["doc_id"]: len((row["text"] or "").encode().split()) for row in rows}, Counter()
+    for row in rows:
+        totals[row["source"]] += sizes[row["doc_id"]]
+    sources = sorted(totals, key=lambda name: (name is None, name))
+    weights, full = dict(zip(sources, itertools.cycle([5, 2, 1]))), {}
+    while True:
+        level = Fraction(totals.total() - sum(full.values()), sum(weights[name] for name in totals.keys() - full))
+        targets = {name: full.get(name, level * weights[name]) for name in totals}
+        if not (above := {name: 3 * totals[name] for name in totals if targets[name] > 3 * totals[name]}):
+            break
+        full |= above
+    expected = [
+        {"doc_id": n, "size": sizes[n], "source_size": totals[source], "target": float(targets[source])}
+        for n, source in ((row["doc_id"], row["source"]) for row in rows)
+    ]
+    assert_same_rows(picked(results[plan].result(), expected[0]), expected)
+
+
+def test_a_very_long_text_is_counted_and_taken_whole(results):
+    assert [(row["size"], row["taken"]) for row in results["long"].result()] == [(400_000, 800_000)]
+
+
 def test_a_rerun_on_other_partitions_takes_the_same_copies(results):
     mixed = results["mixed"].result()
     planned = Counter({row["doc_id"]: row["copies"] for row in results["cycled"].result()})

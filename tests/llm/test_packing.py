@@ -98,6 +98,13 @@ def test_no_documents_and_pieces_that_cannot_be_placed(spark):
     assert offsets == {None: None, 0: None, 9: None, 8: 0}
 
 
+def test_copies_can_be_kept_apart_without_wasting_room(spark):
+    pieces = spark.range(900).selectExpr("id DIV 3 AS doc_id", "0 AS piece", "1 + id DIV 3 % 23 AS length")
+    placed = rows_of(pack_pieces(pieces, 64, shards=1, copies_apart=True))
+    assert len({(piece["doc_id"], piece["sequence_id"]) for piece in placed}) == 900
+    assert assert_gapless(placed, 64) <= 1.02 * math.ceil(sum(piece["length"] for piece in placed) / 64)
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
     chance, packer, gaps = random.Random(3), SumOfSquaresPacker(20), []
 

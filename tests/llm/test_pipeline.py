@@ -2,6 +2,7 @@
 
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,9 +15,9 @@ from feltmill.llm.tables import DOCUMENTS
 from feltmill.llm.token_counts import count_tokens
 from feltmill.llm.token_ids import ID_TYPE
 from feltmill.sources.scratch import materialize
-from tests.llm.corpus import document_rows, with_clashes
+from tests.llm.corpus import document_rows, documents, prose, with_clashes
 from tests.support.archive import given_table, write_rows
-from tests.support.compare import rows_of
+from tests.support.compare import computed_together, rows_of
 
 NULL, JUNK, UNLABELLED, COPY, NEAR_COPY, PERSONAL = range(1000, 1006)
 
@@ -83,12 +84,28 @@ def test_the_mix_is_packed_with_all_its_copies(stages):
     copies = Counter(row["doc_id"] for row in stages["mixing"])
     assert set(copies.values()) == {1, 2, 3}
     assert Counter(piece["doc_id"] for piece in stages["packing"] if piece["piece"] == 0) == copies
+    assert len({(p["doc_id"], p["piece"], p["sequence_id"]) for p in stages["packing"]}) == len(stages["packing"])
 
     tokenizer = tokenizers.Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_LEVEL_TOKENIZER))
     ids = {row["doc_id"]: np.array([*tokenizer.encode(row["text"]).ids, 0], ID_TYPE) for row in stages["mixing"]}
     assert all(p["ids"] == ids[p["doc_id"]][p["start"] :][: p["length"]].tobytes() for p in stages["packing"])
 
 
+def test_each_stage_takes_null_empty_and_very_long_texts_without_labels(spark):
+    long = prose(60_000, seed=1)
+    docs = documents(spark, [None, "", long, f"{long} jo@mail.example.org"])
+    results = computed_together({name: partial(stage, spark, docs, "") for name, stage in corpus_pipeline.STAGES})
+
+    def kept(stage: str, column: str) -> list[tuple]:
+        return sorted((row["doc_id"], row[column]) for row in results[stage].result())
+
+    assert kept("language_id", "lang") == [(2, "und"), (3, "und")]
+    assert kept("near_duplicates", "text") == [(0, None), (1, ""), (2, long)]
+    assert kept("pii", "text") == [(0, None), (1, ""), (2, long), (3, f"{long} [EMAIL]")]
+    assert kept("mixing", "source") == [(2, None), (3, None)]
+    assert kept("packing", "length")[:2] == [(0, 1), (1, 1)] and kept("packing", "length").count((2, 2048)) > 60
+
+
 def test_bytes_that_are_no_text_stop_no_operator(spark):
     # Deliberately corrupted: the first byte is not UTF-8.
     docs = spark.sql("SELECT 1L AS doc_id, concat(string(X'FF'), ' jo@mail.example.org') AS text")
