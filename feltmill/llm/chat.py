@@ -36,7 +36,8 @@ def format_chats(turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), s
     texts of ``loss_roles``, without markers, in code points from 0 within the segment.
 
     A null role or text is empty. Null turns come last, equal turns are ordered by role and text, and a
-    repeated row is a turn each time. A null conv_id is a conversation too. Other columns are ignored.
+    repeated row is a turn each time. A null conv_id is a conversation too. Other columns are ignored,
+    and an empty table gives no segments.
     """
     rows = turns.selectExpr(
         "conv_id",
@@ -74,6 +75,24 @@ def join_segments(segments: DataFrame, **texts: Column) -> DataFrame:
     return parts.where("is_whole").select(joined.columns).union(joined)
 
 
+def digest_chats(turns: DataFrame) -> DataFrame:
+    """Format the conversations, and per ``conv_id`` digest what reading that back gives, to compare with the source.
+
+    ``turns_sha256`` covers each of the ``n_turns`` as role and text, each with a line end. ``loss_chars`` and
+    ``loss_sha256`` cover the text under the mask, and ``formatted_chars`` is the length with all markers.
+    """
+    whole = join_segments(format_chats(turns), text=F.col("text"), loss=loss_text())
+    lines = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    return whole.withColumn("turns", read_turns()).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        f"sha2({lines}, 256) AS turns_sha256",
+        "bigint(length(loss)) AS loss_chars",
+        "sha2(loss, 256) AS loss_sha256",
+        "bigint(length(text)) AS formatted_chars",
+    )
+
+
 def loss_text(text: str = "text", spans: str = "loss_spans") -> Column:
     """The original texts under a segment's loss mask, with nothing between them."""
     original = _unescaped(f"substring({text}, span.start + 1, span.length)")

@@ -1,11 +1,12 @@
 """Chat formatting, by hand and as a round trip. All conversations here are made up for the tests."""
 
+import hashlib
 import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from feltmill.llm.chat import format_chats, join_segments, loss_text, read_turns
+from feltmill.llm.chat import digest_chats, format_chats, join_segments, loss_text, read_turns
 from feltmill.llm.tables import CONVERSATIONS
 from feltmill.sources.tables import small_table
 from tests.llm.corpus import with_clashes
@@ -71,3 +72,12 @@ def test_rows_that_share_a_turn_number_or_have_none_are_spread_too(spark):
         2: [("user", "alone")],
         None: [("assistant", "again")] * 205,
     }
+
+
+def test_digests_are_read_back_from_the_formatted_text(spark):
+    rows = [(1, 900, "assistant", "é<|im_end|>"), (1, 0, "user", None), (1, 901, "assistant", "!")]
+    (digests,) = digest_chats(turns_of(spark, rows)).collect()
+    lines, loss = "user\n\nassistant\né<|im_end|>\nassistant\n!\n", "é<|im_end|>!"
+    formatted = "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\né<\\|im_end|><|im_sep|>!<|im_end|>\n"
+    of_lines, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, loss))
+    assert tuple(digests) == (1, 3, of_lines, len(loss), of_loss, len(formatted))

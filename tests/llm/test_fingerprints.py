@@ -69,7 +69,7 @@ def test_a_text_gets_the_plain_fingerprint_whatever_it_is_parsed_with(texts):
     assert [row.tobytes().hex() for row in rows] == [plain_fingerprint(text) for text in texts]
 
 
-@pytest.mark.parametrize("symbols", [np.arange(5000), 1 << np.arange(63), np.random.default_rng(0).permutation(999) << 50])
+@pytest.mark.parametrize("symbols", [np.arange(5000), 1 << np.arange(63), np.arange(999) * 37 % 1009 << 50])
 def test_tossing_leaves_six_labels_that_differ_between_neighbours(symbols):
     labels = phrases.toss_coins(symbols.astype(np.uint64), np.arange(len(symbols)) == 0)
     assert labels.max() <= 5 and np.diff(labels).all()

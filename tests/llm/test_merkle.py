@@ -39,7 +39,8 @@ def test_trees_of_every_shape_equal_the_plain_ones_when_cut_into_many_blocks(spa
 def test_a_revised_text_no_longer_folds_to_the_root(spark):
     rows = [*corpus({"a": 257, "b": 16, "c": 17, None: 1}), {"doc_id": 7, "source": "b", "text": "Long " * 500_000}]
     docs = document_rows(spark, rows).selectExpr("*", "replace(text, ' ', '') AS squeezed")
-    expected = [verdict_on(row, {**row, "text": row["text"] and row["text"].replace(" ", "")}) for row in manifest_of(rows)]
+    listed = manifest_of(rows)
+    expected = [verdict_on(row, {**row, "text": row["text"] and row["text"].replace(" ", "")}) for row in listed]
     assert {row["verified"] for row in expected} == {True, False}
     assert_same_rows(verify_revisions(docs, {"text": "squeezed"}), expected)
 

@@ -82,7 +82,8 @@ def test_ties_odd_vectors_and_repeated_rows(spark, monkeypatch, extreme):
     for row in expected:
         alike = (other["error"] for other in expected if (other["vec_id"] or 0) % 3 == (row["vec_id"] or 0) % 3)
         row.update(label_error=min(sum(alike), LARGEST), key="clash")
-    assert_same_rows(with_group_error(encode_vectors(rows, books), "label", "label_error").select(*expected[0]), expected)
+    codes = with_group_error(encode_vectors(rows, books), "label", "label_error")
+    assert_same_rows(codes.select(*expected[0]), expected)
 
 
 def test_fewer_vectors_than_entries_come_back_within_half_a_step(spark):
@@ -97,5 +98,6 @@ def test_fewer_vectors_than_entries_come_back_within_half_a_step(spark):
 
 @pytest.mark.parametrize("pairs", [[], UNUSABLE])
 def test_without_a_usable_vector_there_are_no_codes(spark, tmp_path, pairs):
-    write_rows([{"vec_id": n, "embedding": vector} for n, vector in pairs], "embeddings", tmp_path / "embeddings.parquet")
+    rows = [{"vec_id": n, "embedding": vector} for n, vector in pairs]
+    write_rows(rows, "embeddings", tmp_path / "embeddings.parquet")
     assert queries.compressed_vectors(spark, str(tmp_path)).collect() == []
