@@ -9,6 +9,7 @@ data, and finds spans that no labeler knows. A span's odds are the classifier's
 There are fewer than 8,000 possible kinds and votes, so the labelers are weighed on counts over all spans.
 """
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feltmill.functions.sql import derive
 from feltmill.llm.arrays import as_matrix, portions
 from feltmill.llm.pii_features import FEATURE_SLOTS, features_of
 from feltmill.llm.pii_labelers import LABELERS, Mention, votes_on
@@ -38,6 +40,9 @@ _PRIOR_VOTES, _PRIOR_SHARE = 10, 0.2
 # Labelers are taken to be better than chance, and never certain.
 _ACCURACY_RANGE = (0.55, 0.995)
 
+# The classifier's sample is drawn in strata of about this many spans, so that no kind is ranked in one task.
+_STRATUM_SPANS = 50
+
 _EM_STEPS, _DESCENT_STEPS, _RIDGE = 100, 300, 1.0
 
 
@@ -87,7 +92,9 @@ def fit_pii_model(docs: DataFrame, text: str = "text", sample_spans: int = 20_00
     counted = docs.select(F.make_valid_utf8(text)).mapInArrow(count_spans, columns)
     counted = materialize(counted.groupBy("kind", "votes", "features").agg(F.sum("spans").alias("spans")))
     totals = sorted(counted.groupBy("kind", "votes").sum("spans").collect())
-    sample = top_per_key(counted, ["kind"], ["xxhash64(votes, features)"], sample_spans, "draw").toArrow()
+    strata = math.ceil(sample_spans / _STRATUM_SPANS)
+    drawn = derive(derive(counted, draw="xxhash64(votes, features)"), stratum=f"pmod(draw, {strata})")
+    sample = top_per_key(drawn, ["kind", "stratum"], ["draw"], sample_spans // strata, "place").toArrow()
 
     model = PiiModel({}, {})
     for kind in {row.kind for row in totals}:
