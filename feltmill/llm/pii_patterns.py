@@ -46,6 +46,7 @@ KEY_PREFIXES = (
 
 # A secret can be of any length: a long token, with all its parts if dots or slashes divide it, or a quoted value.
 _LONG_TOKEN = re.compile(r"(?<![\w+-])[A-Za-z0-9_-]{20,}+(?:[./+]++[A-Za-z0-9_-]++)*+=?+=?+")
+_MARK_TOKEN_SIGNS = bytes(chr(byte) in string.ascii_letters + string.digits + "_-" for byte in range(256))
 _QUOTED_VALUE = re.compile(r"""[=:](?:(?<==)|(?<=["']:)|(?<=password:)) ?["']([^\s"']{8,}+)["']""")
 
 _NAME = re.compile(rf"{_CAPITAL}(?<!\w.){_SMALL}{{1,20}}+(?=( {_CAPITALISED}(?:-{_CAPITALISED})?)(?!\w))")
@@ -111,8 +112,8 @@ def _emails(text: str) -> Iterator[Span]:
 
 def _secrets(text: str) -> list[Span]:
     """Quoted values, and the long tokens that mix letters and digits, start like a key or are assigned."""
-    found = {match.span(1) for match in _QUOTED_VALUE.finditer(text)}
-    for match in _LONG_TOKEN.finditer(text):
+    found = {match.span(1) for match in _QUOTED_VALUE.finditer(text)} if "'" in text or '"' in text else set()
+    for match in _long_tokens(text):
         is_mixed = _has_digit(match[0]) and match[0].lower() != match[0].upper()
         is_assigned = text[max(match.start() - 3, 0) : match.start()].rstrip("'\" ").endswith((":", "="))
         if is_mixed or is_assigned or match[0].startswith(KEY_PREFIXES):
@@ -120,6 +121,15 @@ def _secrets(text: str) -> list[Span]:
     return [Span("secret", *span) for span in sorted(found)]
 
 
+def _long_tokens(text: str) -> Iterator[re.Match]:
+    """All matches of the pattern, which is tried only where a far quicker search has found a run long enough."""
+    marked, end = text.encode("ascii", "replace").translate(_MARK_TOKEN_SIGNS) + b"\0", 0
+    while (start := marked.find(b"\1" * 20, end)) >= 0:
+        if match := _LONG_TOKEN.match(text, start):
+            yield match
+        end = match.end() if match else marked.find(b"\0", start)
+
+
 def _has_digit(text: str) -> bool:
     return any(map(text.__contains__, string.digits))
 
