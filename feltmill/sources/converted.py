@@ -9,7 +9,7 @@ from feltmill.functions.clock import from_epoch_micros
 from feltmill.functions.sql import aliased
 from feltmill.schema import ARCHIVE, ddl
 from feltmill.sources import files
-from feltmill.sources.footers import NANOSECONDS, PARQUET_GLOB, Layout, layouts_in
+from feltmill.sources.footers import NANOSECONDS, NO_TIMES, PARQUET_GLOB, Layout, layouts_in
 from feltmill.sources.sinks import Session
 from feltmill.sources.tables import is_table, read_source_table, with_settings
 
@@ -99,7 +99,9 @@ def load_converted_folder(spark: SparkSession, folder: str) -> DataFrame:
 def _as_declared(session: SparkSession, folder: str, layout: Layout) -> DataFrame:
     types, values = {}, dict(_OWN_LINEAGE)
     for name, (column, kind) in layout.columns.items():
-        if kind == NANOSECONDS:
+        if kind == NO_TIMES:
+            values[name] = f"CAST(NULL AS {ARCHIVE[name]})"
+        elif kind == NANOSECONDS:
             types[column], values[name] = "bigint", from_epoch_micros(f"({column} - pmod({column}, 1000)) DIV 1000")
         else:
             types[column], values[name] = kind, f"CAST({column} AS {ARCHIVE[name]})"

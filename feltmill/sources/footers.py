@@ -21,8 +21,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PARQUET_GLOB = "*.parquet"
 
-# Stands for a timestamp in nanoseconds, for which Spark has no type.
-NANOSECONDS = "nanoseconds"
+# These stand for what Spark cannot read as timestamps: those in nanoseconds, and Parquet's null type.
+NANOSECONDS, NO_TIMES = "nanoseconds", "no times"
 
 # Parquet's physical types, and Spark's for them.
 _SPARK_TYPES = {
@@ -76,7 +76,7 @@ def _describe(declared: Mapping[str, str], spellings: Mapping[str, str], file: p
     stored = {_plain(name := leaf.path.split(".")[0]): (name, _spark_type(leaf)) for leaf in read_metadata(file).schema}
     found = {name: stored.get(_plain(name)) or stored.get(_plain(spellings.get(name, name))) for name in declared}
     found = {name: column for name, column in found.items() if column}
-    untyped = {"timestamp_ntz": NANOSECONDS} if any(kind == NANOSECONDS for _, kind in found.values()) else {}
+    untyped = {"timestamp_ntz": NANOSECONDS if any(kind == NANOSECONDS for _, kind in found.values()) else NO_TIMES}
     columns = {name: (own, kind or untyped.get(declared[name], declared[name])) for name, (own, kind) in found.items()}
     return json.dumps(columns).encode()
 

@@ -169,12 +169,14 @@ def test_files_of_different_writers_are_read_by_one_scan_per_layout(session, tmp
         stored = pa.schema([(field.name, types.get(field.name, field.type)) for field in declared.schema])
         pq.write_table(declared.cast(stored), tmp_path / name, **options)
         expected += rows
+    untyped = hand(seat("a", 1))
+    pq.write_table(pa.Table.from_pylist(untyped), tmp_path / "micros with untyped columns.parquet")
 
     loaded = read_converted(session, str(tmp_path))
     assert loaded.dtypes == list(ARCHIVE.items())
-    assert_same_rows(loaded, expected)
+    assert_same_rows(loaded, expected + untyped)
     loaded.select("hand_time_cet").explain()
-    assert capsys.readouterr().out.count("FileScan parquet") == 3
+    assert capsys.readouterr().out.count("FileScan parquet") == 4
 
 
 def test_a_file_that_is_no_converted_data_is_named(session, tmp_path):
