@@ -78,9 +78,9 @@ class Loads:
         """Carry out the pending load, if there is one. Every step can be repeated after a stop."""
         if not files.exists(self._spark, self._pending):
             return
-        spark, load = self._spark, self._read(self._pending)
+        load = self._read(self._pending)
         staged = f"{self._work}/staged/{load.staged}"
-        if not files.exists(spark, staged):
+        if not files.exists(self._spark, staged):
             raise FileNotFoundError(f"the pending load of {self._path!r} is not in the work folder {self._work!r}")
         signs = [posixpath.join(posixpath.dirname(name), STOP_SIGN) for name in load.retired[:1]]
         for name in signs:
@@ -88,7 +88,7 @@ class Loads:
         self._move_in(f"{staged}/new", self._path)
         for name in (*load.retired, *signs):
             self._move(f"{self._path}/{name}", f"{self._work}/superseded/{load.number}/{name}")
-        files.publish(spark, self._pending, self._record(load.number))
+        self._move(self._pending, self._record(load.number))
 
     def _move_in(self, source: str, target: str) -> None:
         """A new partition moves as a whole, and one that exists takes the files one by one."""
@@ -96,11 +96,15 @@ class Loads:
             if files.is_folder(self._spark, f"{target}/{name}"):
                 self._move_in(f"{source}/{name}", f"{target}/{name}")
             else:
-                files.publish(self._spark, f"{source}/{name}", f"{target}/{name}")
+                self._move(f"{source}/{name}", f"{target}/{name}")
 
     def _move(self, source: str, target: str) -> None:
+        """An object store renames by copying, so a stop can leave both; the source is then set aside."""
         if files.exists(self._spark, source):
-            files.publish(self._spark, source, target)
+            try:
+                files.publish(self._spark, source, target)
+            except FileExistsError:
+                files.publish(self._spark, source, f"{self._work}/superseded/copied-{uuid.uuid4().hex}")
 
     def _record(self, number: int) -> str:
         return f"{self._work}/loads/{number}"

@@ -1,10 +1,11 @@
 """A star schema, plain or shared, that equals the batch model of all rows so far."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feltmill.functions.sql import struct
 from feltmill.model.dimensions import first_hand_rows, traced_hands
 from feltmill.model.fact import fact_player_action
 from feltmill.model.rows import kept_rows, rejected_rows, usable_rows
@@ -16,6 +17,7 @@ from feltmill.privacy.pseudonyms import pseudonymizer
 from feltmill.privacy.report import REPORT_FILE, report_text
 from feltmill.schema import (
     ARCHIVE,
+    BUILT_BY,
     DIM_FINAL_RANK,
     DIM_HAND,
     DIM_TOURNAMENT,
@@ -38,7 +40,8 @@ class _HandTables:
     """The fact table and the two dimensions whose rows depend on which copy of a hand counts.
 
     A later batch can bring the rest of a hand, or a copy that comes earlier in file order. So the
-    state keeps the first copy of everything, and whatever a batch touches is rebuilt from there.
+    state keeps the first copy of everything, and the hands in which a batch changes that are rebuilt
+    from there. A later copy, such as most of a log that has grown, is known by its key and origin alone.
     """
 
     def __init__(
@@ -55,23 +58,36 @@ class _HandTables:
         tournaments = (self._tournaments, self.tables[DIM_TOURNAMENT])
         run_together(
             rows.sparkSession,
-            partial(self._update_fact, rows, batch_id),
-            partial(self._update_hands, rows, batch_id),
+            partial(self._update, FACT, fact_player_action, self._players, kept_rows(rows), PLAYER_HAND_KEY, batch_id),
+            partial(self._update, DIM_HAND, _untraced, self._hands, traced_hands(rows), OWNER_HAND_KEY, batch_id),
             partial(upsert_tournaments, rows, *tournaments, batch_id, self._publish),
         )
 
-    def _update_fact(self, rows: DataFrame, batch_id: int) -> None:
-        self._players.merge(kept_rows(rows), PLAYER_HAND_KEY, kept_rows, batch_id)
-        touched = usable_rows(rows).select(*HAND_KEY)
-        refresh(self.tables[FACT], self._players, touched, fact_player_action, batch_id, self._publish)
-
-    def _update_hands(self, rows: DataFrame, batch_id: int) -> None:
-        def untraced(hands: DataFrame) -> DataFrame:
-            return hands.drop(*FILE_ORDER)
-
-        self._hands.merge(traced_hands(rows), OWNER_HAND_KEY, first_hand_rows, batch_id)
-        touched = usable_rows(rows).select(*OWNER_HAND_KEY)
-        refresh(self.tables[DIM_HAND], self._hands, touched, untraced, batch_id, self._publish)
+    def _update(
+        self, name: str, build: Transform, state: ParquetTable, rows: DataFrame, key: Sequence[str], batch_id: int
+    ) -> None:
+        """The table goes first: it needs the state as it was before this batch, also after a stop."""
+        if state.has_batch(batch_id):
+            return
+        with cached(rows) as incoming, cached(_before_stored(incoming, state, key)) as firsts:
+            if not self.tables[name].has_batch(batch_id):
+                touched = firsts.select(*BUILT_BY[name]).distinct()
+                known = firsts.unionByName(state.matching(touched)) if state.loads else firsts
+                self.tables[name].replace(self._publish(touched), self._publish(build(known)), batch_id)
+            state.replace(firsts.select(*key), firsts, batch_id)
+
+
+def _before_stored(rows: DataFrame, state: ParquetTable, key: Sequence[str]) -> DataFrame:
+    """The rows whose key is new, or that come before its stored row in file order."""
+    if not state.loads:
+        return rows
+    origin = struct(*FILE_ORDER)
+    stored = state.matching(rows.select(*key)).selectExpr(*key, f"{origin} AS stored")
+    return rows.join(stored, list(key), "left").where(f"stored IS NULL OR {origin} < stored").drop("stored")
+
+
+def _untraced(hands: DataFrame) -> DataFrame:
+    return first_hand_rows(hands).drop(*FILE_ORDER)
 
 
 class LiveStar:

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("scratch")))
         .config(PARTITIONS_SETTING, "3")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.ui.enabled", "false")

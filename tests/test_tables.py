@@ -2,6 +2,7 @@
 
 import contextlib
 import itertools
+import shutil
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 
 from feltmill.parsing.convert import convert_logs
 from feltmill.plans.share import SharedStar
-from feltmill.schema import FACT, HAND_KEY, OWNER_HAND_KEY, PLAYER_HAND_KEY, STAR_KEYS
+from feltmill.schema import FACT, FILE_ORDER, HAND_KEY, OWNER_HAND_KEY, PLAYER_HAND_KEY, STAR_KEYS
 from feltmill.sources import files, partitioned
 from feltmill.sources.loads import PENDING
 from feltmill.sources.partitioned import FILE_ROWS_SETTING, PARTITIONS_SETTING, ParquetTable, Partitioning, by_hash
@@ -95,7 +96,8 @@ def test_a_stream_merges_its_small_files_now_and_then(spark, tmp_path, monkeypat
     assert stored_counts(tmp_path / "counts") == [(n, 1) for n in range(9)]
 
 
-def test_a_batch_counts_once_wherever_its_renames_are_stopped(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("renames_copy", [False, True])
+def test_a_batch_counts_once_wherever_its_renames_are_stopped(spark, tmp_path, monkeypatch, renames_copy):
     folder, publish = tmp_path / "counts", files.publish
     table = counts_table(spark, folder)
     with pytest.raises(FileNotFoundError):
@@ -105,7 +107,12 @@ def test_a_batch_counts_once_wherever_its_renames_are_stopped(spark, tmp_path, m
     before, after = stored_counts(folder), [(1, 1), (2, 2), (3, 2), (4, 1), (33, 1)]
 
     def publish_then_stop(session, staged, final):
-        publish(session, staged, final)
+        source, target = (Path(path.removeprefix("file:")) for path in (staged, final))
+        if renames_copy and not target.exists() and "copied-" not in final:
+            target.parent.mkdir(parents=True, exist_ok=True)
+            (shutil.copytree if source.is_dir() else shutil.copy)(source, target)
+        else:
+            publish(session, staged, final)
         if "/staged/" not in final:
             raise KeyboardInterrupt
 
@@ -130,9 +137,11 @@ def test_a_batch_counts_once_wherever_its_renames_are_stopped(spark, tmp_path, m
         ParquetTable(spark, table.path, work=str(tmp_path / "elsewhere")).append(counts(spark, 7, 7))
 
 
-def test_a_losing_copy_of_a_hand_changes_no_fact_file(spark, tmp_path):
+def test_a_losing_copy_of_a_hand_is_known_by_its_origin_and_changes_no_fact_file(spark, tmp_path):
     star = LiveStar(spark, str(tmp_path))
     star.apply(archive(spark, hand(seat("a", 1, play="bets 5"))), 0)
+    spoil(data_files(tmp_path / FACT))
+    spoil(data_files(tmp_path / "_state/kept_rows"), [*PLAYER_HAND_KEY, *FILE_ORDER])
     before = set((tmp_path / FACT).rglob("*"))
     star.apply(archive(spark, hand(seat("a", 1, play="bets 9"), owner_name="z")), 1)
     assert set((tmp_path / FACT).rglob("*")) == before
