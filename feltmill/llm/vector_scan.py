@@ -55,8 +55,10 @@ class Best:
 
     def offer(self, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in rows that were not offered before, apart from the query's own."""
-        worthy = (scores >= self.bar) & (ids != self.query_id)
-        if worthy.any():
+        worthy = np.flatnonzero((scores >= self.bar) & (ids != self.query_id))
+        if len(worthy) > self.k:
+            worthy = worthy[scores[worthy] >= np.partition(scores[worthy], -self.k)[-self.k]]
+        if len(worthy):
             ids, scores = np.concatenate([self.ids, ids[worthy]]), np.concatenate([self.scores, scores[worthy]])
             order = np.lexsort((ids, -scores))[: self.k]
             self.ids, self.scores = ids[order], scores[order]
