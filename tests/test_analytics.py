@@ -22,7 +22,7 @@ from tests.support.archive import archive, given_folder, hand, seat
 from tests.support.compare import assert_same_rows, computed_together, picked, rows_of
 from tests.support.plain_poker import equity
 from tests.support.plain_ranking import plain_components, plain_page_rank, plain_strengths
-from tests.support.plain_sql import defined, stored_rows
+from tests.support.plain_sql import defined, defined_over, stored_rows
 
 MODELS = {"flop_win_model": "won", "fold_to_bet_model": "folded", "revealed_strength_model": "improved"}
 OTHERS = [
@@ -316,3 +316,15 @@ def test_prize_equity_is_the_expected_prize_over_all_finishing_orders(spark):
             for place, (name, stack) in enumerate(stacks.items(), 1)
         ],
     )
+
+
+def test_the_league_screen_tests_every_pair_that_met_and_suspects_few(spark):
+    tables = defaultdict(set)
+    for row in defined_over("kept_rows", stored_rows(given_folder("sf0.01"), "league_hands")):
+        tables[row["tourn_id"], row["hand_id"]].add(row["player"])
+    met = {pair for players in tables.values() for pair in combinations(sorted(players), 2)}
+    pairs = rows_of(queries.league_collusion_screening(spark, given_folder("sf0.01")))
+    assert sorted((pair["player_a"], pair["player_b"]) for pair in pairs) == sorted(met)
+    assert all(0 <= pair["p_value"] <= pair["adjusted_p"] <= 1 for pair in pairs)
+    assert all(pair["suspicious"] == (pair["ring"] is not None) for pair in pairs)
+    assert sum(pair["suspicious"] for pair in pairs) <= 4
