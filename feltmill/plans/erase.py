@@ -13,7 +13,6 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from feltmill.functions.sql import derive
 from feltmill.model.fact import fact_player_action
 from feltmill.model.rows import usable_rows
 from feltmill.operators.joins import lookup, with_keys, without_keys

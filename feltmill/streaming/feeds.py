@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from feltmill.functions.sql import literal
 from feltmill.schema import ARCHIVE, HAND_LOGS, ddl

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.functions.sql import struct
 from feltmill.model.dimensions import first_hand_rows, traced_hands
 from feltmill.model.fact import fact_player_action
-from feltmill.model.rows import kept_rows, rejected_rows, usable_rows
+from feltmill.model.rows import kept_rows, rejected_rows
 from feltmill.parsing.convert import in_order_of_arrival
 from feltmill.plans.share import SharedStar
-from feltmill.plans.upserts import refresh, star_table, unchanged, upsert_final_ranks, upsert_tournaments
+from feltmill.plans.upserts import star_table, unchanged, upsert_final_ranks, upsert_tournaments
 from feltmill.privacy.anonymize import anonymize
 from feltmill.privacy.pseudonyms import pseudonymizer
 from feltmill.privacy.report import REPORT_FILE, report_text
