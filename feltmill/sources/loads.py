@@ -53,11 +53,11 @@ class Loads:
                 step //= 2
         return self._read(self._record(self._finished)) if self._finished else Load()
 
-    def scan(self) -> DataFrame:
-        """The rows, each with its :data:`FILE`. It changes nothing, and so refuses a table in mid-load."""
+    def scan(self, partition: str = "") -> DataFrame:
+        """All rows or one partition's, each with its :data:`FILE`. It changes nothing, so a pending load fails it."""
         if files.exists(self._spark, self._pending):
             raise OSError(f"a load of {self._path!r} is pending; if its job has stopped, run that again")
-        rows = self._spark.read.load(files.escaped(self._path), "parquet", self._schema)
+        rows = self._spark.read.load(files.escaped(f"{self._path}/{partition}"), "parquet", self._schema)
         self._schema, name = rows.schema, f"substring_index(_metadata.file_path, '/', -{self._depth})"
         return rows.selectExpr("*", f"{files.decoded(name)} AS {FILE}")
 

@@ -32,6 +32,9 @@ DEFAULT_FILE_ROWS = 2_000_000
 # A table that follows a stream merges its small files after every so many batches.
 BATCHES_PER_COMPACTION = 50
 
+# A load with up to this many tournaments, or other leading keys, names them in the scan's filter.
+MAX_NAMED_KEYS = 5_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -68,6 +71,8 @@ class ParquetTable:
 
     A load may name the ``batch_id`` of its stream, and is skipped if that was the last one, so a replay
     doubles nothing. Replaced files are kept in ``<work>/superseded``; by default ``work`` lies beside the table.
+
+    A table of deltas, which its readers add up, names that sum as ``fold``. It then shrinks when it is compacted.
     """
 
     def __init__(
@@ -78,9 +83,10 @@ class ParquetTable:
         order: Sequence[str] = (),
         work: str | None = None,
         together: Sequence[str] = (),
+        fold: Transform | None = None,
     ) -> None:
         parent, _, name = files.qualified(spark, path).rpartition("/")
-        self._spark, self.path, self._partitioning = spark, path, partitioning
+        self._spark, self.path, self._partitioning, self._fold = spark, path, partitioning, fold
         self._order = order or (partitioning.columns if partitioning else ())
         self._together, self._work = together or self._order, work or f"{parent}/_work/{name}"
         self._loads = Loads(spark, path, self._work, depth=2)
@@ -98,8 +104,11 @@ class ParquetTable:
         return self._scan().drop(PART, FILE)
 
     def last_load(self) -> DataFrame:
-        """The rows that the latest load added to a table without a partitioning."""
-        return self._scan().where(f"{PART} = {self.loads - 1}").drop(PART, FILE)
+        """The rows that the latest load added to a table without a partitioning, from its own folder alone."""
+        partition = f"{PART}={self.loads - 1}"
+        if not files.exists(self._spark, f"{self.path}/{partition}"):
+            return self.read().limit(0)
+        return self._loads.scan(partition).drop(PART, FILE)
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows that agree with one of ``keys`` in its columns. Of other files, only those columns are read."""
@@ -157,7 +166,8 @@ class ParquetTable:
         table = self._scan()
         small = table.groupBy(PART, FILE).count().where(f"2 * count < {self._file_rows}")
         if merged := files_of(derive(small, others=f"count(*) OVER (PARTITION BY {PART}) - 1").where("others > 0")):
-            self._load(in_files(table, merged).drop(PART, FILE), merged, None)
+            rows = in_files(table, merged).drop(PART, FILE)
+            self._load(self._fold(rows) if self._fold else rows, merged, None)
 
     def _upsert(self, keys: DataFrame, rows: DataFrame, combine: Transform | None, batch_id: int | None) -> None:
         table = self._scan()
@@ -179,19 +189,35 @@ class ParquetTable:
             self._load(staying.unionByName(without_keys(new, unchanged, size)), retired, batch_id)
 
     def _near(self, table: DataFrame, keys: DataFrame) -> tuple[DataFrame, int]:
-        """The partitions and row groups of a scan that can hold some distinct keys, and the number of these."""
+        """The partitions and row groups of a scan that can hold some distinct keys, and the number of these.
+
+        Parquet skips a row group whose range or dictionary has none of the values that a filter names. That
+        works for scattered keys too, such as pseudonyms, or a late tournament among recent ones.
+        """
         if not self._partitioning or not set(self._partitioning.columns) <= set(keys.columns):
             return table, keys.count()
         first = self._partitioning.columns[0]
-        size, parts, *ends = keys.selectExpr(
-            "count(*)", f"collect_set({self._part})", f"string(min({first}))", f"string(max({first}))"
-        ).first()
+        kind = dict(table.dtypes)[first]
+
+        def typed(value: str) -> str:
+            return f"CAST({literal(value)} AS {kind})"
+
+        placed = keys.selectExpr(f"{self._part} AS {PART}", f"{first} AS value")
+        counted = placed.groupBy(PART, "value").count().selectExpr(PART, "string(value)", "count")
+        if len(few := counted.take(MAX_NAMED_KEYS + 1)) <= MAX_NAMED_KEYS:
+            size = sum(count for *_, count in few)
+            parts = {part for part, value, _ in few if value is not None}
+            values = sorted({typed(value) for _, value, _ in few if value is not None})
+            condition = f"{first} IN ({', '.join(values)})"
+        else:
+            size, parts, *ends = placed.selectExpr(
+                "count(*)", f"collect_set({PART})", "string(min(value))", "string(max(value))"
+            ).first()
+            is_range = parts and self._partitioning.rises
+            condition = f"{first} BETWEEN {' AND '.join(map(typed, ends))}" if is_range else "true"
         if not parts:
             return table.where("false"), size
-        if self._partitioning.rises:
-            least, greatest = (f"CAST({literal(end)} AS {dict(table.dtypes)[first]})" for end in ends)
-            table = table.where(f"{first} BETWEEN {least} AND {greatest}")
-        return table.where(f"{PART} IN ({', '.join(map(str, parts))})"), size
+        return table.where(condition).where(f"{PART} IN ({', '.join(map(str, sorted(parts)))})"), size
 
     def _load(self, rows: DataFrame, retired: Sequence[str], batch_id: int | None) -> None:
         self._loads.add(partial(self._write, rows, bool(retired) or not self.loads), retired, batch_id)

@@ -55,20 +55,20 @@ class DistinctHands:
     """One converted row per player and hand in ``table``: the copy that arrived first.
 
     Further copies are counted in ``repeats``, to which each batch only appends. So a hand that is logged
-    again neither reads nor writes a converted column; only an earlier copy replaces a stored row.
+    again neither reads nor writes a converted column; only an earlier copy replaces a stored row. A growing
+    log repeats its hands in every batch, so compaction adds up the counts in the files that it merges.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.table, self.repeats = (
-            ParquetTable(spark, f"{folder}/{name}", BY_TOURNAMENT, PLAYER_HAND_KEY, together=HAND_KEY)
-            for name in ("distinct_rows", "repeats")
+            ParquetTable(spark, f"{folder}/{name}", BY_TOURNAMENT, PLAYER_HAND_KEY, together=HAND_KEY, fold=fold)
+            for name, fold in [("distinct_rows", None), ("repeats", _summed_repeats)]
         )
         self.quarantine = ParquetTable(spark, f"{folder}/{REJECTED_ROWS}")
 
     def read(self) -> DataFrame:
         """The stored rows, each with the number of its ``copies`` so far."""
-        counts = self.repeats.read().groupBy(*PLAYER_HAND_KEY).agg(*named(repeats="sum(repeats)"))
-        counted = self.table.read().join(counts, list(PLAYER_HAND_KEY), "left")
+        counted = self.table.read().join(_summed_repeats(self.repeats.read()), list(PLAYER_HAND_KEY), "left")
         return derive(counted, copies="1 + coalesce(repeats, 0)").drop("repeats")
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -93,3 +93,7 @@ class DistinctHands:
             winners = compared.where("stored IS NULL OR earliest < stored").select(key)
             firsts = first_per_key(rows, key, ARRIVAL_ORDER).join(winners, key, "left_semi").selectExpr(*rows.columns)
             self.table.replace(compared.where("earliest < stored").select(key), firsts, batch_id)
+
+
+def _summed_repeats(repeats: DataFrame) -> DataFrame:
+    return repeats.groupBy(*PLAYER_HAND_KEY).agg(*named(repeats="sum(repeats)"))

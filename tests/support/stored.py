@@ -10,7 +10,7 @@ def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def spoil(paths: Iterable[Path], spared: Collection[str] = ()) -> None:
+def spoil(paths: Iterable[Path], spared: Collection[str] = (), spare_dictionaries: bool = False) -> None:
     """Deliberately corrupt the pages of all columns but the spared ones, so that reading them fails."""
     for path in paths:
         metadata, content = pq.read_metadata(path), bytearray(path.read_bytes())
@@ -18,6 +18,8 @@ def spoil(paths: Iterable[Path], spared: Collection[str] = ()) -> None:
             for chunk in map(group.column, range(group.num_columns)):
                 if chunk.path_in_schema not in spared:
                     start = chunk.dictionary_page_offset or chunk.data_page_offset
-                    content[start : start + chunk.total_compressed_size] = bytes(chunk.total_compressed_size)
+                    end = start + chunk.total_compressed_size
+                    start = chunk.data_page_offset if spare_dictionaries else start
+                    content[start:end] = bytes(end - start)
         path.write_bytes(content)
         path.with_name(f".{path.name}.crc").unlink(missing_ok=True)

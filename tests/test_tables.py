@@ -78,7 +78,9 @@ def test_files_cover_ranges_of_keys_and_a_changed_key_costs_one_of_them(spark, t
     assert stored_counts(folder) == [(n, 1 + (n % 1000 == 0)) for n in range(10_000)]
 
 
-def test_row_groups_outside_the_range_of_a_load_are_not_read_at_all(spark, tmp_path):
+@pytest.mark.parametrize("named_keys", [0, 100])
+def test_row_groups_outside_the_range_of_a_load_are_not_read_at_all(spark, tmp_path, monkeypatch, named_keys):
+    monkeypatch.setattr(partitioned, "MAX_NAMED_KEYS", named_keys)
     table = ParquetTable(spark, str(tmp_path / "counts"), Partitioning(["id"], "id"))
     table.append(counts(spark, 0, 9))
     spoil(data_files(tmp_path / "counts"))
@@ -87,6 +89,60 @@ def test_row_groups_outside_the_range_of_a_load_are_not_read_at_all(spark, tmp_p
     assert rows_of(table.matching(counts(spark, 12, 13).select("id"))) == [{"id": 12, "seen": 2}]
 
 
+def test_scattered_keys_read_no_row_of_the_files_between_them(spark, tmp_path):
+    def hands_of(tournaments, seen: int):
+        rows = spark.range(300 * 50, numPartitions=1).where(f"id DIV 50 IN {tuple(tournaments)}")
+        return rows.selectExpr("md5(string(id DIV 50)) AS tournament", "id", f"{seen}L AS seen")
+
+    session, folder = with_settings(spark, {FILE_ROWS_SETTING: "250"}), tmp_path / "hashed"
+    table = ParquetTable(session, str(folder), by_hash("tournament"))
+    table.append(hands_of(range(200), 1))
+    changed = range(0, 300, 15)
+    held = {path: {n // 50 for n in pq.read_table(path)["id"].to_pylist()} for path in data_files(folder)}
+    others = {path for path, tournaments in held.items() if tournaments.isdisjoint(changed)}
+    assert len(others) >= 25
+    spoil(others, spare_dictionaries=True)
+
+    keys = hands_of(changed, 2).select("tournament", "id")
+    table.replace(keys, hands_of(changed, 2))
+    assert others <= data_files(folder)
+    assert [row["seen"] for row in rows_of(table.matching(keys))] == [2] * 50 * len(changed)
+
+
+@pytest.mark.parametrize("named_keys", [0, 100])
+def test_odd_keys_are_found_whether_or_not_the_scan_names_them(spark, tmp_path, monkeypatch, named_keys):
+    monkeypatch.setattr(partitioned, "MAX_NAMED_KEYS", named_keys)
+    # Made-up nicknames that could be taken for SQL, or for variables that Spark fills in.
+    names = ["", "it's", "back\\slash", "${java.version}", "${system:user.dir}", "two\nlines", "NULL", "🙂"]
+    rows = spark.createDataFrame([(name, 1) for name in names], "id string, seen bigint")
+    table = ParquetTable(spark, str(tmp_path / "players"), by_hash("id"))
+    for _ in range(2):
+        table.merge(rows, ["id"], summed)
+    assert stored_counts(tmp_path / "players") == [(name, 2) for name in sorted(names)]
+    for no_keys in (rows.select("id").limit(0), rows.selectExpr("string(NULL) AS id")):
+        assert table.matching(no_keys).collect() == []
+
+
+def test_the_last_load_is_read_without_listing_the_earlier_ones(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path / "log"))
+    for first in (0, 10):
+        table.append(counts(spark, first, first + 1))
+    assert sorted(map(tuple, table.last_load().collect())) == [(10, 1), (11, 1)]
+    assert {Path(path).parent.name for path in table.last_load().inputFiles()} == {"part=1"}
+    assert table.read().count() == 4
+    table.append(counts(spark, 1, 0))
+    assert table.last_load().columns == ["id", "seen"] and table.last_load().collect() == []
+
+
+def test_compaction_adds_up_the_counts_of_a_hand_that_every_batch_repeats(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioned, "BATCHES_PER_COMPACTION", 2)
+    distinct = DistinctHands(spark, str(tmp_path))
+    for batch_id in (0, 1, 2, 2):
+        distinct.apply(arrivals(spark, 1 + batch_id, [1, 1]), batch_id)
+    assert pq.read_table(tmp_path / "repeats")["repeats"].to_pylist() == [5, 5]
+    assert [row["copies"] for row in rows_of(distinct.read())] == [6, 6]
+
+
 def test_a_stream_merges_its_small_files_now_and_then(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(partitioned, "BATCHES_PER_COMPACTION", 2)
     table = ParquetTable(spark, str(tmp_path / "counts"), Partitioning(["id"], "id"))
