@@ -82,7 +82,7 @@ def read_folders(spark: SparkSession, folders: Sequence[str], glob: str, file_fo
     paths = [escaped(folder) for folder in folders]
     found = spark.read.load(paths, file_format, pathGlobFilter=glob, recursiveFileLookup=True, **options)
     depths = {str(len(re.findall("[^/]+", folder)) + 1) for folder in folders}
-    return found.where(f"regexp_count(_metadata.file_path, '[^/]+') IN ({', '.join(depths)})")
+    return found.where(f"regexp_count(_metadata.file_path, '[^/]+') IN ({', '.join(depths)})") if depths else found
 
 
 def listed_paths(scan: DataFrame) -> DataFrame:

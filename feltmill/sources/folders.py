@@ -13,13 +13,14 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache, partial
-from itertools import batched, pairwise
+from itertools import batched, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Set this to false if Python workers cannot reach the storage, for lack of credentials for example.
 DIRECT_SETTING = "spark.feltmill.folders.direct"
 
+# Spark's bound on a file that becomes one value, 2 GB by default. A longer file is reported as unreadable.
+MAX_LENGTH_SETTING = "spark.sql.sources.binaryFile.maxLength"
+
 # The time is in microseconds; the location is whatever the listing needs to find the file again.
 LISTED = {"folder": "string", "file_name": "string", "length": "bigint", "modified": "bigint", "location": "string"}
 
@@ -60,7 +64,11 @@ class Listing(NamedTuple):
 
 
 class Folders:
-    """The files that match a glob and lie directly in one of some folders. Fails at once if one is missing."""
+    """The files that match a glob and lie directly in one of some folders.
+
+    Fails at once if a folder is missing. One that vanishes later has no files until it is back, so that it
+    does not hold up the others.
+    """
 
     def __init__(self, spark: SparkSession, folders: Sequence[str], glob: str) -> None:
         self._spark, self._glob = spark, glob
@@ -88,8 +96,7 @@ class Folders:
             "spark.sql.files.openCostInBytes": str(_OPENING_BYTES),
         }
         session = with_settings(self._spark, settings)
-        tolerant = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-        scan = files.read_folders(session, list(self._names), self._glob, "binaryFile", **tolerant)
+        scan = self._scan(session)
         names = [{"parent": location, "folder": name} for location, name in self._names.items()]
         folders = F.broadcast(small_table(session, names, {"parent": "string", "folder": "string"}))
 
@@ -102,12 +109,24 @@ class Folders:
         everything = in_folders(files.listed_paths(scan)).select(*PATH_KEY)
         self._require_all_seen(everything)
         listed = everything.join(filled.drop("content"), list(PATH_KEY), "left").fillna(0, ["length"])
-        return listed, partial(_read_from_scan, filled)
+        return listed, partial(_read_from_scan, filled.where(f"length <= {_max_length(session)}"))
+
+    def _scan(self, session: SparkSession) -> DataFrame:
+        """Only if Spark misses a folder are they asked for one by one."""
+        tolerant = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+        scan_of = partial(files.read_folders, session, glob=self._glob, file_format="binaryFile", **tolerant)
+        try:
+            return scan_of(list(self._names))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return scan_of([location for location in self._names if files.is_folder(session, location)])
 
     def _require_all_seen(self, seen: DataFrame) -> None:
         """The JVM skips local files without a word if its locale cannot spell their names."""
         local = {_split(location)[2]: name for location, name in self._names.items() if location.startswith("file:")}
-        present = sum(len(fnmatch.filter(next(os.walk(folder))[2], self._glob)) for folder in local)
+        top_levels = (names for folder in local for _, _, names in islice(os.walk(folder), 1))
+        present = sum(len(fnmatch.filter(names, self._glob)) for names in top_levels)
         if present and present > seen.where(f"folder IN ({literals(local.values())})").count():
             raise OSError("Spark cannot see some files of a local folder; names and locale (LC_ALL) must be UTF-8")
 
@@ -118,7 +137,7 @@ def _read_by_name(listed: DataFrame, chosen: DataFrame | None = None, extract: E
     cores = chosen.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(count, cores), (size + count * _OPENING_BYTES) // _TASK_BYTES + 1)
     return chosen.repartition(tasks, "location").mapInArrow(
-        partial(_read_files, extract), ddl({**LISTED, "raw_bytes": "binary"})
+        partial(_read_files, extract, _max_length(chosen.sparkSession)), ddl({**LISTED, "raw_bytes": "binary"})
     )
 
 
@@ -140,6 +159,10 @@ def _read_from_scan(
     return read.unionByName(derive(missing, raw_bytes=f"if(length = 0 AND {extract is None}, X'', NULL)"))
 
 
+def _max_length(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_LENGTH_SETTING))
+
+
 def _split(location: str) -> tuple[str, str, str]:
     """The scheme, authority and path of a qualified Hadoop path."""
     return re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
@@ -172,7 +195,8 @@ def _list_folders(
     store = cache(_arrow_store)
     for location, folder in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
         file_system, path = _for_arrow(location, store)
-        entries = ((_name_of(entry), entry) for entry in file_system.get_file_info(FileSelector(path)))
+        children = FileSelector(path, allow_not_found=True)
+        entries = ((_name_of(entry), entry) for entry in file_system.get_file_info(children))
         rows = (
             (folder, name, entry.size, entry.mtime_ns and entry.mtime_ns // 1000, f"{location}/{name}")
             for name, entry in entries
@@ -190,12 +214,14 @@ def _name_of(entry: FileInfo) -> str:
         return error.object.decode(errors="backslashreplace")
 
 
-def _read_files(extract: Extract | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    extract: Extract | None, max_length: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     store = cache(_arrow_store)
 
     def read(file: dict) -> bytes | None:
         # Pipes and devices have no length, and opening one could wait forever.
-        if file["length"] is None:
+        if file["length"] is None or (not extract and file["length"] > max_length):
             return None
         file_system, path = _for_arrow(file["location"], store)
         return _attempt(partial(file_system.open_input_file, path), extract)

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from feltmill.schema import ARCHIVE, CONVERTED, HAND_LOGS
 from feltmill.sources.converted import PANDAS_NAMES, read_converted
-from feltmill.sources.folders import DIRECT_SETTING, Folders
+from feltmill.sources.folders import DIRECT_SETTING, MAX_LENGTH_SETTING, Folders
 from feltmill.sources.logs import LOG_GLOB, Inbox, read_logs
 from feltmill.sources.tables import arrow_schema, with_settings
 from tests.support.archive import hand, seat
@@ -70,6 +70,24 @@ def test_no_exchange_carries_content_and_a_file_that_vanishes_is_unreadable(sess
     assert not is_direct or "LocalTableScan" not in plan and "binaryFile" not in plan
 
 
+def test_a_file_too_long_for_one_value_is_unreadable_and_stops_nothing(session, tmp_path):
+    for name, text in {"HH1.txt": "x" * 10, "HH2.txt": "x" * 11}.items():
+        (tmp_path / name).write_text(text)
+    logs = read_logs(with_settings(session, {MAX_LENGTH_SETTING: "10"}), str(tmp_path))
+    assert dict(logs.select("file_name", "raw_bytes").collect()) == {"HH1.txt": b"x" * 10, "HH2.txt": None}
+
+
+def test_a_folder_that_vanishes_holds_up_no_other_and_counts_again_when_it_is_back(session, tmp_path):
+    for owner in ("ann", "bob"):
+        (tmp_path / owner).mkdir()
+        (tmp_path / owner / "HH1.txt").write_text(owner)
+    folders = Folders(session, [str(tmp_path / "ann"), str(tmp_path / "bob")], LOG_GLOB)
+    for old, new, expected in [("ann", "away", [b"bob"]), ("bob", "gone", []), ("away", "ann", [b"ann"])]:
+        (tmp_path / old).rename(tmp_path / new)
+        with folders.listing() as listing:
+            assert [row["raw_bytes"] for row in rows_of(listing.read())] == expected
+
+
 def test_a_file_system_that_only_hadoop_knows_is_read_through_spark(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     for name, text in {"HH1.txt": "log", "HH2.txt": ""}.items():
