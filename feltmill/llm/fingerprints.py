@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feltmill.llm.arrays import offsets_of, portions, utf8_bytes
 from feltmill.llm.identity import one_row_per_id
-from feltmill.llm.phrases import parse
+from feltmill.llm.phrases import parse, parse_in_windows
 from feltmill.llm.successors import with_next
 
 # Eight bytes for the whole text's name and two per bin. The likeness has a standard error below 0.05.
@@ -24,7 +24,7 @@ MIN_PHRASE_BYTES = 8
 
 _PHRASE = {"level": pa.int32(), "start": pa.int32(), "length": pa.int32(), "name": pa.int64()}
 
-# Parsing takes some fifty times a text's size, so portions are smaller than usual.
+# Parsing takes some fifty times the bytes that it works on, so portions are smaller than usual.
 _PORTION_BYTES = 256 << 10
 
 _NO_NAME = np.iinfo(np.uint64).max
@@ -33,7 +33,8 @@ _NO_NAME = np.iinfo(np.uint64).max
 def fingerprint(text: str, min_phrase_bytes: int = MIN_PHRASE_BYTES) -> Column:
     """:data:`FINGERPRINT_BYTES` bytes for each whole text of a column, however long, that depend on nothing else.
 
-    Equal texts have equal fingerprints. A null text is empty, and its fingerprint is all zeros.
+    Equal texts have equal fingerprints. A null text is empty, and its fingerprint is all zeros. Besides the
+    text itself, the memory needed does not grow with its length.
     """
 
     @F.arrow_udf("binary")
@@ -106,7 +107,7 @@ def compare_edits(docs: DataFrame, edited: str) -> DataFrame:
 def fingerprint_rows(texts: pa.StringArray, min_phrase_bytes: int = MIN_PHRASE_BYTES) -> np.ndarray:
     """The fingerprints of texts without nulls, as the rows of a matrix of bytes. An unused bin is 0."""
     wholes, least = np.zeros((len(texts), 1), ">u8"), np.full(len(texts) * BINS, _NO_NAME, np.uint64)
-    for level in parse(*utf8_bytes(texts)):
+    for level in parse_in_windows(*utf8_bytes(texts), _PORTION_BYTES):
         wholes[level.owners[level.is_whole], 0] = level.names[level.is_whole]
         sampled = np.flatnonzero((level.lengths >= min_phrase_bytes) | level.is_whole)
         names = level.names[sampled]

@@ -4,9 +4,12 @@ Each level makes one symbol of every run of equal ones, and cuts what is left in
 from deterministic coin tossing (Cole and Vishkin, 1986), and depend on no more than the five symbols
 before and the one after. A phrase is named by a hash of its symbols, and is a symbol of the next level.
 So equal stretches get equal names at every level, wherever they stand, but for a few at their ends.
+For the same reason a long text can be parsed a window at a time, with a few symbols per level carried over.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +18,9 @@ import numpy as np
 _TOSSES = 4
 MAX_PHRASE_SYMBOLS = 12
 
+# A cut looks back over this many runs of symbols: one per toss, and one to compare the labels.
+_CONTEXT = _TOSSES + 1
+
 # The multipliers of SplitMix64.
 _GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -55,6 +61,53 @@ def parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[Level]:
         symbols, places, opens_text = names[~is_whole], places[~is_whole], opens_text[~is_whole]
 
 
+def parse_in_windows(data: np.ndarray, offsets: np.ndarray, window: int) -> Iterator[Level]:
+    """The same phrases as from :func:`parse`, but of a longer text only those of ``window`` bytes at a time."""
+    is_long = np.diff(offsets) > window
+    long = np.flatnonzero(is_long)
+    for first, last in pairwise(np.unique([0, *long, *long + 1, len(is_long)])):
+        some, own_offsets = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        for level in _parse_long(some, window) if is_long[first] else parse(some, own_offsets):
+            yield level._replace(owners=level.owners + first)
+
+
+def _parse_long(text: np.ndarray, window: int) -> Iterator[Level]:
+    tails = defaultdict(_Tail)
+    for start in range(0, len(text), window):
+        end = min(start + window, len(text))
+        symbols, places = text[start:end], np.arange(start, end)
+        for height in count():
+            symbols, places, lengths = tails[height].extend(symbols, places, end if end == len(text) else None)
+            is_whole = lengths == len(text)
+            yield Level(np.zeros_like(places), places, lengths, symbols, is_whole)
+            if not len(symbols) or is_whole[0]:
+                break
+
+
+class _Tail:
+    """The runs of one level's unfinished phrase, after the few earlier runs on which its end may depend."""
+
+    def __init__(self) -> None:
+        self._runs, self._earlier = (np.empty(0, np.uint8), np.empty(0, np.uint64), np.empty(0, np.int64)), 0
+
+    def extend(self, symbols: np.ndarray, places: np.ndarray, end: int | None) -> tuple[np.ndarray, ...]:
+        """The names, starts and lengths of the phrases that more symbols finish; of all, at the text's ``end``."""
+        added = (symbols, np.ones(len(symbols), np.uint64), places)
+        symbols, repeats, places = map(np.concatenate, zip(self._runs, added, strict=True))
+        runs = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
+        symbols, repeats, places = symbols[runs], np.add.reduceat(repeats, runs), places[runs]
+
+        opens = _opens_phrase(toss_coins(symbols, runs == 0), runs == 0)
+        opens[: self._earlier], opens[self._earlier] = False, True
+        cuts = np.flatnonzero(opens)
+        names, starts = _names((repeats * _GOLDEN + symbols)[self._earlier :], cuts - self._earlier), places[cuts]
+        if end is not None:
+            return names, starts, np.diff(starts, append=end)
+        self._earlier = min(cuts[-1], _CONTEXT)
+        self._runs = tuple(each[cuts[-1] - self._earlier :].copy() for each in (symbols, repeats, places))
+        return names[:-1], starts[:-1], np.diff(starts)
+
+
 def toss_coins(symbols: np.ndarray, opens_text: np.ndarray) -> np.ndarray:
     """Labels from 0 to 5 that differ between neighbours, as the symbols must.
 
