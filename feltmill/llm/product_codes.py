@@ -7,18 +7,20 @@ exceeds the best distance. All arithmetic is on integers, so no result depends o
 """
 
 import hashlib
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feltmill.functions.sql import named
 from feltmill.llm.arrays import as_lists, as_matrix, utf8_bytes
 from feltmill.llm.vector_scan import PART_COMPONENTS, width_of
 from feltmill.operators.joins import lookup
+from feltmill.sources import files
 from feltmill.sources.scratch import materialize
 
 _LARGEST = np.iinfo(np.int64).max
@@ -80,6 +82,21 @@ def fit_codebooks(
     return books
 
 
+def write_codebooks(spark: SparkSession, books: Codebooks, path: str) -> None:
+    """Store codebooks as a new JSON file, so that other jobs can decode the codes or add to them."""
+    stored = {"scale": books.scale, "shape": books.entries.shape, "components": books.entries.ravel().tolist()}
+    files.write_text(spark, files.qualified(spark, path), json.dumps({**stored, "sha256": books.sha256}))
+
+
+def read_codebooks(spark: SparkSession, path: str) -> Codebooks:
+    """The codebooks that :func:`write_codebooks` stored; fails if their components have changed since."""
+    stored = json.loads(files.read_text(spark, path))
+    books = Codebooks(np.array(stored["components"], np.int64).reshape(stored["shape"]), stored["scale"])
+    if books.sha256 != stored["sha256"]:
+        raise ValueError(f"the codebooks in {path!r} do not match their digest")
+    return books
+
+
 def encode_vectors(rows: DataFrame, books: Codebooks, vector: str = "embedding") -> DataFrame:
     """The rows with their ``code``, a byte per part, and ``error``, the summed squared distance in steps.
 

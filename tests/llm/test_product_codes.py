@@ -6,7 +6,16 @@ import numpy as np
 import pytest
 
 from feltmill.llm import product_codes, queries
-from feltmill.llm.product_codes import decoded, encode_vectors, equal_average_search, fit_codebooks, with_group_error
+from feltmill.llm.product_codes import (
+    Codebooks,
+    decoded,
+    encode_vectors,
+    equal_average_search,
+    fit_codebooks,
+    read_codebooks,
+    with_group_error,
+    write_codebooks,
+)
 from feltmill.sources.tables import small_table
 from tests.llm.corpus import with_clashes
 from tests.support.archive import given_folder, write_rows
@@ -101,3 +110,18 @@ def test_without_a_usable_vector_there_are_no_codes(spark, tmp_path, pairs):
     rows = [{"vec_id": n, "embedding": vector} for n, vector in pairs]
     write_rows(rows, "embeddings", tmp_path / "embeddings.parquet")
     assert queries.compressed_vectors(spark, str(tmp_path)).collect() == []
+
+
+def test_stored_codebooks_give_the_same_codes_and_altered_ones_are_refused(spark, tmp_path):
+    books = Codebooks(np.array([[[LARGEST, 0], [3, 4]], [[-7, 1], [0, 0]]]), 4.0)
+    for name, written in {"full": books, "empty": Codebooks(np.zeros((2, 0, 3), np.int64), 4.0)}.items():
+        write_codebooks(spark, written, str(tmp_path / name))
+        read = read_codebooks(spark, str(tmp_path / name))
+        assert np.array_equal(read.entries, written.entries) and read.scale == written.scale
+    later = vectors_of(spark, [(1, [0.75, 1.0, -1.75, 0.0])])
+    (row,) = rows_of(encode_vectors(later, read_codebooks(spark, str(tmp_path / "full"))))
+    assert (row["code"], row["error"]) == (bytes([1, 0]), 1)
+
+    (tmp_path / "altered").write_text((tmp_path / "full").read_text().replace("-7", "-8"))
+    with pytest.raises(ValueError, match="do not match their digest"):
+        read_codebooks(spark, str(tmp_path / "altered"))
