@@ -33,7 +33,8 @@ DEFAULT_FILE_ROWS = 2_000_000
 BATCHES_PER_COMPACTION = 50
 
 # A load with up to this many tournaments, or other leading keys, names them in the scan's filter.
-MAX_NAMED_KEYS = 5_000
+# Thousands would slow the planning of every job that builds on the scan.
+MAX_NAMED_KEYS = 300
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -208,7 +209,9 @@ class ParquetTable:
             size = sum(count for *_, count in few)
             parts = {part for part, value, _ in few if value is not None}
             values = sorted({typed(value) for _, value, _ in few if value is not None})
-            condition = f"{first} IN ({', '.join(values)})"
+            # Bytes that are no UTF-8 arrive here as replacement characters, and would not be found by those.
+            listed = ", ".join(values)
+            condition = "true" if "\N{REPLACEMENT CHARACTER}" in listed else f"{first} IN ({listed})"
         else:
             size, parts, *ends = placed.selectExpr(
                 "count(*)", f"collect_set({PART})", "string(min(value))", "string(max(value))"

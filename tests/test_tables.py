@@ -123,6 +123,14 @@ def test_odd_keys_are_found_whether_or_not_the_scan_names_them(spark, tmp_path,
         assert table.matching(no_keys).collect() == []
 
 
+def test_a_key_that_is_no_utf8_is_found(spark, tmp_path):
+    # A deliberately corrupted nickname, made up for the test.
+    rows = spark.sql("SELECT string(X'61FF') AS id, 1L AS seen")
+    table = ParquetTable(spark, str(tmp_path / "players"), by_hash("id"))
+    table.append(rows)
+    assert table.matching(rows.select("id")).count() == 1
+
+
 def test_the_last_load_is_read_without_listing_the_earlier_ones(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "log"))
     for first in (0, 10):
