@@ -3,22 +3,26 @@
 Spark's file readers keep every file's name in the driver, which ends at some millions of files, and
 pass over empty ones. So where Arrow can open the file system, tasks list the folders and other tasks
 read the files by name. On any other, such as HDFS, one scan of Spark's does both.
+
+A local or mounted folder gives its names quickly, but takes a request for each file's length and time.
+So its task only streams the names, and all cores share the requests, however few the folders are.
 """
 
 import fnmatch
+import hashlib
 import os
 import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cache, partial
 from itertools import batched, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark import cloudpickle
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +51,7 @@ _ARROW_SCHEMES = {"file": "file", "s3": "s3", "s3a": "s3", "gs": "gs"}
 
 # A task reads about this much, with opening a file counted as some bytes too, and holds this much at a time.
 _TASK_BYTES, _OPENING_BYTES, _HELD_BYTES = 128 << 20, 8 << 10, 16 << 20
-_READS_AT_ONCE = 8
+_READS_AT_ONCE, _NAMES_AT_ONCE = 8, 10_000
 
 Extract = Callable[[pa.NativeFile], bytes]
 
@@ -85,10 +89,12 @@ class Folders:
             yield Listing(listed, partial(read, listed))
 
     def _by_tasks(self) -> tuple[DataFrame, Callable[..., DataFrame]]:
-        folders = list(self._names.items())
-        tasks = max(1, min(len(folders), 4 * self._spark.sparkContext.defaultParallelism))
-        list_some = partial(_list_folders, folders, self._glob, arrow_schema(LISTED))
-        return self._spark.range(len(folders), numPartitions=tasks).mapInArrow(list_some, ddl(LISTED)), _read_by_name
+        folders, cores = list(self._names.items()), self._spark.sparkContext.defaultParallelism
+        numbers = self._spark.range(len(folders), numPartitions=max(1, min(len(folders), 4 * cores)))
+        listed = numbers.mapInArrow(partial(_list_folders, folders, self._glob, arrow_schema(LISTED)), ddl(LISTED))
+        if any(map(_is_mounted, self._names)):
+            listed = listed.repartition(cores, "location").mapInArrow(_measure_mounted, ddl(LISTED))
+        return listed, _read_by_name
 
     def _by_scan(self) -> tuple[DataFrame, Callable[..., DataFrame]]:
         settings = {
@@ -124,13 +130,18 @@ class Folders:
 
     def _require_all_seen(self, seen: DataFrame) -> None:
         """The JVM skips local files without a word if its locale cannot spell their names."""
-        local = {_split(location)[2]: name for location, name in self._names.items() if location.startswith("file:")}
+        local = {_split(location)[2]: name for location, name in self._names.items() if _is_mounted(location)}
         top_levels = (names for folder in local for _, _, names in islice(os.walk(folder), 1))
         present = sum(len(fnmatch.filter(names, self._glob)) for names in top_levels)
         if present and present > seen.where(f"folder IN ({literals(local.values())})").count():
             raise OSError("Spark cannot see some files of a local folder; names and locale (LC_ALL) must be UTF-8")
 
 
+def content_digest(file: pa.NativeFile) -> bytes:
+    """The SHA-256 of an open file, as an ``extract`` that holds little of it at a time."""
+    return hashlib.file_digest(file, "sha256").digest()
+
+
 def _read_by_name(listed: DataFrame, chosen: DataFrame | None = None, extract: Extract | None = None) -> DataFrame:
     chosen = (listed if chosen is None else chosen).select(*LISTED)
     count, size = chosen.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
@@ -168,6 +179,10 @@ def _split(location: str) -> tuple[str, str, str]:
     return re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", location, re.DOTALL).groups("")
 
 
+def _is_mounted(location: str) -> bool:
+    return location.startswith("file:")
+
+
 def _arrow_store(scheme: str, authority: str) -> tuple[FileSystem, str]:
     file_system, root = FileSystem.from_uri(f"{_ARROW_SCHEMES[scheme]}://{authority}/")
     return file_system, root.rstrip("/")
@@ -194,24 +209,47 @@ def _list_folders(
 ) -> Iterator[pa.RecordBatch]:
     store = cache(_arrow_store)
     for location, folder in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
-        file_system, path = _for_arrow(location, store)
-        children = FileSelector(path, allow_not_found=True)
-        entries = ((_name_of(entry), entry) for entry in file_system.get_file_info(children))
+        entries = _mounted_entries(location) if _is_mounted(location) else _stored_entries(*_for_arrow(location, store))
         rows = (
-            (folder, name, entry.size, entry.mtime_ns and entry.mtime_ns // 1000, f"{location}/{name}")
-            for name, entry in entries
-            if entry.type != FileType.Directory and fnmatch.fnmatchcase(name, glob) and name[0] not in "_."
+            (folder, name, length, modified, f"{location}/{name}")
+            for name, length, modified in entries
+            if fnmatch.fnmatchcase(name, glob) and name[0] not in "_."
         )
-        for some in batched(rows, 10_000):
+        for some in batched(rows, _NAMES_AT_ONCE):
             yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
 
 
-def _name_of(entry: FileInfo) -> str:
+def _mounted_entries(location: str) -> Iterator[tuple[str, None, None]]:
     """A name that is not UTF-8 is spelt with escapes. It cannot be opened so, but it is reported."""
-    try:
-        return entry.base_name
-    except UnicodeDecodeError as error:
-        return error.object.decode(errors="backslashreplace")
+    with suppress(FileNotFoundError, NotADirectoryError), os.scandir(_split(location)[2].encode()) as entries:
+        yield from ((entry.name.decode(errors="backslashreplace"), None, None) for entry in entries)
+
+
+def _stored_entries(file_system: FileSystem, path: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """An object store's listing brings the lengths and times along."""
+    entries = file_system.get_file_info(FileSelector(path, allow_not_found=True))
+    return ((entry.base_name, *_length_and_time(entry)) for entry in entries if entry.type != FileType.Directory)
+
+
+def _measure_mounted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Subfolders go. A link that leads nowhere, or a file that has vanished, stays without a length."""
+    file_system = LocalFileSystem()
+
+    def measured(file: dict) -> dict | None:
+        if _is_mounted(file["location"]):
+            with suppress(OSError):
+                entry = file_system.get_file_info(_split(file["location"])[2])
+                if entry.type == FileType.Directory:
+                    return None
+                file["length"], file["modified"] = _length_and_time(entry)
+        return file
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist(list(filter(None, map(measured, batch.to_pylist()))), batch.schema)
+
+
+def _length_and_time(entry: FileInfo) -> tuple[int | None, int | None]:
+    return entry.size, entry.mtime_ns and entry.mtime_ns // 1000
 
 
 def _read_files(

@@ -8,9 +8,9 @@ from feltmill.functions.clock import from_epoch_micros, utc_now
 from feltmill.functions.sql import derive
 from feltmill.parsing.grammar import LOG_PREFIX, LOG_SUFFIX
 from feltmill.schema import HAND_LOGS, PATH_KEY
-from feltmill.sources.folders import Folders, Listing
+from feltmill.sources.folders import Folders, Listing, content_digest
 from feltmill.sources.partitioned import ParquetTable, by_hash
-from feltmill.sources.scratch import cached, scratch_folder
+from feltmill.sources.scratch import cached, materialize_counted, scratch_folder
 from feltmill.sources.sinks import write_measured
 from feltmill.sources.tables import is_table, read_source_table, read_table, use_all_cores
 
@@ -19,6 +19,10 @@ LOG_GLOB = f"{LOG_PREFIX}*{LOG_SUFFIX}"
 # What tells one version of a file from the next.
 _VERSION = "struct(modified, length)"
 
+# What is remembered of the bytes that were delivered, and when a new version could hold the same.
+_CONTENT = "struct(length(raw_bytes) AS length, unhex(sha2(raw_bytes, 256)) AS digest)"
+_MAY_BE_SAME = "is_new AND length = content.length"
+
 
 def read_logs(spark: SparkSession, source: str) -> DataFrame:
     """The delivered files of a source, with the columns of :data:`~feltmill.schema.HAND_LOGS`.
@@ -49,6 +53,9 @@ class Inbox:
     A second table has one row per path, with its latest version. A poll compares one listing of all
     folders with that, so its Spark jobs are as many for a thousand folders as for one, and its cost does
     not grow with the deliveries so far.
+
+    Copying or restoring a folder gives all its files a new time. Those that keep their length are hashed
+    first, and where the bytes are the same only the time is noted: nothing is stored or converted again.
     """
 
     def __init__(self, spark: SparkSession, folders: Sequence[str], state_folder: str) -> None:
@@ -65,12 +72,25 @@ class Inbox:
                 return
             compared = listing.files.join(self.latest.read(), list(PATH_KEY), "left")
             with cached(derive(compared, is_new=f"NOT {_VERSION} <=> version").where("is_new OR unread")) as due:
-                new, unread = due.selectExpr("count_if(is_new)", "count_if(NOT is_new)").first()
-                if new:
+                kinds = ("is_new", _MAY_BE_SAME, "NOT is_new")
+                new, doubtful, unread = due.selectExpr(*(f"count_if({kind})" for kind in kinds)).first()
+                if doubtful:
+                    self._deliver_unless_same(listing, due.where("is_new"), new)
+                elif new:
                     self._deliver(listing.read(due.where("is_new")))
             if unread:
                 self._retry(listing)
 
+    def _deliver_unless_same(self, listing: Listing, new: DataFrame, count: int) -> None:
+        doubtful = new.where(_MAY_BE_SAME)
+        hashed = listing.read(doubtful, content_digest).join(doubtful.select(*PATH_KEY, "content"), list(PATH_KEY))
+        noted = (f"{_VERSION} AS version", "false AS unread", "content")
+        same, size = materialize_counted(hashed.where("raw_bytes = content.digest").selectExpr(*PATH_KEY, *noted))
+        if size < count:
+            self._deliver(listing.read(new.join(same, list(PATH_KEY), "left_anti")))
+        if size:
+            self.latest.replace(same.select(*PATH_KEY), same)
+
     def _retry(self, listing: Listing) -> None:
         unread = self.latest.read().where("unread").select(*PATH_KEY)
         attempts = listing.read(listing.files.join(unread, list(PATH_KEY), "left_semi"))
@@ -80,12 +100,13 @@ class Inbox:
 
     def _deliver(self, read: DataFrame) -> None:
         numbered = derive(read, file_id=f"xxhash64(folder, file_name, {self.deliveries.loads})", arrived_at=utc_now())
-        self.deliveries.append(numbered.selectExpr(*HAND_LOGS, f"{_VERSION} AS version", "raw_bytes IS NULL AS unread"))
+        noted = (f"{_VERSION} AS version", "raw_bytes IS NULL AS unread", f"{_CONTENT} AS content")
+        self.deliveries.append(numbered.selectExpr(*HAND_LOGS, *noted))
         self._note_versions()
 
     def _note_versions(self) -> None:
         """The versions follow the deliveries load by load, so after a stop only the last can be missing."""
         self.deliveries.finish_load()
         if (number := self.deliveries.loads) and not self.latest.has_batch(number):
-            versions = self.deliveries.last_load().select(*PATH_KEY, "version", "unread")
+            versions = self.deliveries.last_load().select(*PATH_KEY, "version", "unread", "content")
             self.latest.replace(versions.select(*PATH_KEY), versions, number)

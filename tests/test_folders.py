@@ -8,11 +8,12 @@ from datetime import UTC, datetime
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 from pyspark.sql import SparkSession
 
 from feltmill.schema import ARCHIVE, CONVERTED, HAND_LOGS
 from feltmill.sources.converted import PANDAS_NAMES, read_converted
-from feltmill.sources.folders import DIRECT_SETTING, MAX_LENGTH_SETTING, Folders
+from feltmill.sources.folders import DIRECT_SETTING, MAX_LENGTH_SETTING, Folders, _stored_entries
 from feltmill.sources.logs import LOG_GLOB, Inbox, read_logs
 from feltmill.sources.tables import arrow_schema, with_settings
 from tests.support.archive import hand, seat
@@ -88,6 +89,52 @@ def test_a_folder_that_vanishes_holds_up_no_other_and_counts_again_when_it_is_ba
             assert [row["raw_bytes"] for row in rows_of(listing.read())] == expected
 
 
+def test_one_large_folder_is_measured_by_all_cores(spark, tmp_path):
+    lengths = {f"HH{number}.txt": number % 7 for number in range(12_000)}
+    for name, length in lengths.items():
+        (tmp_path / name).write_bytes(bytes(length))
+    with Folders(spark, [str(tmp_path)], LOG_GLOB).listing() as listing:
+        listed = listing.files.selectExpr("file_name", "length", "modified", "spark_partition_id() AS task").collect()
+    expected = [(name, length, (tmp_path / name).stat().st_mtime_ns // 1000) for name, length in lengths.items()]
+    assert sorted(row[:3] for row in listed) == sorted(expected)
+    assert len({row.task for row in listed}) == spark.sparkContext.defaultParallelism > 1
+
+
+def test_a_listing_that_brings_lengths_along_leaves_out_subfolders(tmp_path):
+    (tmp_path / "HH1.txt").write_text("log")
+    (tmp_path / "HH2.txt").mkdir()
+    os.utime(tmp_path / "HH1.txt", (7, 7))
+    assert list(_stored_entries(LocalFileSystem(), str(tmp_path))) == [("HH1.txt", 3, 7_000_000)]
+    assert not list(_stored_entries(LocalFileSystem(), str(tmp_path / "missing")))
+
+
+def test_links_are_followed_and_one_that_leads_nowhere_is_unreadable(spark, tmp_path):
+    (tmp_path / "log").write_text("log")
+    for name, target in {"HH1.txt": "log", "HH2.txt": "missing", "HH3.txt": "HH3.txt", "HH4.txt": "."}.items():
+        (tmp_path / name).symlink_to(target)
+    logs = read_logs(spark, str(tmp_path)).select("file_name", "raw_bytes")
+    assert dict(logs.collect()) == {"HH1.txt": b"log", "HH2.txt": None, "HH3.txt": None}
+
+
+def test_a_log_with_a_new_time_and_the_same_bytes_is_not_delivered_again(session, tmp_path):
+    (tmp_path / "logs").mkdir()
+    inbox = Inbox(session, [str(tmp_path / "logs")], str(tmp_path))
+
+    def polled(time: int, *texts: str) -> list[bytes]:
+        for number, text in enumerate(texts):
+            (tmp_path / f"logs/HH{number}.txt").write_text(text)
+            os.utime(tmp_path / f"logs/HH{number}.txt", (time, time))
+        inbox.poll()
+        versions = pq.read_table(inbox.latest.path)["version"].to_pylist()
+        assert [version["modified"] for version in versions] == [time * 10**6] * len(texts)
+        return sorted(pq.read_table(inbox.deliveries.path)["raw_bytes"].to_pylist())
+
+    assert polled(1, "same", "old", "grow") == [b"grow", b"old", b"same"]
+    delivered = [b"grow", b"grown", b"new", b"old", b"same"]
+    assert polled(2, "same", "new", "grown") == delivered
+    assert polled(3, "same", "new", "grown") == delivered and inbox.deliveries.loads == 2
+
+
 def test_a_file_system_that_only_hadoop_knows_is_read_through_spark(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     for name, text in {"HH1.txt": "log", "HH2.txt": ""}.items():
