@@ -48,8 +48,6 @@ def build_manifest(
     leaf, and a repeated row is a leaf each time. Texts of any length, empty or null, are hashed where
     they are read. An empty table has an empty manifest, and other columns are ignored.
     """
-    if fan_out < 2 or block_levels < 1:
-        raise ValueError("a node needs room for two children, and a block needs a level")
     rollup = _Rollup(fan_out, block_levels)
     leaves = docs.select(
         F.struct(F.col(source).alias("source")).alias("tree"),
@@ -63,14 +61,24 @@ def build_manifest(
         return roots.selectExpr("tree", f"{path} AS path")
 
     def lead_to_root(subroots: DataFrame) -> DataFrame:
-        ranked, largest = _ranked(subroots.selectExpr("0 AS tree", "tree AS key", "digest", "tree AS item"))
-        return rollup.paths(ranked, largest, end_at).selectExpr(
+        return rollup.paths(*_ranked_subroots(subroots), end_at).selectExpr(
             "item AS tree", "struct(digest AS subroot, path.root, path.proof) AS path"
         )
 
-    # The stored serial number lets the sort spread even rows that are equal in everything.
-    ranked, largest = _ranked(materialize(derive(leaves, serial="monotonically_increasing_id()")), "serial")
-    return rollup.paths(ranked, largest, lead_to_root).selectExpr("item.*", "digest AS leaf", "path.*")
+    return rollup.paths(*_ranked_leaves(leaves), lead_to_root).selectExpr("item.*", "digest AS leaf", "path.*")
+
+
+def root_of(manifest: DataFrame, fan_out: int = 16, block_levels: int = 3) -> str | None:
+    """The root that a stored manifest's leaves give, from its ``source``, ``doc_id`` and ``leaf`` alone.
+
+    A proof shows that its row belongs to a corpus, not that all rows are there. If this is the published
+    root, no row was dropped from the manifest, added or repeated either. An empty manifest has no root.
+    """
+    rollup = _Rollup(fan_out, block_levels)
+    leaves = manifest.selectExpr("struct(source) AS tree", "doc_id AS key", "leaf AS digest", "0 AS item")
+    subroots = rollup.tops(*_ranked_leaves(leaves))
+    top = rollup.tops(*_ranked_subroots(subroots)).first()
+    return top and top.digest
 
 
 def leaf_digest(*fields: str) -> Column:
@@ -110,6 +118,7 @@ def verify_delivery(
     Returns one row per ``doc_id`` of either side, null included, with a ``status``: ``intact``,
     ``missing``, ``unlisted`` if no proof for the id leads to the root, or else ``altered``, which is also
     what a row repeated more or less often than listed gives. Only ids and leaves are shuffled.
+    A document that left the manifest too has no row here; :func:`root_of` tells whether there is one.
     """
     proven = manifest.where(fold_proof() == root).selectExpr("doc_id", "leaf", "1 AS listed", "0 AS delivered")
     delivered = docs.select(doc_id, leaf_digest(*fields), F.lit(0), F.lit(1))
@@ -124,6 +133,15 @@ def verify_delivery(
     return counted.groupBy("doc_id").agg(*named(status=status))
 
 
+def _ranked_leaves(leaves: DataFrame) -> tuple[DataFrame, int]:
+    """A stored serial number lets the sort spread even rows that are equal in everything."""
+    return _ranked(materialize(derive(leaves, serial="monotonically_increasing_id()")), "serial")
+
+
+def _ranked_subroots(subroots: DataFrame) -> tuple[DataFrame, int]:
+    return _ranked(subroots.selectExpr("0 AS tree", "tree AS key", "digest", "tree AS item"))
+
+
 def _ranked(items: DataFrame, *tie_breakers: str) -> tuple[DataFrame, int]:
     """The stored items with their ``rank`` from 0 in their tree and its ``size``; and the largest size.
 
@@ -154,15 +172,22 @@ class _Rollup:
     fan_out: int
     levels: int
 
+    def __post_init__(self) -> None:
+        if self.fan_out < 2 or self.levels < 1:
+            raise ValueError("a node needs room for two children, and a block needs a level")
+
     @property
     def block_items(self) -> int:
         return self.fan_out**self.levels
 
+    def tops(self, items: DataFrame, largest: int) -> DataFrame:
+        """The top node of each tree of ranked items."""
+        blocks = self._blocks(items)
+        return self.tops(blocks, -(-largest // self.block_items)) if largest > self.block_items else blocks
+
     def paths(self, items: DataFrame, largest: int, above: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Each ranked item with its ``path`` to the root. ``above`` gives that of each tree's top node."""
-        bare = self._nested(items.selectExpr("tree", "size", "rank", "struct(digest) AS node", "0 AS path"))
-        size = f"(size - 1) DIV {self.block_items} + 1"
-        blocks = materialize(bare.selectExpr("tree", f"{size} AS size", "block AS rank", "node.digest", "0 AS item"))
+        blocks = self._blocks(items)
         if largest > self.block_items:
             upper = self.paths(blocks, -(-largest // self.block_items), above)
         else:
@@ -172,6 +197,12 @@ class _Rollup:
         nodes = items.selectExpr("tree", "size", "rank", "struct(digest, rank, item) AS node")
         return self._unfolded(self._nested(nodes.unionByName(handed_down, allowMissingColumns=True)))
 
+    def _blocks(self, items: DataFrame) -> DataFrame:
+        """The stored digests of the items' blocks, as ranked items in turn."""
+        bare = self._nested(items.selectExpr("tree", "size", "rank", "struct(digest) AS node", "0 AS path"))
+        size = f"(size - 1) DIV {self.block_items} + 1"
+        return materialize(bare.selectExpr("tree", f"{size} AS size", "block AS rank", "node.digest", "0 AS item"))
+
     def _nested(self, nodes: DataFrame) -> DataFrame:
         """One row per block, whose ``node`` holds all others. One shuffle serves all levels."""
         digits = {f"digit{n}": f"int(rank DIV {self.fan_out**n} % {self.fan_out})" for n in range(self.levels)}

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from feltmill.llm.merkle import build_manifest, verify_delivery, verify_revisions
+from feltmill.llm.merkle import LEAF_FIELDS, build_manifest, leaf_digest, root_of, verify_delivery, verify_revisions
 from feltmill.sources.scratch import materialize
 from feltmill.sources.tables import with_settings
 from tests.llm.corpus import ODD_TEXTS, document_rows, with_clashes
@@ -63,3 +63,13 @@ def test_a_delivery_is_held_against_the_root_alone(spark):
     statuses = verify_delivery(document_rows(spark, delivered), doctored, manifest_of(rows)[0]["root"])
     odd = {0: "missing", 1: "altered", 2: "altered", 3: "unlisted", None: "unlisted"}
     assert dict(statuses.collect()) == dict.fromkeys(range(23), "intact") | odd
+
+
+def test_only_a_whole_manifest_gives_the_published_root(spark):
+    rows = corpus({None: 1, "a": 30, "b": 2, "c": 1})
+    manifest = document_rows(spark, rows).withColumn("leaf", leaf_digest(*LEAF_FIELDS))
+    shortened = manifest.where(f"doc_id <> {rows[7]['doc_id']}")
+    whole, short = (manifest_of(some, fan_out=3)[0]["root"] for some in (rows, rows[:7] + rows[8:]))
+    assert root_of(manifest, fan_out=3, block_levels=2) == whole
+    assert root_of(shortened, fan_out=3, block_levels=2) == short != whole
+    assert root_of(manifest.where("doc_id IS NULL")) is None
