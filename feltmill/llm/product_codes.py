@@ -119,15 +119,22 @@ def encode_vectors(rows: DataFrame, books: Codebooks, vector: str = "embedding")
 
 
 def decoded(books: Codebooks, code: str = "code") -> Column:
-    """The vector that a code stands for, each component in the middle of its step; null for a null code."""
-    positions = len(books.entries)
+    """The vector that a code stands for, each component in the middle of its step.
+
+    It is null for a null code, and for one that these codebooks cannot have made: of another length than
+    they have parts, or with an index beyond their entries.
+    """
+    positions, entries, size = books.entries.shape
 
     @F.arrow_udf("array<double>")
     def vectors(codes: pa.Array) -> pa.Array:
-        indexes = utf8_bytes(codes.drop_null().cast(pa.binary()))[0].reshape(-1, positions)
-        steps = books.entries[np.arange(positions), indexes].reshape(len(indexes), positions * books.entries.shape[2])
-        is_null = codes.is_null().to_numpy(zero_copy_only=False)
-        return as_lists((steps + 0.5) / books.scale).take(pa.array(np.cumsum(~is_null) - 1, mask=is_null))
+        data, offsets = utf8_bytes(codes.cast(pa.binary()).fill_null(b""))
+        fits = np.diff(offsets) == positions
+        indexes = data[offsets[:-1][fits, None] + np.arange(positions)]
+        known = indexes.max(axis=1).astype(int) < entries
+        fits[np.flatnonzero(fits)] = known
+        steps = books.entries[np.arange(positions), indexes[known]].reshape(known.sum(), positions * size)
+        return as_lists((steps + 0.5) / books.scale).take(pa.array(np.cumsum(fits) - 1, mask=~fits))
 
     return vectors(code)
 

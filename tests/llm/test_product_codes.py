@@ -105,6 +105,16 @@ def test_fewer_vectors_than_entries_come_back_within_half_a_step(spark):
         assert row["restored"] == (row["code"] and pytest.approx(row["embedding"], abs=0.5 / 256))
 
 
+def test_a_code_that_the_codebooks_cannot_have_made_decodes_to_null(spark):
+    books = Codebooks(np.array([[[0], [10]], [[20], [30]]]), scale=1)
+    foreign = [b"\1", None, b"", b"\0\1\0", b"\0\2"]
+    expected = dict.fromkeys(foreign) | {b"\1\0": [10.5, 20.5], b"\0\1": [0.5, 30.5]}
+    codes = small_table(spark, [{"code": code} for code in expected], {"code": "binary"}).coalesce(1)
+    assert dict(codes.select("code", decoded(books)).collect()) == expected
+    empty = Codebooks(np.zeros((2, 0, 1), np.int64), scale=1)
+    assert dict(codes.select("code", decoded(empty)).collect()) == dict.fromkeys(expected)
+
+
 @pytest.mark.parametrize("pairs", [[], UNUSABLE])
 def test_without_a_usable_vector_there_are_no_codes(spark, tmp_path, pairs):
     rows = [{"vec_id": n, "embedding": vector} for n, vector in pairs]
