@@ -19,7 +19,7 @@ from feltmill.sources.converted import ROWS_TABLE
 from feltmill.sources.partitioned import ParquetTable
 from feltmill.sources.scratch import materialize
 from feltmill.sources.sinks import Session, run_together, write_table
-from feltmill.sources.tables import read_table
+from feltmill.sources.tables import in_small_tasks, read_table
 
 OUTCOMES_TABLE = "append_outcomes"
 
@@ -85,7 +85,7 @@ def apply_deliveries(logs: DataFrame, table: ParquetTable) -> None:
         stored = first_rows.selectExpr(*PATH_KEY, f"{delivery} AS stored")
         latest = latest.join(stored, list(PATH_KEY), "left").where(f"({delivery} <= stored) IS NOT TRUE")
     current = without_ids(logs, sound.join(latest, "file_id", "left_anti"), "file_id")
-    rows = in_order_of_arrival(convert_logs(current)).selectExpr(*ARCHIVE, *DELIVERY)
+    rows = in_order_of_arrival(convert_logs(in_small_tasks(current))).selectExpr(*ARCHIVE, *DELIVERY)
     table.replace(latest.select(*PATH_KEY), rows)
 
 
