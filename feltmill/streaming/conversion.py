@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feltmill.functions.sql import derive, named, struct
 from feltmill.model.rows import rejected_rows, usable_rows
-from feltmill.operators.firsts import first_per_key
+from feltmill.operators.firsts import first_per_key, reduced_in_groups
+from feltmill.operators.joins import without_keys
 from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, convert_logs, in_order_of_arrival
 from feltmill.parsing.status import IS_FAULTY, inspect_files
 from feltmill.schema import ARCHIVE, HAND_KEY, PLAYER_HAND_KEY, REJECTED_ROWS
 from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable
 from feltmill.sources.scratch import cached
 from feltmill.sources.sinks import run_together
-from feltmill.sources.tables import use_all_cores
+from feltmill.sources.tables import in_small_tasks, use_all_cores
 from feltmill.streaming.feeds import BatchHandler
 
 FAILED_FILES = "failed_files"
@@ -33,7 +34,7 @@ def converting(apply_rows: BatchHandler, state_folder: str) -> BatchHandler:
         failures = ParquetTable(spark, f"{state_folder}/{FAILED_FILES}")
         run_together(
             spark,
-            partial(apply_rows, convert_logs(logs), batch_id),
+            partial(apply_rows, convert_logs(in_small_tasks(logs)), batch_id),
             partial(failures.append, inspect_files(logs).where(IS_FAULTY), batch_id),
         )
 
@@ -90,8 +91,9 @@ class DistinctHands:
             # The counts go first: they need the table as it was before this batch, also after a stop.
             repeats = compared.selectExpr(*key, "copies - int(stored IS NULL) AS repeats")
             self.repeats.append(repeats.where("repeats > 0"), batch_id)
-            winners = compared.where("stored IS NULL OR earliest < stored").select(key)
-            firsts = first_per_key(rows, key, ARRIVAL_ORDER).join(winners, key, "left_semi").selectExpr(*rows.columns)
+            losers = compared.where("stored <= earliest").select(key)
+            contenders = without_keys(rows.dropna(subset=key), losers, losers.count())
+            firsts = reduced_in_groups(contenders, HAND_KEY, partial(first_per_key, keys=key, order=ARRIVAL_ORDER))
             self.table.replace(compared.where("earliest < stored").select(key), firsts, batch_id)
 
 
