@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.functions.sql import struct
 from feltmill.model.dimensions import first_hand_rows, traced_hands
 from feltmill.model.fact import fact_player_action
-from feltmill.model.rows import kept_rows, rejected_rows
+from feltmill.model.hands import HAND
+from feltmill.model.rows import kept_rows, rejected_rows, usable_rows
+from feltmill.operators.firsts import reduced_in_groups
 from feltmill.parsing.convert import in_order_of_arrival
 from feltmill.plans.share import SharedStar
 from feltmill.plans.upserts import star_table, unchanged, upsert_final_ranks, upsert_tournaments
@@ -56,9 +58,10 @@ class _HandTables:
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         tournaments = (self._tournaments, self.tables[DIM_TOURNAMENT])
+        kept = reduced_in_groups(usable_rows(rows), HAND, kept_rows)
         run_together(
             rows.sparkSession,
-            partial(self._update, FACT, fact_player_action, self._players, kept_rows(rows), PLAYER_HAND_KEY, batch_id),
+            partial(self._update, FACT, fact_player_action, self._players, kept, PLAYER_HAND_KEY, batch_id),
             partial(self._update, DIM_HAND, _untraced, self._hands, traced_hands(rows), OWNER_HAND_KEY, batch_id),
             partial(upsert_tournaments, rows, *tournaments, batch_id, self._publish),
         )

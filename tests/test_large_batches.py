@@ -3,7 +3,9 @@
 import pytest
 
 from feltmill.operators import firsts
+from feltmill.schema import FACT
 from feltmill.streaming.conversion import DistinctHands
+from feltmill.streaming.star import LiveStar
 from tests.support.work import plan_text
 from tests.test_tables import arrivals
 
@@ -23,3 +25,12 @@ def test_the_earliest_copies_of_a_large_batch_are_found_without_sorting_its_part
     assert len(plans) == 2 and not any(", Partial" in plan for plan in plans)
     kept = sorted(map(tuple, distinct.read().where("player = 'a'").select("hand_id", "file_id", "copies").collect()))
     assert kept == [(n, (1, 5, 9)[n // 6], 1 + (n < 12)) for n in range(18)]
+
+
+def test_a_live_star_keeps_the_rows_of_a_large_batch_without_sorting_its_partitions(spark, tmp_path, monkeypatch):
+    star, plans = LiveStar(spark, str(tmp_path)), []
+    fact, replace = star.tables[FACT], star.tables[FACT].replace
+    monkeypatch.setattr(fact, "replace", lambda *load: (plans.append(plan_text(load[1])), replace(*load)))
+    star.apply(arrivals(spark, 1, [*range(12), 3]).selectExpr("*", "output_name AS source_file"), 0)
+    assert ", Partial" not in plans[0]
+    assert sorted(row["hand_id"] for row in fact.read().select("hand_id").collect()) == sorted([*range(12)] * 2)
