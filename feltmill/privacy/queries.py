@@ -70,6 +70,7 @@ def gdpr_append_session(
     return (
         shared.tables[FACT]
         .read()
+        .repartition(*HAND)
         .groupBy(*HAND, "player")
         .agg(*named(events="count(*)"))
         .join(anonymize(archived, pseudonymizer(shared.sharing.salt)), list(HAND), "left")

@@ -1,11 +1,14 @@
 """Loads of stored tables, which must not put more into a task as they grow."""
 
 from feltmill.plans import archive as archive_jobs
+from feltmill.privacy.queries import gdpr_append_session
 from feltmill.schema import PATH_KEY
 from feltmill.sources import partitioned, tables
 from feltmill.sources.partitioned import ParquetTable, Partitioning, by_hash
+from tests.support.archive import archive, hand, seat
 from tests.support.logs import KNOCKOUT, delivered, delivery
-from tests.support.work import rows_per_file
+from tests.support.plain_sql import SALT
+from tests.support.work import plan_text, rows_per_file
 
 
 def test_wide_rows_are_sorted_in_smaller_pieces_than_narrow_ones(spark, tmp_path, monkeypatch):
@@ -30,3 +33,14 @@ def test_many_deliveries_in_one_row_group_are_converted_in_many_tasks(spark, tmp
     archive_jobs.apply_deliveries(spark.read.parquet(str(tmp_path / "logs")), table)
     sizes = loads[0].select("file_id").rdd.glom().map(len).collect()
     assert sum(sizes) == 80 and max(sizes) <= 20
+
+
+def test_the_shared_events_are_shuffled_once_to_count_each_player_s_hands(spark, tmp_path):
+    for name, hand_ids in {"player_hands": [1, 2], "new_player_hands": [2, 3]}.items():
+        hands = (hand(seat("a", 1, play="bets 5"), hand_id=n) for n in hand_ids)
+        archive(spark, *hands).write.parquet(tables.table_path(str(tmp_path), name))
+    session = tables.with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    players = gdpr_append_session(session, str(tmp_path), salt=SALT)
+    by_hand = [line for line in plan_text(players).splitlines() if "Exchange hashpartitioning(hand_id" in line]
+    assert not any("player" in line for line in by_hand[:2])
+    assert [tuple(row)[1:] for row in players.collect()] == [(2, 1, 3)]
