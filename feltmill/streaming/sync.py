@@ -8,6 +8,7 @@ from feltmill.functions.sql import struct
 from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.model.star import BUILDERS
 from feltmill.operators.firsts import first_per_key
+from feltmill.operators.joins import with_ids
 from feltmill.plans.upserts import star_table
 from feltmill.schema import BUILT_BY, CONVERTED, PATH_KEY, REJECTED_ROWS
 from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable, by_hash
@@ -27,7 +28,9 @@ class SyncedStar:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.tables = {name: star_table(spark, folder, name) for name in BUILDERS}
         self.quarantine = ParquetTable(spark, f"{folder}/{REJECTED_ROWS}")
-        self._rows = ParquetTable(spark, f"{folder}/_state/current_rows", BY_TOURNAMENT, ("tourn_id", "source_file"))
+        self._rows = ParquetTable(
+            spark, f"{folder}/_state/current_rows", BY_TOURNAMENT, ("tourn_id", "source_file"), cache_loads=False
+        )
         self._versions = ParquetTable(spark, f"{folder}/_state/versions", by_hash("folder"), PATH_KEY)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
@@ -40,7 +43,7 @@ class SyncedStar:
             return
         rows = materialize(rows)
         with cached(self._later_versions(rows)) as versions:
-            current = rows.join(versions.select("delivery.file_id"), "file_id", "left_semi").selectExpr(
+            current = with_ids(rows, versions.select("delivery.file_id"), "file_id", versions.count()).selectExpr(
                 f"{struct(*PATH_KEY)} AS source_file", "source_row", *CONVERTED
             )
             new = usable_rows(current)

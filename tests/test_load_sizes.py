@@ -1,10 +1,12 @@
 """Loads of stored tables, which must not put more into a task as they grow."""
 
+from feltmill.parsing.convert import convert_logs
 from feltmill.plans import archive as archive_jobs
 from feltmill.privacy.queries import gdpr_append_session
 from feltmill.schema import PATH_KEY
 from feltmill.sources import partitioned, tables
 from feltmill.sources.partitioned import ParquetTable, Partitioning, by_hash
+from feltmill.streaming.sync import SyncedStar
 from tests.support.archive import archive, hand, seat
 from tests.support.logs import KNOCKOUT, delivered, delivery
 from tests.support.plain_sql import SALT
@@ -44,3 +46,12 @@ def test_the_shared_events_are_shuffled_once_to_count_each_player_s_hands(spark,
     by_hand = [line for line in plan_text(players).splitlines() if "Exchange hashpartitioning(hand_id" in line]
     assert not any("player" in line for line in by_hand[:2])
     assert [tuple(row)[1:] for row in players.collect()] == [(2, 1, 3)]
+
+
+def test_a_synced_star_does_not_cache_the_converted_rows_that_it_has_stored(spark, tmp_path, monkeypatch):
+    rows, held = convert_logs(delivered(spark, delivery(1, KNOCKOUT))), set()
+    persist = type(rows).persist
+    monkeypatch.setattr(type(rows), "persist", lambda table: held.update(table.columns) or persist(table))
+    SyncedStar(spark, str(tmp_path)).apply(rows, 0)
+    assert held and "preflop_actions" not in held
+    assert rows_per_file(tmp_path / "_state/current_rows") == [4]
