@@ -9,7 +9,7 @@ from feltmill.functions.clock import month_of, utc_now
 from feltmill.functions.sql import derive, literal, named, struct
 from feltmill.model.hands import HAND
 from feltmill.model.rows import rejected_rows, usable_rows
-from feltmill.operators.firsts import first_per_key, first_with_copies
+from feltmill.operators.firsts import first_per_key, first_with_copies, reduced_in_groups
 from feltmill.operators.joins import lookup, without_ids
 from feltmill.parsing.convert import convert_logs, in_order_of_arrival, with_lineage
 from feltmill.parsing.status import DELIVERY, IS_COLLISION, IS_DONE, inspect_files
@@ -99,7 +99,10 @@ def compact_archive(loads: Sequence[DataFrame], session: Session) -> DataFrame:
         DataFrame.unionByName, (derive(rows, load_no=str(n)) for n, rows in enumerate(loads))
     )
     key = [*OWNER_HAND_KEY, "player"]
-    firsts = first_with_copies(usable_rows(numbered), [*HAND, "owner_name", "player"], ["load_no", *FILE_ORDER])
+    keep_first = partial(
+        first_with_copies, keys=[*HAND, "owner_name", "player"], order=["load_no", *FILE_ORDER], weight="copies"
+    )
+    firsts = reduced_in_groups(derive(usable_rows(numbered).drop("copies"), copies="1L"), HAND, keep_first)
     monthly = derive(firsts, play_month=month_of("hand_time_cet")).selectExpr(
         *(f"CAST({name} AS {data_type})" for name, data_type in COMPACTED_ROWS.items())
     )
