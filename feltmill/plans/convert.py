@@ -9,7 +9,8 @@
         FINISHED                                   written last
 
 The logs are read twice, since only the verdicts on all files tell which lose their output name to
-another. Neither pass shuffles them, unless there are too many of those to broadcast their ids.
+another. The second pass deals a large source out to small tasks, each of which sorts only its own rows.
+The converted rows are never shuffled.
 """
 
 from collections.abc import Callable
@@ -28,7 +29,7 @@ from feltmill.sources.converted import ROWS_TABLE
 from feltmill.sources.logs import read_logs
 from feltmill.sources.scratch import materialize
 from feltmill.sources.sinks import Session, run_together, write_measured, write_table
-from feltmill.sources.tables import read_table
+from feltmill.sources.tables import in_small_tasks, read_table
 
 STATUS_TABLE = "file_status"
 QUARANTINE_TABLE = "quarantine"
@@ -73,7 +74,7 @@ def write_conversion(logs: DataFrame, folder: str, session_id: str, lenient: boo
     """Write a session's content into a folder, and return its stored file status."""
 
     def write_rows(accepted: DataFrame) -> None:
-        rows = with_lineage(convert_logs(accepted, lenient), literal(session_id), utc_now())
+        rows = with_lineage(convert_logs(in_small_tasks(accepted), lenient), literal(session_id), utc_now())
         dated = rows.selectExpr(
             *ARCHIVE, "file_id", "first_hand_date", f"{month_of('first_hand_date')} AS first_hand_month"
         )

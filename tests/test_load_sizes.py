@@ -2,6 +2,7 @@
 
 from feltmill.parsing.convert import convert_logs
 from feltmill.plans import archive as archive_jobs
+from feltmill.plans.convert import write_conversion
 from feltmill.privacy.queries import gdpr_append_session
 from feltmill.schema import PATH_KEY
 from feltmill.sources import partitioned, tables
@@ -55,3 +56,11 @@ def test_a_synced_star_does_not_cache_the_converted_rows_that_it_has_stored(spar
     SyncedStar(spark, str(tmp_path)).apply(rows, 0)
     assert held and "preflop_actions" not in held
     assert rows_per_file(tmp_path / "_state/current_rows") == [4]
+
+
+def test_a_conversion_sorts_the_rows_of_a_few_logs_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "LOG_BYTES_PER_TASK", 500)
+    logs = delivered(spark, *(delivery(n, KNOCKOUT) for n in range(20)))
+    logs.withColumn("folder", logs.file_id.cast("string")).coalesce(1).write.parquet(str(tmp_path / "logs"))
+    write_conversion(spark.read.parquet(str(tmp_path / "logs")), str(tmp_path / "session"), "session")
+    assert sum(sizes := rows_per_file(tmp_path / "session/player_hands")) == 80 and max(sizes) <= 20
