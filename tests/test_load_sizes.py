@@ -1,5 +1,6 @@
 """Loads of stored tables, which must not put more into a task as they grow."""
 
+from feltmill.operators import joins
 from feltmill.parsing.convert import convert_logs
 from feltmill.plans import archive as archive_jobs
 from feltmill.plans.convert import write_conversion
@@ -64,3 +65,16 @@ def test_a_conversion_sorts_the_rows_of_a_few_logs_at_a_time(spark, tmp_path, mo
     logs.withColumn("folder", logs.file_id.cast("string")).coalesce(1).write.parquet(str(tmp_path / "logs"))
     write_conversion(spark.read.parquet(str(tmp_path / "logs")), str(tmp_path / "session"), "session")
     assert sum(sizes := rows_per_file(tmp_path / "session/player_hands")) == 80 and max(sizes) <= 20
+
+
+def test_many_new_rows_are_not_shuffled_to_drop_a_few_that_are_stored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    session, plans = tables.with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), []
+    table = ParquetTable(session, str(tmp_path / "numbers"), by_hash("id"))
+    table.append(session.range(5))
+    load = table._load
+    monkeypatch.setattr(table, "_load", lambda rows, *rest: (plans.append(plan_text(rows)), load(rows, *rest)))
+    table.append_new(session.range(100), ["id"])
+    (dropping,) = (line for line in plans[0].splitlines() if "LeftAnti" in line)
+    assert "BroadcastHashJoin" in dropping
+    assert sorted(row["id"] for row in table.read().collect()) == list(range(100))
