@@ -19,6 +19,15 @@ from feltmill.schema import (
 _EARLIEST = {"tourn_timezone": "hand_timezone", "modality": "modality", "buy_in": "buy_in"}
 _FIRST_TIMES = {"first_hand_time_cet": "hand_time_cet", "first_hand_time_local": "hand_time_local"}
 
+# The columns of converted rows that the tournament and hand dimensions are built from.
+CONTEXT_SOURCES = (
+    *FILE_ORDER,
+    *OWNER_HAND_KEY,
+    *_EARLIEST.values(),
+    *_FIRST_TIMES.values(),
+    *("table_size", "playing", "level_label", "ante", "blinds"),
+)
+
 
 def dim_tournament(rows: DataFrame) -> DataFrame:
     """One row per owner and tournament: when the owner first played in it, and what it was."""

@@ -10,10 +10,21 @@ from feltmill.model.events import IS_EVENT, explode_events, with_play_order
 from feltmill.model.hands import HAND, gather_hands
 from feltmill.model.replay import with_amounts
 from feltmill.model.rows import kept_rows
-from feltmill.schema import HAND_KEY, PLAYER_HAND_KEY, STREETS
+from feltmill.schema import ACTION_COLUMNS, BOARD_SIZES, FILE_ORDER, HAND_KEY, PLAYER_HAND_KEY, STREETS
 
 BOARD_CARDS = tuple(f"board_c{place + 1}" for place in range(FULL_BOARD))
 
+# The columns of converted rows that the fact table is built from.
+FACT_SOURCES = (
+    *FILE_ORDER,
+    *PLAYER_HAND_KEY,
+    *("modality", "table_size", "blinds", "owner_name", "owner_cards"),
+    *("seat", "seat_position", "posted_ante", "posted_blind", "start_stack"),
+    *ACTION_COLUMNS,
+    *BOARD_SIZES,
+    *("revealed_cards", "card_combination", "hand_result", "balance", "uncalled_returned", "total_pot_log"),
+)
+
 
 def with_card_masks(rows: DataFrame) -> DataFrame:
     """Add ``owner_mask``, ``revealed_mask`` and a ``<street>_mask`` for each of the three boards."""
@@ -24,7 +35,7 @@ def with_card_masks(rows: DataFrame) -> DataFrame:
     )
 
 
-def events_with_cards(rows: DataFrame, hand: Sequence[str] = HAND) -> DataFrame:
+def events_with_cards(rows: DataFrame, hand: Sequence[str] = HAND, in_place: bool = False) -> DataFrame:
     """Replayed events with both holdings' masks and the visible ``board`` and ``board_mask``."""
 
     def on_street(column: str) -> str:
@@ -35,22 +46,28 @@ def events_with_cards(rows: DataFrame, hand: Sequence[str] = HAND) -> DataFrame:
 
     # Cards become masks once per player, and only the visible board goes through the sorts.
     events = derive(
-        explode_events(with_card_masks(gather_hands(rows, hand))),
+        explode_events(with_card_masks(gather_hands(rows, hand, in_place=in_place))),
         board=f"CASE street_no {on_street('board_{}')} END",
         board_mask=f"CASE street_no {on_street('{}_mask')} ELSE 0L END",
     )
     return with_amounts(with_play_order(events), hand)
 
 
-def fact_player_action(rows: DataFrame, per_owner: bool = False, carried: Sequence[str] = ()) -> DataFrame:
+def fact_player_action(
+    rows: DataFrame, per_owner: bool = False, carried: Sequence[str] = (), partitioned_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per event of the kept rows.
 
     Holdings and the outcome stand on all of a player's events, so behaviour can be studied against
     them without a join; the board shows only what was visible. With ``per_owner`` each owner's
     archive is modelled on its own, so a hand that two owners logged appears for both. Columns of the
     rows that are named in ``carried`` follow the table's own.
+
+    Rows that lie in small tasks already, ``partitioned_by`` further columns that are the same for a whole
+    hand, are not shuffled again. Those columns come last.
     """
-    events = events_with_cards(rows, [*HAND, "owner_name"] if per_owner else HAND)
+    hand = [*HAND, *(["owner_name"] if per_owner else []), *partitioned_by]
+    events = events_with_cards(rows, hand, in_place=bool(partitioned_by))
     return _with_holding_scores(events.where(IS_EVENT)).selectExpr(
         "owner_name",
         *HAND_KEY,
@@ -74,6 +91,7 @@ def fact_player_action(rows: DataFrame, per_owner: bool = False, carried: Sequen
         "hand_result",
         "balance",
         *carried,
+        *partitioned_by,
     )
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from feltmill.functions.sql import derive, named, struct
 from feltmill.model.rows import rejected_rows, usable_rows
 from feltmill.operators.firsts import first_per_key, reduced_in_groups
-from feltmill.operators.joins import without_keys
+from feltmill.operators.joins import without_ids, without_keys
 from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS, convert_logs, in_order_of_arrival
 from feltmill.parsing.status import IS_FAULTY, inspect_files
 from feltmill.schema import ARCHIVE, HAND_KEY, PLAYER_HAND_KEY, REJECTED_ROWS
-from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable
+from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable, Transform
 from feltmill.sources.scratch import cached
 from feltmill.sources.sinks import run_together
 from feltmill.sources.tables import in_small_tasks, use_all_cores
@@ -22,25 +22,43 @@ FAILED_FILES = "failed_files"
 ARRIVAL_ORDER = ("arrived_at", "file_id", "source_row")
 
 
-def converting(apply_rows: BatchHandler, state_folder: str) -> BatchHandler:
+def converting(apply_rows: BatchHandler, state_folder: str, needed: Transform | None = None) -> BatchHandler:
     """A handler for batches of logs that passes their converted rows on to ``apply_rows``.
 
     Each file is judged on its own, so output names never collide. One that fails is recorded with
     its reason and bytes in ``<state_folder>/failed_files`` and does not stop the stream.
+
+    If ``apply_rows`` caches ``needed(rows)``, with their ``file_id``, that cache also tells which files are
+    sound. Only the others are then parsed a second time, for their reasons.
     """
 
     def apply_logs(logs: DataFrame, batch_id: int) -> None:
         spark, logs = logs.sparkSession, use_all_cores(logs)
         failures = ParquetTable(spark, f"{state_folder}/{FAILED_FILES}")
-        run_together(
-            spark,
-            partial(apply_rows, convert_logs(in_small_tasks(logs)), batch_id),
-            partial(failures.append, inspect_files(logs).where(IS_FAULTY), batch_id),
-        )
+        rows = convert_logs(in_small_tasks(logs))
+
+        def take_in(doubtful: DataFrame) -> None:
+            run_together(
+                spark,
+                partial(apply_rows, rows, batch_id),
+                partial(failures.append, inspect_files(doubtful).where(IS_FAULTY), batch_id),
+            )
+
+        if needed is None:
+            take_in(logs)
+            return
+        with cached(needed(rows)) as held, cached(_sound_ids(logs, held)) as sound:
+            take_in(without_ids(logs, sound, "file_id", sound.count()))
 
     return apply_logs
 
 
+def _sound_ids(logs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ids of the files that gave rows. An id that several files share vouches for none of them."""
+    single = logs.groupBy("file_id").count().where("count = 1").select("file_id")
+    return single.join(rows.select("file_id").distinct(), "file_id", "left_semi")
+
+
 class ConvertedRows:
     """An archive of the rows of every sound file; a file delivered again gives its rows again."""
 

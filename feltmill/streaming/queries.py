@@ -10,6 +10,7 @@ from feltmill.functions.sql import named, struct
 from feltmill.model.star import JOINED_COLUMNS, with_dimensions
 from feltmill.parsing.convert import CONVERTED_FILE_COLUMNS
 from feltmill.schema import FACT, FILE_ORDER, HAND_KEY, STAR_KEYS
+from feltmill.sources.partitioned import Transform
 from feltmill.sources.scratch import output_folder
 from feltmill.sources.tables import table_path
 from feltmill.streaming.activity import HourlyActivity, Sittings
@@ -45,7 +46,7 @@ def stream_gdpr_append(
     """Publish pseudonymized hands from arriving logs, with the given or configured salt; returns the events."""
     folder = output_folder(spark, output)
     shared = LiveSharedStar(spark, f"{folder}/shared", f"{folder}/private", salt)
-    _drain_logs(spark, data_dir, shared.apply, f"{folder}/private")
+    _drain_logs(spark, data_dir, shared.apply, f"{folder}/private", shared.needed)
     return (
         shared.tables[FACT]
         .read()
@@ -125,8 +126,10 @@ def stream_tournament_standings(spark: SparkSession, data_dir: str, output: str
     return standings.table.read().drop(*FILE_ORDER)
 
 
-def _drain_logs(spark: SparkSession, data_dir: str, apply_rows: BatchHandler, folder: str) -> None:
-    follow_logs(spark, [table_path(data_dir, "hand_logs")], converting(apply_rows, folder), folder)
+def _drain_logs(
+    spark: SparkSession, data_dir: str, apply_rows: BatchHandler, folder: str, needed: Transform | None = None
+) -> None:
+    follow_logs(spark, [table_path(data_dir, "hand_logs")], converting(apply_rows, folder, needed), folder)
 
 
 def _drain_rows(

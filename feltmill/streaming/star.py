@@ -1,25 +1,25 @@
 """A star schema, plain or shared, that equals the batch model of all rows so far."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feltmill.functions.sql import struct
-from feltmill.model.dimensions import first_hand_rows, traced_hands
-from feltmill.model.fact import fact_player_action
+from feltmill.functions.sql import aliased, struct
+from feltmill.model.dimensions import CONTEXT_SOURCES, first_hand_rows, traced_hands
+from feltmill.model.fact import FACT_SOURCES, fact_player_action
 from feltmill.model.hands import HAND
 from feltmill.model.rows import kept_rows, rejected_rows, usable_rows
-from feltmill.operators.firsts import reduced_in_groups
+from feltmill.operators.firsts import first_per_key, thinned
 from feltmill.parsing.convert import in_order_of_arrival
 from feltmill.plans.share import SharedStar
 from feltmill.plans.upserts import star_table, unchanged, upsert_final_ranks, upsert_tournaments
-from feltmill.privacy.anonymize import anonymize
+from feltmill.privacy.anonymize import IDENTIFYING_COLUMNS, anonymize
 from feltmill.privacy.pseudonyms import pseudonymizer
 from feltmill.privacy.report import REPORT_FILE, report_text
 from feltmill.schema import (
     ARCHIVE,
-    BUILT_BY,
     DIM_FINAL_RANK,
     DIM_HAND,
     DIM_TOURNAMENT,
@@ -33,10 +33,13 @@ from feltmill.schema import (
     STAR_KEYS,
 )
 from feltmill.sources import files
-from feltmill.sources.partitioned import BY_TOURNAMENT, ParquetTable, Transform
+from feltmill.sources.partitioned import BY_TOURNAMENT, PART, ParquetTable, Transform
 from feltmill.sources.scratch import cached
 from feltmill.sources.sinks import run_together
 
+# About how many events a converted row gives.
+EVENTS_PER_ROW = 3
+
 
 class _HandTables:
     """The fact table and the two dimensions whose rows depend on which copy of a hand counts.
@@ -56,28 +59,69 @@ class _HandTables:
         self._tournaments = ParquetTable(spark, f"{state}/tournament_evidence", BY_TOURNAMENT, OWNER_TOURNAMENT_KEY)
         self._publish = publish
 
+    def columns(self) -> list[str]:
+        """The columns of the archive that :meth:`apply` needs."""
+        needed = {*self._kept_columns(), *CONTEXT_SOURCES}
+        return [name for name in ARCHIVE if name in needed]
+
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         tournaments = (self._tournaments, self.tables[DIM_TOURNAMENT])
-        kept = reduced_in_groups(usable_rows(rows), HAND, kept_rows)
+        players, _ = thinned(usable_rows(rows).selectExpr(*self._kept_columns()), HAND, kept_rows)
         run_together(
             rows.sparkSession,
-            partial(self._update, FACT, fact_player_action, self._players, kept, PLAYER_HAND_KEY, batch_id),
-            partial(self._update, DIM_HAND, _untraced, self._hands, traced_hands(rows), OWNER_HAND_KEY, batch_id),
+            partial(self._update_events, players, batch_id),
+            partial(self._update_hands, traced_hands(rows), batch_id),
             partial(upsert_tournaments, rows, *tournaments, batch_id, self._publish),
         )
 
-    def _update(
-        self, name: str, build: Transform, state: ParquetTable, rows: DataFrame, key: Sequence[str], batch_id: int
-    ) -> None:
+    def _kept_columns(self) -> Sequence[str]:
+        """A state that was started with more columns than events need goes on with those."""
+        self._players.finish_load()
+        return self._players.read().columns if self._players.loads else FACT_SOURCES
+
+    def _update_events(self, rows: DataFrame, batch_id: int) -> None:
         """The table goes first: it needs the state as it was before this batch, also after a stop."""
+        table, state = self.tables[FACT], self._players
         if state.has_batch(batch_id):
             return
-        with cached(rows) as incoming, cached(_before_stored(incoming, state, key)) as firsts:
-            if not self.tables[name].has_batch(batch_id):
-                touched = firsts.select(*BUILT_BY[name]).distinct()
+        held = cached if state.loads else nullcontext
+        with held(_before_stored(rows, state, PLAYER_HAND_KEY)) as contenders:
+            size = contenders.count()
+            if not table.has_batch(batch_id):
+                touched = contenders.select(*HAND_KEY).distinct()
+                known = contenders.unionByName(state.matching(touched)) if state.loads else contenders
+                events = self._published_events(known, known.count() if state.loads else size)
+                table.replace(self._publish(touched), events, batch_id)
+            firsts = first_per_key(state.dealt_out(contenders, size), [PART, *PLAYER_HAND_KEY], FILE_ORDER)
+            state.replace(contenders.select(*PLAYER_HAND_KEY), firsts, batch_id)
+
+    def _published_events(self, rows: DataFrame, size: int) -> DataFrame:
+        """The events of ``size`` rows, each built in the task that writes it, so none is cached or shuffled.
+
+        Names and ids are published once per row. The plain ones still decide which copy counts and who plays first.
+        """
+        published = {name: f"_published_{name}" for name in IDENTIFYING_COLUMNS}
+        both = self._publish(rows.selectExpr(*published, "struct(*) AS _plain"))
+        placed = self.tables[FACT].dealt_out(both, size * EVENTS_PER_ROW).withColumnsRenamed(published)
+        events = fact_player_action(
+            placed.selectExpr("_plain.*", *published.values(), PART),
+            carried=[published[name] for name in published if name not in HAND_KEY],
+            partitioned_by=[PART, *(published[name] for name in HAND_KEY)],
+        )
+        columns = events.drop(*published.values()).columns
+        return events.selectExpr(*aliased(**{name: published.get(name, name) for name in columns}))
+
+    def _update_hands(self, hands: DataFrame, batch_id: int) -> None:
+        """As with the events, the table goes before its state."""
+        table, state = self.tables[DIM_HAND], self._hands
+        if state.has_batch(batch_id):
+            return
+        with cached(hands) as incoming, cached(_before_stored(incoming, state, OWNER_HAND_KEY)) as firsts:
+            if not table.has_batch(batch_id):
+                touched = firsts.select(*OWNER_HAND_KEY).distinct()
                 known = firsts.unionByName(state.matching(touched)) if state.loads else firsts
-                self.tables[name].replace(self._publish(touched), self._publish(build(known)), batch_id)
-            state.replace(firsts.select(*key), firsts, batch_id)
+                table.replace(self._publish(touched), self._publish(_untraced(known)), batch_id)
+            state.replace(firsts.select(*OWNER_HAND_KEY), firsts, batch_id)
 
 
 def _before_stored(rows: DataFrame, state: ParquetTable, key: Sequence[str]) -> DataFrame:
@@ -129,9 +173,13 @@ class LiveSharedStar:
         self._by_hand = _HandTables(spark, self.tables, state_folder, publish)
         self._report = f"{shared_folder}/{REPORT_FILE}"
 
+    def needed(self, rows: DataFrame) -> DataFrame:
+        """The columns of converted rows that :meth:`apply` caches and works on."""
+        return in_order_of_arrival(rows).selectExpr(*self._by_hand.columns(), "file_id")
+
     def apply(self, rows: DataFrame, batch_id: int) -> None:
         """Take in one batch of converted rows."""
-        with cached(in_order_of_arrival(rows).selectExpr(*ARCHIVE)) as rows:
+        with cached(self.needed(rows)) as rows:
             self._by_hand.apply(rows, batch_id)
         if not files.exists(rows.sparkSession, self._report):
             files.write_text(rows.sparkSession, self._report, report_text(self._sharing))
