@@ -25,6 +25,13 @@ FACT_SOURCES = (
     *("revealed_cards", "card_combination", "hand_result", "balance", "uncalled_returned", "total_pot_log"),
 )
 
+# What the fact table takes from an event's row and street, and the replay does not read.
+_BESIDE_AMOUNTS = (
+    *("owner_name", "street", "player", "seat", "seat_position", "posted_ante", "posted_blind"),
+    *("board", "board_mask", "owner_cards", "owner_mask", "revealed_cards", "revealed_mask"),
+    *("card_combination", "hand_result", "balance"),
+)
+
 
 def with_card_masks(rows: DataFrame) -> DataFrame:
     """Add ``owner_mask``, ``revealed_mask`` and a ``<street>_mask`` for each of the three boards."""
@@ -35,7 +42,9 @@ def with_card_masks(rows: DataFrame) -> DataFrame:
     )
 
 
-def events_with_cards(rows: DataFrame, hand: Sequence[str] = HAND, in_place: bool = False) -> DataFrame:
+def events_with_cards(
+    rows: DataFrame, hand: Sequence[str] = HAND, in_place: bool = False, along: Sequence[str] = ()
+) -> DataFrame:
     """Replayed events with both holdings' masks and the visible ``board`` and ``board_mask``."""
 
     def on_street(column: str) -> str:
@@ -50,7 +59,7 @@ def events_with_cards(rows: DataFrame, hand: Sequence[str] = HAND, in_place: boo
         board=f"CASE street_no {on_street('board_{}')} END",
         board_mask=f"CASE street_no {on_street('{}_mask')} ELSE 0L END",
     )
-    return with_amounts(with_play_order(events), hand)
+    return with_amounts(with_play_order(events), hand, along)
 
 
 def fact_player_action(
@@ -67,7 +76,9 @@ def fact_player_action(
     hand, are not shuffled again. Those columns come last.
     """
     hand = [*HAND, *(["owner_name"] if per_owner else []), *partitioned_by]
-    events = events_with_cards(rows, hand, in_place=bool(partitioned_by))
+    beside = [*_BESIDE_AMOUNTS, *(name for name in carried if name not in FACT_SOURCES)]
+    along = [name for name in beside if name not in hand]
+    events = events_with_cards(rows, hand, in_place=bool(partitioned_by), along=along)
     return _with_holding_scores(events.where(IS_EVENT)).selectExpr(
         "owner_name",
         *HAND_KEY,
