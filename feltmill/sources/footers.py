@@ -11,7 +11,7 @@ from pyarrow.parquet import ColumnSchema, read_metadata
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-from feltmill.functions.sql import literal, literals, named
+from feltmill.functions.sql import aliased, literal, literals, named
 from feltmill.sources import files
 from feltmill.sources.folders import Folders
 from feltmill.sources.scratch import cached
@@ -35,13 +35,20 @@ _SPARK_TYPES = {
     "BYTE_ARRAY": "string",
 }
 
+# Parquet's null type is stored as an integer, which Spark's columnar reader turns into other numbers only.
+_NO_NUMBERS = ("string", "boolean", "binary")
+
 
 class Layout(NamedTuple):
-    """Files that one scan can read: how they spell and type each declared column, and which they are."""
+    """Files that one scan can read: how they spell and type each declared column, and which they are.
+
+    They are ``columnar`` unless one has an untyped column that only the row-by-row reader can read as declared.
+    """
 
     columns: Mapping[str, tuple[str, str]]
     example: str
     condition: str
+    columnar: bool
 
 
 def layouts_in(
@@ -54,8 +61,11 @@ def layouts_in(
     """
     with Folders(spark, [folder], PARQUET_GLOB).listing() as listing:
         footers = listing.read(extract=partial(_describe, declared, spellings))
-        with cached(footers.selectExpr("file_name", "string(raw_bytes) AS layout")) as described:
-            counted = described.groupBy("layout").agg(*named(example="min(file_name)", size="count(*)")).collect()
+        lines = r"split(string(raw_bytes), '\n')"
+        parts = aliased(layout=f"{lines}[0]", columnar=f"boolean({lines}[1])")
+        with cached(footers.selectExpr("file_name", *parts)) as described:
+            totals = named(example="min(file_name)", size="count(*)", columnar="every(columnar)")
+            counted = described.groupBy("layout").agg(*totals).collect()
             examples = {row.layout: row.example for row in sorted(counted, key=lambda row: (-row.size, row.example))}
             if not examples:
                 raise FileNotFoundError(f"source {folder!r} holds no {PARQUET_GLOB} file")
@@ -68,17 +78,23 @@ def layouts_in(
     conditions = {common: f"{name} NOT IN ({literals(row.file_name for row in rare)})" if rare else "true"}
     for layout in others:
         conditions[layout] = f"{name} IN ({literals(row.file_name for row in rare if row.layout == layout)})"
-    return [Layout(json.loads(layout), examples[layout], condition) for layout, condition in conditions.items()]
+    columnar = {row.layout: row.columnar for row in counted}
+    return [Layout(json.loads(layout), examples[layout], conditions[layout], columnar[layout]) for layout in conditions]
 
 
 def _describe(declared: Mapping[str, str], spellings: Mapping[str, str], file: pa.NativeFile) -> bytes:
-    """An untyped column can be read as anything, so it gets the type that lets the most files share a scan."""
+    """A line for the file's columns, and one for whether it is columnar.
+
+    An untyped column can be read as anything, so it gets the type that lets the most files share a scan.
+    """
     stored = {_plain(name := leaf.path.split(".")[0]): (name, _spark_type(leaf)) for leaf in read_metadata(file).schema}
     found = {name: stored.get(_plain(name)) or stored.get(_plain(spellings.get(name, name))) for name in declared}
     found = {name: column for name, column in found.items() if column}
     untyped = {"timestamp_ntz": NANOSECONDS if any(kind == NANOSECONDS for _, kind in found.values()) else NO_TIMES}
     columns = {name: (own, kind or untyped.get(declared[name], declared[name])) for name, (own, kind) in found.items()}
-    return json.dumps(columns).encode()
+    wanted = [declared[name] for name, (_, kind) in found.items() if not kind]
+    columnar = not any(word in data_type for data_type in wanted for word in _NO_NUMBERS)
+    return f"{json.dumps(columns)}\n{columnar}".encode()
 
 
 def _spark_type(leaf: ColumnSchema) -> str | None:
