@@ -15,6 +15,7 @@ from feltmill.functions.play import AGGRESSIVE, POSTFLOP_ACTIONS, count_verbs
 from feltmill.functions.sql import aliased, derive, named, struct
 from feltmill.model.hands import HAND
 from feltmill.model.net import player_results
+from feltmill.operators.firsts import in_sized_tasks
 from feltmill.operators.graphs import connected_components
 from feltmill.operators.joins import lookup
 from feltmill.sources.scratch import materialize, materialize_counted, materialize_with
@@ -60,14 +61,17 @@ def screen_pairs(rows: DataFrame) -> DataFrame:
 
 
 def _signals(rows: DataFrame) -> DataFrame:
-    results = materialize(player_results(rows).selectExpr(*HAND, "player", "net_bb", "seated", *aliased(**_COUNTS)))
+    results, size = materialize_counted(
+        player_results(rows).selectExpr(*HAND, "player", "net_bb", "seated", *aliased(**_COUNTS))
+    )
     players, everyone = materialize_with(
         results.groupBy("player").agg(*named(**{name: f"sum({name})" for name in _COUNTS})),
         size="count(*)",
         options_per_attack="coalesce((sum(options) + 1) / (sum(attacks) + 1), 1D)",
         hands_per_surrender="coalesce((sum(hands) + 1) / (sum(surrenders) + 1), 1D)",
     )
-    tournaments = materialize(_shared_tournaments(results))
+    # Left to itself, Spark would collect the hands' seats by sorting each whole split of the stored results.
+    tournaments = materialize(_shared_tournaments(in_sized_tasks(results, HAND, size)))
     totals = {name: f"sum({name})" for name in tournaments.drop(*PAIR, "tourn_id").columns}
     pairs = materialize(tournaments.groupBy(*PAIR).agg(*named(tournaments="count(*)", total=struct(**totals))))
     for side in "ab":
