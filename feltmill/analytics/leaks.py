@@ -8,8 +8,8 @@ from feltmill.model.events import ONCE_PER_PLAYER
 from feltmill.model.hands import HAND
 from feltmill.model.net import settled_events
 from feltmill.operators.firsts import top_per_key
-from feltmill.operators.joins import lookup
-from feltmill.sources.scratch import materialize
+from feltmill.operators.joins import lookup, with_keys
+from feltmill.sources.scratch import materialize, materialize_counted
 
 SPOT = ("street", "position", "facing", "stack_band")
 PLAYS = {"fold": ["folds"], "passive": ["checks", "calls"], "attack": AGGRESSIVE}
@@ -44,15 +44,15 @@ def owner_leaks(rows: DataFrame, top: int = 10) -> DataFrame:
         .where(f"hands >= {MIN_WINNER_HANDS} AND net_bb > 0")
         .selectExpr("player", "true AS is_winner")
     )
-    spots = spots.where("decisions > 0").join(winners, "player", "left")
+    spots = lookup(spots.where("decisions > 0"), winners, ["player"])
     benchmark = (
         spots.where("is_winner")
         .groupBy(*SPOT)
         .agg(*named(**{f"all_{name}": f"sum({name})" for name in _SUMS}))
     )
-    owners = rows.selectExpr("owner_name AS player").distinct()
+    owners, owner_count = materialize_counted(rows.selectExpr("owner_name AS player").distinct())
     compared = derive(
-        lookup(spots.join(owners, "player", "left_semi"), benchmark, SPOT, "inner"),
+        lookup(with_keys(spots, owners, owner_count), benchmark, SPOT, "inner"),
         **{f"their_{name}": f"all_{name} - if(is_winner, {name}, 0)" for name in _SUMS},
     ).where(f"least(decisions, their_decisions) >= {MIN_DECISIONS}")
 
