@@ -1,9 +1,15 @@
 """Dealing and ranking boards is the inner loop of every equity, so it has to run as machine code."""
 
+import math
 import re
 
-from feltmill.functions.showdown import MATCHUP, equities
+import pytest
+
+from feltmill.analytics import equity
+from feltmill.functions.showdown import MATCHUP, completed_boards, equities
+from feltmill.model import replay
 from feltmill.sources.tables import with_settings
+from tests.support.archive import archive, hand, seat
 from tests.support.work import plan_text
 
 
@@ -12,3 +18,28 @@ def test_every_generated_method_is_short_enough_for_the_jvm_to_compile(spark):
     matchups = session.createDataFrame([(6, 24, 0)], MATCHUP).repartition(2, *MATCHUP)
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_text(equities(matchups), "codegen"))
     assert sizes and max(map(int, sizes)) < 8000
+
+
+@pytest.mark.parametrize("shown", [3, 4, 5])
+def test_every_board_that_can_follow_a_flop_is_ranked_once(spark, shown):
+    matchups = spark.createDataFrame([(6, 24, (2**shown - 1) << 5)], MATCHUP)
+    boards = [row["board"] for row in completed_boards(matchups).collect()]
+    assert len(boards) == len(set(boards)) == math.comb(48 - shown, 5 - shown)
+
+
+def test_only_all_ins_that_two_players_show_down_are_replayed(spark, monkeypatch):
+    replayed, explode_events = set(), replay.explode_events
+
+    def watched(rows):
+        replayed.update(map(tuple, rows.select("hand_id", "player").collect()))
+        return explode_events(rows)
+
+    def played(number, shown_by, all_in):
+        results = dict.fromkeys("abc", "folded") | dict.fromkeys(shown_by, "lost at showdown")
+        seats = (seat(who, n, hand_result=results[who], flop_all_in=who in all_in) for n, who in enumerate("abc", 1))
+        return hand(*seats, hand_id=number, board_river=["2c", "7d", "9h", "Js", "Kc"])
+
+    monkeypatch.setattr(replay, "explode_events", watched)
+    hands = played(1, "ab", "a"), played(2, "ab", ""), played(3, "abc", "a"), played(4, "ab", "c")
+    equity._all_in_showdowns(archive(spark, *hands))
+    assert replayed == {(1, "a"), (1, "b"), (1, "c")}
