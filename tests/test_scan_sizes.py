@@ -63,3 +63,9 @@ def test_leaks_are_found_from_small_splits_without_sorting_every_player_s_spots(
     leaks = analytics.owner_leak_finder(session, stored_duels(tmp_path))
     assert "SortMergeJoin" not in plan_text(leaks)
     assert sum(buffered) == 160 and max(buffered) <= 2 * ROW_GROUP
+
+
+def test_continuation_bets_are_counted_from_small_splits(spark, tmp_path, buffered):
+    players = analytics.continuation_bet_stats(spark, stored_duels(tmp_path)).select("player", "cbets", "folded")
+    assert sorted(map(tuple, players.collect())) == [("owner", 0, 80), ("shark", 80, 0)]
+    assert sum(buffered) == 160 and max(buffered) <= 2 * ROW_GROUP
