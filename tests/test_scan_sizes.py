@@ -1,13 +1,18 @@
 """A task that feeds a large shuffle buffers all it reads, so a larger table has to be read by more tasks."""
 
+from pathlib import Path
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from feltmill.analytics import queries as analytics
+from feltmill.model.queries import replay_bet_amounts
 from feltmill.operators import firsts
 from feltmill.schema import ARCHIVE
 from feltmill.sources import tables
+from feltmill.sources.converted import ROWS_TABLE, read_converted
+from feltmill.sources.sinks import Session
 from tests.support.archive import hand, seat
 from tests.support.work import plan_text
 
@@ -69,3 +74,18 @@ def test_continuation_bets_are_counted_from_small_splits(spark, tmp_path, buffer
     players = analytics.continuation_bet_stats(spark, stored_duels(tmp_path)).select("player", "cbets", "folded")
     assert sorted(map(tuple, players.collect())) == [("owner", 0, 80), ("shark", 80, 0)]
     assert sum(buffered) == 160 and max(buffered) <= 2 * ROW_GROUP
+
+
+def test_bets_are_replayed_from_small_splits(spark, tmp_path, buffered):
+    pots = replay_bet_amounts(spark, stored_duels(tmp_path)).groupBy("action_order", "total_pot").count()
+    expected = [(order, pot, 80) for order, pot in enumerate([10, 30, 60, 80, 80, 130, 130], 1)]
+    assert sorted(map(tuple, pots.collect())) == expected
+    assert sum(buffered) == 160 and max(buffered) <= 2 * ROW_GROUP
+
+
+def test_a_job_reads_converted_sessions_and_tables_in_small_splits(spark, tmp_path):
+    with Session.new(spark, str(tmp_path), "first").writing() as staging:
+        (folder := Path(staging, ROWS_TABLE)).mkdir(parents=True)
+        stored_duels(folder)
+    for source in (tmp_path, tmp_path / "first" / ROWS_TABLE / "player_hands.parquet"):
+        assert sum(sizes := rows_per_task(read_converted(spark, str(source)))) == 160 and max(sizes) <= 2 * ROW_GROUP
