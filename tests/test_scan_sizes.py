@@ -89,3 +89,9 @@ def test_a_job_reads_converted_sessions_and_tables_in_small_splits(spark, tmp_pa
         stored_duels(folder)
     for source in (tmp_path, tmp_path / "first" / ROWS_TABLE / "player_hands.parquet"):
         assert sum(sizes := rows_per_task(read_converted(spark, str(source)))) == 160 and max(sizes) <= 2 * ROW_GROUP
+
+
+def test_preflop_plays_are_counted_from_small_splits(spark, tmp_path, buffered):
+    players = analytics.player_preflop_stats(spark, stored_duels(tmp_path)).select("player", "vpip_hands", "pfr_hands")
+    assert sorted(map(tuple, players.collect())) == [("owner", 80, 0), ("shark", 80, 80)]
+    assert sum(buffered) == 160 and max(buffered) <= 2 * ROW_GROUP
