@@ -12,7 +12,7 @@ from feltmill.sources.folders import Folders, Listing, content_digest
 from feltmill.sources.partitioned import ParquetTable, by_hash
 from feltmill.sources.scratch import cached, materialize_counted, scratch_folder
 from feltmill.sources.sinks import write_measured
-from feltmill.sources.tables import is_table, read_source_table, read_table, use_all_cores
+from feltmill.sources.tables import is_table, read_source_table, read_wide_table, use_all_cores
 
 LOG_GLOB = f"{LOG_PREFIX}*{LOG_SUFFIX}"
 
@@ -44,7 +44,7 @@ def read_logs(spark: SparkSession, source: str) -> DataFrame:
         )
         if not write_measured(deliveries, packed, files="count(*)")[1]["files"]:
             raise FileNotFoundError(f"source {source!r} holds no {LOG_GLOB} file")
-    return use_all_cores(read_table(spark, packed, HAND_LOGS))
+    return use_all_cores(read_wide_table(spark, packed, HAND_LOGS))
 
 
 class Inbox:

@@ -14,6 +14,7 @@ from feltmill.sources import tables
 from feltmill.sources.converted import ROWS_TABLE, read_converted
 from feltmill.sources.sinks import Session
 from tests.support.archive import hand, seat
+from tests.support.logs import KNOCKOUT, delivered, delivery
 from tests.support.work import plan_text
 
 ROW_GROUP = 20
@@ -95,3 +96,10 @@ def test_preflop_plays_are_counted_from_small_splits(spark, tmp_path, buffered):
     players = analytics.player_preflop_stats(spark, stored_duels(tmp_path)).select("player", "vpip_hands", "pfr_hands")
     assert sorted(map(tuple, players.collect())) == [("owner", 80, 0), ("shark", 80, 80)]
     assert sum(buffered) == 160 and max(buffered) <= 2 * ROW_GROUP
+
+
+@pytest.mark.parametrize("count", [40, 160])
+def test_more_logs_are_read_in_more_splits_before_they_are_dealt_out(spark, tmp_path, count):
+    logs = delivered(spark, *(delivery(n, KNOCKOUT, f"HH{n}.txt") for n in range(count)))
+    pq.write_table(logs.toArrow(), tmp_path / "hand_logs.parquet", row_group_size=2)
+    assert sum(sizes := rows_per_task(tables.hand_logs(spark, str(tmp_path)))) == count and max(sizes) <= 10
