@@ -13,8 +13,8 @@ from feltmill.functions.play import (
     reached_showdown,
     won,
 )
-from feltmill.functions.sql import derive, literal, named, struct
-from feltmill.model.events import EARLIER_EVENTS, ordered_events
+from feltmill.functions.sql import BEFORE_ROW, derive, literal, named, over, struct
+from feltmill.model.events import PLAY_ORDER, ordered_events
 from feltmill.model.hands import HAND
 from feltmill.model.net import settled_events
 from feltmill.model.rows import kept_rows
@@ -34,15 +34,17 @@ def with_roles(events: DataFrame) -> DataFrame:
     another player's flop action after that raiser did bet; it ``faces_cbet`` if it answers that bet
     with no raise in between.
     """
+    # Ordered by action_order instead, Spark would sort a task's events again and hold both copies.
+    earlier = over(HAND, PLAY_ORDER, BEFORE_ROW)
     on_flop = "street = 'flop'"
     attack = struct("player", opens="verb = 'bets' AND action_index = 1")
     flop_attack = f"if({on_flop} AND {is_any('verb', AGGRESSIVE)}, {attack}, NULL)"
     informed = derive(
         events,
-        preflop_raises=f"count_if({IS_PREFLOP_RAISE}) {EARLIER_EVENTS}",
-        raiser=f"last(if({IS_PREFLOP_RAISE}, player, NULL), true) {EARLIER_EVENTS}",
-        first_attack=f"first({flop_attack}, true) {EARLIER_EVENTS}",
-        flop_raises=f"count_if({on_flop} AND verb = 'raises') {EARLIER_EVENTS}",
+        preflop_raises=f"count_if({IS_PREFLOP_RAISE}) {earlier}",
+        raiser=f"last(if({IS_PREFLOP_RAISE}, player, NULL), true) {earlier}",
+        first_attack=f"first({flop_attack}, true) {earlier}",
+        flop_raises=f"count_if({on_flop} AND verb = 'raises') {earlier}",
     )
     responds = is_any("verb", RESPONSES)
     after_cbet = (

@@ -52,3 +52,10 @@ def test_only_small_row_groups_go_straight_into_a_shuffle_that_buffers(
     assert shuffles_by_hand(players) == shuffles
     expected = [("owner", 0, 0, HANDS, HANDS, None, 1.0), ("shark", HANDS, HANDS, 0, 0, 1.0, None)]
     assert sorted(map(tuple, players.collect())) == expected
+
+
+def test_preflop_plays_are_counted_with_one_sort_of_the_rows_and_one_of_their_events(spark, tmp_path, many_tasks):
+    players = analytics.player_preflop_stats(spark, stored_three_bets(tmp_path))
+    assert plan_text(players).count("- Sort [") == 2 and shuffles_by_hand(players) == [4, 16]
+    expected = [("owner", HANDS, HANDS, HANDS, 0, 0, 1.0, 1.0, None), ("shark", *[HANDS] * 5, 1.0, 1.0, 1.0)]
+    assert sorted(map(tuple, players.collect())) == expected
